@@ -53,5 +53,6 @@ def segment_models(records: DataFrame, segments: int = 8, min_complaints: int =
     )
     if models.isEmpty():
         return _with_distances(models.withColumn("segment", F.lit(0)))
-    clustering = KMeans(k=segments, seed=seed, maxIter=20, tol=1e-3, predictionCol="segment").fit(models)
+    # The block solver fails when there are fewer different profiles than segments.
+    clustering = KMeans(k=segments, seed=seed, tol=1e-3, solver="row", predictionCol="segment").fit(models)
     return _with_distances(materialize(clustering.transform(models).drop("features")))

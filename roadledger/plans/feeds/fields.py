@@ -1,61 +1,72 @@
 """Which keys and value types the feeds really deliver."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import ArrayType, MapType, StructField, StructType
 
 from roadledger.errors import SchemaError
 from roadledger.operators.counting import sum_where
 from roadledger.schemas import DOUBLE, FLAG, TEXT, Feed
-from roadledger.sources.responses import record_texts
+from roadledger.sources.responses import parse_as
 
 MAX_INFERRED_FIELDS = 2_000
 
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_MARK = "s"
 _TYPE_OF_KIND = {"number": DOUBLE, "boolean": FLAG, "array": ArrayType(TEXT)}
 _ORIGIN_COLUMNS = ("request_id", "position", "response_id", "record_no", "pulled_on")
 
 
-def _kind(value: Column) -> Column:
-    """The JSON type of a variant; null for a JSON null."""
-    sql_type = F.schema_of_variant(value)
-    return (
-        F.when(sql_type == "STRING", "string")
-        .when(sql_type == "BOOLEAN", "boolean")
-        .when(sql_type.startswith("ARRAY"), "array")
-        .when(sql_type.startswith("OBJECT"), "object")
-        .when(sql_type != "VOID", "number")
-    )
-
-
 def _record_keys(responses: DataFrame, feed: Feed) -> DataFrame:
-    """One row per record and key. Each record has one row that `is_first`, even if it has no keys."""
+    """One row per record and key, with the `initial` of its value. One row of each record `is_last`.
+
+    Read as text, the number 7 and the string "7" look alike. So every string, keys included, first gets a
+    mark in front, after which a value's first character tells its JSON type.
+    """
     delivered_once = responses.where("http_status = 200").select("response_id", "http_status", "body").distinct()
-    texts = record_texts(delivered_once, feed).select(F.explode("records").alias("text"))
-    as_object = F.try_parse_json("text").try_cast("map<string,variant>")
+    marked = delivered_once.withColumn("body", F.regexp_replace("body", _JSON_STRING, f'"{_MARK}$1"'))
+    marked_feed = replace(feed, records_key=feed.records_key and _MARK + feed.records_key)
+    records = parse_as(marked, marked_feed, MapType(TEXT, TEXT)).select(F.explode("records").alias("record"))
+
+    keys, index = F.map_keys("record"), F.col("index")
+    repeated_keys = F.when(F.size(F.array_distinct(keys)) < F.size(keys), keys)
+    # Of a repeated key only the last value counts, as it does when records are read.
+    overridden = F.array_contains(F.slice("repeated_keys", index + 2, F.col("size")), F.col("key"))
     return (
-        texts.select(F.explode(F.array(as_object)).alias("record"))
-        .where(F.col("record").isNotNull())
-        .select(F.posexplode_outer("record").alias("index", "field", "value"))
+        records.where(F.col("record").isNotNull())
+        .select("record", repeated_keys.alias("repeated_keys"), F.size("record").alias("size"))
+        .select("*", F.posexplode_outer("record").alias("index", "key", "value"))
+        .where(~overridden.eqNullSafe(True))
         .select(
             F.lit(feed.name).alias("feed"),
-            "field",
-            _kind(F.col("value")).alias("kind"),
-            (F.coalesce("index", F.lit(0)) == 0).alias("is_first"),
+            "key",
+            F.substring("value", 1, 1).alias("initial"),
+            (F.coalesce(index + 1, F.lit(0)) == F.col("size")).alias("is_last"),
         )
     )
 
 
 def delivered_fields(responses: Mapping[Feed, DataFrame]) -> DataFrame:
     """Per feed and record key: in how many records it is `present`, `filled` and `absent`, and its `kinds`."""
+    initial = F.col("initial")
+    kind = (
+        F.when(initial == _MARK, "string")
+        .when(initial.isin("t", "f"), "boolean")
+        .when(initial == "[", "array")
+        .when(initial == "{", "object")
+        .when(initial.isNotNull(), "number")
+    )
     tally = (
         reduce(DataFrame.union, (_record_keys(rows, feed) for feed, rows in responses.items()))
-        .groupBy("feed", "field", "kind", "is_first")
+        .groupBy("feed", "key", "initial", "is_last")
         .count()
+        .withColumns({"field": F.substr("key", F.lit(2)), "kind": kind})
     )
-    one_total_per_feed = tally.groupBy("feed").agg(sum_where(F.col("is_first"), "count").alias("records"))
+    one_total_per_feed = tally.groupBy("feed").agg(sum_where(F.col("is_last"), "count").alias("records"))
     fields = tally.groupBy("feed", "field").agg(
         sum_where(F.col("field").isNotNull(), "count").alias("present"),
         sum_where(F.col("kind").isNotNull(), "count").alias("filled"),

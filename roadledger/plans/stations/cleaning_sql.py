@@ -12,7 +12,7 @@ FIRST_STATE = "first_value(state) OVER (PARTITION BY pulled_on, city ORDER BY re
 
 def present(name: str) -> str:
     """A station field with null in place of NaN."""
-    return f"nullif({name}, 'NaN'::DOUBLE)" if STATION[name].dataType == DOUBLE else name
+    return f"CASE WHEN NOT isnan({name}) THEN {name} END" if STATION[name].dataType == DOUBLE else name
 
 
 def distinct_records_sql(records: str = "station_records") -> str:

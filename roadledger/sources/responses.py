@@ -49,7 +49,7 @@ def _read_records(feed: Feed, record: DataType) -> Column:
     return F.transform(F.array(_read_document(record)), lambda one: F.when(one.isNotNull(), F.array(one)))[0]
 
 
-def _salvage_records(feed: Feed, record: StructType) -> Column:
+def _salvage_records(feed: Feed, record: DataType) -> Column:
     """The body's records read one at a time, so that a mistyped value costs only itself."""
 
     def salvage(text: Column) -> Column:
@@ -66,37 +66,29 @@ def _quoted_numbers(feed: Feed, schema: StructType) -> list[str]:
     return [field.name for field in declared if isinstance(field.dataType, IntegralType)]
 
 
-def _with_outcome(responses: DataFrame, records: Column) -> DataFrame:
+def parse_as(responses: DataFrame, feed: Feed, record: DataType) -> DataFrame:
+    """Replace each usable response's body by its `records`, and add each other response's `problem`.
+
+    This works on streams too.
+    """
     status = F.col("http_status")
+    records = F.when(status == 200, F.coalesce(_read_records(feed, record), _salvage_records(feed, record)))
     problem = (
-        F.when(F.col("records").isNotNull(), None)
-        .when(status.isNull(), "timeout")
+        F.when(status.isNull(), "timeout")
         .when(status != 200, "http_error")
         .when(_read_document(_ANY_OBJECT).isNull(), "bad_json")
         .otherwise("no_records_key")
     )
     # Filters cannot be pushed through a generator, which would copy the parsing into each of them.
-    parsed_once = F.explode(F.array(F.when(status == 200, records)))
-    unusable_body = F.when(F.col("records").isNull(), F.col("body"))
-    return responses.withColumn("records", parsed_once).withColumns({"problem": problem, "body": unusable_body})
+    parsed = responses.withColumn("records", F.explode(F.array(records)))
+    unusable = F.col("records").isNull()
+    return parsed.withColumns({"problem": F.when(unusable, problem), "body": F.when(unusable, F.col("body"))})
 
 
 def parse_responses(responses: DataFrame, feed: Feed, schema: StructType) -> DataFrame:
-    """Replace each usable response's body by its `records`, and add each other response's `problem`.
-
-    Keys that `schema` lacks are skipped, and absent keys and mistyped values are null. This works on
-    streams too.
-    """
+    """`parse_as` with a record schema. Keys that it lacks are skipped; absent keys and mistyped values are null."""
     as_text = _quoted_numbers(feed, schema)
-    record = struct(**{f.name: TEXT if f.name in as_text else f.dataType for f in schema})
-    return _with_outcome(responses, F.coalesce(_read_records(feed, record), _salvage_records(feed, record)))
-
-
-def record_texts(responses: DataFrame, feed: Feed) -> DataFrame:
-    """Like `parse_responses`, but each of the `records` stays JSON text."""
-    if feed.records_key:
-        return _with_outcome(responses, _read_records(feed, TEXT))
-    return _with_outcome(responses, F.when(_read_document(_ANY_OBJECT).isNotNull(), F.array("body")))
+    return parse_as(responses, feed, struct(**{f.name: TEXT if f.name in as_text else f.dataType for f in schema}))
 
 
 def response_outcomes(responses: DataFrame, feed: Feed) -> DataFrame:

@@ -1,5 +1,7 @@
 """Comparing Spark results with DuckDB's and with plain Python values."""
 
+import csv
+import io
 import math
 from collections.abc import Iterable
 from datetime import datetime
@@ -63,3 +65,14 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
         names, expected = [column[0] for column in result.description], result.fetchall()
     assert actual.columns == names, f"got columns {actual.columns}, expected {names}"
     assert_same_rows(actual, expected)
+
+
+def csv_text(folder: Path) -> str:
+    """The content of a folder's CSV files, in the order of their names."""
+    return "".join(file.read_bytes().decode() for file in sorted(folder.glob("*.csv")))
+
+
+def csv_rows(folder: Path) -> list[dict[str, str]]:
+    """The rows of a folder's CSV files as Python's own reader sees them."""
+    texts = (io.StringIO(file.read_bytes().decode(), newline="") for file in sorted(folder.glob("*.csv")))
+    return [row for text in texts for row in csv.DictReader(text)]
