@@ -26,6 +26,8 @@ _OPTIONS = {
     "output_dir": {"required": True, "help": "where the job keeps its files and its progress"},
     "run_date": {"type": date.fromisoformat, "help": "the date to stamp on the landed pull (default: today)"},
     "strict": {"action": "store_true", "help": "abort on bad input instead of setting it aside"},
+    "json_files": {"action": "store_true", "help": "the data folder holds one JSON file per response"},
+    "infer_schema": {"action": "store_true", "help": "keep every key that occurs, documented or not"},
     "redo": {"type": date.fromisoformat, "nargs": "+", "default": (), "help": "finished pulls to compute again"},
     "stop_after": {"help": "the last step to carry out"},
     "make": {"required": True},

@@ -19,7 +19,7 @@ _YEAR = r"(?!0000)\d{4}"
 _ISO_DAY = rf"{_YEAR}-\d\d-\d\d"
 _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d"
 _ISO_MOMENT = rf"{_ISO_DAY}(?:T{_CLOCK}:[0-5]\d(?:Z|[+-]{_CLOCK})?)?"
-_US_DAY = rf"(\d\d?)/(\d\d?)/({_YEAR})"
+_US_DAY = rf"\d\d?/\d\d?/{_YEAR}"
 
 
 def _parse(text: Column, form: str, value: Column, strict: bool) -> Column:
@@ -46,7 +46,9 @@ def parse_wall_clock(text: ColumnOrName, strict: bool = False) -> Column:
 def parse_us_date(text: ColumnOrName, strict: bool = False) -> Column:
     """Read month/day/year, padded or not, with a four-digit year."""
     text = column(text)
-    return _parse(text, _US_DAY, F.regexp_replace(text, _US_DAY, "$3-$1-$2").try_cast("date"), strict)
+    month_and_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
+    year_first = F.concat_ws("-", F.substring_index(text, "/", -1), month_and_day)
+    return _parse(text, _US_DAY, year_first.try_cast("date"), strict)
 
 
 def or_no_date(text: ColumnOrName) -> Column:

@@ -1,4 +1,4 @@
-"""Turning column names into columns."""
+"""Small aids for building column expressions."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,3 +11,12 @@ def column(value: ColumnOrName) -> Column:
     if isinstance(value, str):
         return F.col("`" + value.replace("`", "``") + "`")
     return value
+
+
+def computed_once(value: Column) -> Column:
+    """The value, for a new column that is costly to compute and is filtered on afterwards.
+
+    Spark pushes filters down by copying the expressions of the columns that they use. It cannot do so
+    through a generator, even one that gives a single row.
+    """
+    return F.explode(F.array(value))

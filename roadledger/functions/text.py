@@ -11,12 +11,8 @@ from roadledger.functions.names import ColumnOrName, column
 NO_TEXT = "N/D"
 NO_PHONE = "0000000000"
 
-# The Unicode White_Space characters and the separators U+001C to U+001F.
-WHITE_SPACE = (
-    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
-    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
+# For a character class: the Unicode White_Space property and the separators U+001C to U+001F.
+_WHITE_SPACE = r"\p{IsWhite_Space}\x1c-\x1f"
 
 # A decimal digit of any script.
 ANY_DIGIT = r"\p{Nd}"
@@ -24,7 +20,7 @@ ANY_DIGIT = r"\p{Nd}"
 
 def strip_whitespace(text: ColumnOrName) -> Column:
     """Remove Unicode white space from both ends."""
-    return F.btrim(column(text), F.lit(WHITE_SPACE))
+    return F.regexp_extract(column(text), f"(?s)[^{_WHITE_SPACE}](?:.*[^{_WHITE_SPACE}])?", 0)
 
 
 def lower_case(text: ColumnOrName) -> Column:
@@ -42,10 +38,15 @@ def split_delimited(text: ColumnOrName, delimiter: str = ",") -> Column:
     return F.split(column(text), re.escape(delimiter))
 
 
-def distinct_pieces(text: ColumnOrName, delimiter: str = ",") -> Column:
-    """The different non-empty pieces, trimmed, in order of first appearance."""
-    trimmed = F.transform(split_delimited(text, delimiter), strip_whitespace)
-    return F.array_distinct(F.array_remove(trimmed, ""))
+def all_matches(text: ColumnOrName, pattern: str, group: int = 0) -> Column:
+    """The list of all matches of a regular expression."""
+    return F.regexp_extract_all(column(text), F.lit(pattern), group)
+
+
+def distinct_pieces(text: ColumnOrName) -> Column:
+    """The different non-empty comma-separated pieces, trimmed, in order of first appearance."""
+    solid = f"[^,{_WHITE_SPACE}]"
+    return F.array_distinct(all_matches(text, f"{solid}(?:[^,]*{solid})?"))
 
 
 def or_no_text(text: ColumnOrName) -> Column:
@@ -66,7 +67,7 @@ def www_prefix(host: ColumnOrName) -> Column:
 
 def strip_non_alnum(text: ColumnOrName) -> Column:
     """Keep only ASCII letters and digits."""
-    return F.regexp_replace(column(text), "[^a-zA-Z0-9]", "")
+    return F.array_join(all_matches(text, "[a-zA-Z0-9]+"), "")
 
 
 def format_phone(text: ColumnOrName) -> Column:
@@ -76,4 +77,4 @@ def format_phone(text: ColumnOrName) -> Column:
     short number leaves groups empty.
     """
     symbols = F.coalesce(strip_non_alnum(text), F.lit(NO_PHONE))
-    return F.regexp_replace(symbols, r"\A(.{0,3})(.{0,3})(.{0,4}).*", "$1-$2-$3")
+    return F.concat_ws("-", symbols.substr(1, 3), symbols.substr(4, 3), symbols.substr(7, 4))

@@ -16,7 +16,7 @@ from roadledger.sinks.csv import write_csv
 from roadledger.sinks.warehouse import Warehouse
 from roadledger.sources.files import read_csv
 from roadledger.sources.responses import as_pull, feed_records
-from roadledger.workspace import materialize, side_by_side
+from roadledger.workspace import materialize, scratch_scope, side_by_side
 
 # The columns of every complaint detail CSV.
 DETAIL = struct(
@@ -37,6 +37,7 @@ def of_vehicle(responses: DataFrame, make: str, model: str, model_year: int | st
     return filter_equals(responses, {"req_make": make, "req_model": model, "req_year": str(model_year)})
 
 
+@scratch_scope()
 def export_complaints(responses: DataFrame, run_date: date, folder: str, strict: bool = False) -> Export:
     """Clean a landed pull and overwrite `detail.csv` and `counts.csv` in `folder`.
 

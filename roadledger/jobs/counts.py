@@ -11,6 +11,7 @@ from roadledger.schemas import CountTable
 from roadledger.sinks.csv import write_csv
 from roadledger.sinks.journal import Journal
 from roadledger.sinks.parquet import read_stored, replace_slices, write_table
+from roadledger.workspace import scratch_scope
 
 
 @dataclass(frozen=True)
@@ -62,7 +63,8 @@ def backfill(
     pending = [pull for pull in pull_dates(records) if pull.isoformat() not in finished]
     for start in range(0, len(pending), pulls_per_step):
         pulls = pending[start : start + pulls_per_step]
-        replace_snapshots(count(of_pulls(records, pulls)), table, path, pulls)
+        with scratch_scope():
+            replace_snapshots(count(of_pulls(records, pulls)), table, path, pulls)
         finished.update(pull.isoformat() for pull in pulls)
         journal.update(finished=sorted(finished))
     return read_stored(spark, path, table.schema)

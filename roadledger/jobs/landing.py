@@ -1,4 +1,4 @@
-"""Getting a pull in: fetching it, planning its retries, and unpacking it into raw tables."""
+"""Getting a pull in: fetching it, planning its retries, unpacking it into raw tables and archiving it."""
 
 from collections.abc import Mapping
 from datetime import date
@@ -10,15 +10,17 @@ from pyspark.sql.types import StructType
 
 from roadledger.jobs.quarantine import quarantine_responses
 from roadledger.operators.columns import require_columns
+from roadledger.operators.counting import renumber
+from roadledger.operators.pulls import of_pulls
 from roadledger.plans.feeds.fields import infer_schema
 from roadledger.plans.feeds.outcomes import unanswered_requests
 from roadledger.plans.vehicles.economy import vehicle_table
 from roadledger.schemas import COMPLAINT, COMPLAINTS, FEEDS, STATION, STATION_CORE, STATIONS, VEHICLES, Feed
 from roadledger.sinks.parquet import read_stored, write_table
 from roadledger.sources.http import Fetcher, as_responses
-from roadledger.sources.responses import feed_records
+from roadledger.sources.responses import as_pull, feed_records
 from roadledger.sources.tables import table_path
-from roadledger.workspace import materialize, side_by_side
+from roadledger.workspace import materialize, scratch_scope, side_by_side
 
 
 def land_pull(planned: DataFrame, data_dir: str, fetcher: Fetcher = Fetcher()) -> DataFrame:
@@ -88,3 +90,21 @@ def ingest_vehicles(responses: DataFrame, run_date: date, folder: str, strict: b
     """Write the typed table of vehicles to `<folder>/vehicles`, and return it."""
     vehicles = vehicle_table(responses)
     return _store_usable(vehicles, f"{folder}/vehicles", responses, VEHICLES, folder, run_date, strict)
+
+
+@scratch_scope()
+def archive_pull(responses: DataFrame, feed: Feed, run_date: date, earlier: DataFrame, path: str) -> DataFrame:
+    """Append a landed pull to the table of records at `path`, unless that has it already, and return the pull.
+
+    Its records are numbered in feed order, after the `earlier` records.
+    """
+    spark = responses.sparkSession
+
+    def stored_pull() -> DataFrame:
+        return of_pulls(read_stored(spark, path, earlier.schema), [run_date])
+
+    if stored_pull().isEmpty():
+        last_number = earlier.agg(F.max("record_no")).first()[0] or 0
+        records = as_pull(feed_records(responses, feed), run_date)
+        renumber(records, "record_no", first=last_number + 1).write.mode("append").parquet(path)
+    return stored_pull()

@@ -27,7 +27,7 @@ from roadledger.schemas import COMPLAINT, COMPLAINTS, DATE, LONG, TEXT, struct
 from roadledger.sinks.journal import TableSet
 from roadledger.sinks.parquet import replace_slices, write_table
 from roadledger.sources.responses import feed_records
-from roadledger.workspace import materialize, side_by_side
+from roadledger.workspace import materialize, scratch_scope, side_by_side
 
 
 class _PullTables:
@@ -80,6 +80,7 @@ class StationVersions(_PullTables):
 
     schemas = {"open": VERSIONS, "closed": VERSIONS}
 
+    @scratch_scope()
     def extend(self, records: DataFrame) -> None:
         """Close and open versions for the pulls not yet applied, which must be later than all that are."""
         applied, pulls = self.pulls, self._new_pulls(records)
@@ -116,6 +117,7 @@ class ComplaintMaster(_PullTables):
             lambda: self._commit(pull_dates(records), replace={"complaints": complaints}),
         )
 
+    @scratch_scope()
     def merge(self, responses: DataFrame, run_date: date) -> None:
         """Insert a landed pull's new complaints and replace its amended ones.
 
@@ -159,6 +161,7 @@ class ComponentCounts(_PullTables):
         ),
     }
 
+    @scratch_scope()
     def refresh(self, records: DataFrame) -> None:
         """Apply the pulls not yet applied. Only new and amended complaints touch the counts."""
         pulls = self._new_pulls(records)

@@ -17,11 +17,12 @@ from roadledger.plans.complaints.quality import record_findings
 from roadledger.plans.complaints.sketches import SUMMARIES, distinct_estimates, pull_summaries
 from roadledger.plans.stations.cleaning import connector_history, distinct_records, landed_connector_counts
 from roadledger.plans.stations.quality import field_findings
-from roadledger.schemas import COMPLAINT_COUNTS, CONNECTOR_COUNTS, STATION_CORE
+from roadledger.schemas import COMPLAINT_COUNTS, COMPLAINTS, CONNECTOR_COUNTS, STATION, STATION_CORE, STATIONS, Feed
 from roadledger.sinks.parquet import write_table
 from roadledger.sinks.warehouse import CatalogWarehouse, Warehouse
+from roadledger.sources.files import read_json_responses
 from roadledger.sources.http import Fetcher
-from roadledger.sources.tables import LANDED_ON, read_responses, read_table
+from roadledger.sources.tables import LANDED_ON, read_responses, read_table, table_path
 from roadledger.workspace import output_folder, side_by_side
 
 
@@ -52,24 +53,64 @@ def requests_to_retry(spark: SparkSession, data_dir: str, output_dir: str | None
     return plan.drop("planned_at")
 
 
+def _landed(spark: SparkSession, data_dir: str, feed: Feed, json_files: bool) -> DataFrame:
+    return read_json_responses(spark, data_dir, feed) if json_files else read_table(spark, data_dir, feed.table)
+
+
 def stations_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = LANDED_ON, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: date = LANDED_ON,
+    strict: bool = False,
+    json_files: bool = False,
+    infer_schema: bool = False,
 ) -> DataFrame:
     """Unpack landed station responses into a raw table; returns its order and core fields."""
-    responses = read_table(spark, data_dir, "station_responses")
-    raw = landing.ingest_stations(responses, run_date, output_folder(spark, output_dir), strict=strict)
+    responses, folder = _landed(spark, data_dir, STATIONS, json_files), output_folder(spark, output_dir)
+    raw = landing.ingest_stations(responses, run_date, folder, None if infer_schema else STATION, strict)
     return raw.select("request_id", "position", "response_id", *STATION_CORE.names)
 
 
 def complaints_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = LANDED_ON, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: date = LANDED_ON,
+    strict: bool = False,
+    json_files: bool = False,
 ) -> DataFrame:
     """Unpack landed complaint responses into a raw table; returns it with a count in place of the products."""
-    responses = read_table(spark, data_dir, "complaint_responses")
+    responses = _landed(spark, data_dir, COMPLAINTS, json_files)
     raw = landing.ingest_complaints(responses, run_date, output_folder(spark, output_dir), strict=strict)
     return raw.withColumn("product_count", F.array_size("products")).drop("products")
 
 
+def archive_landed_pull(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = LANDED_ON
+) -> DataFrame:
+    """Turn the landed stations and complaints into the next archived pull; returns its record numbers per feed.
+
+    With the data folder itself as `output_dir`, the pull joins the archive, and all reports include it.
+    """
+    folder = output_folder(spark, output_dir)
+
+    def archive(feed: Feed, name: str) -> DataFrame:
+        responses, earlier = read_table(spark, data_dir, feed.table), read_table(spark, data_dir, name)
+        pull = landing.archive_pull(responses, feed, run_date, earlier, table_path(folder, name))
+        return pull.select(
+            F.lit(feed.name).alias("feed"),
+            F.count("*").alias("records"),
+            F.min("record_no").alias("first_record_no"),
+            F.max("record_no").alias("last_record_no"),
+        )
+
+    station_pull, complaint_pull = side_by_side(
+        spark, lambda: archive(STATIONS, "station_records"), lambda: archive(COMPLAINTS, "complaint_records")
+    )
+    return station_pull.union(complaint_pull)
+
+
 def vehicle_economy_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = LANDED_ON, strict: bool = False
 ) -> DataFrame:

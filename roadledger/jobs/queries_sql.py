@@ -160,3 +160,11 @@ COMPLAINT_FINDINGS = _findings_sql(
     off_request=f"len(products) > 0 AND len({_REQUESTED}) = 0",
     no_year=f"len(list_filter({_REQUESTED}, lambda p: p.productYear IS NULL)) > 0",
 )
+
+ARCHIVED_PULL = " UNION ALL ".join(
+    f"""
+    SELECT '{feed.name}' AS feed, count(*) AS records, min(n) AS first_record_no, max(n) AS last_record_no
+    FROM (SELECT record_no + (SELECT coalesce(max(record_no), 0) FROM {archive}) AS n FROM {landed_pull_sql(feed)})
+    """
+    for feed, archive in ((STATIONS, "station_records"), (COMPLAINTS, "complaint_records"))
+)

@@ -11,14 +11,17 @@ from pyspark.sql.types import StructType
 
 from roadledger.jobs.counts import Export, export_counts
 from roadledger.jobs.quarantine import quarantine_responses, set_aside
+from roadledger.operators.missing import SparseColumns
 from roadledger.operators.pulls import of_pulls
 from roadledger.operators.rules import findings
 from roadledger.plans.stations.cleaning import (
     DEFAULT_RULES,
     CleaningRules,
     connector_counts,
+    extra_fields,
     kept_stations,
     screen_records,
+    sparse_fields,
     station_detail,
 )
 from roadledger.plans.stations.quality import date_rules, field_profile
@@ -27,25 +30,27 @@ from roadledger.sinks.csv import csv_writer, write_csv
 from roadledger.sinks.parquet import Writer, parquet_writer, replace_slices, write_table
 from roadledger.sinks.warehouse import Warehouse
 from roadledger.sources.responses import as_pull, feed_records
-from roadledger.workspace import materialize, side_by_side
+from roadledger.workspace import materialize, scratch_scope, side_by_side
 
 log = logging.getLogger(__name__)
 
-SparseFields = dict[date, frozenset[str]]
 _CORE = frozenset(STATION_CORE.names)
 
 
-def _sparse_fields(profile: DataFrame) -> SparseFields:
+def _profile_fields(records: DataFrame, rules: CleaningRules) -> SparseColumns:
     """Each pull's mostly empty fields. Core fields among them are reported, as they cannot be dropped."""
-    per_pull = profile.groupBy("pulled_on").agg(F.collect_set(F.when(F.col("sparse"), F.col("field"))))
-    sparse = {pull: frozenset(fields) for pull, fields in per_pull.collect()}
+    sparse = sparse_fields(records, [*STATION_CORE.names, *extra_fields(records)], rules)
+    _warn_of_sparse_core(sparse)
+    return sparse
+
+
+def _warn_of_sparse_core(sparse: SparseColumns) -> None:
     for pull, fields in sorted(sparse.items()):
         if fields & _CORE:
             log.warning("Pull %s has mostly empty core fields: %s", pull, ", ".join(sorted(fields & _CORE)))
-    return sparse
 
 
-def _write_pruned_pulls(rows: DataFrame, sparse: SparseFields, path: str, writer: Writer) -> None:
+def _write_pruned_pulls(rows: DataFrame, sparse: SparseColumns, path: str, writer: Writer) -> None:
     """Write one slice per pull without its sparse extra fields. Pulls that drop the same share a write."""
     pulls_dropping = defaultdict(list)
     for pull, fields in sparse.items():
@@ -62,6 +67,7 @@ def _report_malformed_dates(kept: DataFrame, folder: str, strict: bool) -> DataF
     return set_aside(malformed, f"{folder}/malformed_dates", "malformed station dates", strict)
 
 
+@scratch_scope()
 def export_stations(
     responses: DataFrame,
     run_date: date,
@@ -81,19 +87,16 @@ def export_stations(
         lambda: quarantine_responses(responses, STATIONS, folder, run_date, strict),
         lambda: materialize(as_pull(feed_records(responses, STATIONS, schema), run_date)),
     )
-    kept, sparse = side_by_side(
-        spark,
-        lambda: kept_stations(records, rules),
-        lambda: _sparse_fields(field_profile(records, rules.max_missing)).get(run_date, frozenset()),
-    )
+    sparse = _profile_fields(records, rules)
+    kept, mostly_empty = kept_stations(records, rules, sparse), sparse.get(run_date, frozenset())
     malformed = _report_malformed_dates(kept, folder, strict)
-    detail = station_detail(kept).drop(*sparse - _CORE)
+    detail = station_detail(kept).drop(*mostly_empty - _CORE)
     counts, _ = side_by_side(
         spark,
         lambda: export_counts(connector_counts(detail), CONNECTOR_COUNTS, folder),
         lambda: write_csv(detail, f"{folder}/detail.csv"),
     )
-    return Export(counts, quarantined, malformed, tuple(sorted(sparse & _CORE)))
+    return Export(counts, quarantined, malformed, tuple(sorted(mostly_empty & _CORE)))
 
 
 def run_stations_job(
@@ -117,11 +120,8 @@ def export_archived_detail(
 
     Each pull's files have the extra fields that this pull keeps.
     """
-    kept, sparse = side_by_side(
-        records.sparkSession,
-        lambda: kept_stations(records, rules),
-        lambda: _sparse_fields(field_profile(records.drop(*STATION_DEPRECATED.names), rules.max_missing)),
-    )
+    sparse = _profile_fields(records, rules)
+    kept = kept_stations(records, rules, sparse)
     _report_malformed_dates(kept, folder, strict)
     detail = station_detail(kept)
     by_pull = detail.withColumn("pulled_on", F.col("monthYearHistory"))
@@ -135,11 +135,14 @@ def prune_archive(records: DataFrame, folder: str, rules: CleaningRules = DEFAUL
     Returns the profile of missing values behind the choice, which is stored in `<folder>/profile`.
     """
     profile = write_table(field_profile(records, rules.max_missing), f"{folder}/profile")
-    current = records.drop(*STATION_DEPRECATED.names)
-    _write_pruned_pulls(current, _sparse_fields(profile), f"{folder}/pruned", parquet_writer)
+    per_pull = profile.groupBy("pulled_on").agg(F.collect_set(F.when(F.col("sparse"), F.col("field"))))
+    sparse = {pull: frozenset(fields) for pull, fields in per_pull.collect()}
+    _warn_of_sparse_core(sparse)
+    _write_pruned_pulls(records.drop(*STATION_DEPRECATED.names), sparse, f"{folder}/pruned", parquet_writer)
     return profile
 
 
+@scratch_scope()
 def account_for_rejects(records: DataFrame, folder: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Write the raw records that the cleaning drops, with their `reason`, to `<folder>/rejects`, and return them.
 

@@ -14,9 +14,9 @@ from roadledger.workspace import materialize
 _DIMENSIONS = 512
 
 
-def _with_distances(models: DataFrame) -> DataFrame:
+def _with_distances(profiles: DataFrame, models: DataFrame) -> DataFrame:
     """Each model's Euclidean distance to its segment's mean profile, over the real components."""
-    shares = models.select(*MODEL, "complaints", "segment", F.inline("profile"))
+    shares = join_lookup(profiles, models, MODEL, "component")
     one_size_per_segment = F.broadcast(models.groupBy("segment").agg(F.count("*").alias("members")))
     means = (
         shares.join(one_size_per_segment, "segment")
@@ -43,16 +43,15 @@ def segment_models(records: DataFrame, segments: int = 8, min_complaints: int =
     A profile gives, per component, the share of the model's complaints that name it. For the clustering
     alone, components are hashed into a vector of fixed length.
     """
-    shares = model_profiles(records).where(F.col("model_complaints") >= min_complaints)
-    hashed = FeatureHasher(inputCols=["component"], outputCol="slot", numFeatures=_DIMENSIONS).transform(shares)
-    models = materialize(
-        hashed.groupBy(*MODEL, F.col("model_complaints").alias("complaints")).agg(
-            Summarizer.sum(F.col("slot"), F.col("share")).alias("features"),
-            F.collect_list(F.struct("component", "share")).alias("profile"),
-        )
+    profiles = materialize(
+        model_profiles(records)
+        .select(*MODEL, F.col("model_complaints").alias("complaints"), "component", "share")
+        .where(F.col("complaints") >= min_complaints)
     )
-    if models.isEmpty():
-        return _with_distances(models.withColumn("segment", F.lit(0)))
+    if profiles.isEmpty():
+        return profiles.select(*MODEL, "complaints", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
+    hashed = FeatureHasher(inputCols=["component"], outputCol="slot", numFeatures=_DIMENSIONS).transform(profiles)
+    vectors = hashed.groupBy(*MODEL).agg(Summarizer.sum(F.col("slot"), F.col("share")).alias("features"))
     # The block solver fails when there are fewer different profiles than segments.
-    clustering = KMeans(k=segments, seed=seed, tol=1e-3, solver="row", predictionCol="segment").fit(models)
-    return _with_distances(materialize(clustering.transform(models).drop("features")))
+    clustering = KMeans(k=segments, seed=seed, tol=1e-3, solver="row", predictionCol="segment").fit(vectors)
+    return _with_distances(profiles, materialize(clustering.transform(vectors).drop("features")))

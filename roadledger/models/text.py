@@ -15,11 +15,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.functions.text import distinct_pieces, lower_case, strip_whitespace
+from roadledger.functions.text import all_matches, distinct_pieces, lower_case, strip_whitespace
 from roadledger.plans.complaints.current import NOT_STATED, current_complaints, is_harmful
 from roadledger.sinks.journal import Journal
 from roadledger.sinks.parquet import write_table
-from roadledger.workspace import materialize
+from roadledger.workspace import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -34,7 +34,7 @@ class Scored(NamedTuple):
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(lower_case(F.coalesce(text, F.lit(""))), F.lit(r"\p{L}+"), 0)
+    return all_matches(lower_case(F.coalesce(text, F.lit(""))), r"\p{L}+")
 
 
 def _tagged(tag: str, terms: Column) -> Column:
@@ -67,6 +67,7 @@ def suggest_components(complaints: DataFrame, model_path: str) -> DataFrame:
     return scored.select(*complaints.columns, "predicted")
 
 
+@scratch_scope()
 def classify_components(records: DataFrame, folder: str, max_labels: int = 500) -> Scored:
     """Learn the first named component from the summary, and predict one for every complaint that has a summary.
 
@@ -104,9 +105,12 @@ def _harm_terms() -> Column:
 def score_harm(complaints: DataFrame, model_path: str) -> DataFrame:
     """Add the `risk`, from 0 to 1, that a saved model sees in each `summary` and `components`."""
     scored = PipelineModel.load(model_path).transform(complaints.withColumn("terms", _harm_terms()))
-    return scored.select(*complaints.columns, vector_to_array(F.col("probability"))[1].alias("risk"))
+    # Further digits would only reflect the order in which training added up its rows.
+    risk = F.round(vector_to_array(F.col("probability"))[1], 6)
+    return scored.select(*complaints.columns, risk.alias("risk"))
 
 
+@scratch_scope()
 def rate_harm(records: DataFrame, folder: str) -> Scored:
     """Learn which accounts go with a crash, fire or casualty, and score every complaint.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from roadledger.functions.dates import parse_us_date
 from roadledger.functions.numbers import growth
-from roadledger.functions.text import distinct_pieces, lower_case
+from roadledger.functions.text import all_matches, distinct_pieces, lower_case
 from roadledger.operators.counting import count_by
 from roadledger.operators.lookup import join_lookup
 from roadledger.plans.complaints.current import MODEL, NOT_STATED, current_complaints, per_product, products_as
@@ -28,7 +28,7 @@ def _clause_mentions(complaints: DataFrame, *fields: str | Column) -> DataFrame:
 
 
 def _phrases() -> Column:
-    return F.explode(F.array_distinct(F.regexp_extract_all("clause", F.lit(_PHRASE), 1)))
+    return F.explode(F.array_distinct(all_matches("clause", _PHRASE, group=1)))
 
 
 def _telling_phrases(complaints: DataFrame, min_mentions: int, min_lift: float, min_evidence: float) -> DataFrame:
@@ -96,14 +96,14 @@ def theme_trends(
     a theme if it has `min_mentions` on one component or model, `min_lift` times as many as chance would
     give, and a log-likelihood ratio of `min_evidence`.
     """
-    summary = F.regexp_replace(lower_case("summary"), r"\h+", " ")
+    summary = F.regexp_replace(lower_case("summary"), r"\h{2,}", " ")
     complaints = materialize(
         current_complaints(records, "summary", "components", "dateComplaintFiled", products_as(MODEL)).select(
             "odiNumber",
             F.year(parse_us_date("dateComplaintFiled")).alias("filed_year"),
             F.coalesce("products", F.array()).alias("products"),
             F.array_remove(distinct_pieces(F.coalesce("components", F.lit(""))), NOT_STATED).alias("named"),
-            F.array_distinct(F.regexp_extract_all(summary, F.lit(_CLAUSE), 0)).alias("clauses"),
+            F.array_distinct(all_matches(summary, _CLAUSE)).alias("clauses"),
         )
     )
     phrases = materialize(_telling_phrases(complaints, min_mentions, min_lift, min_evidence))

@@ -1,4 +1,4 @@
-"""Counts per key, and rankings of them."""
+"""Counting, ranking and numbering rows."""
 
 from collections.abc import Sequence
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roadledger.functions.names import ColumnOrName, column
 from roadledger.operators.filters import require_not_null
+from roadledger.workspace import materialize
 
 
 def count_by(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
@@ -34,3 +35,19 @@ def top_per_group(
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= places)
+
+
+def renumber(rows: DataFrame, order: str, first: int = 1) -> DataFrame:
+    """Replace the unique column `order` by consecutive numbers in the same order, without a global window.
+
+    Each task numbers its own range of the sorted rows, and the sizes of the ranges before it are added.
+    """
+    # Sorting reads its input twice, and the numbers must not change between the two uses below.
+    numbers = {"_range": F.spark_partition_id(), order: F.monotonically_increasing_id()}
+    ranges = materialize(materialize(rows).orderBy(order).withColumns(numbers))
+    shifts = {}
+    for task, size, least in sorted(ranges.groupBy("_range").agg(F.count("*"), F.min(order)).collect()):
+        shifts[task] = first - least
+        first += size
+    shift_of_range = F.lit([shifts.get(task, 0) for task in range(max(shifts, default=0) + 1)])
+    return ranges.withColumn(order, column(order) + shift_of_range[F.col("_range")]).drop("_range")

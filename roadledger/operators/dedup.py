@@ -28,14 +28,16 @@ def dedup_rows(rows: DataFrame, order: str) -> DataFrame:
     """
     compared = [field for field in rows.schema if field.name != order]
     as_json = [field.name for field in compared if not _can_group(field.dataType)]
-    keys = [column(field.name) for field in compared if field.name not in as_json]
+    # Grouping by one struct is faster than grouping by many columns.
+    plain = F.struct(*(column(field.name) for field in compared if field.name not in as_json)).alias("_plain")
     return (
-        rows.groupBy(*keys, *(F.to_json(column(name)) for name in as_json))
+        rows.groupBy(plain, *(F.to_json(column(name)) for name in as_json))
         .agg(
             F.min(column(order)).alias(order),
             F.count("*").alias("copies"),
             *(F.min_by(column(name), column(order)).alias(name) for name in as_json),
         )
+        .select("*", "_plain.*")
         .select(*map(column, rows.columns), "copies")
     )
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.functions.names import ColumnOrName, column
@@ -20,11 +20,16 @@ def _will_broadcast(lookup: DataFrame) -> bool:
     return int(str(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
+def _key_hash(keys: Sequence[str]) -> Column:
+    """As the first key of a join or aggregation, this lets a sort compare numbers instead of texts."""
+    return F.xxhash64(*map(column, keys))
+
+
 def _salted(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: ColumnOrName, sized_by: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """Give each row of a hot key one of several `_salt` values, and its lookup rows all of them."""
-    key_hash = F.xxhash64(*map(column, keys))
+    key_hash = _key_hash(keys)
     hot_keys = (
         sized_by.groupBy(key_hash.alias("_hot_key"))
         .count()
@@ -38,6 +43,7 @@ def _salted(
     return tuple(
         side.join(F.broadcast(hot_keys), key_hash == F.col("_hot_key"), "left")
         .withColumn("_salt", salt)
+        .withColumn("_salt", key_hash.bitwiseXOR(F.col("_salt")))
         .drop("_hot_key", "_parts")
         for side, salt in zip((rows, lookup), salts)
     )
@@ -62,7 +68,7 @@ def join_lookup(
     """
     if not _will_broadcast(lookup):
         rows, lookup = _salted(rows, lookup, keys, spread_by, rows if sized_by is None else sized_by)
-        keys = [*keys, "_salt"]
+        keys = ["_salt", *keys]
     renamed = {key: f"_key_{number}" for number, key in enumerate(keys)}
     same_key = [column(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(lookup.withColumnsRenamed(renamed), same_key, how).drop("_salt", *renamed.values())
@@ -71,10 +77,11 @@ def join_lookup(
 def first_values(rows: DataFrame, keys: Sequence[str], name: str, order: ColumnOrName) -> DataFrame:
     """Per key, the `first_value` of a column, even if null, and its `first_known` non-null value."""
     value, order = column(name), column(order)
-    return rows.groupBy(*map(column, keys)).agg(
+    firsts = rows.groupBy(_key_hash(keys).alias("_hash"), *map(column, keys)).agg(
         F.min_by(value, order).alias("first_value"),
         F.min_by(value, F.when(value.isNotNull(), order)).alias("first_known"),
     )
+    return firsts.drop("_hash")
 
 
 def first_value_lookup(

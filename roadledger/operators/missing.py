@@ -4,6 +4,7 @@ Null and NaN are missing. Empty text and empty lists are values.
 """
 
 from collections.abc import Collection, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from roadledger.functions.names import column
 
 MAX_MISSING = 0.5
 
+SparseColumns = dict[date, frozenset[str]]
+
 
 def nan_to_null(rows: DataFrame) -> DataFrame:
     """Give the float columns a single kind of missing value."""
@@ -65,17 +68,24 @@ def drop_sparse_columns(
     return rows.drop(*(row.field for row in sparse))
 
 
-def blank_sparse_columns(
+def sparse_columns_by_day(
     rows: DataFrame, names: Sequence[str], day: str, max_missing: float = MAX_MISSING
-) -> DataFrame:
-    """Set each named column to null on those days on which it is sparse.
+) -> SparseColumns:
+    """For each date in the column `day`, which of the named columns are sparse in that day's rows."""
+    return {
+        value: frozenset(name for name, count in zip(names, missing) if count / records > max_missing)
+        for value, records, missing in _missing_counts(rows, names, [day]).collect()
+    }
+
+
+def blank_sparse_columns(rows: DataFrame, sparse: SparseColumns, day: str) -> DataFrame:
+    """Set columns to null on the days on which they are sparse.
 
-    This prunes every snapshot by its own profile while all of them keep one schema and one plan.
-    The broadcast profile has one short row per calendar day.
+    This prunes every snapshot by its own profile while all of them keep one schema and one plan. A column
+    that is always sparse is not even read.
     """
-    if not names:
-        return rows
-    is_dense = F.transform("missing", lambda missing: missing / F.col("records") <= max_missing)
-    profile = _missing_counts(rows, names, [day]).select(day, is_dense.alias("_dense"))
-    blanked = {name: F.when(F.col("_dense")[index], column(name)) for index, name in enumerate(names)}
-    return rows.join(F.broadcast(profile), day).withColumns(blanked).select(*map(column, rows.columns))
+    blanked = {}
+    for name in sorted(frozenset().union(*sparse.values())):
+        dense_days = [value for value, names in sparse.items() if name not in names]
+        blanked[name] = F.when(column(day).isin(dense_days) if dense_days else F.lit(False), column(name))
+    return rows.withColumns(blanked)

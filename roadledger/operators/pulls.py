@@ -5,7 +5,8 @@ arrival order in `record_no`. There is at most one pull per calendar day, howeve
 are, so a table with one row per pull is safe to collect or broadcast.
 """
 
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,15 @@ def of_pulls(records: DataFrame, pulls: Iterable[date]) -> DataFrame:
     return records.where(F.col("pulled_on").isin(list(pulls)))
 
 
+def value_of_pull(values: Mapping[date, float]) -> Column:
+    """The value for a row's pull, or null if it has none. Pulls with equal values share one test."""
+    pulls_with = defaultdict(list)
+    for pull, value in sorted(values.items()):
+        pulls_with[value].append(pull)
+    choices = (F.when(F.col("pulled_on").isin(pulls), value) for value, pulls in pulls_with.items())
+    return F.coalesce(*choices, F.lit(None))
+
+
 def _calendar(one_list_of_pulls: DataFrame) -> DataFrame:
     numbered = one_list_of_pulls.select("pulls", F.posexplode("pulls").alias("number", "pulled_on"))
     calendar = numbered.select(

@@ -24,12 +24,10 @@ def malformed(problem: str, name: str, parsed: Column) -> Rule:
 
 def findings(rows: DataFrame, rules: Sequence[Rule], identity: Sequence[str]) -> DataFrame:
     """One row per row and broken rule, from a single pass: `identity`, `problem` and the offending `value`."""
-    outcomes = (
-        F.when(
-            rule.broken,
-            F.struct(F.lit(rule.problem).alias("problem"), column(rule.value).cast("string").alias("value")),
-        )
-        for rule in rules
+    values = (F.when(rule.broken, F.struct(column(rule.value).cast("string").alias("value"))) for rule in rules)
+    return (
+        rows.select(*identity, F.array(*values).alias("findings"))
+        .select(*identity, F.posexplode_outer("findings").alias("rule", "finding"))
+        .where(F.col("finding").isNotNull())
+        .select(*identity, F.lit([rule.problem for rule in rules])[F.col("rule")].alias("problem"), "finding.value")
     )
-    checked = rows.select(*identity, F.explode(F.array(*outcomes)).alias("finding"))
-    return checked.where(F.col("finding").isNotNull()).select(*identity, "finding.*")

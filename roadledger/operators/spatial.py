@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.functions.geo import arc_m, cartesian_m, distance_m
+from roadledger.functions.names import computed_once
 from roadledger.operators.counting import top_per_group
 from roadledger.operators.graph import connected_components
 from roadledger.operators.lookup import join_lookup
@@ -129,7 +130,7 @@ def _judge_pairs(pairs: DataFrame, side_m: float, max_distance_m: float) -> Data
 
     return (
         pairs.where(_at_least_m(gaps) <= max_distance_m)
-        .withColumn("linked", F.explode(F.array(F.exists(left["members"], has_partner))))
+        .withColumn("linked", computed_once(F.exists(left["members"], has_partner)))
         .where(F.col("linked") | left["crowded"] | right["crowded"])
         .select("a", "b", "linked", left["cube"].alias("left_parent"), right["cube"].alias("right_parent"))
     )

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadledger.functions.names import computed_once
+
 
 def one_edit_pairs(rows: DataFrame, name: str, within: Sequence[str] = ()) -> DataFrame:
     """Pairs of rows whose texts are equal or one inserted, deleted or replaced code point apart.
@@ -16,29 +18,32 @@ def one_edit_pairs(rows: DataFrame, name: str, within: Sequence[str] = ()) -> Da
     is filed under every such (before, after) frame, and only rows with a common frame meet. Every
     meeting is a true pair, which makes the work proportional to the input and the result.
     """
-    text = F.col(name)
+    text, start = F.col(name), F.col("_start")
 
-    def frame(start: Column, width: int) -> Column:
-        return F.xxhash64(*within, start, F.left(text, start), F.substr(text, start + width + 1))
+    def frame(width: int) -> Column:
+        around = F.xxhash64(*within, start, F.left(text, start), F.substr(text, start + width + 1))
+        return F.struct(around.alias("frame"), F.substr(text, start + 1, F.lit(width)).alias("inside"))
 
-    starts = rows.where(text.isNotNull()).withColumn("_start", F.explode(F.sequence(F.lit(0), F.length(text))))
-    start = F.col("_start")
-    around_gap = F.struct(frame(start, 0).alias("frame"), F.lit("").alias("inside"))
-    around_symbol = F.struct(frame(start, 1).alias("frame"), F.substr(text, start + 1, F.lit(1)).alias("inside"))
-    frames = F.when(start < F.length(text), F.array(around_gap, around_symbol)).otherwise(F.array(around_gap))
+    frames = F.when(start < F.length(text), F.array(frame(0), frame(1))).otherwise(F.array(frame(0)))
     symbol_before = F.when(start > 0, F.substr(text, start, F.lit(1)))
-    filed = starts.select(F.struct(*rows.columns).alias("row"), symbol_before.alias("before"), F.inline(frames))
+    filed = (
+        rows.withColumn("_start", F.explode(F.sequence(F.lit(0), F.length(text))))
+        .select(F.struct(*rows.columns).alias("row"), symbol_before.alias("before"), F.inline(frames))
+        .select("frame", F.struct("row", "before", "inside").alias("entry"))
+    )
 
-    a = filed.select("frame", "before", F.col("row").alias("a"), F.col("inside").alias("inside_a"))
-    b = filed.select("frame", F.col("row").alias("b"), F.col("inside").alias("inside_b"))
-    inside_a, inside_b, before = F.col("inside_a"), F.col("inside_b"), F.col("before")
+    a, b = F.col("a"), F.col("b")
     # Equal texts share every frame and count at the first. A symbol inserted into a run of its own kind
     # fits several frames, and counts at the start of the run.
-    counts_here = F.when(inside_a == inside_b, before.isNull() & (inside_a == "")).otherwise(
-        ~before.eqNullSafe(F.concat(inside_a, inside_b))
-    )
-    pairs = a.join(b, "frame").where(counts_here & (F.col("a") < F.col("b")))
+    at_first_frame = a["before"].isNull() & (a["inside"] == "")
+    at_start_of_run = ~a["before"].eqNullSafe(F.concat(a["inside"], b["inside"]))
+    counts_here = F.when(a["inside"] == b["inside"], at_first_frame).otherwise(at_start_of_run)
+    # Spark's size estimate overlooks that frames multiply the rows, so it must not choose a broadcast.
+    meetings = filed.toDF("frame", "a").hint("merge").join(filed.toDF("frame", "b"), "frame")
+    pairs = meetings.where(counts_here & (a["row"] < b["row"])).select(a["row"].alias("a"), b["row"].alias("b"))
+
+    # Frames are hashed, so each pair is confirmed on the real values.
+    confirmed = pairs.withColumn("edits", computed_once(F.levenshtein(a[name], b[name], 1))).where("edits >= 0")
     for key in within:
-        pairs = pairs.where(F.struct(F.col("a")[key]) == F.struct(F.col("b")[key]))
-    edits = F.levenshtein(F.col("a")[name], F.col("b")[name], 1)
-    return pairs.select("a", "b", edits.alias("edits")).where(F.col("edits") >= 0)
+        confirmed = confirmed.where(a[key].eqNullSafe(b[key]))
+    return confirmed

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadledger.plans.complaints import cases, cleaning, components, trends
+from roadledger.plans.complaints import cases, changes, cleaning, components, trends
 from roadledger.plans.vehicles.economy import vehicle_documents
 from roadledger.sources.tables import read_table
 
@@ -81,3 +81,13 @@ def complaints_by_fuel_type(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_complaint_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complaints about one incident joined into cases, so that refiling does not inflate a trend."""
     return cases.duplicate_cases(_records(spark, data_dir))
+
+
+def complaint_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields of a complaint were amended in which pull, which explains counts that shift later."""
+    return changes.amendments(_records(spark, data_dir))
+
+
+def withdrawn_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complaints that the feed has dropped, as opposed to those whose request a pull merely missed."""
+    return changes.withdrawals(_records(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from roadledger.functions.expressions_sql import distinct_pieces, trimmed, us_date
 from roadledger.plans.complaints.cleaning_sql import COMPLAINT_HISTORY
-from roadledger.schemas import VEHICLES
+from roadledger.schemas import COMPLAINT, VEHICLES
 from roadledger.sources.responses_sql import feed_records_sql
 
 # Shared definitions: each complaint once, its products, models and components, and their combinations.
@@ -208,3 +208,27 @@ DUPLICATE_CASES = f"""
 )
 SELECT odiNumber, min(other) AS case_id, count(*) AS case_size FROM reach GROUP BY odiNumber
 """
+
+_DIFFERENCES = ", ".join(
+    f"CASE WHEN to_json(later.{name}) IS DISTINCT FROM to_json(earlier.{name}) THEN '{name}' END"
+    for name in sorted(COMPLAINT.names)
+)
+
+AMENDMENTS = f"""
+WITH listings AS (
+    SELECT *, dense_rank() OVER (PARTITION BY odiNumber ORDER BY pulled_on) AS listing FROM complaint_records
+    QUALIFY row_number() OVER (PARTITION BY odiNumber, pulled_on ORDER BY record_no) = 1
+)
+SELECT later.odiNumber, later.pulled_on, earlier.pulled_on AS previous_listing,
+    concat_ws(',', {_DIFFERENCES}) AS changed_fields
+FROM listings later JOIN listings earlier ON earlier.odiNumber = later.odiNumber AND earlier.listing = later.listing - 1
+WHERE changed_fields <> ''
+"""
+
+WITHDRAWALS = f"""
+{WITH_COMPLAINTS}
+SELECT complaints.odiNumber, req_make, req_model, req_year, complaints.pulled_on AS last_listed,
+    min(later.pulled_on) AS missing_since
+FROM complaints JOIN complaint_records later USING (req_make, req_model, req_year)
+WHERE later.pulled_on > complaints.pulled_on GROUP BY ALL
+"""

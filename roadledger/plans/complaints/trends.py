@@ -12,7 +12,14 @@ from roadledger.functions.numbers import at_least_zero, growth
 from roadledger.functions.text import distinct_pieces
 from roadledger.operators.counting import count_by
 from roadledger.operators.quantiles import histogram, histogram_quantile
-from roadledger.plans.complaints.current import MODEL, PRODUCT, current_complaints, model_mentions, per_product, products_as
+from roadledger.plans.complaints.current import (
+    MODEL,
+    PRODUCT,
+    current_complaints,
+    model_mentions,
+    per_product,
+    products_as,
+)
 from roadledger.schemas import COMPLAINT_COUNTS
 
 _SERIES = (*MODEL, "component")
@@ -105,7 +112,10 @@ def trend_tests(records: DataFrame, minimum: int = 5, critical_z: float = 1.96)
         mentions.groupBy(*_SERIES, "month")
         .count()
         .groupBy(*_SERIES)
-        .agg(F.sum("count").alias("complaints"), F.sort_array(F.collect_list(F.struct("month", "count"))).alias("filings"))
+        .agg(
+            F.sum("count").alias("complaints"),
+            F.sort_array(F.collect_list(F.struct("month", "count"))).alias("filings"),
+        )
         .withColumns(
             {
                 "first": F.min(F.array_min("filings.month")).over(model),

@@ -1,7 +1,6 @@
 """Which keys and value types the feeds really deliver."""
 
 from collections.abc import Mapping
-from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -15,8 +14,9 @@ from roadledger.sources.responses import parse_as
 
 MAX_INFERRED_FIELDS = 2_000
 
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
-_MARK = "s"
+_JSON_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+# The text up to the next string that is a value rather than a key, and then that string.
+_UP_TO_STRING_VALUE = rf'\G((?:[^"]++|{_JSON_STRING}\s*+:)*+){_JSON_STRING}'
 _TYPE_OF_KIND = {"number": DOUBLE, "boolean": FLAG, "array": ArrayType(TEXT)}
 _ORIGIN_COLUMNS = ("request_id", "position", "response_id", "record_no", "pulled_on")
 
@@ -24,26 +24,25 @@ _ORIGIN_COLUMNS = ("request_id", "position", "response_id", "record_no", "pulled
 def _record_keys(responses: DataFrame, feed: Feed) -> DataFrame:
     """One row per record and key, with the `initial` of its value. One row of each record `is_last`.
 
-    Read as text, the number 7 and the string "7" look alike. So every string, keys included, first gets a
-    mark in front, after which a value's first character tells its JSON type.
+    Read as text, the number 7 and the string "7" look alike. So all string values are emptied first, after
+    which a value's first character tells its JSON type, and little is left to shuffle.
     """
-    delivered_once = responses.where("http_status = 200").select("response_id", "http_status", "body").distinct()
-    marked = delivered_once.withColumn("body", F.regexp_replace("body", _JSON_STRING, f'"{_MARK}$1"'))
-    marked_feed = replace(feed, records_key=feed.records_key and _MARK + feed.records_key)
-    records = parse_as(marked, marked_feed, MapType(TEXT, TEXT)).select(F.explode("records").alias("record"))
+    outline = F.regexp_replace("body", _UP_TO_STRING_VALUE, '$1""').alias("body")
+    delivered_once = responses.where("http_status = 200").select("response_id", "http_status", outline).distinct()
+    records = parse_as(delivered_once, feed, MapType(TEXT, TEXT)).select(F.explode("records").alias("record"))
 
     keys, index = F.map_keys("record"), F.col("index")
     repeated_keys = F.when(F.size(F.array_distinct(keys)) < F.size(keys), keys)
     # Of a repeated key only the last value counts, as it does when records are read.
-    overridden = F.array_contains(F.slice("repeated_keys", index + 2, F.col("size")), F.col("key"))
+    overridden = F.array_contains(F.slice("repeated_keys", index + 2, F.col("size")), F.col("field"))
     return (
         records.where(F.col("record").isNotNull())
         .select("record", repeated_keys.alias("repeated_keys"), F.size("record").alias("size"))
-        .select("*", F.posexplode_outer("record").alias("index", "key", "value"))
+        .select("*", F.posexplode_outer("record").alias("index", "field", "value"))
         .where(~overridden.eqNullSafe(True))
         .select(
             F.lit(feed.name).alias("feed"),
-            "key",
+            "field",
             F.substring("value", 1, 1).alias("initial"),
             (F.coalesce(index + 1, F.lit(0)) == F.col("size")).alias("is_last"),
         )
@@ -54,7 +53,7 @@ def delivered_fields(responses: Mapping[Feed, DataFrame]) -> DataFrame:
     """Per feed and record key: in how many records it is `present`, `filled` and `absent`, and its `kinds`."""
     initial = F.col("initial")
     kind = (
-        F.when(initial == _MARK, "string")
+        F.when(initial == "", "string")
         .when(initial.isin("t", "f"), "boolean")
         .when(initial == "[", "array")
         .when(initial == "{", "object")
@@ -62,9 +61,9 @@ def delivered_fields(responses: Mapping[Feed, DataFrame]) -> DataFrame:
     )
     tally = (
         reduce(DataFrame.union, (_record_keys(rows, feed) for feed, rows in responses.items()))
-        .groupBy("feed", "key", "initial", "is_last")
+        .groupBy("feed", "field", "initial", "is_last")
         .count()
-        .withColumns({"field": F.substr("key", F.lit(2)), "kind": kind})
+        .withColumn("kind", kind)
     )
     one_total_per_feed = tally.groupBy("feed").agg(sum_where(F.col("is_last"), "count").alias("records"))
     fields = tally.groupBy("feed", "field").agg(

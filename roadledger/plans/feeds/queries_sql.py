@@ -3,7 +3,9 @@
 from roadledger.schemas import FEEDS
 from roadledger.sources.responses_sql import outcomes_sql
 
-ALL_OUTCOMES = " UNION ALL BY NAME ".join(f"SELECT '{feed.name}' AS feed, * FROM ({outcomes_sql(feed)})" for feed in FEEDS)
+ALL_OUTCOMES = " UNION ALL BY NAME ".join(
+    f"SELECT '{feed.name}' AS feed, * FROM ({outcomes_sql(feed)})" for feed in FEEDS
+)
 
 DELIVERED_FIELDS = f"""
 WITH objects AS MATERIALIZED (

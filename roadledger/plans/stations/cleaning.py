@@ -18,8 +18,15 @@ from roadledger.operators.columns import drop_columns, fill_nulls, require_colum
 from roadledger.operators.counting import count_by
 from roadledger.operators.dedup import dedup_rows
 from roadledger.operators.lookup import first_value_lookup
-from roadledger.operators.missing import MAX_MISSING, blank_sparse_columns, nan_to_null
+from roadledger.operators.missing import (
+    MAX_MISSING,
+    SparseColumns,
+    blank_sparse_columns,
+    nan_to_null,
+    sparse_columns_by_day,
+)
 from roadledger.operators.nested import explode_list
+from roadledger.operators.pulls import value_of_pull
 from roadledger.operators.quantiles import exact_quantile
 from roadledger.schemas import CONNECTOR_COUNTS, STATION_CORE, STATION_CURRENT, STATION_DEPRECATED, STATIONS
 from roadledger.sources.responses import as_pull, feed_records
@@ -69,55 +76,64 @@ def repair_country(records: DataFrame) -> DataFrame:
     return set_where_in(records, "country", "CA", "state", CANADIAN_PROVINCES)
 
 
-def distinct_records(records: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+def sparse_fields(records: DataFrame, fields: list[str], rules: CleaningRules = DEFAULT_RULES) -> SparseColumns:
+    """For each pull, which of the `fields` are mostly empty."""
+    return sparse_columns_by_day(records, fields, "pulled_on", rules.max_missing)
+
+
+def distinct_records(
+    records: DataFrame, rules: CleaningRules = DEFAULT_RULES, sparse: SparseColumns | None = None
+) -> DataFrame:
     """The first of each pull's equal records, with its `copies`.
 
-    Deprecated fields are dropped and the pull's sparse extra fields blanked before comparing.
+    Deprecated fields are dropped and the pull's sparse extra fields blanked before comparing. A caller
+    that already knows the `sparse_fields` can pass them in, here and below, to save a pass.
     """
     require_columns(records.columns, ["record_no", "pulled_on", *STATION_CORE.names])
+    extras = extra_fields(records)
+    sparse = sparse_fields(records, extras, rules) if sparse is None else sparse
+    sparse_extras = {pull: fields.intersection(extras) for pull, fields in sparse.items()}
     current = nan_to_null(drop_columns(records, STATION_DEPRECATED.names, strict=False))
-    pruned = blank_sparse_columns(current, extra_fields(records), "pulled_on", rules.max_missing)
-    return dedup_rows(pruned, "record_no")
+    return dedup_rows(blank_sparse_columns(current, sparse_extras, "pulled_on"), "record_no")
 
 
-def screen_records(records: DataFrame, fields: list[str], rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+def screen_records(
+    records: DataFrame, fields: list[str], rules: CleaningRules = DEFAULT_RULES, sparse: SparseColumns | None = None
+) -> DataFrame:
     """The `fields` of each distinct record, country and state repaired, and the `reason` to drop it, if any.
 
     The order of the rules matters: the port cut is taken over all fuel types, but only over records that
-    pass the rules before it. Those are stored once, narrowed to `fields`, because the cut and the result
-    both read them.
+    pass the rules before it. The cut and the result both read those, so they are computed at once and
+    stored, narrowed to `fields`.
     """
-    distinct = repair_country(distinct_records(records, rules))
+    distinct = repair_country(distinct_records(records, rules, sparse))
     # A city's first record is never a repeat, so the raw table gives the same states with less work.
-    placed = first_value_lookup(
-        distinct, ["pulled_on", "city"], "state", "record_no", rules.overwrite_state, source=records
-    )
-    flaw = (
-        F.when(F.col("state").isNull(), "no_state")
+    city = ["pulled_on", "city"]
+    placed = first_value_lookup(distinct, city, "state", "record_no", rules.overwrite_state, source=records)
+    checks = {
+        "_flaw": F.when(F.col("state").isNull(), "no_state")
         .when(F.col("access_code").isNull(), "no_access")
-        .when(F.col("city").isNull() | F.col("city").rlike(ANY_DIGIT), "bad_city")
-    )
-    checks = {"_flaw": flaw, "_ports": port_count(), "_wanted": F.col("fuel_type_code").eqNullSafe(rules.fuel_type)}
-    checked = placed.withColumns(checks)
-    checked = materialize(checked.drop(*set(placed.columns) - {"pulled_on", *fields}))
+        .when(F.col("city").isNull() | F.col("city").rlike(ANY_DIGIT), "bad_city"),
+        "_ports": port_count(),
+        "_other_fuel": ~F.col("fuel_type_code").eqNullSafe(rules.fuel_type),
+    }
+    checked = materialize(placed.withColumns(checks).drop(*set(placed.columns) - {"pulled_on", *fields}))
 
     cuts = exact_quantile(checked.where("_flaw IS NULL"), "_ports", rules.outlier_quantile, ["pulled_on"])
-    reason = F.coalesce(
-        "_flaw", F.when(F.col("_ports") >= F.col("_cut"), "outlier").when(~F.col("_wanted"), "not_electric")
-    )
-    one_cut_per_pull = F.broadcast(cuts.withColumnRenamed("quantile", "_cut"))
-    return checked.join(one_cut_per_pull, "pulled_on", "left").withColumn("reason", reason).drop("_cut", *checks)
+    too_large = F.col("_ports") >= value_of_pull(dict(cuts.collect()))
+    reason = F.coalesce("_flaw", F.when(too_large, "outlier").when(F.col("_other_fuel"), "not_electric"))
+    return checked.withColumn("reason", reason).drop(*checks)
 
 
-def kept_records(records: DataFrame, fields: list[str], rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """The `fields` of the records that survive the cleaning, with their pull as `monthYearHistory`."""
-    kept = screen_records(records, fields, rules).where("reason IS NULL").drop("reason")
-    return kept.withColumnRenamed("pulled_on", "monthYearHistory")
+def _kept(screened: DataFrame) -> DataFrame:
+    return screened.where("reason IS NULL").drop("reason").withColumnRenamed("pulled_on", "monthYearHistory")
 
 
-def kept_stations(records: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """`kept_records` with all their fields, not yet formatted."""
-    return kept_records(records, ["record_no", *STATION_CORE.names, *extra_fields(records)], rules)
+def kept_stations(
+    records: DataFrame, rules: CleaningRules = DEFAULT_RULES, sparse: SparseColumns | None = None
+) -> DataFrame:
+    """The records that survive the cleaning, not yet formatted, with their pull as `monthYearHistory`."""
+    return _kept(screen_records(records, ["record_no", *STATION_CORE.names, *extra_fields(records)], rules, sparse))
 
 
 def station_detail(kept: DataFrame) -> DataFrame:
@@ -153,7 +169,7 @@ def connector_counts(detail: DataFrame) -> DataFrame:
 
 def connector_history(records: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The `connector_counts` of every pull, carrying only the fields that counting needs."""
-    kept = kept_records(records, CONNECTOR_COUNTS.keys, rules)
+    kept = _kept(screen_records(records, CONNECTOR_COUNTS.keys, rules))
     return connector_counts(explode_list(kept, "ev_connector_types"))
 
 

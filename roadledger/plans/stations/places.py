@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.functions.geo import is_located
+from roadledger.functions.names import computed_once
 from roadledger.functions.text import ANY_DIGIT, lower_case, strip_whitespace
 from roadledger.operators.counting import count_by
-from roadledger.operators.filters import reject_matching
 from roadledger.operators.lookup import join_lookup
 from roadledger.operators.pulls import newest_record
 from roadledger.operators.spatial import nearest_neighbours, proximity_clusters
@@ -16,9 +16,9 @@ from roadledger.workspace import materialize
 
 def spelling_variants(records: DataFrame) -> DataFrame:
     """Pairs of city spellings in one state that differ in case and padding only, or by one more edit."""
-    spellings = reject_matching(count_by(records, ["city", "state"], "records"), "city", ANY_DIGIT)
-    folded = spellings.withColumn("folded", lower_case(strip_whitespace("city"))).where(F.col("folded") != "")
-    return one_edit_pairs(folded, "folded", within=["state"]).select(
+    folded = F.when(~F.col("city").rlike(ANY_DIGIT), lower_case(strip_whitespace("city")))
+    spellings = count_by(records, ["city", "state"], "records").withColumn("folded", computed_once(folded))
+    return one_edit_pairs(spellings.where("folded != ''"), "folded", within=["state"]).select(
         "a.state",
         F.col("a.city").alias("city_a"),
         F.col("b.city").alias("city_b"),

@@ -8,9 +8,18 @@ from roadledger.functions.text import strip_non_alnum, url_host
 from roadledger.operators.counting import sum_where
 from roadledger.operators.lookup import first_values, join_lookup
 from roadledger.operators.missing import MAX_MISSING, null_profile
+from roadledger.operators.nested import explode_list
 from roadledger.operators.quantiles import histogram, histogram_quantile
 from roadledger.operators.rules import Rule, findings, malformed
-from roadledger.plans.stations.cleaning import CANADIAN_PROVINCES, DATE_PARSERS, port_count, repair_country
+from roadledger.plans.stations.cleaning import (
+    CANADIAN_PROVINCES,
+    DATE_PARSERS,
+    DEFAULT_RULES,
+    CleaningRules,
+    port_count,
+    repair_country,
+    screen_records,
+)
 
 
 def date_rules() -> list[Rule]:
@@ -58,6 +67,28 @@ def state_repairs(records: DataFrame) -> DataFrame:
     )
 
 
+def cleaning_losses(records: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Per pull and connector type, how many connectors of distinct electric records the counts show and lose.
+
+    The port cut removes the largest stations, so the counts can understate a type far more than others.
+    """
+    screened = screen_records(records, ["fuel_type_code", "country", "ev_connector_types"], rules)
+    entries = explode_list(screened.where(F.col("fuel_type_code") == rules.fuel_type), "ev_connector_types")
+    listed, cut = F.count("*"), F.count_if(F.col("reason") == "outlier")
+    counted = F.count_if(F.col("reason").isNull() & F.col("country").isNotNull())
+    return (
+        entries.where(F.col("ev_connector_types").isNotNull())
+        .groupBy("pulled_on", "ev_connector_types")
+        .agg(
+            listed.alias("listed"),
+            counted.alias("counted"),
+            cut.alias("lost_to_port_cut"),
+            (listed - counted - cut).alias("lost_to_bad_fields"),
+            (counted / listed).alias("coverage"),
+        )
+    )
+
+
 def port_cuts(records: DataFrame, probability: float = 0.75) -> DataFrame:
     """Each pull's exact port quantile, and how many raw records lie below, at and above it."""
     ports = histogram(records, port_count(), ["pulled_on"])

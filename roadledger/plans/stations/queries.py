@@ -33,6 +33,11 @@ def port_outlier_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.port_cuts(_records(spark, data_dir))
 
 
+def connector_count_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each connector type the cleaning hides from the counts, and through which rule."""
+    return quality.cleaning_losses(_records(spark, data_dir))
+
+
 def approx_port_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated port-count quantiles per pull and state, to judge where an outlier cut should lie."""
     return quality.port_quantile_estimates(_records(spark, data_dir))

@@ -1,7 +1,13 @@
 """The station reports, stated in DuckDB SQL in the plainest way, whatever that costs."""
 
 from roadledger.functions.expressions_sql import iso_date, trimmed
-from roadledger.plans.stations.cleaning_sql import CONNECTOR_HISTORY, FIRST_STATE, PORTS, REPAIRED_COUNTRY
+from roadledger.plans.stations.cleaning_sql import (
+    CONNECTOR_HISTORY,
+    FIRST_STATE,
+    PORTS,
+    REPAIRED_COUNTRY,
+    screened_records_sql,
+)
 from roadledger.schemas import STATION_CORE
 
 PULLS = """
@@ -49,6 +55,15 @@ JOIN (SELECT pulled_on, quantile_cont(ports, 0.75) AS threshold FROM records GRO
 GROUP BY ALL
 """
 
+CLEANING_LOSSES = f"""
+SELECT pulled_on, kind AS ev_connector_types, count(*) AS listed,
+    count(country) FILTER (reason IS NULL) AS counted, count(*) FILTER (reason = 'outlier') AS lost_to_port_cut,
+    count(*) FILTER (flaw IS NOT NULL OR (reason IS NULL AND country IS NULL)) AS lost_to_bad_fields,
+    counted / listed AS coverage
+FROM (SELECT *, unnest(ev_connector_types) AS kind FROM ({screened_records_sql()}) WHERE fuel_type_code = 'ELEC')
+WHERE kind IS NOT NULL GROUP BY pulled_on, kind
+"""
+
 _DIFFERENCES = ", ".join(
     f"CASE WHEN later.{name} IS DISTINCT FROM earlier.{name} THEN '{name}' END" for name in sorted(STATION_CORE.names)
 )

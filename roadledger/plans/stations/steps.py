@@ -9,7 +9,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from roadledger.functions.dates import NO_DATE, or_no_date, parse_iso_date, parse_wall_clock
 from roadledger.functions.numbers import to_boolean, to_integer
-from roadledger.functions.text import ANY_DIGIT, NO_TEXT, format_phone, or_no_text, strip_non_alnum, url_host, www_prefix
+from roadledger.functions.text import (
+    ANY_DIGIT,
+    NO_TEXT,
+    format_phone,
+    or_no_text,
+    strip_non_alnum,
+    url_host,
+    www_prefix,
+)
 from roadledger.operators.columns import drop_columns, fill_nulls, select_rename, stamp_snapshot
 from roadledger.operators.dedup import dedup_rows, first_per_key
 from roadledger.operators.filters import filter_equals, reject_matching, require_not_null

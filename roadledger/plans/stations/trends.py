@@ -62,11 +62,11 @@ def yearly_trend(history: DataFrame, pulls: Sequence[date], countries: Sequence[
 
 def area_rollup(history: DataFrame) -> DataFrame:
     """Connectors, cities and each type's share per snapshot, by `state`, by `country` and for `all`."""
-    levels = {"state": ("country", "state"), "country": ("country",), "all": ()}
+    keys = [_SNAPSHOT, _TYPE, "country", "state"]
     area_level = F.when(F.grouping("country") == 1, "all").when(F.grouping("state") == 1, "country").otherwise("state")
     area = [_SNAPSHOT, "area_level", "country", "state"]
     return (
-        history.groupingSets([(_SNAPSHOT, _TYPE, *keys) for keys in levels.values()], _SNAPSHOT, _TYPE, "country", "state")
+        history.groupingSets([keys, keys[:3], keys[:2]], *keys)
         .agg(area_level.alias("area_level"), F.sum(_COUNT).alias("connectors"), F.count("*").alias("cities"))
         .fillna("*", ["country", "state"])
         .select(*area, _TYPE, "connectors", "cities")

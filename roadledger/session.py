@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Bodies reach half a megabyte, so the usual batch of 4,096 rows could take gigabytes.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    # One job has more generated classes than the default cache holds, and each micro-batch reuses them.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

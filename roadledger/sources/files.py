@@ -50,4 +50,4 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     rows = reader.csv(folder, multiLine=True, enforceSchema=False, mode="FAILFAST")
     typed = [column(field.name) for field in schema if not isinstance(field.dataType, StringType)]
     # Spark checks only the columns that a query uses. This filter uses them all and passes every row.
-    return rows.where(F.xxhash64(F.lit(0), *typed) % 2 < 2)
+    return rows.where(F.xxhash64(F.lit(0), *typed) >= -(2**63))

@@ -162,7 +162,8 @@ class Fetcher:
                         yield pa.RecordBatch.from_pylist(answers, schema)
 
         tasks = self.tasks or planned.sparkSession.sparkContext.defaultParallelism
-        attempts = planned.select("request_id", "feed", "url").repartition(tasks, "request_id").mapInArrow(call, _ATTEMPTS)
+        requests = planned.select("request_id", "feed", "url").repartition(tasks, "request_id")
+        attempts = requests.mapInArrow(call, _ATTEMPTS)
         return attempts.withColumn("response_id", F.monotonically_increasing_id() + first_response_id)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, IntegralType, StructType
 
-from roadledger.functions.names import column
+from roadledger.functions.names import column, computed_once
 from roadledger.operators.columns import stamp_snapshot
 from roadledger.operators.dedup import last_per_key
 from roadledger.schemas import FLAG, RECORD_NO, TEXT, Feed, struct
@@ -79,8 +79,7 @@ def parse_as(responses: DataFrame, feed: Feed, record: DataType) -> DataFrame:
         .when(_read_document(_ANY_OBJECT).isNull(), "bad_json")
         .otherwise("no_records_key")
     )
-    # Filters cannot be pushed through a generator, which would copy the parsing into each of them.
-    parsed = responses.withColumn("records", F.explode(F.array(records)))
+    parsed = responses.withColumn("records", computed_once(records))
     unusable = F.col("records").isNull()
     return parsed.withColumns({"problem": F.when(unusable, problem), "body": F.when(unusable, F.col("body"))})
 

@@ -3,11 +3,12 @@
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from roadledger.functions.dates import parse_us_date
+from roadledger.functions.names import computed_once
 from roadledger.operators.counting import net_counts
 from roadledger.operators.dedup import first_per_key, last_per_key
 from roadledger.plans.complaints.cleaning import complaint_history
@@ -15,6 +16,7 @@ from roadledger.plans.complaints.current import PRODUCT, per_component
 from roadledger.schemas import COMPLAINT_COUNTS, COMPLAINTS, DATE, LONG, TEXT, struct
 from roadledger.sources.responses import as_pull, only_unusable, parse_responses, unpack_records
 from roadledger.streaming.job import Fold, FoldingJob
+from roadledger.workspace import materialize
 
 
 class RunningComplaintCounts(FoldingJob):
@@ -82,24 +84,48 @@ class ComplaintRegister(FoldingJob):
 class DefectWindows(FoldingJob):
     """Distinct complaints per manufacturer and component in four-week windows that start every Monday.
 
-    Spark's state store remembers which complaint has been counted in which window. It has no watermark,
-    because every pull repeats complaints that were filed years ago.
+    Every pull repeats complaints that were filed years ago, so no watermark could ever retire one. What has
+    been counted is therefore remembered in a table rather than in the executors' state stores.
     """
 
     _WEEKS = 4
-    _STORED = struct(window_start=DATE, manufacturer=TEXT, component=TEXT, window_end=DATE, complaints=LONG)
-    folds = {"windows": Fold(_STORED, partial(net_counts, name="complaints"))}
+    _MENTION = ("odiNumber", "manufacturer", "component")
+    _COUNTED = struct(odiNumber=LONG, manufacturer=TEXT, component=TEXT, next_monday=DATE)
+    _WINDOWS = struct(window_start=DATE, manufacturer=TEXT, component=TEXT, window_end=DATE, complaints=LONG)
+    folds = {
+        "counted": Fold(_COUNTED, lambda rows: rows.distinct()),
+        "windows": Fold(_WINDOWS, partial(net_counts, name="complaints")),
+    }
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
-        next_monday = F.next_day(parse_us_date("dateComplaintFiled"), "Mon").alias("next_monday")
-        mentions = per_component(stream.select("odiNumber", "manufacturer", "components", next_monday).dropna())
-        starts = F.array(*(F.date_sub("next_monday", 7 * weeks) for weeks in range(1, self._WEEKS + 1)))
-        windowed = mentions.select("odiNumber", "manufacturer", "component", F.explode(starts).alias("window_start"))
-        return windowed.dropDuplicates()
+        next_monday = computed_once(F.next_day(parse_us_date("dateComplaintFiled"), "Mon")).alias("next_monday")
+        return stream.select("odiNumber", "manufacturer", "components", next_monday).dropna()
+
+    def _window_starts(self, next_mondays: Column) -> Column:
+        def covering(next_monday: Column) -> Column:
+            return F.array(*(F.date_sub(next_monday, 7 * weeks) for weeks in range(1, self._WEEKS + 1)))
+
+        return F.flatten(F.transform(next_mondays, covering))
 
     def _contribution(self, batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-        window_end = F.date_add("window_start", 7 * self._WEEKS)
-        return {"windows": batch.withColumns({"window_end": window_end, "complaints": F.lit(1)})}
+        arrived = per_component(batch.distinct()).select(*self._COUNTED.names, F.lit(True).alias("arrived"))
+        counted = self._tables.read("counted").join(batch.select("odiNumber").distinct(), "odiNumber", "left_semi")
+        # An amended filing date moves a complaint to another week, whose windows may overlap its old ones.
+        weeks = materialize(
+            arrived.union(counted.withColumn("arrived", F.lit(False)))
+            .groupBy(*self._MENTION)
+            .agg(
+                F.collect_set("next_monday").alias("all"),
+                F.collect_set(F.when(~F.col("arrived"), F.col("next_monday"))).alias("old"),
+            )
+            .where(F.size("all") > F.size("old"))
+        )
+        new_windows = F.array_except(self._window_starts(F.col("all")), self._window_starts(F.col("old")))
+        measures = {"window_end": F.date_add("window_start", 7 * self._WEEKS), "complaints": F.lit(1)}
+        return {
+            "counted": weeks.withColumn("next_monday", F.explode(F.array_except("all", "old"))),
+            "windows": weeks.withColumn("window_start", F.explode(new_windows)).withColumns(measures),
+        }
 
     def read(self) -> DataFrame:
         return self._table("windows")

@@ -17,14 +17,17 @@ class FetchHealth(FoldingJob):
     """Responses, failures and records per feed and quarter of an hour, from a streamed `delivery_log`.
 
     Spark's state store drops repeated deliveries. It has no watermark, so a response counts however late
-    it arrives; the state holds one id per response.
+    it arrives; the state holds one short row per response of the pull.
     """
 
     _STORED = struct(feed=TEXT, window_start=TIMESTAMP, **dict.fromkeys(_MEASURES, LONG))
     folds = {"health": Fold(_STORED, _sum_per_window)}
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates(["feed", "response_id"])
+        # Unlike `dropDuplicates`, an aggregation merges a response's copies before they are shuffled. Each
+        # batch has one timestamp, so a response is new if its first and last sighting have the same.
+        sightings = stream.withColumn("seen_at", F.current_timestamp()).groupBy(*stream.columns)
+        return sightings.agg((F.min("seen_at") == F.max("seen_at")).alias("is_new")).where("is_new")
 
     def _contribution(self, batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
         answered = F.col("http_status").eqNullSafe(200)

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from roadledger.sinks.journal import TableSet
 from roadledger.sinks.parquet import write_table
-from roadledger.workspace import cached
+from roadledger.workspace import cached, scratch_scope
 
 
 class StreamJob(ABC):
@@ -39,10 +39,14 @@ class StreamJob(ABC):
     def _quarantine(self, rows: DataFrame, batch_id: int) -> None:
         write_table(rows, f"{self._folder}/quarantine/batch={batch_id}")
 
+    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            self._apply(batch, batch_id)
+
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow the stream, with a batch every `interval`. Without one, stop once what has landed is done."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self._prepare(stream).writeStream.foreachBatch(self._apply).trigger(**trigger)
+        writer = self._prepare(stream).writeStream.outputMode("update").foreachBatch(self._on_batch).trigger(**trigger)
         return writer.option("checkpointLocation", f"{self._folder}/checkpoint").start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

@@ -6,12 +6,17 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+_MAX_CONCURRENT_ACTIONS = 8
+
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 class Folder:
     """A folder on any file system that Spark can write to."""
@@ -59,10 +64,14 @@ class Folder:
             raise OSError(f"Could not create {self.path}/{name}")
 
     def create_scratch(self) -> str:
-        """Make a new subfolder that is removed when the application ends, and return its path."""
+        """Make a new subfolder and return its path. It lasts until its `scratch_scope` or the application ends."""
         name = f"scratch-{uuid.uuid4().hex}"
-        self._files.mkdirs(self._child(name))
-        self._files.deleteOnExit(self._child(name))
+        made = self._child(name)
+        self._files.mkdirs(made)
+        if scope := _scope.get():
+            scope.callback(self._files.delete, made, True)
+        else:
+            self._files.deleteOnExit(made)
         return f"{self.path}/{name}"
 
 
@@ -100,6 +109,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables that are materialized within the block when it ends, so long runs do not pile them up."""
+    with ExitStack() as made_here:
+        made_here.callback(_scope.reset, _scope.set(made_here))
+        yield
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors while several actions use them; lost parts are computed again."""
@@ -114,6 +131,7 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     Returns their results in order. If any fails, the first failure is raised once all have ended.
     """
-    with ThreadPoolExecutor(max(len(actions), 1)) as threads:
-        running = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    in_callers_job_group = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as threads:
+        running = [threads.submit(copy_context().run, in_callers_job_group(action)) for action in actions]
     return [action.result() for action in running]

@@ -44,7 +44,8 @@ _STATION_VALUES = {
     "ev_network_web": ["https://a.example/x", "http://awww.b.example:80", "HTTP://WWW.c.example", "d.example/a/b"]
     + ["d.example", "https:///e", "//", "", None],
     "station_phone": ["(212) 555-0142", "1-800-555-0199", "800-555-PLUG", "12345", "２１２5550142", "", None],
-    "ev_connector_types": [["AC"], ["AC"], ["AC", "DC"], ["DC", "AC"], ["AC", "AC"], [None, "AC"], [None], [""], [], None],
+    "ev_connector_types": [["AC"], ["AC"], ["AC", "DC"], ["DC", "AC"], ["AC", "AC"]]
+    + [[None, "AC"], [None], [""], [], None],
     "status_code": ["E", "E", "T", None],
     "facility_type": ["MALL", "DEPOT", None, None],
     "ev_pricing": ["free", None, None, None],
@@ -70,7 +71,8 @@ _COMPLAINT_VALUES = {
     "dateOfIncident": _US_DAYS,
     "dateComplaintFiled": _US_DAYS,
     "vin": [*"ABCDEFGHIJKL", "", " ", None],
-    "components": ["ENGINE", "ENGINE", "ENGINE,ENGINE", "engine", "FUEL, PETROL", "BRAKES,", "NOT STATED", ",", "", None]
+    "components": ["ENGINE", "ENGINE", "ENGINE,ENGINE", "engine", "FUEL, PETROL", "BRAKES,", "NOT STATED"]
+    + [",", "", None]
     + [f"\x1fENGINE{NO_BREAK_SPACE},\tBRAKES\n", ",SEATS", "😀,\N{FULLWIDTH TILDE}", "\N{ZERO WIDTH SPACE}A,B,C,D"],
     "summary": ["It stalled.", "The brakes failed badly.", "ends in \\", "a\rb", " ", "", None]
     + [_LONG_ACCOUNT, "😠" * 79, "😠" * 80],
@@ -135,7 +137,9 @@ def _as_sent(rng: random.Random, record: dict) -> dict:
     sent = {name: value for name, value in record.items() if value == value and value not in (INFINITY, -INFINITY)}
     if rng.random() < 0.3:
         sent = {name: value for name, value in sent.items() if value is not None}
-        sent |= rng.choice([{"City": "Elsewhere"}, {"posts": {"a": [1]}}, {"speed": 5.5}, {"speed": "5"}, {"a.b": None}])
+        sent |= rng.choice(
+            [{"City": "Elsewhere"}, {"posts": {"a": [1]}}, {"speed": 5.5}, {"speed": "5"}, {"a.b": None}]
+        )
     if sent.get("id") is not None and rng.random() < 0.2:
         sent["id"] = str(sent["id"])
     return sent

@@ -14,13 +14,13 @@ from roadledger.schemas import INPUT_TABLES
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with a view for each input table in the folder."""
+    """A DuckDB connection with a copy of each input table in the folder."""
     connection = duckdb.connect()
     for name in INPUT_TABLES:
         path = Path(data_dir) / f"{name}.parquet"
         if path.exists():
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+            connection.execute(f"CREATE TABLE {name} AS SELECT * FROM read_parquet('{files}')")
     return connection
 
 

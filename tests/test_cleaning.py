@@ -52,7 +52,9 @@ def test_the_country_is_repaired_before_the_state(spark, overwrite, expected):
 def test_the_port_cut_counts_other_fuels_but_not_repeats(spark):
     electric = [station(id=ports, ev_level2_evse_num=float(ports)) for ports in (1, 2, 3, 4)]
     other_fuels = [station(id=n, fuel_type_code="CNG", ev_level2_evse_num=None, pulled_on=FEB) for n in range(10, 15)]
-    records = stations(spark, *electric, *[electric[0]] * 9, *(row | {"pulled_on": FEB} for row in electric), *other_fuels)
+    records = stations(
+        spark, *electric, *[electric[0]] * 9, *(row | {"pulled_on": FEB} for row in electric), *other_fuels
+    )
     assert_same_rows(clean_stations(records).select("monthYearHistory", "id"), [(JAN, 1), (JAN, 2), (JAN, 3), (FEB, 1)])
 
 
@@ -66,7 +68,9 @@ def test_records_that_differ_only_in_dropped_fields_are_repeats(spark):
 
 def test_detail_has_placeholders_and_rows_that_the_counts_lack(spark):
     bare = station(ev_connector_types=[], ev_level2_evse_num=2.7, open_date="soon")
-    records = stations(spark, bare, station(id=2, country=None), station(id=3, ev_connector_types=["DC", "DC", None]), GIANT)
+    records = stations(
+        spark, bare, station(id=2, country=None), station(id=3, ev_connector_types=["DC", "DC", None]), GIANT
+    )
     detail = clean_stations(records, CUT_AT_MAXIMUM)
     formatted = ("N/D", date(1900, 1, 1), None, datetime(1900, 1, 1), 2, False, "N/D", "N/D", "000-000-0000", None)
     assert_same_rows(detail.where("id = 1").select(STATION_CORE.names[6:]), [formatted])

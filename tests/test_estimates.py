@@ -19,7 +19,8 @@ each_folder = pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "e
 
 def assert_within_one_percent_of_rank(estimates, records) -> None:
     groups = defaultdict(list)
-    for pull, state, ports in records.select("pulled_on", "state", "ev_level2_evse_num").dropna(subset="state").collect():
+    placed = records.select("pulled_on", "state", "ev_level2_evse_num").dropna(subset="state")
+    for pull, state, ports in placed.collect():
         groups[pull, state].append(int(ports) if ports is not None and math.isfinite(ports) else 0)
     rows = estimates.collect()
     assert sorted(row[:3] for row in rows) == sorted((*key, percent) for key in groups for percent in (50, 75, 90, 99))
@@ -33,7 +34,9 @@ def assert_within_one_percent_of_rank(estimates, records) -> None:
 @each_folder
 def test_port_quantiles(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    assert_within_one_percent_of_rank(approx_port_quantiles(spark, data_dir), read_table(spark, data_dir, "station_records"))
+    assert_within_one_percent_of_rank(
+        approx_port_quantiles(spark, data_dir), read_table(spark, data_dir, "station_records")
+    )
 
 
 def test_port_quantiles_of_many_different_values(spark):
@@ -45,7 +48,8 @@ def test_port_quantiles_of_many_different_values(spark):
 @each_folder
 def test_distinct_complaints(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    records = read_table(spark, data_dir, "complaint_records").select("req_make", "pulled_on", "odiNumber").dropna().collect()
+    archive = read_table(spark, data_dir, "complaint_records")
+    records = archive.select("req_make", "pulled_on", "odiNumber").dropna().collect()
     rows = approx_distinct_complaints(spark, data_dir).collect()
     assert sorted(row[:2] for row in rows) == sorted({record[:2] for record in records})
     for make, pull, count, in_pull, so_far in rows:
@@ -57,7 +61,9 @@ def test_distinct_complaints(spark, request, folder):
 
 def test_large_sketches_are_small_accurate_and_blind_to_repeats(spark):
     pull = F.when(F.col("id") < 600_000, F.lit(JAN)).otherwise(F.lit(FEB)).alias("pulled_on")
-    records = spark.range(0, 1_000_000, 1, 1).select(F.lit("ACME").alias("req_make"), pull, (F.col("id") % 800_000).alias("odiNumber"))
+    records = spark.range(0, 1_000_000, 1, 1).select(
+        F.lit("ACME").alias("req_make"), pull, (F.col("id") % 800_000).alias("odiNumber")
+    )
     summaries = pull_summaries(records)
     estimates = distinct_estimates(summaries).orderBy("pulled_on").select("in_pull", "so_far")
 

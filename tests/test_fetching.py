@@ -37,7 +37,7 @@ def test_all_three_feeds_land_as_tables_that_the_jobs_read(spark, tmp_path):
     vehicle = ("HOV & KEEL", "É+1 #2", "2021")
     plan = (
         http.plan_station_requests(frame(spark, "state string", [("OR",), ("ME",)]))
-        .union(http.plan_complaint_requests(frame(spark, "req_make string, req_model string, req_year string", [vehicle])))
+        .union(http.plan_complaint_requests(frame(spark, COMPLAINTS.request_fields.toDDL(), [vehicle])))
         .union(http.plan_vehicle_requests(frame(spark, "vehicle_id long", [(42,)])))
     )
     land_pull(plan, str(tmp_path), http.Fetcher({"stations": KEY}, echo))
@@ -77,7 +77,8 @@ def test_only_passing_failures_are_tried_again(spark):
             raise TimeoutError("timed out")
         return (200 if url.endswith("429") and calls.count(url) > 1 else int(url[-3:])), ""
 
-    attempts = http.Fetcher(transport=flaky, pause_s=0).fetch(planned(spark, "200", "404", "429", "503", "silent")).collect()
+    plan = planned(spark, "200", "404", "429", "503", "silent")
+    attempts = http.Fetcher(transport=flaky, pause_s=0).fetch(plan).collect()
     in_order = sorted(attempts, key=lambda row: row.response_id)
     statuses = [[row.http_status for row in in_order if row.request_id == number] for number in range(5)]
     assert statuses == [[200], [404], [429, 200], [503] * 3, [None] * 3]
@@ -100,7 +101,9 @@ def test_a_retry_plan_completes_an_interrupted_pull(spark, tmp_path):
 
 def test_every_planned_request_is_called(spark, tiny_dir):
     attempts = live_feed_fetch(spark, tiny_dir, fetcher=http.Fetcher(transport=lambda *_: (200, "{}")))
-    assert_same_rows(attempts.select("request_id", "feed", "url"), read_table(spark, tiny_dir, "planned_requests").drop("planned_at"))
+    assert_same_rows(
+        attempts.select("request_id", "feed", "url"), read_table(spark, tiny_dir, "planned_requests").drop("planned_at")
+    )
 
 
 def test_the_default_transport_unzips_bodies_and_returns_error_statuses(monkeypatch):

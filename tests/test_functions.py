@@ -21,13 +21,17 @@ def check(spark):
     return assert_maps
 
 
-def test_white_space_is_what_python_strips():
-    assert set(text.WHITE_SPACE) == {symbol for symbol in map(chr, range(sys.maxunicode + 1)) if symbol.isspace()}
+def test_white_space_is_what_python_strips(spark):
+    symbols = [chr(code) for code in range(0xD800)]
+    rows = frame(spark, "symbol string", [(symbol,) for symbol in symbols])
+    stripped = rows.where(text.strip_whitespace("symbol") == "").collect()
+    assert sorted(row.symbol for row in stripped) == [symbol for symbol in symbols if symbol.isspace()]
 
 
 def test_only_the_ends_are_trimmed(check):
-    hidden = "\N{ZERO WIDTH SPACE}A"
-    check(text.strip_whitespace, {f"{text.WHITE_SPACE}A \tB{text.WHITE_SPACE}": "A \tB", " ": "", hidden: hidden, None: None})
+    padding = "".join(filter(str.isspace, map(chr, range(sys.maxunicode + 1))))
+    check(text.strip_whitespace, {f"{padding}A \n\tB{padding}": "A \n\tB", " 😠 ": "😠", padding: "", None: None})
+    check(text.distinct_pieces, {f"{padding}A \nB{padding},{padding},C": ["A \nB", "C"]})
 
 
 def test_splitting_keeps_empty_and_repeated_pieces(check):

@@ -9,10 +9,12 @@ from roadledger.errors import BadInputError, LoadError, SchemaError, StepError
 from roadledger.jobs import complaints, landing, queries, stations
 from roadledger.jobs.counts import backfill
 from roadledger.plans.complaints.cleaning import complaint_history
+from roadledger.plans.stations.cleaning import connector_history, landed_connector_counts
 from roadledger.schemas import COMPLAINT_COUNTS, COMPLAINTS, CONNECTOR_COUNTS, STATION, STATION_CORE, STATIONS
 from roadledger.sinks.journal import Journal
 from roadledger.sinks.warehouse import CatalogWarehouse
 from roadledger.sources.tables import read_table
+from tests.awkward import awkward_tables
 from tests.builders import FEB, JAN, MAR, RUN_DATE, complaint, land, product, response, station, table
 from tests.compare import assert_same_rows, csv_rows, csv_text, rows_of
 
@@ -25,17 +27,27 @@ def stored(spark, path):
 
 def test_the_station_job_writes_everything_and_loads_its_counts(spark, tmp_path, caplog):
     page = [station(id=1, ev_connector_types=["DC", "AC"], open_date="soon", zip="1", ev_pricing="free"), GIANT]
-    pages = [response(STATIONS, 1, page), response(STATIONS, 2, [station(id=2, state="ME")]), response(STATIONS, 3, "{")]
+    pages = [
+        response(STATIONS, 1, page),
+        response(STATIONS, 2, [station(id=2, state="ME")]),
+        response(STATIONS, 3, "{"),
+    ]
     warehouse = CatalogWarehouse(spark, str(tmp_path / "warehouse"))
     with caplog.at_level(logging.WARNING):
         export = stations.run_stations_job(table(spark, STATIONS.table, pages), RUN_DATE, str(tmp_path), warehouse)
 
-    lines = [",".join(CONNECTOR_COUNTS.schema.names), "2024-05-06,ELEC,US,OR,Salem,AC,2", "2024-05-06,ELEC,US,OR,Salem,DC,1"]
+    lines = [
+        ",".join(CONNECTOR_COUNTS.schema.names),
+        "2024-05-06,ELEC,US,OR,Salem,AC,2",
+        "2024-05-06,ELEC,US,OR,Salem,DC,1",
+    ]
     assert csv_text(tmp_path / "counts.csv").splitlines() == lines
     assert_same_rows(warehouse.read(CONNECTOR_COUNTS), export.counts)
     detail = csv_rows(tmp_path / "detail.csv")
     assert len(detail) == 3 and list(detail[0]) == ["record_no", "monthYearHistory", *STATION_CORE.names, "zip"]
-    assert_same_rows(stored(spark, tmp_path / "quarantine").select("response_id", "problem", "body"), [(3, "bad_json", "{")])
+    assert_same_rows(
+        stored(spark, tmp_path / "quarantine").select("response_id", "problem", "body"), [(3, "bad_json", "{")]
+    )
     assert_same_rows(export.malformed_dates.select("id", "problem", "value"), [(1, "open_date", "soon")])
     assert "station_phone" in export.sparse_core_fields and "station_phone" in caplog.text
 
@@ -48,7 +60,8 @@ def test_the_complaint_job_counts_what_its_detail_file_holds(spark, sample_dir,
     keys = [[row[name] for name in COMPLAINT_COUNTS.keys] for row in csv_rows(tmp_path / "counts.csv")]
     assert keys == sorted(keys) and len(keys) == counts.count()
     assert_same_rows(complaints.recount_exported_detail(spark, str(tmp_path)), counts.where("components != ''"))
-    assert not stored(spark, tmp_path / "quarantine").isEmpty() and not stored(spark, tmp_path / "malformed_dates").isEmpty()
+    assert not stored(spark, tmp_path / "quarantine").isEmpty()
+    assert not stored(spark, tmp_path / "malformed_dates").isEmpty()
 
 
 def test_the_job_for_one_vehicle_ignores_other_requests(spark, tmp_path):
@@ -59,7 +72,9 @@ def test_the_job_for_one_vehicle_ignores_other_requests(spark, tmp_path):
         response(COMPLAINTS, 4, "", http_status=500, req_model="VAN"),
     ]
     data_dir = land(tmp_path / "data", complaint_responses=pages)
-    counts = queries.complaints_one_vehicle_job(spark, data_dir, str(tmp_path), make="ACME", model="ROVER", model_year=2021)
+    counts = queries.complaints_one_vehicle_job(
+        spark, data_dir, str(tmp_path), make="ACME", model="ROVER", model_year=2021
+    )
     assert_same_rows(counts.select("productYear", "numComplaints"), [("2020", 1)])
     assert_same_rows(stored(spark, tmp_path / "quarantine").select("response_id"), [(3,)])
 
@@ -80,7 +95,9 @@ def test_a_strict_run_aborts_before_it_writes_a_csv(spark, tmp_path, feed, expor
 
 
 def test_ingesting_again_adds_no_rows_but_another_date_does(spark, tmp_path):
-    landed = table(spark, STATIONS.table, [response(STATIONS, 1, [station(ng_psi="3600")]), response(STATIONS, 2, None)])
+    landed = table(
+        spark, STATIONS.table, [response(STATIONS, 1, [station(ng_psi="3600")]), response(STATIONS, 2, None)]
+    )
     for run_date in (JAN, JAN, FEB):
         landing.ingest_stations(landed, run_date, str(tmp_path))
     raw = stored(spark, tmp_path / "raw")
@@ -89,6 +106,25 @@ def test_ingesting_again_adds_no_rows_but_another_date_does(spark, tmp_path):
     assert_same_rows(stored(spark, tmp_path / "quarantine").select("pulled_on", "response_id"), [(JAN, 2), (FEB, 2)])
 
 
+def test_ingesting_json_files_with_an_inferred_schema_keeps_undocumented_keys(spark, tmp_path):
+    (tmp_path / "saved").mkdir()
+    record = dict.fromkeys(STATION_CORE.names) | {"id": "7", "canopy": True}
+    (tmp_path / "saved" / "1.json").write_text(response(STATIONS, 1, [record])["body"])
+    queries.stations_ingest(spark, f"{tmp_path}/saved", str(tmp_path), json_files=True, infer_schema=True)
+    assert_same_rows(stored(spark, tmp_path / "raw").select("request_id", "id", "canopy"), [(1, 7, True)])
+
+
+def test_an_archived_pull_gives_the_counts_of_its_job_and_is_archived_once(spark, tmp_path, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    data_dir = land(tmp_path, **awkward_tables())
+    first, again = (rows_of(queries.archive_landed_pull(spark, data_dir, data_dir, RUN_DATE)) for _ in range(2))
+    assert first == again and all(count == last - least + 1 for _, count, least, last in first)
+
+    pull = read_table(spark, data_dir, "station_records").where(F.col("pulled_on") == RUN_DATE)
+    landed = landed_connector_counts(read_table(spark, data_dir, STATIONS.table), RUN_DATE)
+    assert_same_rows(connector_history(pull), landed)
+
+
 @pytest.mark.parametrize("schema", [None, STATIONS.fields(*station())], ids=["inferred", "declared"])
 def test_a_schema_without_a_core_field_fails_by_name(spark, tmp_path, schema):
     landed = table(spark, STATIONS.table, [response(STATIONS, 1, [station()])])
@@ -104,7 +140,8 @@ def test_each_pull_is_written_with_the_extra_fields_that_it_keeps(spark, tmp_pat
 
     stations.export_archived_detail(records, str(tmp_path))
     first, second, third = (csv_rows(tmp_path / "detail.csv" / f"pulled_on={day}") for day in (JAN, FEB, MAR))
-    assert list(first[0])[18:] == ["zip", "intersection_directions"] and first[0]["intersection_directions"] == directions
+    assert list(first[0])[18:] == ["zip", "intersection_directions"]
+    assert first[0]["intersection_directions"] == directions
     assert list(second[0])[18:] == ["facility_type"] and third == []
 
     stations.prune_archive(records, str(tmp_path))
@@ -129,7 +166,9 @@ def test_findings_are_stored_with_the_offending_value(spark, tmp_path):
     )
     queries.station_field_validation(spark, data_dir, str(tmp_path))
     queries.complaint_validation(spark, data_dir, str(tmp_path))
-    found = [stored(spark, tmp_path / name).select("problem", "value") for name in ("station_findings", "complaint_findings")]
+    found = [
+        stored(spark, tmp_path / name).select("problem", "value") for name in ("station_findings", "complaint_findings")
+    ]
     assert_same_rows(found[0].union(found[1]), [("phone", "12345"), ("ports", "1.5"), ("filed_date", "4/9/21")])
 
 
@@ -173,7 +212,11 @@ def test_a_scheduled_run_names_its_failed_step_and_loads_nothing_twice(spark, ti
     folder = tmp_path / "resumed"
     with pytest.raises(StepError, match="load_complaints"):
         queries.scheduled_run(spark, tiny_dir, str(folder), RUN_DATE, ForgetfulWarehouse(spark, f"{folder}/warehouse"))
-    assert list(Journal(spark, f"{folder}/{RUN_DATE}").read()) == ["export_stations", "load_stations", "export_complaints"]
+    assert list(Journal(spark, f"{folder}/{RUN_DATE}").read()) == [
+        "export_stations",
+        "load_stations",
+        "export_complaints",
+    ]
 
     exported = sorted(folder.glob("*/*/*.csv/*.csv"))
     assert len({file.parent for file in exported}) == 4

@@ -40,7 +40,8 @@ def test_versions_close_on_a_change_and_on_a_gap(spark, tmp_path):
     steady = [station(id=1, pulled_on=day, city=str(day)) for day in (JAN, FEB, MAR, APR)]
     returning = [station(id=2, pulled_on=day) for day in (JAN, MAR)]
     changing = [station(id=3, pulled_on=day, status_code=code) for day, code in zip((JAN, FEB, MAR, APR), "PEEP")]
-    records, versions = table(spark, "station_records", steady + returning + changing), StationVersions(spark, str(tmp_path))
+    records = table(spark, "station_records", steady + returning + changing)
+    versions = StationVersions(spark, str(tmp_path))
     for day in (JAN, FEB, FEB, APR):
         versions.extend(records.where(F.col("pulled_on") <= day))
 

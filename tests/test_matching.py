@@ -97,11 +97,15 @@ def edits(a: str, b: str) -> int:
 
 def test_every_pair_one_edit_apart_is_found_once(spark):
     words = ["".join(letters) for size in range(5) for letters in itertools.product("ab😀", repeat=size)]
-    rows = [(n, area, word) for n, (area, word) in enumerate([("x", word) for word in words + ["ab", ""]] + [("y", "ab")])]
+    rows = [
+        (n, area, word) for n, (area, word) in enumerate([("x", word) for word in words + ["ab", ""]] + [("y", "ab")])
+    ]
     expected = Counter(
         (a[0], b[0], edits(a[2], b[2]))
         for a, b in itertools.combinations(rows, 2)
         if a[1] == b[1] and abs(len(a[2]) - len(b[2])) <= 1 and edits(a[2], b[2]) <= 1
     )
     spellings = frame(spark, "n int, area string, word string", [*rows, (-1, "x", None)])
-    assert_same_rows(one_edit_pairs(spellings, "word", ["area"]).select("a.n", F.col("b.n").alias("m"), "edits"), expected.elements())
+    assert_same_rows(
+        one_edit_pairs(spellings, "word", ["area"]).select("a.n", F.col("b.n").alias("m"), "edits"), expected.elements()
+    )

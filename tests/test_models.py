@@ -32,7 +32,9 @@ def test_the_classifier_is_accurate_on_held_out_complaints(spark, sample_dir, tm
     scored = classify_components(read_table(spark, sample_dir, "complaint_records"), str(tmp_path))
     rows = scored.rows.collect()
 
-    described = sql_rows(sample_dir, f"{WITH_COMPLAINTS} SELECT odiNumber, components FROM complaints WHERE summary <> ''")
+    described = sql_rows(
+        sample_dir, f"{WITH_COMPLAINTS} SELECT odiNumber, components FROM complaints WHERE summary <> ''"
+    )
     first_named = {number: (components or "").split(",")[0].strip() for number, components in described}
     labels = [(n, None if name in ("", "NOT STATED") else name, n % 5 == 0) for n, name in first_named.items()]
     assert_same_rows([row[:3] for row in rows], labels)
@@ -41,7 +43,9 @@ def test_the_classifier_is_accurate_on_held_out_complaints(spark, sample_dir, tm
     assert accuracy > 0.75
     assert scored.quality == Journal(spark, str(tmp_path)).read()["held_out_accuracy"] == pytest.approx(accuracy)
 
-    accounts = frame(spark, "summary string", [("Late at night, a door swung open.",), ("LATE AT NIGHT, A DOOR SWUNG OPEN.",)])
+    accounts = frame(
+        spark, "summary string", [("Late at night, a door swung open.",), ("LATE AT NIGHT, A DOOR SWUNG OPEN.",)]
+    )
     assert_same_rows(suggest_components(accounts, f"{tmp_path}/model").select("predicted"), [("DOOR LOCKS",)] * 2)
 
 
@@ -65,7 +69,8 @@ def test_the_harm_model_ranks_held_out_complaints(spark, sample_dir, tmp_path):
 def test_held_out_labels_influence_nothing(spark, tiny_dir, tmp_path):
     records = read_table(spark, tiny_dir, "complaint_records")
     held_out = F.col("odiNumber") % 5 == 0
-    for learn, name, value, score in ((classify_components, "components", "LEAK", "predicted"), (rate_harm, "fire", True, "risk")):
+    relabellings = [(classify_components, "components", "LEAK", "predicted"), (rate_harm, "fire", True, "risk")]
+    for learn, name, value, score in relabellings:
         relabelled = records.withColumn(name, F.when(held_out, value).otherwise(F.col(name)))
         before, after = (learn(rows, f"{tmp_path}/{name}{n}").rows for n, rows in enumerate((records, relabelled)))
         assert_same_rows(after.select("odiNumber", score), before.select("odiNumber", score))
@@ -85,11 +90,15 @@ def test_text_models_cope_with_little_to_learn(spark, tmp_path):
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 def test_segment_distances_are_exact_and_segments_explain_the_profiles(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    mentions = sql_rows(data_dir, f"{WITH_COMPLAINTS} SELECT productMake, productModel, odiNumber, component FROM mentions")
+    mentions = sql_rows(
+        data_dir, f"{WITH_COMPLAINTS} SELECT productMake, productModel, odiNumber, component FROM mentions"
+    )
     sizes = Counter(mention[:2] for mention in {mention[:3] for mention in mentions})
     counts = Counter((mention[:2], mention[3]) for mention in mentions)
     components = sorted({mention[3] for mention in mentions})
-    profiles = {model: [counts[model, name] / size for name in components] for model, size in sizes.items() if size >= 10}
+    profiles = {
+        model: [counts[model, name] / size for name in components] for model, size in sizes.items() if size >= 10
+    }
 
     def centre(models):
         return [mean(shares) for shares in zip(*(profiles[model] for model in models))]
@@ -98,7 +107,8 @@ def test_segment_distances_are_exact_and_segments_explain_the_profiles(spark, re
     assert sorted(row[:3] for row in rows) == sorted((*model, sizes[model]) for model in profiles)
     for row in rows:
         peers = [other[:2] for other in rows if other.segment == row.segment]
-        assert 0 <= row.segment < 8 and row.distance == pytest.approx(math.dist(profiles[row[:2]], centre(peers)), abs=1e-7)
+        assert 0 <= row.segment < 8
+        assert row.distance == pytest.approx(math.dist(profiles[row[:2]], centre(peers)), abs=1e-7)
     as_one_segment = sum(math.dist(profile, centre(profiles)) ** 2 for profile in profiles.values())
     assert sum(row.distance**2 for row in rows) < 0.7 * as_one_segment
 
@@ -109,7 +119,9 @@ def test_equal_profiles_share_a_segment(spark):
         complaint(odiNumber=n, components=component, products=[product(productModel=model)])
         for n, (model, component) in enumerate(models)
     ]
-    segments = dict(segment_models(table(spark, "complaint_records", records)).select("productModel", "segment").collect())
+    segments = dict(
+        segment_models(table(spark, "complaint_records", records)).select("productModel", "segment").collect()
+    )
     assert set(segments) == set("ABC") and segments["A"] == segments["B"] != segments["C"]
 
 
@@ -153,7 +165,13 @@ def test_themes_find_planted_failures_and_ignore_stock_phrases(spark):
     for year, count in ((2021, 6), (2022, 18)):
         records += [("M0", year, components[n % 6], "The floor got hot, it had to be towed.") for n in range(count)]
     complaints = [
-        complaint(odiNumber=n, products=[product(productModel=model)], dateComplaintFiled=f"1/1/{year}", components=component, summary=summary)
+        complaint(
+            odiNumber=n,
+            products=[product(productModel=model)],
+            dateComplaintFiled=f"1/1/{year}",
+            components=component,
+            summary=summary,
+        )
         for n, (model, year, component, summary) in enumerate(records)
     ]
     rows = theme_trends(table(spark, "complaint_records", complaints)).collect()
@@ -170,7 +188,13 @@ def test_themes_find_planted_failures_and_ignore_stock_phrases(spark):
 
 @pytest.mark.parametrize(
     "query",
-    [queries.component_classifier, queries.harm_risk_model, queries.model_defect_segments, queries.defect_themes, queries.connector_forecast],
+    [
+        queries.component_classifier,
+        queries.harm_risk_model,
+        queries.model_defect_segments,
+        queries.defect_themes,
+        queries.connector_forecast,
+    ],
 )
 def test_every_model_runs_on_awkward_and_on_empty_tables(spark, awkward_dir, empty_dir, query, without_broadcasts):
     awkward, empty = query(spark, awkward_dir), query(spark, empty_dir)

@@ -1,5 +1,7 @@
 """Every ready-made query whose result SQL can state gives the rows that DuckDB gives."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from roadledger.jobs import queries as jobs
@@ -35,6 +37,7 @@ STATED_AS = {
     jobs.complaints_detail_export: complaint_cleaning_sql.CLEANED_COMPLAINTS,
     jobs.stations_ingest: responses_sql.RAW_STATIONS,
     jobs.complaints_ingest: responses_sql.RAW_COMPLAINTS,
+    jobs.archive_landed_pull: jobs_sql.ARCHIVED_PULL,
     jobs.connector_counts_db_load: jobs_sql.LOADED_CONNECTOR_COUNTS,
     jobs.complaint_counts_db_load: jobs_sql.LOADED_COMPLAINT_COUNTS,
     jobs.scheduled_run_resume: jobs_sql.RUN_SUMMARY,
@@ -52,6 +55,7 @@ STATED_AS = {
     jobs.complaint_validation: jobs_sql.COMPLAINT_FINDINGS,
     stations.city_state_repair: stations_sql.STATE_REPAIRS,
     stations.port_outlier_threshold: stations_sql.PORT_CUTS,
+    stations.connector_count_coverage: stations_sql.CLEANING_LOSSES,
     stations.city_spelling_variants: stations_sql.SPELLING_VARIANTS,
     stations.state_fill_by_location: stations_sql.STATES_FROM_NEIGHBOURS,
     stations.station_snapshot_diff: stations_sql.SNAPSHOT_CHANGES,
@@ -77,6 +81,8 @@ STATED_AS = {
     complaints.complaints_by_fuel_type: complaints_sql.COMPONENTS_BY_FUEL,
     complaints.frequent_model_components: complaints_sql.DOMINANT_PAIRS,
     complaints.duplicate_complaint_cases: complaints_sql.DUPLICATE_CASES,
+    complaints.complaint_amendments: complaints_sql.AMENDMENTS,
+    complaints.withdrawn_complaints: complaints_sql.WITHDRAWALS,
     vehicles.vehicle_emissions_flatten: vehicles_sql.EMISSION_RATINGS,
     vehicles.fuel_economy_trend: vehicles_sql.ECONOMY_TREND,
     streams.stream_complaints_job: complaint_cleaning_sql.LANDED_COMPLAINT_COUNTS,
@@ -124,20 +130,30 @@ STATED_AS = {
     complaint_steps.sorted_complaint_counts: complaint_cleaning_sql.COMPLAINT_HISTORY,
 }
 
-each_query = pytest.mark.parametrize("query", STATED_AS, ids=lambda query: query.__name__)
+# The awkward tables also meet an unusual time zone, and the joins that are otherwise kept for large tables.
+SETTINGS = {
+    "sample_dir": {},
+    "awkward_dir": {"spark.sql.session.timeZone": "America/St_Johns", "spark.sql.autoBroadcastJoinThreshold": "-1"},
+    "empty_dir": {},
+}
 
 
-@each_query
-def test_on_sample_tables(spark, sample_dir, query):
-    assert_matches_sql(query(spark, sample_dir), STATED_AS[query], sample_dir)
+@pytest.fixture(scope="module", params=SETTINGS)
+def comparisons(request, spark):
+    """The outcome of each selected query on one data folder. Small queries leave cores idle, so several run at once."""
+    data_dir = request.getfixturevalue(request.param)
+    session = spark.newSession()
+    for name, value in SETTINGS[request.param].items():
+        session.conf.set(name, value)
 
+    def compare(query):
+        assert_matches_sql(query(session, data_dir), STATED_AS[query], data_dir)
 
-@each_query
-def test_on_awkward_tables_in_an_unusual_session(spark, awkward_dir, query, configure, without_broadcasts):
-    configure("spark.sql.session.timeZone", "America/St_Johns")
-    assert_matches_sql(query(spark, awkward_dir), STATED_AS[query], awkward_dir)
+    selected = {item.callspec.params["query"] for item in request.session.items if item.module is request.module}
+    with ThreadPoolExecutor(4) as threads:
+        return {query: threads.submit(compare, query) for query in STATED_AS if query in selected}
 
 
-@each_query
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), STATED_AS[query], empty_dir)
+@pytest.mark.parametrize("query", STATED_AS, ids=lambda query: query.__name__)
+def test_rows_match(comparisons, query):
+    comparisons[query].result()

@@ -33,7 +33,9 @@ PROBLEMS = {
     **dict.fromkeys((GOOD[:length] for length in range(len(GOOD))), "bad_json"),
     **dict.fromkeys([f"[{GOOD}]", "null", "7", '"text"', "<html/>", None], "bad_json"),
     **dict.fromkeys(["{'results': []}", '{"results": [],}', '{"a": NaN, "results": []}'], "bad_json"),
-    **dict.fromkeys(['{"a": "\t", "results": []}', '{"a": "\\q", "results": []}', '{"a": 01, "results": []}'], "bad_json"),
+    **dict.fromkeys(
+        ['{"a": "\t", "results": []}', '{"a": "\\q", "results": []}', '{"a": 01, "results": []}'], "bad_json"
+    ),
 }
 
 
@@ -78,7 +80,12 @@ def test_a_mistyped_value_costs_only_itself(spark):
     ]
     landed = responses(spark, STATIONS, response(STATIONS, 1, records))
     read = feed_records(landed, STATIONS).select("position", "id", "ev_level2_evse_num", "city", "ev_connector_types")
-    expected = [(0, 12, 2.0, "A", ["AC", None]), (1, 2**62 + 1, 2.0, "B", None), (2, *[None] * 4), (3, None, None, "C", None)]
+    expected = [
+        (0, 12, 2.0, "A", ["AC", None]),
+        (1, 2**62 + 1, 2.0, "B", None),
+        (2, *[None] * 4),
+        (3, None, None, "C", None),
+    ]
     assert_same_rows(read, expected)
 
 
@@ -89,7 +96,10 @@ def test_a_mistyped_product_leaves_the_other_products(spark):
 
 
 def test_record_numbers_follow_request_then_position(spark):
-    pages = [response(STATIONS, n, [{"id": n}, {"id": -n}], request_id=request) for n, request in enumerate([2**63 - 1, -5, 0], 1)]
+    pages = [
+        response(STATIONS, n, [{"id": n}, {"id": -n}], request_id=request)
+        for n, request in enumerate([2**63 - 1, -5, 0], 1)
+    ]
     pull = as_pull(feed_records(responses(spark, STATIONS, *pages), STATIONS), RUN_DATE)
     assert [row.id for row in pull.orderBy("record_no").collect()] == [2, -2, 3, -3, 1, -1]
 
@@ -103,7 +113,9 @@ def test_a_bad_vehicle_value_costs_only_itself(spark):
 def test_ratings_come_as_an_object_or_a_list(spark):
     rating = {"area": "North", "score": "6"}
     sent = [rating, [rating, {"score": ""}], [], {}, json.dumps(rating), None]
-    landed = responses(spark, VEHICLES, *(response(VEHICLES, n, {"emissions": {"ratings": r}}) for n, r in enumerate(sent)))
+    landed = responses(
+        spark, VEHICLES, *(response(VEHICLES, n, {"emissions": {"ratings": r}}) for n, r in enumerate(sent))
+    )
     expected = [(0, 0, "North", None, 6.0), (1, 0, "North", None, 6.0), (1, 1, None, None, None)]
     assert_same_rows(emission_ratings(landed), expected)
 
@@ -112,7 +124,12 @@ def test_delivered_fields_tell_absent_from_null_and_quoted_from_number(spark):
     page = response(STATIONS, 1, [{"id": 1, "zip": None}, {"id": "2", "Zip": [1]}, {}, 5])
     retry = response(STATIONS, 2, '{"fuel_stations": [{"id": 3, "more": {"a": 1, "a": 2}, "id": 4}]}', request_id=1)
     found = delivered_fields({STATIONS: responses(spark, STATIONS, page, page, retry)}).drop("feed")
-    expected = [("id", 3, 3, 1, "number,string"), ("zip", 1, 0, 3, ""), ("Zip", 1, 1, 3, "array"), ("more", 1, 1, 3, "object")]
+    expected = [
+        ("id", 3, 3, 1, "number,string"),
+        ("zip", 1, 0, 3, ""),
+        ("Zip", 1, 1, 3, "array"),
+        ("more", 1, 1, 3, "object"),
+    ]
     assert_same_rows(found, expected)
 
 

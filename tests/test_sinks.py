@@ -55,7 +55,10 @@ def test_hard_texts_survive_both_spark_and_another_reader(spark, tmp_path):
 
 
 def test_lists_become_json_and_times_lose_no_second(spark, tmp_path):
-    write_csv(frame(spark, "kinds array<string>, at timestamp_ntz", [(["A", None], datetime(1900, 1, 1, 0, 0, 5))]), str(tmp_path))
+    write_csv(
+        frame(spark, "kinds array<string>, at timestamp_ntz", [(["A", None], datetime(1900, 1, 1, 0, 0, 5))]),
+        str(tmp_path),
+    )
     assert csv_rows(tmp_path) == [{"kinds": '["A",null]', "at": "1900-01-01 00:00:05"}]
 
 
@@ -170,6 +173,17 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert files and all(workspace.shared_root(spark).removeprefix("file:") in file for file in files)
 
 
+def test_a_scope_removes_its_own_intermediate_tables_and_no_others(spark):
+    def exists(rows):
+        return workspace.Folder(spark, rows.inputFiles()[0]).exists()
+
+    outside = workspace.materialize(spark.range(3))
+    with workspace.scratch_scope():
+        (inside,) = workspace.side_by_side(spark, lambda: workspace.materialize(outside))
+        assert exists(inside)
+    assert exists(outside) and not exists(inside)
+
+
 def test_a_cluster_never_falls_back_on_a_temporary_folder(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

@@ -77,7 +77,9 @@ def test_a_late_record_corrects_its_own_snapshot_only(spark, tmp_path):
         data_dir = land(tmp_path / "data", station_records=list(records))
         return queries.stream_connector_history(spark, data_dir, str(tmp_path)).select("monthYearHistory", "state")
 
-    pulls = [station(pulled_on=day, id=ports, ev_level2_evse_num=float(ports)) for day in (JAN, FEB) for ports in (1, 9)]
+    pulls = [
+        station(pulled_on=day, id=ports, ev_level2_evse_num=float(ports)) for day in (JAN, FEB) for ports in (1, 9)
+    ]
     assert_same_rows(history_after(*pulls), [(JAN, "OR"), (FEB, "OR")])
     february_files = sorted(tmp_path.glob(f"*/history/*={FEB}/*"))
     assert_same_rows(history_after(station(record_no=0, state="ME", access_code=None)), [(JAN, "ME"), (FEB, "OR")])
