@@ -1,6 +1,6 @@
 """Turning lists into rows and nested records into columns."""
 
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,11 @@ def explode_list(rows: DataFrame, name: str) -> DataFrame:
     return rows.withColumn(name, F.explode_outer(column(name)))
 
 
+def only_fields(name: str, fields: Iterable[str]) -> Column:
+    """A list of records reduced to some fields, so that the others are not even read from Parquet."""
+    return F.arrays_zip(*(column(name)[field].alias(field) for field in fields))
+
+
 def _leaves(record: Column, schema: StructType, prefix: str = "") -> Iterator[tuple[str, Column]]:
     for field in schema:
         if isinstance(field.dataType, StructType):

@@ -6,31 +6,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.functions.names import computed_once
+from roadledger.workspace import materialize
+
+
+def _frames(numbered: DataFrame, name: str, within: Sequence[str]) -> DataFrame:
+    """A text's `frame` around each gap and each symbol, with what is `inside` it and the symbol `before` it."""
+    row, start = F.col("row"), F.col("start")
+    text = row[name]
+
+    def frame(width: int) -> Column:
+        parts = (*(row[key] for key in within), start, F.left(text, start), F.substr(text, start + width + 1))
+        return F.struct(F.xxhash64(*parts).alias("frame"), F.substr(text, start + 1, F.lit(width)).alias("inside"))
+
+    frames = F.when(start < F.length(text), F.array(frame(0), frame(1))).otherwise(F.array(frame(0)))
+    before = F.when(start > 0, F.substr(text, start, F.lit(1)))
+    starts = numbered.withColumn("start", F.explode(F.sequence(F.lit(0), F.length(text))))
+    return starts.select("number", before.alias("before"), F.inline(frames))
 
 
 def one_edit_pairs(rows: DataFrame, name: str, within: Sequence[str] = ()) -> DataFrame:
     """Pairs of rows whose texts are equal or one inserted, deleted or replaced code point apart.
 
-    Each pair comes once, as the structs `a` and `b` with `a < b`, and with its number of `edits`. Only
-    rows that agree in the `within` columns are paired, and rows should be distinct.
+    Each pair comes once, as the structs `a` and `b` with `a <= b`, and with its number of `edits`. Only
+    rows that agree in the `within` columns are paired.
 
     Two texts are one edit apart exactly if they share what lies before and after that edit. So a text
-    is filed under every such (before, after) frame, and only rows with a common frame meet. Every
-    meeting is a true pair, which makes the work proportional to the input and the result.
+    is filed under every such frame, and only rows with a common frame meet. Every meeting is a true pair,
+    which makes the work proportional to the input and the result.
     """
-    text, start = F.col(name), F.col("_start")
-
-    def frame(width: int) -> Column:
-        around = F.xxhash64(*within, start, F.left(text, start), F.substr(text, start + width + 1))
-        return F.struct(around.alias("frame"), F.substr(text, start + 1, F.lit(width)).alias("inside"))
-
-    frames = F.when(start < F.length(text), F.array(frame(0), frame(1))).otherwise(F.array(frame(0)))
-    symbol_before = F.when(start > 0, F.substr(text, start, F.lit(1)))
-    filed = (
-        rows.withColumn("_start", F.explode(F.sequence(F.lit(0), F.length(text))))
-        .select(F.struct(*rows.columns).alias("row"), symbol_before.alias("before"), F.inline(frames))
-        .select("frame", F.struct("row", "before", "inside").alias("entry"))
-    )
+    numbered = materialize(rows.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")))
+    filed = _frames(numbered, name, within).select("frame", F.struct("number", "before", "inside"))
 
     a, b = F.col("a"), F.col("b")
     # Equal texts share every frame and count at the first. A symbol inserted into a run of its own kind
@@ -40,7 +45,13 @@ def one_edit_pairs(rows: DataFrame, name: str, within: Sequence[str] = ()) -> Da
     counts_here = F.when(a["inside"] == b["inside"], at_first_frame).otherwise(at_start_of_run)
     # Spark's size estimate overlooks that frames multiply the rows, so it must not choose a broadcast.
     meetings = filed.toDF("frame", "a").hint("merge").join(filed.toDF("frame", "b"), "frame")
-    pairs = meetings.where(counts_here & (a["row"] < b["row"])).select(a["row"].alias("a"), b["row"].alias("b"))
+    pairs = (
+        meetings.where(counts_here & (a["number"] < b["number"]))
+        .select(a["number"].alias("one"), b["number"].alias("other"))
+        .join(numbered.toDF("one", "one_row"), "one")
+        .join(numbered.toDF("other", "other_row"), "other")
+        .select(F.least("one_row", "other_row").alias("a"), F.greatest("one_row", "other_row").alias("b"))
+    )
 
     # Frames are hashed, so each pair is confirmed on the real values.
     confirmed = pairs.withColumn("edits", computed_once(F.levenshtein(a[name], b[name], 1))).where("edits >= 0")

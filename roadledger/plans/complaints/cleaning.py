@@ -14,7 +14,8 @@ from roadledger.functions.text import split_delimited, strip_whitespace
 from roadledger.operators.columns import require_columns
 from roadledger.operators.counting import count_by
 from roadledger.operators.filters import filter_equals, require_not_null
-from roadledger.operators.nested import explode_list, flatten_struct
+from roadledger.operators.nested import explode_list, flatten_struct, only_fields
+from roadledger.plans.complaints.current import PRODUCT
 from roadledger.schemas import COMPLAINT_COUNTS, COMPLAINTS
 from roadledger.sources.responses import as_pull, feed_records
 
@@ -59,8 +60,8 @@ def complaint_counts(detail: DataFrame) -> DataFrame:
 
 
 def complaint_history(records: DataFrame) -> DataFrame:
-    """The `complaint_counts` of every pull."""
-    return complaint_counts(clean_complaints(records))
+    """The `complaint_counts` of every pull, reading only the fields that counting needs."""
+    return complaint_counts(clean_complaints(records.withColumn("products", only_fields("products", PRODUCT))))
 
 
 def landed_complaint_counts(responses: DataFrame, run_date: date) -> DataFrame:

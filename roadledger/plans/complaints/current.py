@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from roadledger.functions.text import distinct_pieces
 from roadledger.operators.dedup import first_per_key
 from roadledger.operators.filters import require_not_null
+from roadledger.operators.nested import only_fields
 from roadledger.operators.pulls import newest_record
 from roadledger.schemas import COMPLAINT
 
@@ -27,8 +28,8 @@ def current_complaints(records: DataFrame, *fields: str | Column) -> DataFrame:
 
 
 def products_as(keys: Sequence[str] = MODEL) -> Column:
-    """The different `products`, reduced to `keys`. The other product fields are not even read."""
-    return F.array_distinct(F.arrays_zip(*(F.col("products")[key].alias(key) for key in keys))).alias("products")
+    """The different `products`, reduced to `keys`."""
+    return F.array_distinct(only_fields("products", keys)).alias("products")
 
 
 def per_product(complaints: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from roadledger.errors import SchemaError
 from roadledger.operators.counting import sum_where
 from roadledger.schemas import DOUBLE, FLAG, TEXT, Feed
 from roadledger.sources.responses import parse_as
+from roadledger.workspace import materialize
 
 MAX_INFERRED_FIELDS = 2_000
 
@@ -49,8 +50,8 @@ def _record_keys(responses: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def delivered_fields(responses: Mapping[Feed, DataFrame]) -> DataFrame:
-    """Per feed and record key: in how many records it is `present`, `filled` and `absent`, and its `kinds`."""
+def _tally(responses: Mapping[Feed, DataFrame]) -> DataFrame:
+    """Per feed and field, how often it is `present`, `filled` and a record's `last`, and its `kinds`."""
     initial = F.col("initial")
     kind = (
         F.when(initial == "", "string")
@@ -59,21 +60,27 @@ def delivered_fields(responses: Mapping[Feed, DataFrame]) -> DataFrame:
         .when(initial == "{", "object")
         .when(initial.isNotNull(), "number")
     )
-    tally = (
+    return (
         reduce(DataFrame.union, (_record_keys(rows, feed) for feed, rows in responses.items()))
         .groupBy("feed", "field", "initial", "is_last")
         .count()
-        .withColumn("kind", kind)
-    )
-    one_total_per_feed = tally.groupBy("feed").agg(sum_where(F.col("is_last"), "count").alias("records"))
-    fields = tally.groupBy("feed", "field").agg(
-        sum_where(F.col("field").isNotNull(), "count").alias("present"),
-        sum_where(F.col("kind").isNotNull(), "count").alias("filled"),
-        F.array_join(F.sort_array(F.collect_set("kind")), ",").alias("kinds"),
+        .groupBy("feed", "field")
+        .agg(
+            F.sum("count").alias("present"),
+            sum_where(initial.isNotNull(), "count").alias("filled"),
+            sum_where(F.col("is_last"), "count").alias("last"),
+            F.array_join(F.sort_array(F.collect_set(kind)), ",").alias("kinds"),
+        )
     )
+
+
+def delivered_fields(responses: Mapping[Feed, DataFrame]) -> DataFrame:
+    """Per feed and record key: in how many records it is `present`, `filled` and `absent`, and its `kinds`."""
+    tally = materialize(_tally(responses))
+    one_total_per_feed = tally.groupBy("feed").agg(F.sum("last").alias("records"))
     absent = F.col("records") - F.col("present")
     return (
-        fields.where(F.col("present") > 0)
+        tally.where(F.col("field").isNotNull())
         .join(F.broadcast(one_total_per_feed), "feed")
         .select("feed", "field", "present", "filled", absent.alias("absent"), "kinds")
     )
@@ -86,7 +93,7 @@ def infer_schema(responses: DataFrame, feed: Feed) -> StructType:
     text if all its values are, and otherwise text. Spark's column names ignore case, so a key is left
     out if an earlier key or a column of the unpacked table already has its name.
     """
-    found = delivered_fields({feed: responses}).select("field", "kinds").take(MAX_INFERRED_FIELDS + 1)
+    found = _tally({feed: responses}).select("field", "kinds").dropna().take(MAX_INFERRED_FIELDS + 1)
     if len(found) > MAX_INFERRED_FIELDS:
         raise SchemaError(f"The {feed.name} records have over {MAX_INFERRED_FIELDS} keys; declare a schema")
     kinds = dict(found)
