@@ -16,9 +16,8 @@ from pyspark.sql import SparkSession
 
 from roadledger.catalog import ready_queries
 from roadledger.session import build_session
-from roadledger.sinks.csv import write_csv
+from roadledger.sinks.csv import csv_writer
 from roadledger.sinks.jdbc import JdbcWarehouse
-from roadledger.sinks.parquet import write_table
 from roadledger.sources.http import Fetcher
 
 # How a query's parameter is given on the command line, if the query has it.
@@ -43,8 +42,9 @@ def _parser(queries: Mapping[str, Callable]) -> argparse.ArgumentParser:
         purpose = inspect.getdoc(query)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.add_argument("data_dir", help="the folder that holds the input tables")
-        command.add_argument("--csv", metavar="FOLDER", help="overwrite this folder with the result as CSV")
-        command.add_argument("--parquet", metavar="FOLDER", help="overwrite this folder with the result as Parquet")
+        target = command.add_mutually_exclusive_group()
+        target.add_argument("--csv", metavar="FOLDER", help="write the result to this new folder as CSV")
+        target.add_argument("--parquet", metavar="FOLDER", help="write the result to this new folder as Parquet")
         for parameter in inspect.signature(query).parameters:
             if parameter in _OPTIONS:
                 command.add_argument(f"--{parameter.replace('_', '-')}", **_OPTIONS[parameter])
@@ -75,8 +75,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parameters = inspect.signature(query).parameters
     result = query(spark, **{name: value for name, value in (given | implied).items() if name in parameters})
     if parquet_folder:
-        result = write_table(result, parquet_folder)
-    if csv_folder:
-        write_csv(result, csv_folder)
-    if not (csv_folder or parquet_folder):
+        result.write.parquet(parquet_folder)
+    elif csv_folder:
+        csv_writer(result).save(csv_folder)
+    else:
         result.show(truncate=40)

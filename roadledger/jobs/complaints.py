@@ -15,8 +15,8 @@ from roadledger.schemas import COMPLAINT, COMPLAINT_COUNTS, COMPLAINTS, DATE, RE
 from roadledger.sinks.csv import write_csv
 from roadledger.sinks.warehouse import Warehouse
 from roadledger.sources.files import read_csv
-from roadledger.sources.responses import as_pull, feed_records
-from roadledger.workspace import materialize, scratch_scope, side_by_side
+from roadledger.sources.responses import as_pull, stage_pull
+from roadledger.workspace import scratch_scope, side_by_side
 
 # The columns of every complaint detail CSV.
 DETAIL = struct(
@@ -45,19 +45,21 @@ def export_complaints(responses: DataFrame, run_date: date, folder: str, strict:
     before any CSV is touched.
     """
     spark = responses.sparkSession
-    quarantined, records = side_by_side(
+    pull = stage_pull(responses, COMPLAINTS, COMPLAINT)
+    records = as_pull(pull.records, run_date)
+    quarantined, totals, malformed = side_by_side(
         spark,
-        lambda: quarantine_responses(responses, COMPLAINTS, folder, run_date, strict),
-        lambda: materialize(as_pull(feed_records(responses, COMPLAINTS), run_date)),
+        lambda: quarantine_responses(pull.unusable, COMPLAINTS, folder, run_date, strict),
+        lambda: pull.totals.first().asDict(),
+        lambda: _report_malformed_dates(records, folder, strict),
     )
-    malformed = _report_malformed_dates(records, folder, strict)
     detail = clean_complaints(records)
     counts, _ = side_by_side(
         spark,
         lambda: export_counts(complaint_counts(detail), COMPLAINT_COUNTS, folder),
         lambda: write_csv(detail, f"{folder}/detail.csv"),
     )
-    return Export(counts, quarantined, malformed)
+    return Export(counts, totals, quarantined, malformed).reported_in(folder, run_date)
 
 
 def run_complaints_job(

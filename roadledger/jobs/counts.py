@@ -1,8 +1,10 @@
 """What the station and complaint jobs share: exporting a run's counts, and rebuilding their history."""
 
+import logging
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,16 +15,26 @@ from roadledger.sinks.journal import Journal
 from roadledger.sinks.parquet import read_stored, replace_slices, write_table
 from roadledger.workspace import scratch_scope
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Export:
-    """The stored results of one run, and what it found wrong with its input."""
+    """The stored results of one run, the `totals` of what it read, and what it found wrong with that."""
 
     counts: DataFrame
+    totals: dict[str, int]
     quarantined: DataFrame
     malformed_dates: DataFrame
     sparse_core_fields: tuple[str, ...] = ()
 
+    def reported_in(self, folder: str, run_date: date) -> Self:
+        """Log the run's figures and note them in the folder's journal."""
+        report = {"run_date": run_date.isoformat(), **self.totals, "sparse_core_fields": self.sparse_core_fields}
+        log.info("Exported to %s: %s", folder, report)
+        Journal(self.counts.sparkSession, folder).update(**report)
+        return self
+
 
 def export_counts(counts: DataFrame, table: CountTable, folder: str) -> DataFrame:
     """Write the counts as CSV in key order, and keep a typed copy from which they can be loaded."""

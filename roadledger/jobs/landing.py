@@ -18,7 +18,7 @@ from roadledger.plans.vehicles.economy import vehicle_table
 from roadledger.schemas import COMPLAINT, COMPLAINTS, FEEDS, STATION, STATION_CORE, STATIONS, VEHICLES, Feed
 from roadledger.sinks.parquet import read_stored, write_table
 from roadledger.sources.http import Fetcher, as_responses
-from roadledger.sources.responses import as_pull, feed_records
+from roadledger.sources.responses import as_pull, feed_records, unusable_responses
 from roadledger.sources.tables import table_path
 from roadledger.workspace import materialize, scratch_scope, side_by_side
 
@@ -52,7 +52,7 @@ def _store_usable(
     rows: DataFrame, path: str, responses: DataFrame, feed: Feed, folder: str, run_date: date, strict: bool
 ) -> DataFrame:
     """Store `rows` and quarantine the unusable responses. A strict run checks these before it stores anything."""
-    quarantine = partial(quarantine_responses, responses, feed, folder, run_date, strict)
+    quarantine = partial(quarantine_responses, unusable_responses(responses, feed), feed, folder, run_date, strict)
     if strict:
         quarantine()
         return write_table(rows, path)

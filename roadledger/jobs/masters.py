@@ -26,7 +26,7 @@ from roadledger.plans.stations.changes import MASTER, VERSIONS, extend_versions,
 from roadledger.schemas import COMPLAINT, COMPLAINTS, DATE, LONG, TEXT, struct
 from roadledger.sinks.journal import TableSet
 from roadledger.sinks.parquet import replace_slices, write_table
-from roadledger.sources.responses import feed_records
+from roadledger.sources.responses import stage_pull
 from roadledger.workspace import materialize, scratch_scope, side_by_side
 
 
@@ -123,14 +123,11 @@ class ComplaintMaster(_PullTables):
 
         Unusable responses and records without `odiNumber` are set aside.
         """
-        _, landed = side_by_side(
-            self._spark,
-            lambda: quarantine_responses(responses, COMPLAINTS, self._folder, run_date),
-            lambda: materialize(feed_records(responses, COMPLAINTS)),
-        )
+        landed, unusable, _ = stage_pull(responses, COMPLAINTS, COMPLAINT)
         keyless = landed.where("odiNumber IS NULL")
         side_by_side(
             self._spark,
+            lambda: quarantine_responses(unusable, COMPLAINTS, self._folder, run_date),
             lambda: write_table(keyless, f"{self._folder}/landed_without_key/pulled_on={run_date}"),
             lambda: self._commit([run_date], replace={"complaints": merge_landed(self.read(), landed)}),
         )

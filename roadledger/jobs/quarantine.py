@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from roadledger.errors import BadInputError
 from roadledger.schemas import Feed
 from roadledger.sinks.parquet import write_table
-from roadledger.sources.responses import unusable_responses
 
 
 def set_aside(rows: DataFrame, path: str, what: str, strict: bool = False) -> DataFrame:
@@ -19,8 +18,7 @@ def set_aside(rows: DataFrame, path: str, what: str, strict: bool = False) -> Da
 
 
 def quarantine_responses(
-    responses: DataFrame, feed: Feed, folder: str, run_date: date, strict: bool = False
+    unusable: DataFrame, feed: Feed, folder: str, run_date: date, strict: bool = False
 ) -> DataFrame:
     """Keep a run's unusable responses, with their bodies and problems, in `<folder>/quarantine`."""
-    path = f"{folder}/quarantine/pulled_on={run_date}"
-    return set_aside(unusable_responses(responses, feed), path, f"unusable {feed.name} responses", strict)
+    return set_aside(unusable, f"{folder}/quarantine/pulled_on={run_date}", f"unusable {feed.name} responses", strict)

@@ -12,11 +12,9 @@ from roadledger.errors import StepError
 from roadledger.jobs.complaints import export_complaints
 from roadledger.jobs.counts import Export, exported_counts
 from roadledger.jobs.stations import export_stations
-from roadledger.plans.feeds.outcomes import pull_totals
 from roadledger.schemas import COMPLAINT_COUNTS, COMPLAINTS, CONNECTOR_COUNTS, STATIONS, CountTable, Feed
 from roadledger.sinks.journal import Journal
 from roadledger.sinks.warehouse import Warehouse
-from roadledger.workspace import side_by_side
 
 _TOTALS = ("requests_used", "responses_quarantined", "records_read")
 
@@ -57,12 +55,7 @@ class ScheduledRun:
         )
 
     def _export(self, job: _Job) -> dict[str, int]:
-        _, totals = side_by_side(
-            self._spark,
-            lambda: job.export(job.responses, self._run_date, f"{self._folder}/{job.feed.name}", self._strict),
-            lambda: pull_totals(job.responses, job.feed).first(),
-        )
-        return totals.asDict()
+        return job.export(job.responses, self._run_date, f"{self._folder}/{job.feed.name}", self._strict).totals
 
     def _load(self, job: _Job) -> dict[str, str]:
         load_id = f"run-{self._run_date}"

@@ -29,8 +29,8 @@ from roadledger.schemas import CONNECTOR_COUNTS, STATION_CORE, STATION_CURRENT,
 from roadledger.sinks.csv import csv_writer, write_csv
 from roadledger.sinks.parquet import Writer, parquet_writer, replace_slices, write_table
 from roadledger.sinks.warehouse import Warehouse
-from roadledger.sources.responses import as_pull, feed_records
-from roadledger.workspace import materialize, scratch_scope, side_by_side
+from roadledger.sources.responses import as_pull, stage_pull
+from roadledger.workspace import scratch_scope, side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -82,12 +82,14 @@ def export_stations(
     before any CSV is touched.
     """
     spark = responses.sparkSession
-    quarantined, records = side_by_side(
+    pull = stage_pull(responses, STATIONS, schema)
+    records = as_pull(pull.records, run_date)
+    quarantined, totals, sparse = side_by_side(
         spark,
-        lambda: quarantine_responses(responses, STATIONS, folder, run_date, strict),
-        lambda: materialize(as_pull(feed_records(responses, STATIONS, schema), run_date)),
+        lambda: quarantine_responses(pull.unusable, STATIONS, folder, run_date, strict),
+        lambda: pull.totals.first().asDict(),
+        lambda: _profile_fields(records, rules),
     )
-    sparse = _profile_fields(records, rules)
     kept, mostly_empty = kept_stations(records, rules, sparse), sparse.get(run_date, frozenset())
     malformed = _report_malformed_dates(kept, folder, strict)
     detail = station_detail(kept).drop(*mostly_empty - _CORE)
@@ -96,7 +98,8 @@ def export_stations(
         lambda: export_counts(connector_counts(detail), CONNECTOR_COUNTS, folder),
         lambda: write_csv(detail, f"{folder}/detail.csv"),
     )
-    return Export(counts, quarantined, malformed, tuple(sorted(mostly_empty & _CORE)))
+    sparse_core = tuple(sorted(mostly_empty & _CORE))
+    return Export(counts, totals, quarantined, malformed, sparse_core).reported_in(folder, run_date)
 
 
 def run_stations_job(

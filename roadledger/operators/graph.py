@@ -44,11 +44,13 @@ def _component_labels(links: DataFrame) -> DataFrame | None:
     while not links.isEmpty():
         names = materialize(_new_names(links, len(passes)))
         passes.append(names)
-        renamed = _rename(_rename(links, "a", names, "b", links), "b", names, "a", links)
+        renamed = links.withColumn("link", F.xxhash64("a", "b"))
+        for end in ("a", "b"):
+            renamed = _rename(renamed, end, names, spread_by="link", sized_by=links)
         links = materialize(_distinct_links(renamed))
     labels = passes.pop() if passes else None
     for names in reversed(passes):
-        labels = _rename(names, "label", labels, "node", names)
+        labels = _rename(names, "label", labels, spread_by="node", sized_by=names)
     return labels
 
 
@@ -61,6 +63,6 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     labelled = nodes.withColumn("label", F.col("node"))
     labels = _component_labels(links)
     if labels is not None:
-        labelled = materialize(_rename(labelled, "label", labels, "node", labelled))
+        labelled = materialize(_rename(labelled, "label", labels, spread_by="node", sized_by=labelled))
     components = labelled.groupBy("label").agg(F.min("node").alias("component"), F.sum("weight").alias("size"))
     return join_lookup(labelled, components, ["label"], "node").drop("label")

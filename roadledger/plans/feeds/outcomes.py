@@ -43,18 +43,3 @@ def unanswered_requests(planned: DataFrame, responses: Mapping[Feed, DataFrame])
             F.coalesce("last.problem", F.lit("never_answered")).alias("reason"),
         )
     )
-
-
-def pull_totals(responses: DataFrame, feed: Feed) -> DataFrame:
-    """One row: a pull's `requests_used`, `responses_quarantined` and `records_read`."""
-    unusable_id = F.when(F.col("problem").isNotNull(), F.col("response_id")).alias("unusable_id")
-    return (
-        response_outcomes(responses, feed)
-        .groupBy(feed.answer_key, unusable_id)
-        .agg(F.max_by("record_count", "response_id").alias("records"))
-        .agg(
-            F.count("records").alias("requests_used"),
-            F.count("unusable_id").alias("responses_quarantined"),
-            F.coalesce(F.sum("records"), F.lit(0)).alias("records_read"),
-        )
-    )

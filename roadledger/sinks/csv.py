@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
 from roadledger.functions.names import column
+from roadledger.sinks.parquet import overwrite
 
 # A header, quotes only where needed, doubled inner quotes, and padding left alone.
 CSV_DIALECT = {
@@ -39,4 +40,4 @@ def sort_by_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def write_csv(rows: DataFrame, folder: str, sort_by: Sequence[str] = ()) -> None:
     """Overwrite a folder of CSV files, each with a header."""
-    csv_writer(sort_by_keys(rows, sort_by) if sort_by else rows).mode("overwrite").save(folder)
+    overwrite(sort_by_keys(rows, sort_by) if sort_by else rows, folder, csv_writer)

@@ -12,6 +12,9 @@ from roadledger.workspace import Folder
 
 Writer = Callable[[DataFrame], DataFrameWriter]
 
+# How the names of the files begin that Spark's writers leave in a folder.
+_OUTPUT_FILES = ("part-", "_SUCCESS", "_temporary", "_started", "_committed", "__magic", ".part-", "._SUCCESS")
+
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows, which the optimizer removes from any union or join."""
@@ -22,6 +25,14 @@ def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.format("parquet")
 
 
+def overwrite(rows: DataFrame, path: str, writer: Writer = parquet_writer) -> None:
+    """Write to `path` in place of an earlier output. A path that holds anything else is refused."""
+    foreign = [name for name in Folder(rows.sparkSession, path).names() if not name.startswith(_OUTPUT_FILES)]
+    if foreign:
+        raise FileExistsError(f"Will not overwrite {path}, because it holds {foreign[0]}")
+    writer(rows).mode("overwrite").save(path)
+
+
 def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a table of this module. One that was never written has no rows."""
     if not Folder(spark, path).exists():
@@ -31,7 +42,7 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Overwrite a Parquet table, and return it as stored."""
-    parquet_writer(rows).mode("overwrite").save(path)
+    overwrite(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -48,5 +59,4 @@ def replace_slices(
     writer(rows).partitionBy(day).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(path)
     for name, files in files_before.items():
         if folder.names(name) == files:
-            nothing = empty_table(rows.sparkSession, rows.schema).drop(day)
-            writer(nothing).mode("overwrite").save(f"{path}/{name}")
+            overwrite(empty_table(rows.sparkSession, rows.schema).drop(day), f"{path}/{name}", writer)

@@ -10,6 +10,7 @@ feed's record array, if the feed has one. Any other response has a `problem`:
 """
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from roadledger.functions.names import column, computed_once
 from roadledger.operators.columns import stamp_snapshot
 from roadledger.operators.dedup import last_per_key
 from roadledger.schemas import FLAG, RECORD_NO, TEXT, Feed, struct
+from roadledger.workspace import materialize
 
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
@@ -106,10 +108,9 @@ def unusable_responses(responses: DataFrame, feed: Feed) -> DataFrame:
     return only_unusable(response_outcomes(responses, feed), feed)
 
 
-def unpack_records(parsed: DataFrame, feed: Feed, schema: StructType) -> DataFrame:
-    """One row per record of `parse_responses`, with its request, its response and its `position` there."""
-    origin = ["response_id", *feed.request_fields.names]
-    records = parsed.select("request_id", F.posexplode("records").alias("position", "record"), *origin)
+def _unpack(parsed: DataFrame, feed: Feed, schema: StructType, entries: Column, *carried: str) -> DataFrame:
+    origin = ["response_id", *feed.request_fields.names, *carried]
+    records = parsed.select("request_id", entries.alias("position", "record"), *origin)
     numbers = {
         name: column(name).try_cast("decimal(20,0)").try_cast(schema[name].dataType)
         for name in _quoted_numbers(feed, schema)
@@ -117,6 +118,11 @@ def unpack_records(parsed: DataFrame, feed: Feed, schema: StructType) -> DataFra
     return records.select("request_id", "position", *origin, "record.*").withColumns(numbers)
 
 
+def unpack_records(parsed: DataFrame, feed: Feed, schema: StructType) -> DataFrame:
+    """One row per record of `parse_responses`, with its request, its response and its `position` there."""
+    return _unpack(parsed, feed, schema, F.posexplode("records"))
+
+
 def feed_records(
     responses: DataFrame, feed: Feed, schema: StructType | None = None, strict: bool = False
 ) -> DataFrame:
@@ -135,6 +141,35 @@ def feed_records(
     return unpack_records(last_per_key(answers, [feed.answer_key], "response_id"), feed, schema)
 
 
+class StagedPull(NamedTuple):
+    """A pull's `feed_records` and `unusable_responses`, and one row of `totals` about them."""
+
+    records: DataFrame
+    unusable: DataFrame
+    totals: DataFrame
+
+
+def stage_pull(responses: DataFrame, feed: Feed, schema: StructType) -> StagedPull:
+    """Parse every body once, into an intermediate table, for jobs that read the outcome several times."""
+    unusable = F.when(F.col("problem").isNotNull(), F.struct(*feed.response.names, "problem"))
+    deliveries = parse_responses(responses, feed, schema).select(
+        "request_id", "response_id", *feed.request_fields.names, "records", unusable.alias("_unusable")
+    )
+    # A request's usable responses compete with each other, but an unusable one only with its own copies.
+    contenders = deliveries.withColumn("_apart", F.col("_unusable.response_id"))
+    chosen = last_per_key(contenders, [feed.answer_key, "_apart"], "response_id")
+    staged = materialize(_unpack(chosen, feed, schema, F.posexplode_outer("records"), "_unusable"))
+
+    position, is_usable = F.col("position"), F.col("_unusable").isNull()
+    totals = staged.agg(
+        F.count_if(is_usable & (F.coalesce(position, F.lit(0)) == 0)).alias("requests_used"),
+        F.count_if(~is_usable).alias("responses_quarantined"),
+        F.count(position).alias("records_read"),
+    )
+    records = staged.where(position.isNotNull()).drop("_unusable")
+    return StagedPull(records, staged.where(~is_usable).select("_unusable.*"), totals)
+
+
 def as_pull(records: DataFrame, run_date: date) -> DataFrame:
     """Give `feed_records` the shape of an archived pull.
 

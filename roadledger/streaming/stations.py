@@ -1,5 +1,7 @@
 """Streaming jobs over stations."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
@@ -7,12 +9,12 @@ from pyspark.sql.types import TimestampNTZType
 from roadledger.functions.dates import NO_DATE, parse_wall_clock
 from roadledger.jobs.counts import replace_snapshots
 from roadledger.operators.dedup import last_per_key
-from roadledger.operators.pulls import of_pulls, pull_dates
 from roadledger.plans.stations.cleaning import DEFAULT_RULES, CleaningRules, connector_history
 from roadledger.schemas import CONNECTOR_COUNTS, INT, LONG, STATION_DEPRECATED, STATIONS, struct
-from roadledger.sinks.parquet import read_stored, write_table
+from roadledger.sinks.parquet import read_stored
 from roadledger.sources.responses import only_unusable, parse_responses, unpack_records
 from roadledger.streaming.job import Fold, FoldingJob, StreamJob
+from roadledger.workspace import Folder
 
 
 class ConnectorHistory(StreamJob):
@@ -30,12 +32,17 @@ class ConnectorHistory(StreamJob):
         return stream.drop(*STATION_DEPRECATED.names)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        touched = pull_dates(write_table(batch, f"{self._folder}/records/batch={batch_id}"))
-        if touched:
-            # Records arrive roughly by pull, so Parquet's statistics skip the files of other pulls.
-            records = of_pulls(read_stored(self._spark, f"{self._folder}/records", batch.schema), touched)
-            counts = connector_history(records, self._rules)
-            replace_snapshots(counts, CONNECTOR_COUNTS, f"{self._folder}/history", touched)
+        archive = f"{self._folder}/records"
+        writer = batch.withColumn("batch", F.lit(batch_id)).write.partitionBy("pulled_on", "batch")
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(archive)
+        folder = Folder(self._spark, archive)
+        slices = [name for name in folder.names() if "=" in name and folder.exists(f"{name}/batch={batch_id}")]
+        if not slices:
+            return
+        touched = [date.fromisoformat(name.removeprefix("pulled_on=")) for name in slices]
+        reader = self._spark.read.schema(batch.schema).option("basePath", archive)
+        records = reader.parquet(*(f"{archive}/{name}" for name in slices)).drop("batch")
+        replace_snapshots(connector_history(records, self._rules), CONNECTOR_COUNTS, f"{self._folder}/history", touched)
 
     def read(self) -> DataFrame:
         return read_stored(self._spark, f"{self._folder}/history", CONNECTOR_COUNTS.schema)

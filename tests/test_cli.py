@@ -29,7 +29,8 @@ def test_a_job_stamps_today_and_loads_the_database_named_in_the_environment(spar
 
 
 def test_a_report_is_saved_where_asked(spark, tiny_dir, tmp_path):
-    main(["port_outlier_threshold", tiny_dir, "--csv", f"{tmp_path}/csv", "--parquet", f"{tmp_path}/parquet"])
+    for kind in ("csv", "parquet"):
+        main(["port_outlier_threshold", tiny_dir, f"--{kind}", f"{tmp_path}/{kind}"])
     assert len(csv_rows(tmp_path / "csv")) == spark.read.parquet(f"{tmp_path}/parquet").count() > 0
 
 

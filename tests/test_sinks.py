@@ -40,6 +40,14 @@ def test_counts_are_written_sorted_with_minimal_quoting(spark, tmp_path):
     assert csv_text(tmp_path) == header + "".join(lines)
 
 
+def test_only_earlier_outputs_are_overwritten(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for target in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            write_csv(counts(spark, "A"), str(target))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_the_order_runs_through_several_files(spark, tmp_path, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     write_csv(spark.range(500).select((F.col("id") * 7 % 500).alias("n")), str(tmp_path), ["n"])
@@ -158,6 +166,18 @@ def test_a_repeated_jdbc_task_adds_no_rows(spark, monkeypatch):
     assert_same_rows(database.read(COMPLAINT_COUNTS), counts(spark, "A", "A", "B"))
 
 
+def test_an_existing_table_takes_loads_and_a_row_that_it_refuses_undoes_the_load(spark):
+    database = trial_database(spark)
+    with database._transaction() as statement:
+        texts = ", ".join(f"{name} VARCHAR(20)" for name in COMPLAINT_COUNTS.schema.names[:5])
+        statement.executeUpdate(f"CREATE TABLE complaints (dateExtraction DATE, numComplaints INT, {texts})")
+    database.append(COMPLAINT_COUNTS, counts(spark, "KEPT"))
+    with pytest.raises(LoadError, match="truncation"):
+        database.append(COMPLAINT_COUNTS, counts(spark, "FITS", "TOO LONG" * 9), "second")
+    database.append(COMPLAINT_COUNTS, counts(spark, "NEW", day=FEB), "second")
+    assert_same_rows(database.read(COMPLAINT_COUNTS), counts(spark, "KEPT").union(counts(spark, "NEW", day=FEB)))
+
+
 def test_jdbc_errors_show_no_secret(spark):
     # Both passwords are made up for the test.
     in_url, in_properties = (f"made-up-{uuid.uuid4().hex}" for _ in range(2))
