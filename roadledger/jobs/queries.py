@@ -15,6 +15,7 @@ from roadledger.jobs.scheduled import ScheduledRun
 from roadledger.plans.complaints.cleaning import complaint_history, landed_complaint_counts
 from roadledger.plans.complaints.quality import record_findings
 from roadledger.plans.complaints.sketches import SUMMARIES, distinct_estimates, pull_summaries
+from roadledger.plans.feeds.outcomes import last_attempts
 from roadledger.plans.stations.cleaning import connector_history, distinct_records, landed_connector_counts
 from roadledger.plans.stations.quality import field_findings
 from roadledger.schemas import COMPLAINT_COUNTS, COMPLAINTS, CONNECTOR_COUNTS, STATION, STATION_CORE, STATIONS, Feed
@@ -40,10 +41,9 @@ def _apply_newest_pull_last(records: DataFrame, apply: Callable[[DataFrame], Non
 def live_feed_fetch(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, fetcher: Fetcher = Fetcher()
 ) -> DataFrame:
-    """Call the feeds for every planned request and land the responses; one row per attempt."""
+    """Call the feeds for every planned request and land the responses; returns how each request ended."""
     planned = read_table(spark, data_dir, "planned_requests")
-    attempts = landing.land_pull(planned, output_folder(spark, output_dir), fetcher)
-    return attempts.select("request_id", "feed", "url", "http_status", F.length("body").alias("body_length"), "error")
+    return last_attempts(landing.land_pull(planned, output_folder(spark, output_dir), fetcher))
 
 
 def requests_to_retry(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -37,8 +37,8 @@ def _rename(rows: DataFrame, name: str, labels: DataFrame, spread_by: str, sized
     return joined.withColumn(name, F.coalesce("_label", name)).drop("_label")
 
 
-def _component_labels(links: DataFrame) -> DataFrame | None:
-    """Each linked `node` with a `label` that only its component has; None if there are no links."""
+def _component_labels(links: DataFrame) -> DataFrame:
+    """Each linked `node` with a `label` that only its component has."""
     passes: list[DataFrame] = []
     links = materialize(_distinct_links(links))
     while not links.isEmpty():
@@ -48,7 +48,7 @@ def _component_labels(links: DataFrame) -> DataFrame | None:
         for end in ("a", "b"):
             renamed = _rename(renamed, end, names, spread_by="link", sized_by=links)
         links = materialize(_distinct_links(renamed))
-    labels = passes.pop() if passes else None
+    labels = passes.pop() if passes else links.toDF("node", "label")
     for names in reversed(passes):
         labels = _rename(names, "label", labels, spread_by="node", sized_by=names)
     return labels
@@ -58,11 +58,9 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Group `nodes` (`node`, `weight`) that are joined by any chain of `links` (`a`, `b`).
 
     Adds to each node its `component`, which is the least node in it, and that component's `size`, the
-    sum of its weights. `nodes` is read more than once, so it should be a stored table.
+    sum of its weights.
     """
-    labelled = nodes.withColumn("label", F.col("node"))
-    labels = _component_labels(links)
-    if labels is not None:
-        labelled = materialize(_rename(labelled, "label", labels, spread_by="node", sized_by=labelled))
+    labelled = nodes.join(_component_labels(links), "node", "left")
+    labelled = materialize(labelled.withColumn("label", F.coalesce("label", "node")))
     components = labelled.groupBy("label").agg(F.min("node").alias("component"), F.sum("weight").alias("size"))
     return join_lookup(labelled, components, ["label"], "node").drop("label")

@@ -72,50 +72,54 @@ def _cubes(spots: DataFrame, side_m: float, capacity: int) -> DataFrame:
     )
 
 
-def nearest_neighbours(
-    queries: DataFrame, targets: DataFrame, max_distance_m: int, capacity: int = 128
-) -> DataFrame:
+def _match(metres: Column, neighbour_id: Column) -> Column:
+    """A candidate answer. The least one is the best: nearest in whole metres, and then with the least id."""
+    return F.struct(F.floor(metres + 0.5).alias("distance_m"), neighbour_id.alias("neighbour_id"))
+
+
+def _search(visits: DataFrame, spots: DataFrame, side_m: float, halvings: int, capacity: int) -> DataFrame:
+    """Let each query look into the cubes of side `side_m` that make up the cubes it visits.
+
+    Gives each `query` its `best` match so far, and the crowded cubes still `open` for a better one.
+    """
+    query, best, cube = F.col("query"), F.col("best"), F.col("cube")
+    cubes = _cubes(spots, side_m, capacity).withColumn("visit", _enclosing(cube, halvings))
+    centre = [(cube[axis] + 0.5) * side_m for axis in _AXES]
+    gaps = [F.abs(at - middle) - side_m / 2 for at, middle in zip(cartesian_m(query), centre)]
+    # No point of a cube can beat the cube's nearest edge combined with its least id.
+    bound = _match(_at_least_m(gaps), F.col("members")[0]["id"])
+    nearest = F.array_min(F.transform("members", lambda member: _match(distance_m(query, member), member["id"])))
+    return materialize(
+        join_lookup(visits, cubes, ["visit"], query["id"], "inner")
+        .withColumn("bound", bound)
+        .where(F.col("bound") < best)
+        .groupBy("query")
+        .agg(
+            F.min(F.least(best, nearest)).alias("best"),
+            F.collect_list(F.when(F.col("crowded"), F.struct("cube", "bound"))).alias("open"),
+        )
+        .withColumn("open", F.filter("open", lambda entry: entry["bound"] < best)["cube"])
+    )
+
+
+def nearest_neighbours(queries: DataFrame, targets: DataFrame, max_distance_m: int, capacity: int = 128) -> DataFrame:
     """For each query `id`, the `neighbour_id` and `distance_m` of the nearest target within reach.
 
     Distances are rounded to whole metres before comparing, and ties go to the least id. A query without
     a neighbour has no row.
     """
-    halvings, reach_m = 3, max_distance_m + 1
-    side_m = 2.0 * reach_m
+    halvings, reach_m = 3, max_distance_m + 1.0
+    side_m = 2 * reach_m
     spots = materialize(_spots(targets))
     query, best = F.col("query"), F.col("best")
 
-    def match(metres: Column, target: Column) -> Column:
-        return F.struct(F.floor(metres + 0.5).alias("distance_m"), target["id"].alias("neighbour_id"))
-
-    def search(visits: DataFrame, cubes: DataFrame) -> DataFrame:
-        """Each query's `best` match so far, and the crowded cubes still `open` for a better one."""
-        centres = [(F.col("cube")[axis] + 0.5) * side_m for axis in _AXES]
-        gaps = [F.abs(at - centre) - side_m / 2 for at, centre in zip(cartesian_m(query), centres)]
-        # No point of a cube can beat its nearest corner combined with its least id.
-        bound = match(_at_least_m(gaps), F.col("members")[0])
-        nearest = F.array_min(F.transform("members", lambda member: match(distance_m(query, member), member)))
-        return (
-            join_lookup(visits, cubes, ["visit"], query["id"], "inner")
-            .withColumn("bound", bound)
-            .where(F.col("bound") < best)
-            .groupBy("query")
-            .agg(
-                F.min(F.least(best, nearest)).alias("best"),
-                F.collect_list(F.when(F.col("crowded"), F.struct("cube", "bound"))).alias("open"),
-            )
-            .withColumn("open", F.filter("open", lambda entry: entry["bound"] < best)["cube"])
-        )
-
-    out_of_reach = match(F.lit(float(reach_m)), F.struct(F.lit(-(2**63)).alias("id")))
+    out_of_reach = _match(F.lit(reach_m), F.lit(-(2**63)))
     around = [(F.floor((at - reach_m) / side_m), F.floor((at + reach_m) / side_m)) for at in cartesian_m(query)]
     visits = _spread(queries.select(_point().alias("query"), out_of_reach.alias("best")), "visit", around)
-    cubes = _cubes(spots, side_m, capacity).withColumn("visit", F.col("cube"))
-    levels = [materialize(search(visits, cubes))]
+    levels = [_search(visits, spots, side_m, 0, capacity)]
     while not (visits := levels[-1].select("query", "best", F.explode("open").alias("visit"))).isEmpty():
         side_m /= 2**halvings
-        cubes = _cubes(spots, side_m, capacity).withColumn("visit", _enclosing(F.col("cube"), halvings))
-        levels.append(materialize(search(visits, cubes)))
+        levels.append(_search(visits, spots, side_m, halvings, capacity))
     found = reduce(DataFrame.union, levels).where(best["distance_m"] <= max_distance_m)
     return found.groupBy(query["id"].alias("id")).agg(F.min(best).alias("best")).select("id", "best.*")
 
@@ -174,10 +178,8 @@ def proximity_clusters(points: DataFrame, max_distance_m: float, capacity: int =
     # its side never parts points of one position.
     side_m = 0.56 * max_distance_m // _SAME_SPOT_M * _SAME_SPOT_M
     spots = materialize(_spots(points))
-    nodes = materialize(
-        spots.groupBy(_cube_of(F.col("point"), side_m).alias("cube")).agg(
-            F.min("point.id").alias("node"), F.sum("points").alias("weight")
-        )
+    nodes = spots.groupBy(_cube_of(F.col("point"), side_m).alias("cube")).agg(
+        F.min("point.id").alias("node"), F.sum("points").alias("weight")
     )
     components = connected_components(nodes, _cube_links(spots, side_m, max_distance_m, capacity))
     placed = points.select("id", _cube_of(_point(), side_m).alias("cube"))

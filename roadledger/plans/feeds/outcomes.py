@@ -10,6 +10,16 @@ from roadledger.schemas import Feed
 from roadledger.sources.responses import response_outcomes
 
 
+def last_attempts(attempts: DataFrame) -> DataFrame:
+    """Per fetched request, its number of `attempts` and the status, body length and `error` of the last."""
+    outcome = F.struct("http_status", F.length("body").alias("body_length"), "error")
+    return (
+        attempts.groupBy("request_id", "feed", "url")
+        .agg(F.count("*").alias("attempts"), F.max_by(outcome, "response_id").alias("last"))
+        .select("request_id", "feed", "url", "attempts", "last.*")
+    )
+
+
 def delivery_log(responses: Mapping[Feed, DataFrame]) -> DataFrame:
     """One row per delivery of all feeds, with its outcome and without its body. Works on streams too."""
     kept = ["request_id", "response_id", "fetched_at", "http_status", "problem", "record_count"]
