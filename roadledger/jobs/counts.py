@@ -7,6 +7,7 @@ from datetime import date
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadledger.operators.pulls import of_pulls, pull_dates
 from roadledger.schemas import CountTable
@@ -49,8 +50,12 @@ def exported_counts(spark: SparkSession, table: CountTable, folder: str) -> Data
 
 
 def replace_snapshots(counts: DataFrame, table: CountTable, path: str, days: Iterable[date]) -> None:
-    """Replace the slices for `days` in a history table, in files of even size."""
-    replace_slices(counts.hint("rebalance", table.date_column), path, table.date_column, days)
+    """Replace the slices for `days` in a history table.
+
+    Ranges give every task few dates, and so few files, while a large date is shared by many tasks.
+    """
+    ranges = counts.repartitionByRange(table.date_column, F.xxhash64(*table.keys))
+    replace_slices(ranges, path, table.date_column, days)
 
 
 def backfill(

@@ -105,7 +105,10 @@ def http_get(url: str, headers: Mapping[str, str], timeout_s: float) -> tuple[in
 
 @dataclass(frozen=True)
 class Fetcher:
-    """How requests are made. At most `tasks` times `threads` of them are open at once.
+    """How requests are made.
+
+    At most `tasks` times `threads` of them are open at once. Raise these as far as the feeds allow; they
+    do not follow the size of the cluster, which could overwhelm a public service.
 
     `access_keys` maps feed names to their keys. A key joins the URL only for the call itself, and is
     blanked out of whatever comes back. A request that gets no answer, status 429 or a server error is
@@ -114,7 +117,7 @@ class Fetcher:
 
     access_keys: Mapping[str, str] = field(default_factory=dict, repr=False)
     transport: Transport = http_get
-    tasks: int | None = None
+    tasks: int = 8
     threads: int = 4
     timeout_s: float = 30.0
     attempts: int = 3
@@ -161,8 +164,7 @@ class Fetcher:
                     for answers in self._attempt_all(batch.to_pylist(), threads):
                         yield pa.RecordBatch.from_pylist(answers, schema)
 
-        tasks = self.tasks or planned.sparkSession.sparkContext.defaultParallelism
-        requests = planned.select("request_id", "feed", "url").repartition(tasks, "request_id")
+        requests = planned.select("request_id", "feed", "url").repartition(self.tasks, "request_id")
         attempts = requests.mapInArrow(call, _ATTEMPTS)
         return attempts.withColumn("response_id", F.monotonically_increasing_id() + first_response_id)
 
