@@ -18,12 +18,12 @@ from roadledger.operators.lookup import join_lookup
 from roadledger.plans.complaints.current import MODEL, NOT_STATED, current_complaints, per_product, products_as
 from roadledger.workspace import materialize
 
-# Three words with nothing but spaces between them, so no phrase reaches across punctuation or numbers.
+# A clause ends at any punctuation or number. Its phrases are all runs of three words.
 _CLAUSE = r"\p{L}[\p{L}'’ ]*+"
 _PHRASE = r"(?<!\S)(?=(\S++ \S++ \S++))"
 
 
-def _clause_mentions(complaints: DataFrame, *fields: str | Column) -> DataFrame:
+def _clause_mentions(complaints: DataFrame, *fields: str) -> DataFrame:
     return complaints.select(*fields, F.explode("clauses").alias("clause"))
 
 
@@ -31,11 +31,16 @@ def _phrases() -> Column:
     return F.explode(F.array_distinct(all_matches("clause", _PHRASE, group=1)))
 
 
+def _as_facet(component_or_model: Column) -> Column:
+    return F.xxhash64(component_or_model)
+
+
 def _telling_phrases(complaints: DataFrame, min_mentions: int, min_lift: float, min_evidence: float) -> DataFrame:
     """The phrases that gather on some facet, which is a component or a model, with their best `evidence`."""
     # Every mention also counts under the null facet, which gives the totals.
-    facets = F.concat(F.array(F.lit(None)), "named", F.transform("products", lambda model: F.to_json(model)))
-    by_clause = _clause_mentions(complaints, F.explode(facets).alias("facet")).groupBy("clause", "facet").count()
+    facets = F.concat(F.array(F.lit(None)), *(F.transform(name, _as_facet) for name in ("named", "products")))
+    by_facet = complaints.select("clauses", F.explode(facets).alias("facet"))
+    by_clause = _clause_mentions(by_facet, "facet").groupBy("clause", "facet").count()
     counts = materialize(
         by_clause.withColumn("phrase", _phrases()).groupBy("phrase", "facet").agg(F.sum("count").alias("mentions"))
     )
@@ -60,9 +65,12 @@ def _telling_phrases(complaints: DataFrame, min_mentions: int, min_lift: float,
 
 def _clause_themes(complaints: DataFrame, phrases: DataFrame) -> DataFrame:
     """Each clause that has a telling phrase, with the best as its `theme`, and its number of `mentions`."""
-    clauses = count_by(_clause_mentions(complaints), ["clause"], "mentions").withColumn("phrase", _phrases())
+    clauses = count_by(_clause_mentions(complaints), ["clause"], "mentions")
+    # A number stands in for the clause, which would otherwise be copied for each of its phrases.
+    clauses = materialize(clauses.withColumn("number", F.monotonically_increasing_id()))
+    telling = join_lookup(clauses.select("number", _phrases().alias("phrase")), phrases, ["phrase"], "number", "inner")
     best = F.min_by("phrase", F.struct(-F.col("evidence"), "phrase")).alias("theme")
-    return join_lookup(clauses, phrases, ["phrase"], "clause", "inner").groupBy("clause", "mentions").agg(best)
+    return clauses.join(telling.groupBy("number").agg(best), "number").drop("number")
 
 
 def _describe_themes(members: DataFrame, clause_themes: DataFrame) -> DataFrame:
@@ -73,7 +81,7 @@ def _describe_themes(members: DataFrame, clause_themes: DataFrame) -> DataFrame:
     component, count = F.col("component"), F.col("count")
     tally = members.select("theme", F.explode(F.array_append("named", None)).alias("component"))
     named_count = F.when(component.isNotNull(), count)
-    return (
+    components = (
         tally.groupBy("theme", "component")
         .count()
         .groupBy("theme")
@@ -82,8 +90,8 @@ def _describe_themes(members: DataFrame, clause_themes: DataFrame) -> DataFrame:
             F.min_by(component, F.when(component.isNotNull(), F.struct(-count, component))).alias("main_component"),
             (F.coalesce(F.max(named_count), F.lit(0)) / F.max(count)).alias("component_share"),
         )
-        .join(wording, "theme")
     )
+    return wording.join(components, "theme")
 
 
 def theme_trends(
@@ -118,4 +126,6 @@ def theme_trends(
         .withColumn("previous", F.coalesce(F.sum("complaints").over(years.rangeBetween(-1, -1)), F.lit(0)))
         .withColumn("growth", growth("complaints", "previous"))
     )
-    return join_lookup(trend, _describe_themes(members, clause_themes), ["theme"], F.struct(*MODEL), sized_by=members)
+    themes = _describe_themes(members, clause_themes)
+    described = join_lookup(trend, themes, ["theme"], F.struct(*MODEL), sized_by=members)
+    return described.select(*themes.columns, *trend.columns[1:])

@@ -2,26 +2,43 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadledger.functions.names import computed_once
+from roadledger.functions.text import all_matches
 from roadledger.workspace import materialize
 
+_SYMBOL_OR_END = r"(?s).|\z"
+
 
 def _frames(numbered: DataFrame, name: str, within: Sequence[str]) -> DataFrame:
-    """A text's `frame` around each gap and each symbol, with what is `inside` it and the symbol `before` it."""
-    row, start = F.col("row"), F.col("start")
-    text = row[name]
+    """A text's `frame` around each gap and each symbol, with what is `inside` it and the symbol `before` it.
+
+    A frame is a hash of the text's head, counted from the start, and its tail, counted from the end. Both
+    are running sums over the symbols, so the work is linear however long a text is.
+    """
+    row, start, symbol = F.col("row"), F.col("start"), F.col("symbol")
+    # With a stated number of tasks, Spark does not merge them for the small size of the unsplit texts.
+    tasks = int(numbered.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    texts = numbered.repartition(tasks, "number").select(
+        "number",
+        F.xxhash64(F.lit(0), *(row[key] for key in within)).alias("area"),
+        all_matches(row[name], _SYMBOL_OR_END).alias("symbols"),
+    )
+    symbols = texts.withColumn("end", F.size("symbols")).select("*", F.posexplode("symbols").alias("start", "symbol"))
 
-    def frame(width: int) -> Column:
-        parts = (*(row[key] for key in within), start, F.left(text, start), F.substr(text, start + width + 1))
-        return F.struct(F.xxhash64(*parts).alias("frame"), F.substr(text, start + 1, F.lit(width)).alias("inside"))
+    text = Window.partitionBy("number").orderBy("start")
+    in_head, in_tail = F.xxhash64(start, symbol), F.xxhash64(start - F.col("end"), symbol)
+    head = F.bit_xor(in_head).over(text).bitwiseXOR(in_head)
+    whole_tail = F.bit_xor(in_tail).over(text.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    tail = whole_tail.bitwiseXOR(F.bit_xor(in_tail).over(text))
+    summed = symbols.withColumns({"head": head, "tail": tail, "before": F.lag(symbol).over(text)})
 
-    frames = F.when(start < F.length(text), F.array(frame(0), frame(1))).otherwise(F.array(frame(0)))
-    before = F.when(start > 0, F.substr(text, start, F.lit(1)))
-    starts = numbered.withColumn("start", F.explode(F.sequence(F.lit(0), F.length(text))))
-    return starts.select("number", before.alias("before"), F.inline(frames))
+    around_gap = F.xxhash64("area", "head", F.col("tail").bitwiseXOR(in_tail))
+    around_symbol = F.when(symbol != "", F.xxhash64("area", "head", "tail"))
+    frames = F.stack(F.lit(2), around_gap, F.lit(""), around_symbol, symbol).alias("frame", "inside")
+    return summed.select("number", "before", frames).where(F.col("frame").isNotNull())
 
 
 def one_edit_pairs(rows: DataFrame, name: str, within: Sequence[str] = ()) -> DataFrame:
@@ -39,9 +56,10 @@ def one_edit_pairs(rows: DataFrame, name: str, within: Sequence[str] = ()) -> Da
 
     a, b = F.col("a"), F.col("b")
     # Equal texts share every frame and count at the first. A symbol inserted into a run of its own kind
-    # fits several frames, and counts at the start of the run.
+    # fits several frames, and counts at the start of the run. `before` is the same on both sides; using
+    # it on each keeps their columns alike, so that they share one shuffle.
     at_first_frame = a["before"].isNull() & (a["inside"] == "")
-    at_start_of_run = ~a["before"].eqNullSafe(F.concat(a["inside"], b["inside"]))
+    at_start_of_run = ~b["before"].eqNullSafe(F.concat(a["inside"], b["inside"]))
     counts_here = F.when(a["inside"] == b["inside"], at_first_frame).otherwise(at_start_of_run)
     # Spark's size estimate overlooks that frames multiply the rows, so it must not choose a broadcast.
     meetings = filed.toDF("frame", "a").hint("merge").join(filed.toDF("frame", "b"), "frame")

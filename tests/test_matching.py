@@ -109,3 +109,9 @@ def test_every_pair_one_edit_apart_is_found_once(spark):
     assert_same_rows(
         one_edit_pairs(spellings, "word", ["area"]).select("a.n", F.col("b.n").alias("m"), "edits"), expected.elements()
     )
+
+
+def test_long_texts_are_compared_whole(spark):
+    text = "".join(random.Random(1).choices("abé😀", k=20_000))
+    rows = frame(spark, "n int, word string", [(1, text + "x"), (2, text + "y"), (3, "x" + text + "z")])
+    assert_same_rows(one_edit_pairs(rows, "word").select("a.n", F.col("b.n").alias("m"), "edits"), [(1, 2, 1)])
