@@ -1,8 +1,9 @@
 """Run a job or report on a data folder.
 
 Secrets come from the environment, never from arguments. ROADLEDGER_STATIONS_KEY is the station feed's
-access key. If ROADLEDGER_JDBC_URL is set, counts are loaded into that database, as ROADLEDGER_JDBC_USER
-with ROADLEDGER_JDBC_PASSWORD; otherwise they go to catalog tables below the output folder.
+access key. If ROADLEDGER_JDBC_URL is set, counts are loaded into that database, and any other
+ROADLEDGER_JDBC_<NAME> gives a connection property such as USER or PASSWORD. Otherwise counts go to
+catalog tables below the output folder.
 """
 
 import argparse
@@ -52,9 +53,10 @@ def _parser(queries: Mapping[str, Callable]) -> argparse.ArgumentParser:
 
 
 def _database(spark: SparkSession) -> JdbcWarehouse | None:
-    settings = {name: os.environ.get(f"ROADLEDGER_JDBC_{name.upper()}") for name in ("url", "user", "password")}
-    url = settings.pop("url")
-    return JdbcWarehouse(spark, url, {name: value for name, value in settings.items() if value}) if url else None
+    prefix = "ROADLEDGER_JDBC_"
+    settings = {name.removeprefix(prefix).lower(): os.environ[name] for name in os.environ if name.startswith(prefix)}
+    url = settings.pop("url", None)
+    return JdbcWarehouse(spark, url, settings) if url else None
 
 
 def _fetcher() -> Fetcher:

@@ -16,6 +16,7 @@ from roadledger.plans.feeds.fields import infer_schema
 from roadledger.plans.feeds.outcomes import unanswered_requests
 from roadledger.plans.vehicles.economy import vehicle_table
 from roadledger.schemas import COMPLAINT, COMPLAINTS, FEEDS, STATION, STATION_CORE, STATIONS, VEHICLES, Feed
+from roadledger.sinks.journal import Journal
 from roadledger.sinks.parquet import read_stored, write_table
 from roadledger.sources.http import Fetcher, as_responses
 from roadledger.sources.responses import as_pull, feed_records, unusable_responses
@@ -96,15 +97,19 @@ def ingest_vehicles(responses: DataFrame, run_date: date, folder: str, strict: b
 def archive_pull(responses: DataFrame, feed: Feed, run_date: date, earlier: DataFrame, path: str) -> DataFrame:
     """Append a landed pull to the table of records at `path`, unless that has it already, and return the pull.
 
-    Its records are numbered in feed order, after the `earlier` records.
+    Its records are numbered in feed order, after the `earlier` records. The first number is noted until
+    the pull is complete, so a run that was stopped half way can add exactly what is missing.
     """
     spark = responses.sparkSession
+    journal, unfinished = Journal(spark, path), f"unfinished {run_date}"
 
     def stored_pull() -> DataFrame:
         return of_pulls(read_stored(spark, path, earlier.schema), [run_date])
 
     if stored_pull().isEmpty():
-        last_number = earlier.agg(F.max("record_no")).first()[0] or 0
-        records = as_pull(feed_records(responses, feed), run_date)
-        renumber(records, "record_no", first=last_number + 1).write.mode("append").parquet(path)
+        journal.update(**{unfinished: (earlier.agg(F.max("record_no")).first()[0] or 0) + 1})
+    if (first := journal.read().get(unfinished)) is not None:
+        records = renumber(as_pull(feed_records(responses, feed), run_date), "record_no", first)
+        records.join(stored_pull(), "record_no", "left_anti").write.mode("append").parquet(path)
+        journal.update(**{unfinished: None})
     return stored_pull()

@@ -8,22 +8,22 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
 from roadledger.errors import BadInputError
 from roadledger.jobs.quarantine import quarantine_responses
 from roadledger.operators.counting import net_counts
-from roadledger.operators.pulls import newest_first, of_pulls, pull_dates
-from roadledger.plans.complaints.current import (
-    PRODUCT,
-    current_complaints,
+from roadledger.operators.pulls import of_pulls, pull_dates
+from roadledger.plans.complaints.changes import (
+    COMPONENT_COUNTS,
+    COUNTED,
+    count_corrections,
+    first_master,
     merge_landed,
-    per_component,
-    per_product,
-    products_as,
+    recount_versions,
 )
 from roadledger.plans.stations.changes import MASTER, VERSIONS, extend_versions, merge_into_master
-from roadledger.schemas import COMPLAINT, COMPLAINTS, DATE, LONG, TEXT, struct
+from roadledger.schemas import COMPLAINT, COMPLAINTS, TEXT, struct
 from roadledger.sinks.journal import TableSet
 from roadledger.sinks.parquet import replace_slices, write_table
 from roadledger.sources.responses import stage_pull
@@ -108,13 +108,14 @@ class ComplaintMaster(_PullTables):
 
     schemas = {"complaints": struct(COMPLAINT, outcome=TEXT)}
 
-    def rebuild(self, records: DataFrame) -> None:
-        """Start anew from archived pulls. Records without `odiNumber` are set aside."""
-        complaints = current_complaints(records, *COMPLAINT.names[1:]).withColumn("outcome", F.lit("inserted"))
+    def start_from(self, records: DataFrame) -> None:
+        """Build the table from archived pulls, unless it exists. Records without `odiNumber` are set aside."""
+        if self.pulls:
+            return
         side_by_side(
             self._spark,
             lambda: self._quarantine_keyless(records, "odiNumber"),
-            lambda: self._commit(pull_dates(records), replace={"complaints": complaints}),
+            lambda: self._commit(pull_dates(records), replace={"complaints": first_master(records)}),
         )
 
     @scratch_scope()
@@ -146,17 +147,7 @@ class ComponentCounts(_PullTables):
     What each complaint counts under is stored too, so that an amendment can take its old counts back.
     """
 
-    _GROUP = (*PRODUCT, "component")
-    schemas = {
-        "counts": struct(**dict.fromkeys(_GROUP, TEXT), complaints=LONG),
-        "counted": struct(
-            odiNumber=LONG,
-            pulled_on=DATE,
-            record_no=LONG,
-            products=ArrayType(struct(**dict.fromkeys(PRODUCT, TEXT))),
-            components=TEXT,
-        ),
-    }
+    schemas = {"counts": COMPONENT_COUNTS, "counted": COUNTED}
 
     @scratch_scope()
     def refresh(self, records: DataFrame) -> None:
@@ -164,23 +155,9 @@ class ComponentCounts(_PullTables):
         pulls = self._new_pulls(records)
         if not pulls:
             return
-        arrived = current_complaints(of_pulls(records, pulls), products_as(PRODUCT), "components")
-        version = F.struct("pulled_on", "record_no", "products", "components")
-        old, new = (
-            side.select("odiNumber", version.alias(name), newest_first().alias(f"{name}_rank"))
-            for name, side in (("old", self._tables.read("counted")), ("new", arrived))
-        )
-        supersedes = F.col("old").isNull() | (F.col("new_rank") < F.col("old_rank"))
-        current = F.when(supersedes, F.col("new")).otherwise(F.col("old"))
-        compared = materialize(old.join(new, "odiNumber", "full").select("odiNumber", "old", current.alias("new")))
-
-        same = F.col("old.products").eqNullSafe(F.col("new.products"))
-        same &= F.col("old.components").eqNullSafe(F.col("new.components"))
-        signed = F.stack(F.lit(2), "old", F.lit(-1), "new", F.lit(1)).alias("version", "complaints")
-        changes = compared.where(~same).select(signed).select("version.products", "version.components", "complaints")
-        mentions = per_product(per_component(changes)).select(*self._GROUP, "complaints")
-        counts = net_counts(self.read().union(mentions), "complaints")
-        self._commit(pulls, replace={"counts": counts, "counted": compared.select("odiNumber", "new.*")})
+        versions = materialize(recount_versions(self._tables.read("counted"), of_pulls(records, pulls)))
+        counts = net_counts(self.read().union(count_corrections(versions)), "complaints")
+        self._commit(pulls, replace={"counts": counts, "counted": versions.select("odiNumber", "new.*")})
 
     def read(self) -> DataFrame:
         return self._tables.read("counts")

@@ -282,8 +282,7 @@ def complaint_master_upsert(
 ) -> DataFrame:
     """Merge the landed complaints into the master table, which the first run builds from the archive."""
     master = masters.ComplaintMaster(spark, f"{output_folder(spark, output_dir)}/complaint_master")
-    if not master.pulls:
-        master.rebuild(read_table(spark, data_dir, "complaint_records"))
+    master.start_from(read_table(spark, data_dir, "complaint_records"))
     master.merge(read_table(spark, data_dir, "complaint_responses"), run_date)
     shown = ["odiNumber", "manufacturer", "dateComplaintFiled", "components", "summary", "outcome"]
     return master.read_with_outcomes().select(*shown)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from roadledger.functions.dates import parse_us_date
 from roadledger.functions.numbers import growth
+from roadledger.functions.series import total_before
 from roadledger.functions.text import all_matches, distinct_pieces, lower_case
 from roadledger.operators.counting import count_by
 from roadledger.operators.lookup import join_lookup
@@ -123,7 +124,7 @@ def theme_trends(
     years = Window.partitionBy("theme", *MODEL).orderBy("filed_year")
     trend = (
         count_by(per_product(members), ["theme", *MODEL, "filed_year"], "complaints")
-        .withColumn("previous", F.coalesce(F.sum("complaints").over(years.rangeBetween(-1, -1)), F.lit(0)))
+        .withColumn("previous", total_before("complaints", years))
         .withColumn("growth", growth("complaints", "previous"))
     )
     themes = _describe_themes(members, clause_themes)

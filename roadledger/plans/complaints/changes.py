@@ -1,26 +1,35 @@
-"""How published complaints change from pull to pull."""
+"""How published complaints change from pull to pull, and how stored tables follow them."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from roadledger.functions.series import changed_fields
+from roadledger.operators.dedup import first_per_key
+from roadledger.operators.filters import require_not_null
 from roadledger.operators.lookup import join_lookup
-from roadledger.operators.pulls import record_per_pull
-from roadledger.plans.complaints.current import current_complaints
-from roadledger.schemas import COMPLAINT, COMPLAINTS
+from roadledger.operators.pulls import newest_first, record_per_pull
+from roadledger.plans.complaints.current import PRODUCT, current_complaints, per_component, per_product, products_as
+from roadledger.schemas import COMPLAINT, COMPLAINTS, DATE, LONG, TEXT, struct
+
+_FIELDS = [name for name in COMPLAINT.names if name != "odiNumber"]
+_PRODUCT = struct(**dict.fromkeys(PRODUCT, TEXT))
+
+COMPONENT_COUNTS = struct(_PRODUCT, component=TEXT, complaints=LONG)
+# The version of a complaint that is included in the component counts.
+COUNTED = struct(odiNumber=LONG, pulled_on=DATE, record_no=LONG, products=ArrayType(_PRODUCT), components=TEXT)
 
 
 def amendments(records: DataFrame) -> DataFrame:
     """Each pull in which a complaint differs from its previous listing, with the `changed_fields`."""
-    fields = sorted(set(COMPLAINT.names) - {"odiNumber"})
     # A digest stands in for the summary, which is most of a record's size.
-    listings = record_per_pull(records.withColumn("summary", F.sha2("summary", 256)), "odiNumber", *fields)
+    listings = record_per_pull(records.withColumn("summary", F.sha2("summary", 256)), "odiNumber", *_FIELDS)
     life = Window.partitionBy("odiNumber").orderBy("pulled_on")
-    differing = (F.when(~F.col(name).eqNullSafe(F.lag(name).over(life)), name) for name in fields)
     compared = listings.select(
         "odiNumber",
         "pulled_on",
         F.lag("pulled_on").over(life).alias("previous_listing"),
-        F.concat_ws(",", *differing).alias("changed_fields"),
+        changed_fields(_FIELDS, life).alias("changed_fields"),
     )
     return compared.where(F.col("previous_listing").isNotNull() & (F.col("changed_fields") != ""))
 
@@ -39,3 +48,54 @@ def withdrawals(records: DataFrame) -> DataFrame:
         .select("odiNumber", *request, F.col("pulled_on").alias("last_listed"), next_answer.alias("missing_since"))
         .where(F.col("missing_since").isNotNull())
     )
+
+
+def first_master(records: DataFrame) -> DataFrame:
+    """The master table built from archived pulls: each complaint as last published, with all its fields."""
+    return current_complaints(records, *_FIELDS).select(*COMPLAINT.names, F.lit("inserted").alias("outcome"))
+
+
+def merge_landed(master: DataFrame, landed_records: DataFrame) -> DataFrame:
+    """The master table after a landed pull, whose first record of a complaint replaces the stored one.
+
+    `outcome` tells whether a complaint was `inserted`, `updated`, `unchanged` or, if the pull lacks it,
+    `retained`.
+    """
+    fields = F.struct(*_FIELDS)
+    arrival = F.struct("request_id", "position").alias("arrival")
+    numbered = require_not_null(landed_records, ["odiNumber"]).select("odiNumber", arrival, fields.alias("new"))
+    old, new = F.col("old"), F.col("new")
+    outcome = (
+        F.when(old.isNull(), "inserted")
+        .when(new.isNull(), "retained")
+        .when(old == new, "unchanged")
+        .otherwise("updated")
+    )
+    return (
+        master.select("odiNumber", fields.alias("old"))
+        .join(first_per_key(numbered, ["odiNumber"], "arrival"), "odiNumber", "full")
+        .select("odiNumber", F.coalesce(new, old).alias("merged"), outcome.alias("outcome"))
+        .select("odiNumber", "merged.*", "outcome")
+    )
+
+
+def recount_versions(counted: DataFrame, records: DataFrame) -> DataFrame:
+    """Each complaint's `old` counted version, if any, and the `new` one once `records` are considered too."""
+    arrived = current_complaints(records, products_as(PRODUCT), "components")
+    version = F.struct("pulled_on", "record_no", "products", "components")
+    old, new = (
+        side.select("odiNumber", version.alias(name), newest_first().alias(f"{name}_rank"))
+        for name, side in (("old", counted), ("new", arrived))
+    )
+    supersedes = F.col("old").isNull() | (F.col("new_rank") < F.col("old_rank"))
+    current = F.when(supersedes, F.col("new")).otherwise(F.col("old"))
+    return old.join(new, "odiNumber", "full").select("odiNumber", "old", current.alias("new"))
+
+
+def count_corrections(versions: DataFrame) -> DataFrame:
+    """The signed component counts that take the `old` versions back and add the `new`, where they differ."""
+    old, new = F.col("old"), F.col("new")
+    same = old["products"].eqNullSafe(new["products"]) & old["components"].eqNullSafe(new["components"])
+    signed = F.stack(F.lit(2), old, F.lit(-1), new, F.lit(1)).alias("version", "complaints")
+    changes = versions.where(~same).select(signed).select("version.products", "version.components", "complaints")
+    return per_product(per_component(changes)).select(*COMPONENT_COUNTS.names)

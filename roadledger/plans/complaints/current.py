@@ -10,11 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.functions.text import distinct_pieces
-from roadledger.operators.dedup import first_per_key
 from roadledger.operators.filters import require_not_null
 from roadledger.operators.nested import only_fields
 from roadledger.operators.pulls import newest_record
-from roadledger.schemas import COMPLAINT
 
 MODEL = ("productMake", "productModel")
 PRODUCT = (*MODEL, "productYear")
@@ -56,27 +54,3 @@ def model_mentions(records: DataFrame, *fields: str | Column) -> DataFrame:
 def is_harmful() -> Column:
     """Whether a complaint reports a crash, fire, injury or death; null if it says nothing about any."""
     return F.greatest("crash", "fire", F.col("numberOfInjuries") > 0, F.col("numberOfDeaths") > 0)
-
-
-def merge_landed(master: DataFrame, landed_records: DataFrame) -> DataFrame:
-    """The master table after a landed pull, whose first record of a complaint replaces the stored one.
-
-    `outcome` tells whether a complaint was `inserted`, `updated`, `unchanged` or, if the pull lacks it,
-    `retained`.
-    """
-    fields = F.struct(*(name for name in COMPLAINT.names if name != "odiNumber"))
-    arrival = F.struct("request_id", "position").alias("arrival")
-    numbered = require_not_null(landed_records, ["odiNumber"]).select("odiNumber", arrival, fields.alias("new"))
-    old, new = F.col("old"), F.col("new")
-    outcome = (
-        F.when(old.isNull(), "inserted")
-        .when(new.isNull(), "retained")
-        .when(old == new, "unchanged")
-        .otherwise("updated")
-    )
-    return (
-        master.select("odiNumber", fields.alias("old"))
-        .join(first_per_key(numbered, ["odiNumber"], "arrival"), "odiNumber", "full")
-        .select("odiNumber", F.coalesce(new, old).alias("merged"), outcome.alias("outcome"))
-        .select("odiNumber", "merged.*", "outcome")
-    )

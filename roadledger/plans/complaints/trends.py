@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from roadledger.functions.dates import month_number, month_start, parse_us_date
 from roadledger.functions.numbers import at_least_zero, growth
+from roadledger.functions.series import total_before
 from roadledger.functions.text import distinct_pieces
 from roadledger.operators.counting import count_by
 from roadledger.operators.quantiles import histogram, histogram_quantile
@@ -42,7 +43,7 @@ def yearly_trend(records: DataFrame) -> DataFrame:
     years = Window.partitionBy(*_SERIES).orderBy("filed_year")
     return (
         count_by(mentions, [*_SERIES, "filed_year"], "complaints")
-        .withColumn("previous", F.coalesce(F.sum("complaints").over(years.rangeBetween(-1, -1)), F.lit(0)))
+        .withColumn("previous", total_before("complaints", years))
         .withColumns({"growth": growth("complaints", "previous"), "so_far": F.sum("complaints").over(years)})
     )
 
@@ -59,11 +60,11 @@ def snapshot_growth(history: DataFrame) -> DataFrame:
 
 def spike_alerts(records: DataFrame, minimum: int = 3, factor: int = 3, months: int = 12) -> DataFrame:
     """Months whose complaints reach `minimum` and exceed `factor` times the mean of the `months` before."""
-    before = Window.partitionBy(*_SERIES).orderBy("month").rangeBetween(-months, -1)
+    series = Window.partitionBy(*_SERIES).orderBy("month")
     complaints, recent = F.col("complaints"), F.col("recent")
     return (
         _monthly_counts(records)
-        .withColumn("recent", F.coalesce(F.sum(complaints).over(before), F.lit(0)))
+        .withColumn("recent", total_before("complaints", series, months))
         .where((complaints >= minimum) & (complaints * months > recent * factor))
         .select(*_SERIES, month_start("month").alias("filed_month"), complaints, (recent / months).alias("baseline"))
     )

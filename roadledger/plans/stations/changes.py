@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadledger.functions.series import changed_fields
 from roadledger.functions.text import or_no_text
 from roadledger.operators.pulls import calendar_of, newest_first, pull_calendar, record_per_pull
 from roadledger.schemas import DATE, LONG, STATION_CORE, STATIONS, struct
@@ -30,35 +31,29 @@ VERSIONS = struct(struct(id=LONG, valid_from=DATE, valid_to=DATE), STATIONS.fiel
 
 def snapshot_changes(records: DataFrame) -> DataFrame:
     """The stations `added`, `removed` or `changed` in a core field, from each pull to the next."""
-    fields = sorted(set(STATION_CORE.names) - {"id"})
+    fields = [name for name in STATION_CORE.names if name != "id"]
     life = Window.partitionBy("id").orderBy("pulled_on")
-    differing = (F.when(~F.col(name).eqNullSafe(F.lag(name).over(life)), name) for name in fields)
     listings = record_per_pull(records, "id", *fields).select(
         "id",
         "pulled_on",
         F.lag("pulled_on").over(life).alias("listed_before"),
         F.lead("pulled_on").over(life).alias("listed_next"),
-        F.concat_ws(",", *differing).alias("differences"),
+        changed_fields(fields, life).alias("differences"),
     )
 
-    stayed = F.col("listed_before") == F.col("previous_pull")
-    differences = F.when(stayed & (F.col("differences") != ""), F.col("differences"))
-    arrived = ~F.col("listed_before").eqNullSafe(F.col("previous_pull"))
+    arrives = ~F.col("listed_before").eqNullSafe(F.col("previous_pull"))
     leaves = ~F.col("listed_next").eqNullSafe(F.col("next_pull"))
-    names = ("pulled_on", "previous_pull", "change", "changed_fields")
-    events = (
-        (
-            F.col("pulled_on"),
-            F.col("previous_pull"),
-            F.when(arrived, "added").when(differences.isNotNull(), "changed"),
-            differences,
-        ),
-        (F.col("next_pull"), F.col("pulled_on"), F.when(leaves, "removed"), F.lit(None).cast("string")),
+    differs = (F.col("listed_before") == F.col("previous_pull")) & (F.col("differences") != "")
+    change = F.when(arrives, "added").when(differs, "changed")
+    # A listing can tell of a change in its own pull, and of a removal in the next.
+    events = F.stack(
+        F.lit(2),
+        *("pulled_on", "previous_pull", change, F.when(differs, F.col("differences"))),
+        *("next_pull", "pulled_on", F.when(leaves, "removed"), F.lit(None)),
     )
-    entries = (F.struct(*(value.alias(name) for name, value in zip(names, event))) for event in events)
     return (
         listings.join(pull_calendar(records), "pulled_on")
-        .select("id", F.inline(F.array(*entries)))
+        .select("id", events.alias("pulled_on", "previous_pull", "change", "changed_fields"))
         .where(F.col("change").isNotNull())
         .select("pulled_on", "id", "previous_pull", "change", "changed_fields")
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from roadledger.functions.dates import NO_DATE, parse_iso_date
 from roadledger.functions.numbers import at_least_zero, growth, to_integer
+from roadledger.functions.series import total_before
 from roadledger.functions.text import or_no_text
 from roadledger.operators.counting import count_by, sum_where, top_per_group
 from roadledger.operators.pulls import calendar_of, newest_record, record_per_pull
@@ -49,7 +50,7 @@ def year_end_pulls(pulls: Sequence[date]) -> list[date]:
 def yearly_trend(history: DataFrame, pulls: Sequence[date], countries: Sequence[str] = ("US", "CA")) -> DataFrame:
     """Connectors per year, country and type. A year is its latest snapshot; snapshots are never added up."""
     year, series = F.col("snapshot_year"), Window.partitionBy("country", _TYPE).orderBy("snapshot_year")
-    year_before = F.coalesce(F.sum("connectors").over(series.rangeBetween(-1, -1)), F.lit(0))
+    year_before = total_before("connectors", series)
     return (
         history.where(F.col(_SNAPSHOT).isin(year_end_pulls(pulls)) & F.col("country").isin(*countries))
         .groupBy(F.year(_SNAPSHOT).alias("snapshot_year"), "country", _TYPE, F.col(_SNAPSHOT).alias("snapshot_date"))

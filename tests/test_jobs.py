@@ -125,6 +125,17 @@ def test_an_archived_pull_gives_the_counts_of_its_job_and_is_archived_once(spark
     assert_same_rows(connector_history(pull), landed)
 
 
+def test_a_half_archived_pull_is_completed(spark, tmp_path):
+    stored_so_far = [station(record_no=7), station(id=10, record_no=8, pulled_on=RUN_DATE)]
+    data_dir = land(tmp_path, station_records=stored_so_far)
+    path = f"{data_dir}/station_records.parquet"
+    Journal(spark, path).update(**{f"unfinished {RUN_DATE}": 8})
+
+    landed = table(spark, STATIONS.table, [response(STATIONS, 1, [station(id=10), station(id=11)])])
+    pull = landing.archive_pull(landed, STATIONS, RUN_DATE, read_table(spark, data_dir, "station_records"), path)
+    assert_same_rows(pull.select("record_no", "id"), [(8, 10), (9, 11)])
+
+
 @pytest.mark.parametrize("schema", [None, STATIONS.fields(*station())], ids=["inferred", "declared"])
 def test_a_schema_without_a_core_field_fails_by_name(spark, tmp_path, schema):
     landed = table(spark, STATIONS.table, [response(STATIONS, 1, [station()])])

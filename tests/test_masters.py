@@ -59,7 +59,7 @@ def test_merging_a_complaint_pull_again_changes_no_complaint(spark, tmp_path):
     landed += [complaint(odiNumber=5), complaint(odiNumber=5, vin="LATER"), complaint(odiNumber=None)]
     responses = table(spark, COMPLAINTS.table, [response(COMPLAINTS, 1, landed), response(COMPLAINTS, 2, "")])
     master = ComplaintMaster(spark, str(tmp_path))
-    master.rebuild(table(spark, "complaint_records", [*archive, complaint(odiNumber=4)]))
+    master.start_from(table(spark, "complaint_records", [*archive, complaint(odiNumber=4)]))
 
     master.merge(responses, RUN_DATE)
     outcomes = enumerate(["unchanged", "updated", "updated", "retained", "inserted"], 1)
