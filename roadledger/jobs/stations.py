@@ -153,8 +153,8 @@ def account_for_rejects(records: DataFrame, folder: str, rules: CleaningRules =
     the input.
     """
     verdicts = screen_records(records, ["record_no", "copies"], rules).fillna({"reason": "kept"})
-    judged = records.join(verdicts.select("record_no", "reason"), "record_no", "left")
-    rejects = judged.fillna({"reason": "duplicate"}).where(F.col("reason") != "kept")
+    with_reason = records.join(verdicts.select("record_no", "reason"), "record_no", "left")
+    rejects = with_reason.fillna({"reason": "duplicate"}).where(F.col("reason") != "kept")
 
     itself_and_copies = F.stack(F.lit(2), "reason", F.lit(1).cast("long"), F.lit("duplicate"), F.col("copies") - 1)
     counts = (

@@ -124,7 +124,7 @@ def nearest_neighbours(queries: DataFrame, targets: DataFrame, max_distance_m: i
     return found.groupBy(query["id"].alias("id")).agg(F.min(best).alias("best")).select("id", "best.*")
 
 
-def _judge_pairs(pairs: DataFrame, side_m: float, max_distance_m: float) -> DataFrame:
+def _compare_cubes(pairs: DataFrame, side_m: float, max_distance_m: float) -> DataFrame:
     """Of the cube pairs (`left`, `right`), keep those `linked` by their members or crowded enough to hide a link."""
     left, right = F.col("left"), F.col("right")
     gaps = [(F.abs(left["cube"][axis] - right["cube"][axis]) - 1) * side_m for axis in _AXES]
@@ -156,7 +156,7 @@ def _nearby_pairs(cubes: DataFrame) -> DataFrame:
 def _cube_links(spots: DataFrame, side_m: float, max_distance_m: float, capacity: int) -> DataFrame:
     """The pairs of cubes, by their least ids, that have any two points within the distance."""
     halvings = 2
-    levels = [materialize(_judge_pairs(_nearby_pairs(_cubes(spots, side_m, capacity)), side_m, max_distance_m))]
+    levels = [materialize(_compare_cubes(_nearby_pairs(_cubes(spots, side_m, capacity)), side_m, max_distance_m))]
     while not (undecided := levels[-1].where("NOT linked")).isEmpty():
         side_m /= 2**halvings
         parts = materialize(_cubes(spots, side_m, capacity))
@@ -164,7 +164,7 @@ def _cube_links(spots: DataFrame, side_m: float, max_distance_m: float, capacity
         for side in ("left", "right"):
             parent = _enclosing(F.col("cube"), halvings).alias(f"{side}_parent")
             pairs = pairs.join(parts.select(parent, F.struct("*").alias(side)), f"{side}_parent")
-        levels.append(materialize(_judge_pairs(pairs, side_m, max_distance_m)))
+        levels.append(materialize(_compare_cubes(pairs, side_m, max_distance_m)))
     return reduce(DataFrame.union, levels).where("linked").select("a", "b")
 
 

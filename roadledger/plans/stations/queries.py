@@ -39,7 +39,7 @@ def connector_count_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_port_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated port-count quantiles per pull and state, to judge where an outlier cut should lie."""
+    """Estimated port-count quantiles per pull and state, to decide where an outlier cut should lie."""
     return quality.port_quantile_estimates(_records(spark, data_dir))
 
 

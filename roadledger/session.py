@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Lets a join skip sorting its large side once all partitions of the other have turned out small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Sketches and short lists are small, so a task can keep thousands of groups before it must sort.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Bodies reach half a megabyte, so the usual batch of 4,096 rows could take gigabytes.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # One job has more generated classes than the default cache holds, and each micro-batch reuses them.

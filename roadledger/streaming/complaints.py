@@ -19,6 +19,10 @@ from roadledger.streaming.job import Fold, FoldingJob
 from roadledger.workspace import materialize
 
 
+def _newest_answers(rows: DataFrame) -> DataFrame:
+    return last_per_key(rows, ["request_id"], "response_id")
+
+
 class RunningComplaintCounts(FoldingJob):
     """The complaint counts of one pull, from a stream of its responses.
 
@@ -29,7 +33,7 @@ class RunningComplaintCounts(FoldingJob):
     _PARSED = struct(manufacturer=TEXT, components=TEXT, products=ArrayType(struct(**dict.fromkeys(PRODUCT, TEXT))))
     _ANSWERS = struct(COMPLAINTS.request_fields, request_id=LONG, response_id=LONG, records=ArrayType(_PARSED))
     folds = {
-        "answers": Fold(_ANSWERS, partial(last_per_key, keys=["request_id"], order="response_id")),
+        "answers": Fold(_ANSWERS, _newest_answers),
         "counts": Fold(COMPLAINT_COUNTS.schema, partial(net_counts, name=COMPLAINT_COUNTS.count_column)),
     }
 
@@ -47,7 +51,8 @@ class RunningComplaintCounts(FoldingJob):
     def _contribution(self, batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
         self._quarantine(only_unusable(batch, COMPLAINTS), batch_id)
         usable = batch.where(F.col("records").isNotNull()).select(*self._ANSWERS.names)
-        arrived, stored = self.folds["answers"].combine(usable).alias("arrived"), self._table("answers").alias("stored")
+        contested = self._tables.read("answers").join(usable.select("request_id").distinct(), "request_id", "left_semi")
+        arrived, stored = _newest_answers(usable).alias("arrived"), _newest_answers(contested).alias("stored")
         same_request = F.col("arrived.request_id") == F.col("stored.request_id")
         is_later = F.col("arrived.response_id") > F.col("stored.response_id")
         accepted = arrived.join(stored, same_request & ~is_later, "left_anti")

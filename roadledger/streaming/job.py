@@ -65,7 +65,7 @@ class Fold(NamedTuple):
 class FoldingJob(StreamJob):
     """A job whose tables are the combination of what each batch contributes.
 
-    A batch only appends its own contribution, so its cost does not grow with the table. Readers combine
+    A batch only appends its own contribution, instead of writing the whole table again. Readers combine
     the parts, and every `max_parts` batches they are replaced by their combination.
     """
 

@@ -1,4 +1,4 @@
-"""The models, judged on held-out rows, planted patterns and recomputation. All accounts are made up."""
+"""The models, measured on held-out rows, planted patterns and recomputation. All accounts are made up."""
 
 import math
 import random
