@@ -4,25 +4,31 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# Settings that can only be made before a session starts.
+AT_START = {
     "spark.ui.enabled": "false",
+    # One job has more generated classes than the default cache holds, and each micro-batch reuses them.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python call site of every expression makes wide plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Settings that apply unless the cluster or the caller has its own.
+DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Lets a join skip sorting its large side once all partitions of the other have turned out small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Sketches and short lists are small, so a task can keep thousands of groups before it must sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Bodies reach half a megabyte, so the usual batch of 4,096 rows could take gigabytes.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
-    # One job has more generated classes than the default cache holds, and each micro-batch reuses them.
-    "spark.sql.codegen.cache.maxEntries": "1000",
-    # Recording the Python call site of every expression makes wide plans slow to build.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Leave `master` out under `spark-submit`, which names it."""
-    builder = SparkSession.builder.appName("roadledger").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("roadledger").config(map={**AT_START, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name in DEFAULTS.keys() - spark.conf.getAll.keys():
+        spark.conf.set(name, DEFAULTS[name])
+    return spark

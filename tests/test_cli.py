@@ -9,6 +9,7 @@ from roadledger.catalog import ready_queries
 from roadledger.cli import main
 from roadledger.errors import BadInputError
 from roadledger.schemas import COMPLAINT_COUNTS
+from roadledger.session import build_session
 from roadledger.sinks.jdbc import JdbcWarehouse
 from tests.compare import csv_rows
 
@@ -34,6 +35,12 @@ def test_a_report_is_saved_where_asked(spark, tiny_dir, tmp_path):
     assert len(csv_rows(tmp_path / "csv")) == spark.read.parquet(f"{tmp_path}/parquet").count() > 0
 
 
+def test_settings_made_by_the_caller_are_kept(spark, configure):
+    assert spark.conf.get("spark.sql.parquet.columnarReaderBatchSize") == "1024"
+    configure("spark.sql.parquet.columnarReaderBatchSize", "64")
+    assert build_session().conf.get("spark.sql.parquet.columnarReaderBatchSize") == "64"
+
+
 def test_a_failure_is_raised(spark, awkward_dir, tmp_path):
     with pytest.raises(BadInputError):
         main(["stations_ingest", awkward_dir, "--output-dir", str(tmp_path), "--run-date", "2024-05-06", "--strict"])
