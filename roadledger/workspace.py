@@ -43,6 +43,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._child(below)))
 
+    def create(self) -> None:
+        """Make the folder, unless it exists."""
+        self._files.mkdirs(self._as_path(self.path))
+
     def read_json(self, name: str) -> Any:
         stream = self._files.open(self._child(name))
         try:
