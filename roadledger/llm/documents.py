@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.functions.names import column
+from roadledger.llm.scratch import join_split
 
 LAST_ID = 2**63 - 1
 
@@ -50,6 +51,13 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.withColumns({field: column(name)[field] for field in fields}).drop(name)
 
 
+def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The `wanted` rows, which have distinct `doc_key` and `doc_id`, each once and with its document's `text`."""
+    key = ["doc_key", "seniority"]
+    texts = docs.select(document_key().alias("doc_key"), seniority().alias("seniority"), "text")
+    return join_split(texts, wanted.withColumn("seniority", seniority()), key).dropDuplicates(key)
+
+
 def join_results(docs: DataFrame, results: DataFrame, fields: Callable[[Column], Column]) -> DataFrame:
     """Add to each document the `fields` that derive from its row of `results`.
 

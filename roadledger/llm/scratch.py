@@ -30,3 +30,12 @@ def settle(rows: DataFrame) -> DataFrame:
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder that lasts as long as an intermediate table."""
     return Folder(spark, f"{shared_root(spark)}/roadledger").create_scratch()
+
+
+def join_split(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join so that adaptive execution can split the rows of a hot key over several tasks.
+
+    It cannot if an aggregation on the same key feeds the join, so the lookup is stored first. That also
+    tells Spark its true size, and it is broadcast only if that is within the session's threshold.
+    """
+    return rows.join(settle(lookup), on, how)
