@@ -9,14 +9,21 @@ from roadledger.llm.bpe import WordBpe, encode_and_decode
 from roadledger.llm.decontamination import find_contamination
 from roadledger.llm.documents import held_out
 from roadledger.llm.language_id import PieceModel, fit_piece_model, identify_language, read_pieces
+from roadledger.llm.line_dedup import remove_similar_lines
 from roadledger.llm.lm_scoring import score_documents
+from roadledger.llm.near_dedup import TensoredMinHash, find_near_duplicates
+from roadledger.llm.pii_surrogates import replace_personal_data
 from roadledger.llm.quality import fit_label_model, judge_quality, measure_signals
-from roadledger.llm.scratch import settle
+from roadledger.llm.scratch import scratch_folder, settle
 from roadledger.llm.substring_dedup import remove_repeated_passages
+from roadledger.llm.warc import normalise_archives, read_index, read_records, write_archives
+from roadledger.llm.warc_pages import page_records, record_pages
 from roadledger.sources.tables import table_path
 
 PIECES_FILE = "byte_bpe_multi_50k.tiktoken"
 TOKENIZER_FILE = "word_bpe_49k.json"
+# This key is public, so it only suits trials on invented data.
+TRIAL_KEY = "roadledger trial key"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -51,6 +58,13 @@ def predicted_languages(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     return identified.select("doc_id", held_out(5).alias("held_out"), "lang_pred", "score")
 
 
+def surrogate_texts(spark: SparkSession, data_dir: str, key: str = TRIAL_KEY) -> DataFrame:
+    """Each document's text with surrogates for its personal data, and the kinds and surrogates used."""
+    replaced = replace_personal_data(_texts(spark, data_dir), key)
+    n_entities = F.size("entities").cast("long").alias("n_entities")
+    return replaced.select("doc_id", F.col("surrogate_text").alias("text"), n_entities, "entities")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main signals, whether it is kept, and its probability of being good."""
     signals = settle(measure_signals(_texts(spark, data_dir)).drop("text"))
@@ -58,6 +72,12 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_quality(signals, fit_label_model(signals)).select("doc_id", *counts, "base_failed", "kept", "quality")
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that are at least 80% similar to an earlier line of the corpus."""
+    cut = remove_similar_lines(_texts(spark, data_dir), percent=80)
+    return cut.select("doc_id", "n_lines", "n_removed", "removed_lines", F.col("kept_text").alias("text"))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that each document loses to 50-word passages of earlier ones, and a digest of the rest."""
     cut = remove_repeated_passages(_texts(spark, data_dir), window=50)
@@ -77,3 +97,18 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     n_items = F.size("item_ids").cast("long").alias("n_items")
     digest = F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256")
     return found.select("doc_id", "n_words", "n_hit", n_items, digest, "contaminated", "spans")
+
+
+def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Archive the pages as gzip streams, normalise these into `output_dir`, and report what its index leads to."""
+    streams = write_archives(page_records(read_corpus_table(spark, data_dir, "pages")), scratch_folder(spark))
+    folder = output_dir or scratch_folder(spark)
+    normalise_archives(streams, folder)
+    pages = record_pages(read_records(read_index(spark, folder)))
+    return pages.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, at 80% similarity of four-word shingles, and whether it leads it."""
+    grouped = find_near_duplicates(_texts(spark, data_dir), TensoredMinHash(shingle_words=4), percent=80)
+    return grouped.select("doc_id", "n_shingles", "component_id", "kept")
