@@ -189,7 +189,7 @@ def fit_piece_model(
     number of languages times that of pieces, whatever the size of the corpus.
     """
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = dict(sorted(labelled.groupBy("lang").count().collect()))
+    sizes = dict(sorted(labelled.groupBy("lang").agg(F.approx_count_distinct("text")).collect()))
     pieces = sorted({*pieces, *(bytes([byte]) for byte in range(256))} - {b""})
     model = PieceModel(pieces, list(sizes), np.zeros((len(pieces), len(sizes))))
     if not sizes:
@@ -206,13 +206,6 @@ def fit_piece_model(
     return model
 
 
-def language_of(model: PieceModel) -> Column:
-    """The struct of `lang_pred` and `score` that `identify_language` adds, for use in a filter."""
-    if not model.languages:
-        return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
-    return batch_function(model.identify, "lang_pred string, score double")(valid_text())
-
-
 def identify_language(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Add `lang_pred`, the language that gives the whole text the highest probability, and its `score`.
 
@@ -221,4 +214,6 @@ def identify_language(docs: DataFrame, model: PieceModel) -> DataFrame:
     the model has no language. Only the text is read, so repeated rows get equal results and other columns
     pass through. An empty table gives an empty result.
     """
-    return with_fields(docs, language_of(model))
+    if not model.languages:
+        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
+    return with_fields(docs, batch_function(model.identify, "lang_pred string, score double")(valid_text()))
