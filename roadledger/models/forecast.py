@@ -1,8 +1,8 @@
 """Forecasting connector counts per state and type.
 
 A series is continued along its average daily change since the first pull, damped by one factor that all
-series share. The factor is fitted by least squares to how well that rule would have done on the most
-recent known pulls: 0 repeats the last value, and 1 trusts the drift fully.
+series share. The factor is fitted by least squares to how well that rule would have done from each
+known pull: 0 repeats the last value, and 1 trusts the drift fully.
 """
 
 import logging
@@ -20,7 +20,6 @@ from roadledger.workspace import materialize, side_by_side
 log = logging.getLogger(__name__)
 
 HORIZON = 3
-_RECENT_ORIGINS = 8
 _SERIES = ("country", "state", "ev_connector_types")
 _BACKTEST = struct(
     monthYearHistory=DATE, **dict.fromkeys(_SERIES, TEXT), actual=LONG, last_known=LONG, forecast=DOUBLE
@@ -48,15 +47,12 @@ def _drift(first: date, origin: Column, target: Column) -> Column:
 
 
 def _fit_damping(series: DataFrame, pulls: Sequence[date]) -> float:
-    trials = [
-        F.struct(F.lit(pulls[index]).alias("origin"), F.lit(target).alias("target"))
-        for index in range(1, len(pulls) - 1)[-_RECENT_ORIGINS:]
-        for target in pulls[index + 1 : index + 1 + HORIZON]
-    ]
-    origin, target = F.col("origin"), F.col("target")
+    origin, target, days = F.col("origin"), F.col("target"), F.lit(list(pulls[1:]))
+    origins = series.select("counts", F.posexplode(days).alias("number", "origin"))
+    trials = origins.withColumn("target", F.explode(F.slice(days, F.col("number") + 2, HORIZON)))
     expected, observed = _drift(pulls[0], origin, target), _value(target) - _value(origin)
     slope = F.try_divide(F.sum(expected * observed), F.sum(expected * expected))
-    fitted = series.select("counts", F.inline(F.array(*trials))).agg(slope).first()[0]
+    fitted = trials.agg(slope).first()[0]
     return min(max(fitted or 0.0, 0.0), 1.0)
 
 

@@ -1,7 +1,7 @@
 """Clustering product models by the mix of components that their owners complain about."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import OneHotEncoder, StringIndexer
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +11,6 @@ from roadledger.plans.complaints.components import model_profiles
 from roadledger.plans.complaints.current import MODEL
 from roadledger.workspace import materialize
 
-_DIMENSIONS = 512
-
 
 def _with_distances(profiles: DataFrame, models: DataFrame) -> DataFrame:
     """Each model's Euclidean distance to its segment's mean profile, over the real components."""
@@ -40,8 +38,8 @@ def _with_distances(profiles: DataFrame, models: DataFrame) -> DataFrame:
 def segment_models(records: DataFrame, segments: int = 8, min_complaints: int = 10, seed: int = 1) -> DataFrame:
     """Each model's `segment`, found by k-means, and its `distance` from that segment's mean profile.
 
-    A profile gives, per component, the share of the model's complaints that name it. For the clustering
-    alone, components are hashed into a vector of fixed length.
+    A profile gives, per component, the share of the model's complaints that name it. Every component is
+    a dimension of its own, so the fitted centres hold one number per segment and component.
     """
     profiles = materialize(
         model_profiles(records)
@@ -50,8 +48,10 @@ def segment_models(records: DataFrame, segments: int = 8, min_complaints: int =
     )
     if profiles.isEmpty():
         return profiles.select(*MODEL, "complaints", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
-    hashed = FeatureHasher(inputCols=["component"], outputCol="slot", numFeatures=_DIMENSIONS).transform(profiles)
-    vectors = hashed.groupBy(*MODEL).agg(Summarizer.sum(F.col("slot"), F.col("share")).alias("features"))
+    numbering = StringIndexer(inputCol="component", outputCol="number", stringOrderType="alphabetAsc")
+    numbered = numbering.fit(profiles).transform(profiles)
+    on_axes = OneHotEncoder(inputCol="number", outputCol="axis", dropLast=False).fit(numbered).transform(numbered)
+    vectors = on_axes.groupBy(*MODEL).agg(Summarizer.sum(F.col("axis"), F.col("share")).alias("features"))
     # The block solver fails when there are fewer different profiles than segments.
     clustering = KMeans(k=segments, seed=seed, tol=1e-3, solver="row", predictionCol="segment").fit(vectors)
     return _with_distances(profiles, materialize(clustering.transform(vectors).drop("features")))

@@ -68,11 +68,11 @@ def suggest_components(complaints: DataFrame, model_path: str) -> DataFrame:
 
 
 @scratch_scope()
-def classify_components(records: DataFrame, folder: str, max_labels: int = 500) -> Scored:
+def classify_components(records: DataFrame, folder: str) -> Scored:
     """Learn the first named component from the summary, and predict one for every complaint that has a summary.
 
     The model is complement naive Bayes, which trains in one pass and copes with very uneven classes. It
-    suggests one of the `max_labels` most common labels. `folder` receives the model, the predictions and
+    learns every label, with `FEATURES` weights for each. `folder` receives the model, the predictions and
     the held-out accuracy.
     """
     first_named = strip_whitespace(F.substring_index("components", ",", 1))
@@ -81,9 +81,9 @@ def classify_components(records: DataFrame, folder: str, max_labels: int = 500)
     complaints = materialize(described.select("odiNumber", label, _held_out(), "summary"))
 
     training = complaints.where("label IS NOT NULL AND NOT held_out")
-    common = training.groupBy("label").count().orderBy(F.desc("count"), "label").take(max_labels)
-    if labels := [row.label for row in common]:
-        numbering = StringIndexerModel.from_labels(labels, "label", "label_number", handleInvalid="skip")
+    commonest_first = sorted(training.groupBy("label").agg(-F.count("*")).collect(), key=lambda row: row[::-1])
+    if labels := [row.label for row in commonest_first]:
+        numbering = StringIndexerModel.from_labels(labels, "label", "label_number")
         examples = _hashing().transform(numbering.transform(training).withColumn("terms", _component_terms()))
         bayes = NaiveBayes(labelCol="label_number", modelType="complement").fit(examples)
         naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
@@ -139,5 +139,5 @@ def rate_harm(records: DataFrame, folder: str) -> Scored:
     area = None
     if has_both_kinds(held_out=True):
         tested = stored.where("harmful IS NOT NULL AND held_out").withColumn("label", label)
-        area = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(tested)
+        area = BinaryClassificationEvaluator(rawPredictionCol="risk", numBins=0).evaluate(tested)
     return _report(stored, folder, "area_under_roc", area)

@@ -1,5 +1,6 @@
 """The models, measured on held-out rows, planted patterns and recomputation. All accounts are made up."""
 
+import itertools
 import math
 import random
 from collections import Counter, defaultdict
@@ -49,6 +50,16 @@ def test_the_classifier_is_accurate_on_held_out_complaints(spark, sample_dir, tm
     assert_same_rows(suggest_components(accounts, f"{tmp_path}/model").select("predicted"), [("DOOR LOCKS",)] * 2)
 
 
+def test_the_classifier_learns_every_label(spark, tmp_path):
+    words = ["".join(letters) for letters in itertools.product("abcdefghij", repeat=3)][:600]
+    records = [
+        complaint(odiNumber=5 * number + 1, components=word.upper(), summary=f"{word} {word}x {word}y")
+        for number, word in enumerate(words)
+    ]
+    scored = classify_components(table(spark, "complaint_records", records), str(tmp_path))
+    assert scored.rows.where("predicted = label").count() == 600
+
+
 def test_the_harm_model_ranks_held_out_complaints(spark, sample_dir, tmp_path):
     scored = rate_harm(read_table(spark, sample_dir, "complaint_records"), str(tmp_path))
     rows = scored.rows.collect()
@@ -60,7 +71,7 @@ def test_the_harm_model_ranks_held_out_complaints(spark, sample_dir, tmp_path):
     assert all(0 <= row.risk <= 1 for row in rows)
     harmful, harmless = ([row.risk for row in rows if row.held_out and row.harmful is kind] for kind in (True, False))
     area = mean((high > low) + (high == low) / 2 for high in harmful for low in harmless)
-    assert area > 0.85 and scored.quality == pytest.approx(area, abs=0.01)
+    assert area > 0.85 and scored.quality == pytest.approx(area)
 
     blank = frame(spark, "summary string, components string", [(None, None), ("", "")])
     assert score_harm(blank, f"{tmp_path}/model").select("risk").distinct().count() == 1
@@ -113,8 +124,9 @@ def test_segment_distances_are_exact_and_segments_explain_the_profiles(spark, re
     assert sum(row.distance**2 for row in rows) < 0.7 * as_one_segment
 
 
-def test_equal_profiles_share_a_segment(spark):
-    models = [("A", "ENGINE")] * 10 + [("B", "ENGINE")] * 20 + [("C", "SEATS")] * 10 + [("TOO FEW", "SEATS")] * 9
+def test_equal_profiles_share_a_segment_and_different_components_stay_apart(spark):
+    locks, wiring = "DOOR LOCKS", "wiring harness"
+    models = [("A", locks)] * 10 + [("B", locks)] * 20 + [("C", wiring)] * 10 + [("TOO FEW", wiring)] * 9
     records = [
         complaint(odiNumber=n, components=component, products=[product(productModel=model)])
         for n, (model, component) in enumerate(models)
@@ -154,6 +166,19 @@ def test_steady_change_is_continued_without_a_look_at_the_held_out_pulls(spark,
     assert forecast_connectors(history, pulls[:5], str(tmp_path)).isEmpty()
 
 
+def test_every_training_pull_moves_the_forecast(spark, tmp_path):
+    pulls = [JAN + timedelta(days=30 * number) for number in range(23)]
+
+    def first_forecast(counts):
+        rows = [(pull, "ELEC", "US", "OR", "Salem", "AC", count) for pull, count in zip(pulls, counts)]
+        backtest = forecast_connectors(frame(spark, CONNECTOR_COUNTS.schema.toDDL(), rows), pulls, str(tmp_path))
+        return backtest.orderBy("monthYearHistory").first().forecast
+
+    steady = [10 * number for number in range(23)]
+    assert first_forecast(steady) == pytest.approx(200)
+    assert 190 <= first_forecast([*steady[:3], 300, *steady[4:]]) < 195
+
+
 def test_themes_find_planted_failures_and_ignore_stock_phrases(spark):
     rng, records = random.Random(1), []
     components = ["ENGINE", "SEATS", "BRAKES", "LAMPS", "DOORS", "NOT STATED"]
