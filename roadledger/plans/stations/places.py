@@ -13,18 +13,36 @@ from roadledger.operators.spatial import nearest_neighbours, proximity_clusters
 from roadledger.operators.spelling import one_edit_pairs
 from roadledger.workspace import materialize
 
+# The spellings of one folded form are dealt into this many lots, whose pairs go to different tasks.
+_LOTS = 64
+
 
 def spelling_variants(records: DataFrame) -> DataFrame:
-    """Pairs of city spellings in one state that differ in case and padding only, or by one more edit."""
+    """Pairs of city spellings in one state that differ in case and padding only, or by one more edit.
+
+    The search sees each folded form once, however many spellings it has.
+    """
     folded = F.when(~F.col("city").rlike(ANY_DIGIT), lower_case(strip_whitespace("city")))
     spellings = count_by(records, ["city", "state"], "records").withColumn("folded", computed_once(folded))
-    return one_edit_pairs(spellings.where("folded != ''"), "folded", within=["state"]).select(
-        "a.state",
-        F.col("a.city").alias("city_a"),
-        F.col("b.city").alias("city_b"),
-        "edits",
-        F.col("a.records").alias("records_a"),
-        F.col("b.records").alias("records_b"),
+    by_lot = spellings.where("folded != ''").groupBy("state", "folded", F.pmod(F.xxhash64("city"), _LOTS).alias("lot"))
+    lots = materialize(by_lot.agg(F.collect_list(F.struct("city", "records")).alias("spellings")))
+
+    forms = lots.select("state", "folded").distinct()
+    near = one_edit_pairs(forms, "folded", within=["state"]).select("a.state", "a.folded", "b.folded", "edits")
+    pairs = near.union(forms.select("state", "folded", "folded", F.lit(0))).toDF("state", "one", "other", "edits")
+    for side in ("one", "other"):
+        pairs = pairs.join(lots.toDF("state", side, f"{side}_lot", f"{side}_spellings"), ["state", side])
+
+    # With a stated number of tasks, Spark does not merge them for the small size of the unexpanded pairs.
+    tasks = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    a, b = F.least("x", "y"), F.greatest("x", "y")
+    return (
+        pairs.repartition(tasks, "state", "one", "other", "one_lot", "other_lot")
+        .withColumn("x", F.explode("one_spellings"))
+        .withColumn("y", F.explode("other_spellings"))
+        .where("edits = 1 OR x.city < y.city")
+        .select("state", a["city"], b["city"], "edits", a["records"], b["records"])
+        .toDF("state", "city_a", "city_b", "edits", "records_a", "records_b")
     )
 
 

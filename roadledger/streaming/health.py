@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from roadledger.schemas import LONG, TEXT, TIMESTAMP, struct
 from roadledger.streaming.job import Fold, FoldingJob
+from roadledger.workspace import materialize
 
 _MEASURES = ("responses", "http_failures", "bad_bodies", "records")
 
@@ -16,22 +17,19 @@ def _sum_per_window(rows: DataFrame) -> DataFrame:
 class FetchHealth(FoldingJob):
     """Responses, failures and records per feed and quarter of an hour, from a streamed `delivery_log`.
 
-    Spark's state store drops repeated deliveries. It has no watermark, so a response counts however late
-    it arrives; the state holds one short row per response of the pull.
+    A response counts once, however often and however late it is delivered. No watermark could retire one, so
+    those that have been counted are remembered in a table rather than in the executors' state stores.
     """
 
+    _COUNTED = struct(feed=TEXT, response_id=LONG)
     _STORED = struct(feed=TEXT, window_start=TIMESTAMP, **dict.fromkeys(_MEASURES, LONG))
-    folds = {"health": Fold(_STORED, _sum_per_window)}
-
-    def _prepare(self, stream: DataFrame) -> DataFrame:
-        # Unlike `dropDuplicates`, an aggregation merges a response's copies before they are shuffled. Each
-        # batch has one timestamp, so a response is new if its first and last sighting have the same.
-        sightings = stream.withColumn("seen_at", F.current_timestamp()).groupBy(*stream.columns)
-        return sightings.agg((F.min("seen_at") == F.max("seen_at")).alias("is_new")).where("is_new")
+    folds = {"counted": Fold(_COUNTED, lambda rows: rows), "health": Fold(_STORED, _sum_per_window)}
 
     def _contribution(self, batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        response = self._COUNTED.names
+        new = materialize(batch.dropDuplicates(response).join(self._tables.read("counted"), response, "left_anti"))
         answered = F.col("http_status").eqNullSafe(200)
-        measured = batch.select(
+        measured = new.select(
             "feed",
             F.window("fetched_at", "15 minutes").start.alias("window_start"),
             F.lit(1).alias("responses"),
@@ -39,7 +37,7 @@ class FetchHealth(FoldingJob):
             (answered & F.col("problem").isNotNull()).cast("long").alias("bad_bodies"),
             F.coalesce("record_count", F.lit(0)).alias("records"),
         )
-        return {"health": measured}
+        return {"counted": new, "health": measured}
 
     def read(self) -> DataFrame:
         return self._table("health")

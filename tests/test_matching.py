@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from roadledger.operators.graph import connected_components
 from roadledger.operators.spatial import nearest_neighbours, proximity_clusters
 from roadledger.operators.spelling import one_edit_pairs
-from tests.builders import frame
+from roadledger.plans.stations.places import spelling_variants
+from tests.builders import frame, station, table
 from tests.compare import assert_same_rows
 
 POINTS = "id long, latitude double, longitude double"
@@ -115,3 +116,12 @@ def test_long_texts_are_compared_whole(spark):
     text = "".join(random.Random(1).choices("abé😀", k=20_000))
     rows = frame(spark, "n int, word string", [(1, text + "x"), (2, text + "y"), (3, "x" + text + "z")])
     assert_same_rows(one_edit_pairs(rows, "word").select("a.n", F.col("b.n").alias("m"), "edits"), [(1, 2, 1)])
+
+
+def test_thousands_of_spellings_of_one_city_are_paired_in_even_tasks(spark):
+    cases = itertools.product(*(letter + letter.upper() for letter in "springfield"))
+    cities = [*map("".join, cases), "Springfeld", "Shelbyville"]
+    pairs = spelling_variants(table(spark, "station_records", [station(city=city) for city in cities]))
+    per_task = [size for _, size in pairs.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    assert sum(per_task) == 2_048 * 2_047 // 2 + 2_048
+    assert len(per_task) == 8 and max(per_task) < 1.3 * min(per_task)
