@@ -38,16 +38,19 @@ def withdrawals(records: DataFrame) -> DataFrame:
     """The complaints that are gone although their request was answered again.
 
     A pull can miss a whole request, which says nothing about its complaints. So a complaint is
-    `missing_since` the first later pull that has any record of the request under which it was last listed.
+    `missing_since` the first later pull that has a record of any request that listed it in its last pull. That
+    request is shown; of several, the least.
     """
-    request = COMPLAINTS.request_fields.names
-    answered = records.groupBy(*request).agg(F.collect_set("pulled_on").alias("answered_in"))
-    next_answer = F.array_min(F.filter("answered_in", lambda pull: pull > F.col("pulled_on")))
-    return (
-        join_lookup(current_complaints(records, *request), answered, request, "odiNumber", sized_by=records)
-        .select("odiNumber", *request, F.col("pulled_on").alias("last_listed"), next_answer.alias("missing_since"))
-        .where(F.col("missing_since").isNotNull())
+    request, last_listed = COMPLAINTS.request_fields.names, F.col("pulled_on")
+    listings = require_not_null(records, ["odiNumber"]).groupBy("odiNumber", *request)
+    answered = require_not_null(records, request).groupBy(*request).agg(F.collect_set("pulled_on").alias("answered_in"))
+    latest = listings.agg(F.max("pulled_on").alias("pulled_on"))
+    next_answer = F.array_min(F.filter("answered_in", lambda pull: pull > last_listed)).alias("missing_since")
+    evidence = join_lookup(latest, answered, request, "odiNumber", sized_by=records).select(
+        "odiNumber", *request, last_listed.alias("last_listed"), next_answer
     )
+    weightiest = F.struct(-F.unix_date("last_listed"), F.isnull("missing_since"), "missing_since", *request)
+    return first_per_key(evidence, ["odiNumber"], weightiest).where(F.col("missing_since").isNotNull())
 
 
 def first_master(records: DataFrame) -> DataFrame:

@@ -225,10 +225,14 @@ FROM listings later JOIN listings earlier ON earlier.odiNumber = later.odiNumber
 WHERE changed_fields <> ''
 """
 
-WITHDRAWALS = f"""
-{WITH_COMPLAINTS}
-SELECT complaints.odiNumber, req_make, req_model, req_year, complaints.pulled_on AS last_listed,
-    min(later.pulled_on) AS missing_since
-FROM complaints JOIN complaint_records later USING (req_make, req_model, req_year)
-WHERE later.pulled_on > complaints.pulled_on GROUP BY ALL
+WITHDRAWALS = """
+WITH last_listings AS (
+    SELECT * FROM complaint_records WHERE odiNumber IS NOT NULL
+    QUALIFY pulled_on = max(pulled_on) OVER (PARTITION BY odiNumber)
+), answers AS (
+    SELECT DISTINCT req_make, req_model, req_year, pulled_on AS missing_since FROM complaint_records
+)
+SELECT odiNumber, req_make, req_model, req_year, pulled_on AS last_listed, missing_since
+FROM last_listings JOIN answers USING (req_make, req_model, req_year) WHERE missing_since > pulled_on
+QUALIFY row_number() OVER (PARTITION BY odiNumber ORDER BY missing_since, req_make, req_model, req_year) = 1
 """
