@@ -12,10 +12,12 @@ import logging
 import os
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from typing import Any
 
 from pyspark.sql import SparkSession
 
 from roadledger.catalog import ready_queries
+from roadledger.jobs.counts import PULLS_PER_STEP
 from roadledger.session import build_session
 from roadledger.sinks.csv import csv_writer
 from roadledger.sinks.jdbc import JdbcWarehouse
@@ -29,6 +31,8 @@ _OPTIONS = {
     "json_files": {"action": "store_true", "help": "the data folder holds one JSON file per response"},
     "infer_schema": {"action": "store_true", "help": "keep every key that occurs, documented or not"},
     "redo": {"type": date.fromisoformat, "nargs": "+", "default": (), "help": "finished pulls to compute again"},
+    "pulls_per_step": {"type": int, "default": PULLS_PER_STEP, "help": "the most pulls that a stop may cost"},
+    "history_dir": {"help": "read the connector counts from this table of a backfill instead of cleaning again"},
     "stop_after": {"help": "the last step to carry out"},
     "make": {"required": True},
     "model": {"required": True},
@@ -49,6 +53,9 @@ def _parser(queries: Mapping[str, Callable]) -> argparse.ArgumentParser:
         for parameter in inspect.signature(query).parameters:
             if parameter in _OPTIONS:
                 command.add_argument(f"--{parameter.replace('_', '-')}", **_OPTIONS[parameter])
+            elif parameter == "fetcher":
+                command.add_argument("--tasks", type=int, default=Fetcher.tasks, help="tasks that make calls")
+                command.add_argument("--threads", type=int, default=Fetcher.threads, help="open calls per task")
     return parser
 
 
@@ -59,9 +66,10 @@ def _database(spark: SparkSession) -> JdbcWarehouse | None:
     return JdbcWarehouse(spark, url, settings) if url else None
 
 
-def _fetcher() -> Fetcher:
+def _fetcher(given: Mapping[str, Any]) -> Fetcher:
     key = os.environ.get("ROADLEDGER_STATIONS_KEY")
-    return Fetcher({"stations": key} if key else {})
+    limits = {name: given[name] for name in ("tasks", "threads") if name in given}
+    return Fetcher({"stations": key} if key else {}, **limits)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -73,7 +81,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("roadledger").setLevel(logging.INFO)
 
     spark = build_session()
-    implied = {"run_date": given.get("run_date") or date.today(), "warehouse": _database(spark), "fetcher": _fetcher()}
+    implied = {"warehouse": _database(spark), "fetcher": _fetcher(given)}
     parameters = inspect.signature(query).parameters
     result = query(spark, **{name: value for name, value in (given | implied).items() if name in parameters})
     if parquet_folder:

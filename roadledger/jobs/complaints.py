@@ -38,14 +38,16 @@ def of_vehicle(responses: DataFrame, make: str, model: str, model_year: int | st
 
 
 @scratch_scope()
-def export_complaints(responses: DataFrame, run_date: date, folder: str, strict: bool = False) -> Export:
+def export_complaints(
+    responses: DataFrame, run_date: date, folder: str, strict: bool = False, schema: StructType = COMPLAINT
+) -> Export:
     """Clean a landed pull and overwrite `detail.csv` and `counts.csv` in `folder`.
 
     Unusable responses and malformed dates are set aside there too. With `strict`, either ends the run
-    before any CSV is touched.
+    before any CSV is touched. Further fields of `schema` pass through to the detail.
     """
     spark = responses.sparkSession
-    pull = stage_pull(responses, COMPLAINTS, COMPLAINT)
+    pull = stage_pull(responses, COMPLAINTS, schema)
     records = as_pull(pull.records, run_date)
     quarantined, totals, malformed = side_by_side(
         spark,
@@ -63,10 +65,15 @@ def export_complaints(responses: DataFrame, run_date: date, folder: str, strict:
 
 
 def run_complaints_job(
-    responses: DataFrame, run_date: date, folder: str, warehouse: Warehouse, strict: bool = False
+    responses: DataFrame,
+    run_date: date,
+    folder: str,
+    warehouse: Warehouse,
+    strict: bool = False,
+    schema: StructType = COMPLAINT,
 ) -> Export:
     """`export_complaints`, then append the counts to the warehouse's table `complaints`."""
-    export = export_complaints(responses, run_date, folder, strict)
+    export = export_complaints(responses, run_date, folder, strict, schema)
     warehouse.append(COMPLAINT_COUNTS, export.counts)
     return export
 

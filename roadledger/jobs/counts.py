@@ -9,15 +9,17 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadledger.operators.pulls import of_pulls, pull_dates
+from roadledger.operators.pulls import Marks, as_notes, changed_pulls, of_pulls, pull_marks
 from roadledger.schemas import CountTable
 from roadledger.sinks.csv import write_csv
 from roadledger.sinks.journal import Journal
 from roadledger.sinks.parquet import read_stored, replace_slices, write_table
-from roadledger.workspace import scratch_scope
+from roadledger.workspace import in_steps, scratch_scope
 
 log = logging.getLogger(__name__)
 
+PULLS_PER_STEP = 12
+
 
 @dataclass(frozen=True)
 class Export:
@@ -64,24 +66,25 @@ def backfill(
     table: CountTable,
     path: str,
     redo: Iterable[date] = (),
-    pulls_per_step: int = 64,
+    pulls_per_step: int = PULLS_PER_STEP,
+    marks: Marks | None = None,
 ) -> DataFrame:
     """Fill the history table at `path` with the `count` of every archived pull, and return the table.
 
-    Finished pulls are recorded after each step and skipped from then on, unless they are listed in
-    `redo`. A stop costs at most one step, whose slices the next run replaces.
+    The pulls take at least two steps. Finished ones are recorded after each step and skipped from then on,
+    unless they have gained records or are listed in `redo`. A stop costs at most one step, whose slices the
+    next run replaces. A caller that knows the `marks` can pass them in to save a pass.
     """
     spark = records.sparkSession
     journal = Journal(spark, path)
-    finished = set(journal.read().get("finished", []))
-    if reopened := finished & {day.isoformat() for day in redo}:
-        finished -= reopened
-        journal.update(finished=sorted(finished))
-    pending = [pull for pull in pull_dates(records) if pull.isoformat() not in finished]
-    for start in range(0, len(pending), pulls_per_step):
-        pulls = pending[start : start + pulls_per_step]
+    finished = journal.read().get("marks", {})
+    if reopened := finished.keys() & {day.isoformat() for day in redo}:
+        finished = {pull: mark for pull, mark in finished.items() if pull not in reopened}
+        journal.update(marks=finished)
+    marks = pull_marks(records) if marks is None else marks
+    for pulls in in_steps(changed_pulls(marks, finished), pulls_per_step):
         with scratch_scope():
             replace_snapshots(count(of_pulls(records, pulls)), table, path, pulls)
-        finished.update(pull.isoformat() for pull in pulls)
-        journal.update(finished=sorted(finished))
+        finished |= as_notes(marks, pulls)
+        journal.update(marks=finished)
     return read_stored(spark, path, table.schema)

@@ -1,6 +1,6 @@
 """Getting a pull in: fetching it, planning its retries, unpacking it into raw tables and archiving it."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import date
 from functools import partial, reduce
 
@@ -19,25 +19,34 @@ from roadledger.schemas import COMPLAINT, COMPLAINTS, FEEDS, STATION, STATION_CO
 from roadledger.sinks.journal import Journal
 from roadledger.sinks.parquet import read_stored, write_table
 from roadledger.sources.http import Fetcher, as_responses
-from roadledger.sources.responses import as_pull, feed_records, unusable_responses
+from roadledger.sources.responses import as_pull, feed_records, stage_pull
 from roadledger.sources.tables import table_path
-from roadledger.workspace import materialize, scratch_scope, side_by_side
+from roadledger.workspace import in_steps, materialize, scratch_scope, side_by_side
 
 
-def land_pull(planned: DataFrame, data_dir: str, fetcher: Fetcher = Fetcher()) -> DataFrame:
-    """Make all planned requests and append every attempt to its feed's response table in `data_dir`.
+def land_pull(
+    planned: DataFrame, data_dir: str, fetcher: Fetcher = Fetcher(), requests_per_step: int = 2_000
+) -> DataFrame:
+    """Make the planned requests that lack a usable response in `data_dir`, and append every attempt there.
 
-    Returns the attempts, with the `error` of those that got no answer. New responses are numbered after
-    the stored ones, so landing a retry plan replaces the answers that it improves on.
+    Requests land in at least two steps of at most `requests_per_step`, so a stop or a lost task repeats only
+    part of one step. Returns this run's attempts, with the `error` of those that got no answer. New responses
+    are numbered after the stored ones.
     """
     spark = planned.sparkSession
     paths = {feed: table_path(data_dir, feed.table) for feed in FEEDS}
-    known_ids = (read_stored(spark, path, feed.response).select("response_id") for feed, path in paths.items())
-    last_id = reduce(DataFrame.union, known_ids).agg(F.max("response_id")).first()[0]
-    attempts = materialize(fetcher.fetch(planned, first_response_id=(last_id or 0) + 1))
-    writers = {path: as_responses(attempts, feed).write.mode("append") for feed, path in paths.items()}
-    side_by_side(spark, *(partial(writer.parquet, path) for path, writer in writers.items()))
-    return attempts
+    stored = {feed: read_stored(spark, path, feed.response) for feed, path in paths.items()}
+    wanted = unanswered_requests(planned.select("request_id", "feed", "url"), stored)
+    pending = materialize(renumber(wanted.withColumn("turn", F.struct("request_id", "feed")), "turn", 0))
+
+    newest, steps = reduce(DataFrame.union, (rows.select("response_id") for rows in stored.values())), []
+    for turns in in_steps(range(max(pending.count(), 1)), requests_per_step):
+        first_id = (newest.agg(F.max("response_id")).first()[0] or 0) + 1
+        newest = materialize(fetcher.fetch(pending.where(F.col("turn").between(turns[0], turns[-1])), first_id))
+        writers = {path: as_responses(newest, feed).write.mode("append") for feed, path in paths.items()}
+        side_by_side(spark, *(partial(writer.parquet, path) for path, writer in writers.items()))
+        steps.append(newest)
+    return spark.read.schema(newest.schema).parquet(*(file for step in steps for file in step.inputFiles()))
 
 
 def plan_retries(planned: DataFrame, responses: Mapping[Feed, DataFrame], folder: str) -> DataFrame:
@@ -49,22 +58,24 @@ def plan_retries(planned: DataFrame, responses: Mapping[Feed, DataFrame], folder
     return write_table(unanswered, table_path(folder, "planned_requests"))
 
 
-def _store_usable(
-    rows: DataFrame, path: str, responses: DataFrame, feed: Feed, folder: str, run_date: date, strict: bool
+@scratch_scope()
+def _ingest(
+    responses: DataFrame,
+    feed: Feed,
+    schema: StructType,
+    run_date: date,
+    folder: str,
+    strict: bool,
+    store: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Store `rows` and quarantine the unusable responses. A strict run checks these before it stores anything."""
-    quarantine = partial(quarantine_responses, unusable_responses(responses, feed), feed, folder, run_date, strict)
+    """Store the records and quarantine the unusable responses, from one parse. A strict run checks these first."""
+    pull = stage_pull(responses, feed, schema)
+    store = store or partial(write_table, path=f"{folder}/raw/pulled_on={run_date}")
+    quarantine = partial(quarantine_responses, pull.unusable, feed, folder, run_date, strict)
     if strict:
         quarantine()
-        return write_table(rows, path)
-    return side_by_side(rows.sparkSession, partial(write_table, rows, path), quarantine)[0]
-
-
-def _ingest(
-    responses: DataFrame, feed: Feed, schema: StructType, run_date: date, folder: str, strict: bool
-) -> DataFrame:
-    records = feed_records(responses, feed, schema)
-    return _store_usable(records, f"{folder}/raw/pulled_on={run_date}", responses, feed, folder, run_date, strict)
+        return store(pull.records)
+    return side_by_side(responses.sparkSession, partial(store, pull.records), quarantine)[0]
 
 
 def ingest_stations(
@@ -89,8 +100,11 @@ def ingest_complaints(
 
 def ingest_vehicles(responses: DataFrame, run_date: date, folder: str, strict: bool = False) -> DataFrame:
     """Write the typed table of vehicles to `<folder>/vehicles`, and return it."""
-    vehicles = vehicle_table(responses)
-    return _store_usable(vehicles, f"{folder}/vehicles", responses, VEHICLES, folder, run_date, strict)
+
+    def store(documents: DataFrame) -> DataFrame:
+        return write_table(vehicle_table(documents), f"{folder}/vehicles")
+
+    return _ingest(responses, VEHICLES, VEHICLES.record, run_date, folder, strict, store)
 
 
 @scratch_scope()

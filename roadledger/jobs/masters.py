@@ -1,9 +1,9 @@
 """Stored tables that are brought up to date pull by pull.
 
-Every update is one atomic commit, so a stop in the middle leaves the previous table readable.
+Every update is one atomic commit, so a stop in the middle leaves the previous table readable. It reads
+only the pulls that are new or have gained records since they were applied, and writes nothing if there are none.
 """
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from roadledger.errors import BadInputError
 from roadledger.jobs.quarantine import quarantine_responses
 from roadledger.operators.counting import net_counts
-from roadledger.operators.pulls import of_pulls, pull_dates
+from roadledger.operators.pulls import Marks, as_notes, changed_pulls, of_pulls, pull_marks
 from roadledger.plans.complaints.changes import (
     COMPONENT_COUNTS,
     COUNTED,
@@ -23,9 +23,9 @@ from roadledger.plans.complaints.changes import (
     recount_versions,
 )
 from roadledger.plans.stations.changes import MASTER, VERSIONS, extend_versions, merge_into_master
-from roadledger.schemas import COMPLAINT, COMPLAINTS, TEXT, struct
+from roadledger.schemas import COMPLAINT, COMPLAINTS, INPUT_TABLES, TEXT, struct
 from roadledger.sinks.journal import TableSet
-from roadledger.sinks.parquet import replace_slices, write_table
+from roadledger.sinks.parquet import write_table
 from roadledger.sources.responses import stage_pull
 from roadledger.workspace import materialize, scratch_scope, side_by_side
 
@@ -43,32 +43,43 @@ class _PullTables:
     @property
     def pulls(self) -> list[date]:
         """The pulls applied so far, ascending."""
-        return [date.fromisoformat(pull) for pull in self._tables.note("pulls", [])]
+        return sorted(map(date.fromisoformat, self._noted))
 
-    def _new_pulls(self, records: DataFrame) -> list[date]:
-        return sorted(set(pull_dates(records)) - set(self.pulls))
+    @property
+    def _noted(self) -> dict[str, str]:
+        return self._tables.note("marks", {})
+
+    def _commit(self, marks: Marks, **changes: dict[str, DataFrame]) -> None:
+        self._tables.commit(**changes, marks=self._noted | as_notes(marks, marks))
+
+
+class _Master(_PullTables):
+    """A table with one row per `key`, and beside it the archived records that have none."""
 
-    def _commit(self, pulls: Sequence[date], **changes: dict[str, DataFrame]) -> None:
-        self._tables.commit(**changes, pulls=sorted({pull.isoformat() for pull in (*self.pulls, *pulls)}))
+    key: str
 
-    def _quarantine_keyless(self, records: DataFrame, key: str) -> None:
-        keyless = records.where(F.col(key).isNull())
-        replace_slices(keyless, f"{self._folder}/records_without_key", "pulled_on", days=())
+    def _new_keyless(self, records: DataFrame) -> dict[str, DataFrame]:
+        keyless = records.where(F.col(self.key).isNull())
+        return {"records_without_key": keyless.join(self.records_without_key(), "record_no", "left_anti")}
 
+    def records_without_key(self) -> DataFrame:
+        """Every record that was set aside, once."""
+        return self._tables.read("records_without_key")
 
-class StationMaster(_PullTables):
+
+class StationMaster(_Master):
     """Each station's newest record. Stations that vanish from the feed stay, marked as not `active`."""
 
-    schemas = {"stations": MASTER}
+    key = "id"
+    schemas = {"stations": MASTER, "records_without_key": INPUT_TABLES["station_records"]}
 
     def merge(self, records: DataFrame) -> None:
-        """Merge any pulls, in any order and any number of times. Records without `id` are set aside."""
-        merged = merge_into_master(self._tables.read("stations"), records)
-        side_by_side(
-            self._spark,
-            lambda: self._quarantine_keyless(records, "id"),
-            lambda: self._commit(pull_dates(records), replace={"stations": merged}),
-        )
+        """Merge any pulls or parts of them, in any order and any number of times. Keyless records are set aside."""
+        marks = pull_marks(records)
+        if pulls := changed_pulls(marks, self._noted):
+            arrived = of_pulls(records, pulls)
+            merged = merge_into_master(self._tables.read("stations"), arrived)
+            self._commit(marks, replace={"stations": merged}, append=self._new_keyless(arrived))
 
     def read(self) -> DataFrame:
         newest_pull = F.lit(max(self.pulls, default=None))
@@ -76,24 +87,33 @@ class StationMaster(_PullTables):
 
 
 class StationVersions(_PullTables):
-    """Each station's versions with their validity. Closed versions are stored once and never rewritten."""
+    """Each station's versions with their validity. Closed versions are rewritten only for late records."""
 
     schemas = {"open": VERSIONS, "closed": VERSIONS}
 
     @scratch_scope()
     def extend(self, records: DataFrame) -> None:
-        """Close and open versions for the pulls not yet applied, which must be later than all that are."""
-        applied, pulls = self.pulls, self._new_pulls(records)
-        if not pulls:
+        """Close and open versions for the pulls not yet applied.
+
+        If records have come late for an earlier day, the versions from that day on are made anew, so
+        `records` must then hold all pulls since.
+        """
+        marks = pull_marks(records)
+        if not (changed := changed_pulls(marks, self._noted)):
             return
-        if applied and pulls[0] < applied[-1]:
-            raise BadInputError(f"Pull {pulls[0]} is older than {applied[-1]}; build the versions anew")
-        versions = materialize(extend_versions(self._tables.read("open"), of_pulls(records, pulls), pulls))
-        self._commit(
-            pulls,
-            replace={"open": versions.where("valid_to IS NULL")},
-            append={"closed": versions.where("valid_to IS NOT NULL")},
-        )
+        since, pulls = changed[0], sorted(pull for pull in marks if pull >= changed[0])
+        undone = {pull for pull in self.pulls if pull >= since}
+        if lacking := undone - marks.keys():
+            raise BadInputError(f"Pull {since} is older than {min(lacking)}, whose records are needed again")
+
+        ended = (F.col("valid_to") < since).eqNullSafe(True)
+        still_open = self.read().where((F.col("valid_from") < since) & ~ended) if undone else self._tables.read("open")
+        versions = materialize(extend_versions(still_open, of_pulls(records, pulls), pulls))
+        current, closed = {"open": versions.where("valid_to IS NULL")}, versions.where("valid_to IS NOT NULL")
+        if undone:
+            self._commit(marks, replace=current | {"closed": self._tables.read("closed").where(ended).union(closed)})
+        else:
+            self._commit(marks, replace=current, append={"closed": closed})
 
     def read(self) -> DataFrame:
         return self._tables.read("closed").union(self._tables.read("open"))
@@ -103,20 +123,17 @@ class StationVersions(_PullTables):
         return self.read().where((F.col("valid_from") <= day) & ~(F.col("valid_to") <= day).eqNullSafe(True))
 
 
-class ComplaintMaster(_PullTables):
+class ComplaintMaster(_Master):
     """Each complaint as last published, with all its source fields."""
 
-    schemas = {"complaints": struct(COMPLAINT, outcome=TEXT)}
+    key = "odiNumber"
+    schemas = {"complaints": struct(COMPLAINT, outcome=TEXT), "records_without_key": INPUT_TABLES["complaint_records"]}
 
     def start_from(self, records: DataFrame) -> None:
         """Build the table from archived pulls, unless it exists. Records without `odiNumber` are set aside."""
-        if self.pulls:
-            return
-        side_by_side(
-            self._spark,
-            lambda: self._quarantine_keyless(records, "odiNumber"),
-            lambda: self._commit(pull_dates(records), replace={"complaints": first_master(records)}),
-        )
+        if not self.pulls:
+            built = {"complaints": first_master(records)}
+            self._commit(pull_marks(records), replace=built, append=self._new_keyless(records))
 
     @scratch_scope()
     def merge(self, responses: DataFrame, run_date: date) -> None:
@@ -130,7 +147,7 @@ class ComplaintMaster(_PullTables):
             self._spark,
             lambda: quarantine_responses(unusable, COMPLAINTS, self._folder, run_date),
             lambda: write_table(keyless, f"{self._folder}/landed_without_key/pulled_on={run_date}"),
-            lambda: self._commit([run_date], replace={"complaints": merge_landed(self.read(), landed)}),
+            lambda: self._commit({run_date: "landed"}, replace={"complaints": merge_landed(self.read(), landed)}),
         )
 
     def read(self) -> DataFrame:
@@ -151,13 +168,13 @@ class ComponentCounts(_PullTables):
 
     @scratch_scope()
     def refresh(self, records: DataFrame) -> None:
-        """Apply the pulls not yet applied. Only new and amended complaints touch the counts."""
-        pulls = self._new_pulls(records)
-        if not pulls:
+        """Apply new pulls and late records. Only new and amended complaints touch the counts."""
+        marks = pull_marks(records)
+        if not (pulls := changed_pulls(marks, self._noted)):
             return
         versions = materialize(recount_versions(self._tables.read("counted"), of_pulls(records, pulls)))
         counts = net_counts(self.read().union(count_corrections(versions)), "complaints")
-        self._commit(pulls, replace={"counts": counts, "counted": versions.select("odiNumber", "new.*")})
+        self._commit(marks, replace={"counts": counts, "counted": versions.select("odiNumber", "new.*")})
 
     def read(self) -> DataFrame:
         return self._tables.read("counts")

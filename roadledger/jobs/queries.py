@@ -1,6 +1,7 @@
 """Each job run on a data folder, returning its main result.
 
-Files go to `output_dir`, or to a new folder below the session's shared folder.
+Files go to `output_dir`, or to a new folder below the session's shared folder. Jobs keep to subfolders of
+their own there, so they can share it. A landed pull is dated `run_date`, or else today.
 """
 
 from collections.abc import Callable
@@ -8,22 +9,34 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from roadledger.jobs import complaints, landing, masters, stations
-from roadledger.jobs.counts import backfill
-from roadledger.jobs.scheduled import ScheduledRun
+from roadledger.jobs.counts import PULLS_PER_STEP, backfill
+from roadledger.jobs.scheduled import ScheduledRun, interrupted_date
+from roadledger.operators.pulls import or_today
 from roadledger.plans.complaints.cleaning import complaint_history, landed_complaint_counts
 from roadledger.plans.complaints.quality import record_findings
 from roadledger.plans.complaints.sketches import SUMMARIES, distinct_estimates, pull_summaries
 from roadledger.plans.feeds.outcomes import last_attempts
 from roadledger.plans.stations.cleaning import connector_history, distinct_records, landed_connector_counts
 from roadledger.plans.stations.quality import field_findings
-from roadledger.schemas import COMPLAINT_COUNTS, COMPLAINTS, CONNECTOR_COUNTS, STATION, STATION_CORE, STATIONS, Feed
+from roadledger.schemas import (
+    COMPLAINT,
+    COMPLAINT_COUNTS,
+    COMPLAINTS,
+    CONNECTOR_COUNTS,
+    STATION,
+    STATION_CORE,
+    STATION_CURRENT,
+    STATIONS,
+    Feed,
+)
 from roadledger.sinks.parquet import write_table
 from roadledger.sinks.warehouse import CatalogWarehouse, Warehouse
 from roadledger.sources.files import read_json_responses
 from roadledger.sources.http import Fetcher
-from roadledger.sources.tables import LANDED_ON, read_responses, read_table, table_path
+from roadledger.sources.tables import read_responses, read_table, table_path
 from roadledger.workspace import output_folder, side_by_side
 
 
@@ -31,11 +44,11 @@ def _warehouse(spark: SparkSession, folder: str, given: Warehouse | None) -> War
     return given or CatalogWarehouse(spark, f"{folder}/warehouse")
 
 
-def _apply_newest_pull_last(records: DataFrame, apply: Callable[[DataFrame], None]) -> None:
-    """Build a stored table from the earlier pulls at once, then update it with the newest pull alone."""
-    newest = records.agg(F.max("pulled_on")).first()[0]
-    apply(records.where(F.col("pulled_on") < newest))
-    apply(records.where(F.col("pulled_on") == newest))
+def _bring_up_to_date(apply: Callable[[DataFrame], None], applied: list[date], records: DataFrame) -> None:
+    """Apply the records to a stored table. A new table is built from the earlier pulls before it takes the newest."""
+    if not applied:
+        apply(records.where(F.col("pulled_on") < records.agg(F.max("pulled_on")).first()[0]))
+    apply(records)
 
 
 def live_feed_fetch(
@@ -61,14 +74,15 @@ def stations_ingest(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    run_date: date = LANDED_ON,
+    run_date: date | None = None,
     strict: bool = False,
     json_files: bool = False,
     infer_schema: bool = False,
 ) -> DataFrame:
     """Unpack landed station responses into a raw table; returns its order and core fields."""
     responses, folder = _landed(spark, data_dir, STATIONS, json_files), output_folder(spark, output_dir)
-    raw = landing.ingest_stations(responses, run_date, folder, None if infer_schema else STATION, strict)
+    schema = None if infer_schema else STATION
+    raw = landing.ingest_stations(responses, or_today(run_date), f"{folder}/stations", schema, strict)
     return raw.select("request_id", "position", "response_id", *STATION_CORE.names)
 
 
@@ -76,24 +90,24 @@ def complaints_ingest(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    run_date: date = LANDED_ON,
+    run_date: date | None = None,
     strict: bool = False,
     json_files: bool = False,
 ) -> DataFrame:
     """Unpack landed complaint responses into a raw table; returns it with a count in place of the products."""
-    responses = _landed(spark, data_dir, COMPLAINTS, json_files)
-    raw = landing.ingest_complaints(responses, run_date, output_folder(spark, output_dir), strict=strict)
+    responses, folder = _landed(spark, data_dir, COMPLAINTS, json_files), output_folder(spark, output_dir)
+    raw = landing.ingest_complaints(responses, or_today(run_date), f"{folder}/complaints", strict=strict)
     return raw.withColumn("product_count", F.array_size("products")).drop("products")
 
 
 def archive_landed_pull(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = LANDED_ON
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """Turn the landed stations and complaints into the next archived pull; returns its record numbers per feed.
 
     With the data folder itself as `output_dir`, the pull joins the archive, and all reports include it.
     """
-    folder = output_folder(spark, output_dir)
+    folder, run_date = output_folder(spark, output_dir), or_today(run_date)
 
     def archive(feed: Feed, name: str) -> DataFrame:
         responses, earlier = read_table(spark, data_dir, feed.table), read_table(spark, data_dir, name)
@@ -112,103 +126,125 @@ def archive_landed_pull(
 
 
 def vehicle_economy_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = LANDED_ON, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: date | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Turn landed fuel-economy documents into a typed table with one row per vehicle."""
-    responses = read_table(spark, data_dir, "vehicle_responses")
-    return landing.ingest_vehicles(responses, run_date, output_folder(spark, output_dir), strict)
+    responses, folder = read_table(spark, data_dir, "vehicle_responses"), output_folder(spark, output_dir)
+    return landing.ingest_vehicles(responses, or_today(run_date), f"{folder}/fuel_economy", strict)
 
 
 def stations_job(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    run_date: date = LANDED_ON,
+    run_date: date | None = None,
     warehouse: Warehouse | None = None,
     strict: bool = False,
+    schema: StructType = STATION_CURRENT,
 ) -> DataFrame:
     """Clean the landed stations, export detail and connector counts per city, and load the counts."""
     responses, folder = read_table(spark, data_dir, "station_responses"), output_folder(spark, output_dir)
-    return stations.run_stations_job(responses, run_date, folder, _warehouse(spark, folder, warehouse), strict).counts
+    target = or_today(run_date), f"{folder}/stations", _warehouse(spark, folder, warehouse)
+    return stations.run_stations_job(responses, *target, strict, schema=schema).counts
 
 
 def complaints_job(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    run_date: date = LANDED_ON,
+    run_date: date | None = None,
     warehouse: Warehouse | None = None,
     strict: bool = False,
+    schema: StructType = COMPLAINT,
 ) -> DataFrame:
     """Clean the landed complaints, export detail and counts per component, and load the counts."""
     responses, folder = read_table(spark, data_dir, "complaint_responses"), output_folder(spark, output_dir)
-    warehouse = _warehouse(spark, folder, warehouse)
-    return complaints.run_complaints_job(responses, run_date, folder, warehouse, strict).counts
+    target = or_today(run_date), f"{folder}/complaints", _warehouse(spark, folder, warehouse)
+    return complaints.run_complaints_job(responses, *target, strict, schema).counts
 
 
 def complaints_one_vehicle_job(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    run_date: date = LANDED_ON,
+    run_date: date | None = None,
     warehouse: Warehouse | None = None,
     strict: bool = False,
-    make: str = "ZORVANE",
-    model: str = "RIDGEMOTH",
-    model_year: str = "2021",
+    *,
+    make: str,
+    model: str,
+    model_year: int | str,
 ) -> DataFrame:
     """The complaint job for one make, model and model year: which of its components draw complaints?"""
     responses = complaints.of_vehicle(read_table(spark, data_dir, "complaint_responses"), make, model, model_year)
     folder = output_folder(spark, output_dir)
-    warehouse = _warehouse(spark, folder, warehouse)
-    return complaints.run_complaints_job(responses, run_date, folder, warehouse, strict).counts
+    target = or_today(run_date), f"{folder}/one_vehicle", _warehouse(spark, folder, warehouse)
+    return complaints.run_complaints_job(responses, *target, strict).counts
 
 
 def scheduled_run(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    run_date: date = LANDED_ON,
+    run_date: date | None = None,
     warehouse: Warehouse | None = None,
     strict: bool = False,
     stop_after: str | None = None,
 ) -> DataFrame:
-    """Run or resume both jobs for one date, and report what each table has received."""
+    """Run or resume both jobs for one date, and report what each table has received.
+
+    Without a `run_date`, an interrupted run is finished under its own date, even after midnight.
+    """
     folder = output_folder(spark, output_dir)
+    run_date = or_today(run_date or interrupted_date(spark, folder))
     responses = (read_table(spark, data_dir, name) for name in ("station_responses", "complaint_responses"))
     run = ScheduledRun(*responses, run_date, folder, _warehouse(spark, folder, warehouse), strict)
     run.run(stop_after)
     return run.summary()
 
 
-def scheduled_run_resume(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def scheduled_run_resume(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date | None = None
+) -> DataFrame:
     """Rehearse a restart: stop the scheduled run after its first load, then start it again."""
     folder = output_folder(spark, output_dir)
-    scheduled_run(spark, data_dir, folder, stop_after="load_stations")
-    return scheduled_run(spark, data_dir, folder)
+    scheduled_run(spark, data_dir, folder, run_date, stop_after="load_stations")
+    return scheduled_run(spark, data_dir, folder, run_date)
 
 
 def stations_backfill(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, redo: tuple[date, ...] = ()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    redo: tuple[date, ...] = (),
+    pulls_per_step: int = PULLS_PER_STEP,
 ) -> DataFrame:
     """Rebuild the history of connector counts per city from every archived pull."""
     records, folder = read_table(spark, data_dir, "station_records"), output_folder(spark, output_dir)
-    return backfill(records, connector_history, CONNECTOR_COUNTS, f"{folder}/connector_history", redo)
+    return stations.backfill_connector_counts(records, f"{folder}/connector_history", redo, pulls_per_step)
 
 
 def complaints_backfill(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, redo: tuple[date, ...] = ()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    redo: tuple[date, ...] = (),
+    pulls_per_step: int = PULLS_PER_STEP,
 ) -> DataFrame:
     """Rebuild the history of complaint counts per component from every archived pull."""
     records, folder = read_table(spark, data_dir, "complaint_records"), output_folder(spark, output_dir)
-    return backfill(records, complaint_history, COMPLAINT_COUNTS, f"{folder}/complaint_history", redo)
+    return backfill(records, complaint_history, COMPLAINT_COUNTS, f"{folder}/complaint_history", redo, pulls_per_step)
 
 
 def connector_counts_db_load(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    run_date: date = LANDED_ON,
+    run_date: date | None = None,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Load the archived connector counts and then the landed pull's into `alternativeFuel`, and read it back."""
@@ -216,7 +252,7 @@ def connector_counts_db_load(
     loads = side_by_side(
         spark,
         lambda: connector_history(read_table(spark, data_dir, "station_records")),
-        lambda: landed_connector_counts(read_table(spark, data_dir, "station_responses"), run_date),
+        lambda: landed_connector_counts(read_table(spark, data_dir, "station_responses"), or_today(run_date)),
     )
     for counts in loads:
         warehouse.append(CONNECTOR_COUNTS, counts)
@@ -227,13 +263,13 @@ def complaint_counts_db_load(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    run_date: date = LANDED_ON,
+    run_date: date | None = None,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Load the archived complaint counts and then the landed pull's into `complaints`, and read it back."""
     warehouse = _warehouse(spark, output_folder(spark, output_dir), warehouse)
     archived = complaint_history(read_table(spark, data_dir, "complaint_records"))
-    landed = landed_complaint_counts(read_table(spark, data_dir, "complaint_responses"), run_date)
+    landed = landed_complaint_counts(read_table(spark, data_dir, "complaint_responses"), or_today(run_date))
     for counts in (archived, landed):
         warehouse.append(COMPLAINT_COUNTS, counts)
     return warehouse.read(COMPLAINT_COUNTS)
@@ -244,7 +280,7 @@ def stations_detail_export(
 ) -> DataFrame:
     """Export each archived pull's cleaned electric stations as CSV, one row per connector."""
     records = read_table(spark, data_dir, "station_records")
-    detail = stations.export_archived_detail(records, output_folder(spark, output_dir), strict)
+    detail = stations.export_archived_detail(records, f"{output_folder(spark, output_dir)}/archived_stations", strict)
     return detail.select("record_no", "monthYearHistory", *STATION_CORE.names)
 
 
@@ -253,37 +289,37 @@ def complaints_detail_export(
 ) -> DataFrame:
     """Export the archived complaints as CSV, one row per requested product and component."""
     records = read_table(spark, data_dir, "complaint_records")
-    return complaints.export_archived_detail(records, output_folder(spark, output_dir), strict)
+    return complaints.export_archived_detail(records, f"{output_folder(spark, output_dir)}/archived_complaints", strict)
 
 
 def complaint_counts_from_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the complaint detail and recompute the counts from those files alone."""
     folder = output_folder(spark, output_dir)
     complaints_detail_export(spark, data_dir, folder)
-    return complaints.recount_exported_detail(spark, folder)
+    return complaints.recount_exported_detail(spark, f"{folder}/archived_complaints")
 
 
 def station_master_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the station pulls into a master table of newest records, marking stations no longer listed."""
     master = masters.StationMaster(spark, f"{output_folder(spark, output_dir)}/station_master")
-    _apply_newest_pull_last(read_table(spark, data_dir, "station_records"), master.merge)
+    _bring_up_to_date(master.merge, master.pulls, read_table(spark, data_dir, "station_records"))
     return master.read()
 
 
 def station_version_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compress the station pulls into stored versions with validity dates."""
     versions = masters.StationVersions(spark, f"{output_folder(spark, output_dir)}/station_versions")
-    _apply_newest_pull_last(read_table(spark, data_dir, "station_records"), versions.extend)
+    _bring_up_to_date(versions.extend, versions.pulls, read_table(spark, data_dir, "station_records"))
     return versions.read()
 
 
 def complaint_master_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = LANDED_ON
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """Merge the landed complaints into the master table, which the first run builds from the archive."""
     master = masters.ComplaintMaster(spark, f"{output_folder(spark, output_dir)}/complaint_master")
     master.start_from(read_table(spark, data_dir, "complaint_records"))
-    master.merge(read_table(spark, data_dir, "complaint_responses"), run_date)
+    master.merge(read_table(spark, data_dir, "complaint_responses"), or_today(run_date))
     shown = ["odiNumber", "manufacturer", "dateComplaintFiled", "components", "summary", "outcome"]
     return master.read_with_outcomes().select(*shown)
 
@@ -291,7 +327,7 @@ def complaint_master_upsert(
 def complaint_counts_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a table of distinct complaints per product and component current, pull by pull."""
     counts = masters.ComponentCounts(spark, f"{output_folder(spark, output_dir)}/component_counts")
-    _apply_newest_pull_last(read_table(spark, data_dir, "complaint_records"), counts.refresh)
+    _bring_up_to_date(counts.refresh, counts.pulls, read_table(spark, data_dir, "complaint_records"))
     return counts.read()
 
 

@@ -14,6 +14,7 @@ from roadledger.plans.stations.cleaning_sql import (
     screened_records_sql,
 )
 from roadledger.plans.stations.queries_sql import LISTINGS, NEWEST_RECORDS, PULLS
+from roadledger.sample_pull import LANDED_ON
 from roadledger.schemas import (
     COMPLAINT_COUNTS,
     COMPLAINTS,
@@ -25,7 +26,6 @@ from roadledger.schemas import (
     Feed,
 )
 from roadledger.sources.responses_sql import answers_sql, landed_pull_sql, outcomes_sql
-from roadledger.sources.tables import LANDED_ON
 
 
 def _run_summary_sql(feed: Feed, table: CountTable, counts: str) -> str:

@@ -1,11 +1,12 @@
 """The scheduled run: both jobs for one run date, resumable at any point."""
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.errors import StepError
@@ -15,6 +16,7 @@ from roadledger.jobs.stations import export_stations
 from roadledger.schemas import COMPLAINT_COUNTS, COMPLAINTS, CONNECTOR_COUNTS, STATIONS, CountTable, Feed
 from roadledger.sinks.journal import Journal
 from roadledger.sinks.warehouse import Warehouse
+from roadledger.workspace import Folder
 
 _TOTALS = ("requests_used", "responses_quarantined", "records_read")
 
@@ -27,6 +29,13 @@ class _Job:
     table: CountTable
 
 
+def interrupted_date(spark: SparkSession, folder: str) -> date | None:
+    """The latest run date in `folder`, if that run has finished some of its steps but not all."""
+    days = [name for name in Folder(spark, folder).names() if re.fullmatch(r"\d{4}-\d\d-\d\d", name)]
+    finished = Journal(spark, f"{folder}/{days[-1]}").read() if days else {}
+    return date.fromisoformat(days[-1]) if finished and f"load_{COMPLAINTS.name}" not in finished else None
+
+
 class ScheduledRun:
     """The steps `export_stations`, `load_stations`, `export_complaints` and `load_complaints`, in that order.
 

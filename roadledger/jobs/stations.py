@@ -2,6 +2,7 @@
 
 import logging
 from collections import defaultdict
+from collections.abc import Iterable
 from datetime import date
 from functools import partial
 
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roadledger.jobs.counts import Export, export_counts
+from roadledger.jobs.counts import PULLS_PER_STEP, Export, backfill, export_counts
 from roadledger.jobs.quarantine import quarantine_responses, set_aside
 from roadledger.operators.missing import SparseColumns
 from roadledger.operators.pulls import of_pulls
@@ -18,8 +19,10 @@ from roadledger.plans.stations.cleaning import (
     DEFAULT_RULES,
     CleaningRules,
     connector_counts,
+    connector_history,
     extra_fields,
     kept_stations,
+    profile_pulls,
     screen_records,
     sparse_fields,
     station_detail,
@@ -79,7 +82,7 @@ def export_stations(
     """Clean a landed pull and overwrite `detail.csv` and `counts.csv` in `folder`.
 
     Unusable responses and malformed dates are set aside there too. With `strict`, either ends the run
-    before any CSV is touched.
+    before any CSV is touched. Further fields of `schema` pass through to the detail.
     """
     spark = responses.sparkSession
     pull = stage_pull(responses, STATIONS, schema)
@@ -109,13 +112,27 @@ def run_stations_job(
     warehouse: Warehouse,
     strict: bool = False,
     rules: CleaningRules = DEFAULT_RULES,
+    schema: StructType = STATION_CURRENT,
 ) -> Export:
     """`export_stations`, then append the counts to the warehouse's table `alternativeFuel`."""
-    export = export_stations(responses, run_date, folder, strict, rules)
+    export = export_stations(responses, run_date, folder, strict, rules, schema)
     warehouse.append(CONNECTOR_COUNTS, export.counts)
     return export
 
 
+def backfill_connector_counts(
+    records: DataFrame,
+    path: str,
+    redo: Iterable[date] = (),
+    pulls_per_step: int = PULLS_PER_STEP,
+    rules: CleaningRules = DEFAULT_RULES,
+) -> DataFrame:
+    """`backfill` the connector history. One pass finds both the pulls to count and their sparse fields."""
+    sparse, marks = profile_pulls(records, extra_fields(records), rules)
+    count = partial(connector_history, rules=rules, sparse=sparse)
+    return backfill(records, count, CONNECTOR_COUNTS, path, redo, pulls_per_step, marks)
+
+
 def export_archived_detail(
     records: DataFrame, folder: str, strict: bool = False, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:

@@ -9,8 +9,7 @@ from roadledger.models.forecast import forecast_connectors
 from roadledger.models.segments import segment_models
 from roadledger.models.text import classify_components, rate_harm
 from roadledger.models.themes import theme_trends
-from roadledger.operators.pulls import pull_dates
-from roadledger.plans.stations.cleaning import connector_history
+from roadledger.plans.stations.history import load_history
 from roadledger.sources.tables import read_table
 from roadledger.workspace import output_folder
 
@@ -37,8 +36,9 @@ def defect_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     return theme_trends(read_table(spark, data_dir, "complaint_records"))
 
 
-def connector_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def connector_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, history_dir: str | None = None
+) -> DataFrame:
     """Forecast connector counts per state and type three months ahead; returns the test on the latest pulls."""
-    records = read_table(spark, data_dir, "station_records")
     folder = f"{output_folder(spark, output_dir)}/connector_forecast"
-    return forecast_connectors(connector_history(records), pull_dates(records), folder)
+    return forecast_connectors(*load_history(spark, data_dir, history_dir), folder)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.functions.names import ColumnOrName, column
+from roadledger.workspace import materialize
 
 # A key with more rows than this is split into parts of about this size.
 ROWS_PER_PART = 2_000
@@ -26,13 +27,13 @@ def _key_hash(keys: Sequence[str]) -> Column:
 
 
 def _salted(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: ColumnOrName, sized_by: DataFrame
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: ColumnOrName, sizes: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """Give each row of a hot key one of several `_salt` values, and its lookup rows all of them."""
     key_hash = _key_hash(keys)
     hot_keys = (
-        sized_by.groupBy(key_hash.alias("_hot_key"))
-        .count()
+        sizes.groupBy(key_hash.alias("_hot_key"))
+        .agg(F.sum("_rows").alias("count"))
         .where(F.col("count") > ROWS_PER_PART)
         .orderBy(F.desc("count"), "_hot_key")
         .limit(MAX_HOT_KEYS)
@@ -56,6 +57,7 @@ def join_lookup(
     spread_by: ColumnOrName,
     how: str = "left",
     sized_by: DataFrame | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Join `rows` to a `lookup` that has one or a few rows per key. Null keys match each other.
 
@@ -64,10 +66,12 @@ def join_lookup(
     unlike a random salt, sends a row to the same place when a task is retried.
 
     Finding the hot keys reads the key columns once more. If `rows` is costly to compute, pass a cheap
-    table with about the same key frequencies as `sized_by`; the result does not depend on it.
+    table with about the same key frequencies as `sized_by`, and as `weight` the column that says how many
+    rows each of its own stands for, if not one. The result depends on neither.
     """
     if not _will_broadcast(lookup):
-        rows, lookup = _salted(rows, lookup, keys, spread_by, rows if sized_by is None else sized_by)
+        sizes = (rows if sized_by is None else sized_by).withColumn("_rows", column(weight or F.lit(1)))
+        rows, lookup = _salted(rows, lookup, keys, spread_by, sizes)
         keys = ["_salt", *keys]
     renamed = {key: f"_key_{number}" for number, key in enumerate(keys)}
     same_key = [column(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
@@ -75,11 +79,12 @@ def join_lookup(
 
 
 def first_values(rows: DataFrame, keys: Sequence[str], name: str, order: ColumnOrName) -> DataFrame:
-    """Per key, the `first_value` of a column, even if null, and its `first_known` non-null value."""
+    """Per key, the `first_value` of a column, even if null, its `first_known` non-null value and its `key_rows`."""
     value, order = column(name), column(order)
     firsts = rows.groupBy(_key_hash(keys).alias("_hash"), *map(column, keys)).agg(
         F.min_by(value, order).alias("first_value"),
         F.min_by(value, F.when(value.isNotNull(), order)).alias("first_known"),
+        F.count("*").alias("key_rows"),
     )
     return firsts.drop("_hash")
 
@@ -98,8 +103,10 @@ def first_value_lookup(
     nulls are filled, from the key's first non-null value. Values are looked up in `source`, which
     defaults to `rows`.
     """
-    source = rows if source is None else source
-    lookup = first_values(source, keys, name, order)
+    lookup = first_values(rows if source is None else source, keys, name, order)
+    if not _will_broadcast(lookup):
+        # Once stored, the lookup shows its true size and the hot keys without a further pass over the source.
+        lookup = materialize(lookup)
     repaired = F.col("first_value") if overwrite else F.coalesce(column(name), "first_known")
     others = [column(other) for other in rows.columns if other != name]
-    return join_lookup(rows, lookup, keys, order, sized_by=source).select(*others, repaired.alias(name))
+    return join_lookup(rows, lookup, keys, order, sized_by=lookup, weight="key_rows").select(*others, repaired.alias(name))

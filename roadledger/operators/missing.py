@@ -5,8 +5,9 @@ Null and NaN are missing. Empty text and empty lists are values.
 
 from collections.abc import Collection, Sequence
 from datetime import date
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
@@ -23,10 +24,10 @@ def nan_to_null(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.when(~F.isnan(column(name)), column(name)) for name in floats})
 
 
-def _missing_counts(rows: DataFrame, names: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Per group, its number of `records` and a `missing` array with one count for each name."""
+def _missing_counts(rows: DataFrame, names: Sequence[str], by: Sequence[str], *also: Column) -> DataFrame:
+    """Per group, its number of `records`, a `missing` array with one count for each name, and the aggregates `also`."""
     counts = F.array(*(F.count("*") - F.count(column(name)) for name in names)).cast("array<long>")
-    return nan_to_null(rows).groupBy(*by).agg(F.count("*").alias("records"), counts.alias("missing"))
+    return nan_to_null(rows).groupBy(*by).agg(F.count("*").alias("records"), counts.alias("missing"), *also)
 
 
 def null_profile(
@@ -68,14 +69,15 @@ def drop_sparse_columns(
     return rows.drop(*(row.field for row in sparse))
 
 
-def sparse_columns_by_day(
-    rows: DataFrame, names: Sequence[str], day: str, max_missing: float = MAX_MISSING
-) -> SparseColumns:
-    """For each date in the column `day`, which of the named columns are sparse in that day's rows."""
-    return {
-        value: frozenset(name for name, count in zip(names, missing) if count / records > max_missing)
-        for value, records, missing in _missing_counts(rows, names, [day]).collect()
-    }
+def profile_days(
+    rows: DataFrame, names: Sequence[str], day: str, also: Column, max_missing: float = MAX_MISSING
+) -> tuple[SparseColumns, dict[date, Any]]:
+    """For each date in the column `day`, which of the named columns are sparse, and the aggregate `also`."""
+    sparse, aggregates = {}, {}
+    for value, records, missing, aggregate in _missing_counts(rows, names, [day], also).collect():
+        sparse[value] = frozenset(name for name, count in zip(names, missing) if count / records > max_missing)
+        aggregates[value] = aggregate
+    return sparse, aggregates
 
 
 def blank_sparse_columns(rows: DataFrame, sparse: SparseColumns, day: str) -> DataFrame:

@@ -14,12 +14,39 @@ from pyspark.sql import functions as F
 
 from roadledger.operators.dedup import first_per_key
 
+# Each pull's `pull_mark`.
+Marks = dict[date, str]
+
+
+def or_today(run_date: date | None) -> date:
+    """The date of a landed pull: the one that its caller names, or else today."""
+    return run_date or date.today()
+
 
 def pull_dates(records: DataFrame) -> list[date]:
     """The dates of all pulls, ascending."""
     return sorted(row.pulled_on for row in records.select("pulled_on").distinct().collect())
 
 
+def pull_mark() -> Column:
+    """An aggregate over a pull's records that changes whenever one is added, however late."""
+    return F.format_string("%d up to %s", F.count("*"), F.max("record_no").cast("string"))
+
+
+def pull_marks(records: DataFrame) -> Marks:
+    return dict(records.groupBy("pulled_on").agg(pull_mark()).collect())
+
+
+def changed_pulls(marks: Marks, noted: Mapping[str, str]) -> list[date]:
+    """The pulls that are new or have other records than when they were `noted`, ascending."""
+    return sorted(pull for pull, mark in marks.items() if noted.get(pull.isoformat()) != mark)
+
+
+def as_notes(marks: Marks, pulls: Iterable[date]) -> dict[str, str]:
+    """The marks of these pulls in the form in which a journal keeps them."""
+    return {pull.isoformat(): marks[pull] for pull in pulls}
+
+
 def of_pulls(records: DataFrame, pulls: Iterable[date]) -> DataFrame:
     """The records of the given pulls."""
     return records.where(F.col("pulled_on").isin(list(pulls)))

@@ -7,19 +7,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructField, StructType
 
-from roadledger.errors import SchemaError
 from roadledger.operators.counting import sum_where
-from roadledger.schemas import DOUBLE, FLAG, TEXT, Feed
+from roadledger.schemas import DOUBLE, FLAG, OTHER_FIELDS, TEXT, Feed
 from roadledger.sources.responses import parse_as
 from roadledger.workspace import materialize
 
-MAX_INFERRED_FIELDS = 2_000
-
 _JSON_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
 # The text up to the next string that is a value rather than a key, and then that string.
 _UP_TO_STRING_VALUE = rf'\G((?:[^"]++|{_JSON_STRING}\s*+:)*+){_JSON_STRING}'
 _TYPE_OF_KIND = {"number": DOUBLE, "boolean": FLAG, "array": ArrayType(TEXT)}
-_ORIGIN_COLUMNS = ("request_id", "position", "response_id", "record_no", "pulled_on")
+_OWN_COLUMNS = ("request_id", "position", "response_id", "record_no", "pulled_on", *OTHER_FIELDS.names)
 
 
 def _record_keys(responses: DataFrame, feed: Feed) -> DataFrame:
@@ -86,21 +83,21 @@ def delivered_fields(responses: Mapping[Feed, DataFrame]) -> DataFrame:
     )
 
 
-def infer_schema(responses: DataFrame, feed: Feed) -> StructType:
-    """A record schema with every key that occurs in any usable response.
+def infer_schema(responses: DataFrame, feed: Feed, min_share: float = 0.01) -> StructType:
+    """A record schema that keeps every key of every usable response.
 
-    Documented keys come first and keep their documented types. Another key is a number, flag or list of
-    text if all its values are, and otherwise text. Spark's column names ignore case, so a key is left
-    out if an earlier key or a column of the unpacked table already has its name.
+    Documented keys that occur come first, with their documented types. Another key gets a column if at least
+    `min_share` of the records have it: a number, flag or list of text if all its values are, and otherwise text.
+    `OTHER_FIELDS` holds the rarer keys, and those whose name another column has but for its case.
     """
-    found = _tally({feed: responses}).select("field", "kinds").dropna().take(MAX_INFERRED_FIELDS + 1)
-    if len(found) > MAX_INFERRED_FIELDS:
-        raise SchemaError(f"The {feed.name} records have over {MAX_INFERRED_FIELDS} keys; declare a schema")
-    kinds = dict(found)
+    tally = materialize(_tally({feed: responses}))
+    common = F.col("present") >= min_share * tally.agg(F.sum("last")).scalar()
+    found = tally.where(common | F.col("field").isin(feed.record.names))
+    kinds = dict(found.select("field", "kinds").dropna().collect())
     fields = [field for field in feed.record if field.name in kinds]
-    taken = {name.lower() for name in (*feed.record.names, *feed.request_fields.names, *_ORIGIN_COLUMNS)}
+    taken = {name.lower() for name in (*feed.record.names, *feed.request_fields.names, *_OWN_COLUMNS)}
     for name in sorted(kinds):
         if name.lower() not in taken:
             taken.add(name.lower())
             fields.append(StructField(name, _TYPE_OF_KIND.get(kinds[name], TEXT)))
-    return StructType(fields)
+    return StructType([*fields, *OTHER_FIELDS])

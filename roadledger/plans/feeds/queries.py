@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadledger.plans.feeds.fields import delivered_fields, infer_schema
-from roadledger.schemas import STATIONS
+from roadledger.plans.feeds.fields import delivered_fields
+from roadledger.schemas import OTHER_FIELDS, STATION, STATIONS, struct
 from roadledger.sources.responses import feed_records
 from roadledger.sources.tables import read_responses, read_table
 
@@ -14,6 +14,5 @@ def response_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivered_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed station records with a column for every key that any of them has, documented or not."""
-    responses = read_table(spark, data_dir, STATIONS.table)
-    return feed_records(responses, STATIONS, infer_schema(responses, STATIONS))
+    """The landed station records with a column for each documented key, and all other keys in one map."""
+    return feed_records(read_table(spark, data_dir, STATIONS.table), STATIONS, struct(STATION, OTHER_FIELDS))

@@ -18,15 +18,9 @@ from roadledger.operators.columns import drop_columns, fill_nulls, require_colum
 from roadledger.operators.counting import count_by
 from roadledger.operators.dedup import dedup_rows
 from roadledger.operators.lookup import first_value_lookup
-from roadledger.operators.missing import (
-    MAX_MISSING,
-    SparseColumns,
-    blank_sparse_columns,
-    nan_to_null,
-    sparse_columns_by_day,
-)
+from roadledger.operators.missing import MAX_MISSING, SparseColumns, blank_sparse_columns, nan_to_null, profile_days
 from roadledger.operators.nested import explode_list
-from roadledger.operators.pulls import value_of_pull
+from roadledger.operators.pulls import Marks, pull_mark, value_of_pull
 from roadledger.operators.quantiles import exact_quantile
 from roadledger.schemas import CONNECTOR_COUNTS, STATION_CORE, STATION_CURRENT, STATION_DEPRECATED, STATIONS
 from roadledger.sources.responses import as_pull, feed_records
@@ -76,9 +70,16 @@ def repair_country(records: DataFrame) -> DataFrame:
     return set_where_in(records, "country", "CA", "state", CANADIAN_PROVINCES)
 
 
+def profile_pulls(
+    records: DataFrame, fields: list[str], rules: CleaningRules = DEFAULT_RULES
+) -> tuple[SparseColumns, Marks]:
+    """The `sparse_fields` and the mark of each pull, from one pass."""
+    return profile_days(records, fields, "pulled_on", pull_mark(), rules.max_missing)
+
+
 def sparse_fields(records: DataFrame, fields: list[str], rules: CleaningRules = DEFAULT_RULES) -> SparseColumns:
     """For each pull, which of the `fields` are mostly empty."""
-    return sparse_columns_by_day(records, fields, "pulled_on", rules.max_missing)
+    return profile_pulls(records, fields, rules)[0]
 
 
 def distinct_records(
@@ -167,9 +168,11 @@ def connector_counts(detail: DataFrame) -> DataFrame:
     return count_by(detail, CONNECTOR_COUNTS.keys, CONNECTOR_COUNTS.count_column)
 
 
-def connector_history(records: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+def connector_history(
+    records: DataFrame, rules: CleaningRules = DEFAULT_RULES, sparse: SparseColumns | None = None
+) -> DataFrame:
     """The `connector_counts` of every pull, carrying only the fields that counting needs."""
-    kept = _kept(screen_records(records, CONNECTOR_COUNTS.keys, rules))
+    kept = _kept(screen_records(records, CONNECTOR_COUNTS.keys, rules, sparse))
     return connector_counts(explode_list(kept, "ev_connector_types"))
 
 

@@ -1,13 +1,12 @@
-"""Station reports on a data folder."""
+"""Station reports on a data folder.
 
-from collections.abc import Callable, Sequence
-from datetime import date
+Reports on the connector counts can take them from the `history_dir` of a backfill instead of cleaning again.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadledger.operators.pulls import of_pulls, pull_dates
 from roadledger.plans.stations import changes, places, quality, trends
-from roadledger.plans.stations.cleaning import connector_history
+from roadledger.plans.stations.history import load_history
 from roadledger.sources.tables import read_table
 
 
@@ -15,14 +14,6 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "station_records")
 
 
-def _history_of(
-    records: DataFrame, needed: Callable[[Sequence[date]], Sequence[date]] = list
-) -> tuple[DataFrame, list[date]]:
-    """The connector counts of the `needed` pulls, and all pull dates. Pulls never affect each other's counts."""
-    pulls = pull_dates(records)
-    return connector_history(of_pulls(records, needed(pulls))), pulls
-
-
 def city_state_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's state as overwritten from its city and as merely filled, side by side."""
     return quality.state_repairs(_records(spark, data_dir))
@@ -53,24 +44,24 @@ def station_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.cohort_retention(_records(spark, data_dir))
 
 
-def connector_trend_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+def connector_trend_by_city(spark: SparkSession, data_dir: str, history_dir: str | None = None) -> DataFrame:
     """How each city's count of each connector type changes from one snapshot to the next."""
-    return trends.city_trend(*_history_of(_records(spark, data_dir)))
+    return trends.city_trend(*load_history(spark, data_dir, history_dir))
 
 
-def connector_trend_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
+def connector_trend_yearly(spark: SparkSession, data_dir: str, history_dir: str | None = None) -> DataFrame:
     """The trend of connector types across the years for the US and Canada."""
-    return trends.yearly_trend(*_history_of(_records(spark, data_dir), trends.year_end_pulls))
+    return trends.yearly_trend(*load_history(spark, data_dir, history_dir, trends.year_end_pulls))
 
 
-def connector_share_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def connector_share_rollup(spark: SparkSession, data_dir: str, history_dir: str | None = None) -> DataFrame:
     """Connector counts and shares per snapshot at state, country and overall level."""
-    return trends.area_rollup(connector_history(_records(spark, data_dir)))
+    return trends.area_rollup(load_history(spark, data_dir, history_dir)[0])
 
 
-def top_growing_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_growing_cities(spark: SparkSession, data_dir: str, history_dir: str | None = None) -> DataFrame:
     """Each country's ten cities that gained the most connectors over the last year."""
-    return trends.growing_cities(*_history_of(_records(spark, data_dir), trends.year_apart_pulls))
+    return trends.growing_cities(*load_history(spark, data_dir, history_dir, trends.year_apart_pulls))
 
 
 def station_openings_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ from roadledger.operators.filters import filter_equals, reject_matching, require
 from roadledger.operators.lookup import first_value_lookup
 from roadledger.operators.missing import drop_sparse_columns, null_profile
 from roadledger.operators.nested import explode_list
+from roadledger.operators.pulls import or_today
 from roadledger.operators.quantiles import exact_quantile, filter_below_quantile
 from roadledger.plans.stations.cleaning import (
     DATE_PARSERS,
@@ -34,7 +35,7 @@ from roadledger.plans.stations.cleaning import (
     repair_country,
 )
 from roadledger.schemas import STATION, STATION_DEPRECATED
-from roadledger.sources.tables import LANDED_ON, read_table
+from roadledger.sources.tables import read_table
 
 
 def _records(spark: SparkSession, data_dir: str, *fields: str | Column) -> DataFrame:
@@ -73,9 +74,9 @@ def with_placeholders(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_nulls(_records(spark, data_dir, *placeholders), placeholders)
 
 
-def with_run_date(spark: SparkSession, data_dir: str, run_date: date = LANDED_ON) -> DataFrame:
+def with_run_date(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """Station records stamped with the date of a run."""
-    return stamp_snapshot(_records(spark, data_dir, "id"), "monthYearHistory", run_date)
+    return stamp_snapshot(_records(spark, data_dir, "id"), "monthYearHistory", or_today(run_date))
 
 
 def with_canada_marked(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,10 +16,10 @@ def vehicle_documents(responses: DataFrame, *fields: str) -> DataFrame:
     return feed_records(responses, VEHICLES, VEHICLES.fields(*fields) if fields else None)
 
 
-def vehicle_table(responses: DataFrame) -> DataFrame:
-    """One typed row per vehicle. A value that is no number becomes null and costs nothing else."""
+def vehicle_table(documents: DataFrame) -> DataFrame:
+    """One typed row for each of the `vehicle_documents`. A value that is no number becomes null and costs nothing else."""
     engine = F.col("engine")
-    return vehicle_documents(responses).select(
+    return documents.select(
         "vehicle_id",
         "make",
         "model",

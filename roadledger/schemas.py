@@ -11,6 +11,7 @@ from pyspark.sql.types import (
     DoubleType,
     IntegerType,
     LongType,
+    MapType,
     StringType,
     StructField,
     StructType,
@@ -111,6 +112,10 @@ VEHICLE = struct(
 )
 
 
+# A record schema that ends in this field keeps all further keys there, with their values as text or JSON.
+OTHER_FIELDS = struct(other_fields=MapType(TEXT, TEXT))
+
+
 @dataclass(frozen=True)
 class Feed:
     """One web feed.

@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadledger.operators.pulls import or_today
 from roadledger.plans.complaints.cleaning import landed_complaint_counts
 from roadledger.plans.stations.cleaning import landed_connector_counts
 from roadledger.schemas import COMPLAINT_COUNTS, CONNECTOR_COUNTS, CountTable
@@ -11,7 +12,7 @@ from roadledger.sinks.csv import write_csv
 from roadledger.sinks.jdbc import trial_database
 from roadledger.sinks.warehouse import Warehouse
 from roadledger.sources.files import read_csv
-from roadledger.sources.tables import LANDED_ON, read_table
+from roadledger.sources.tables import read_table
 from roadledger.workspace import output_folder
 
 
@@ -22,26 +23,26 @@ def _loaded(counts: DataFrame, table: CountTable, warehouse: Warehouse | None) -
 
 
 def complaint_counts_via_csv(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = LANDED_ON
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """The landed complaint counts as read back from their CSV export, where an empty component is null."""
     folder = f"{output_folder(spark, output_dir)}/counts.csv"
-    counts = landed_complaint_counts(read_table(spark, data_dir, "complaint_responses"), run_date)
+    counts = landed_complaint_counts(read_table(spark, data_dir, "complaint_responses"), or_today(run_date))
     write_csv(counts, folder, sort_by=COMPLAINT_COUNTS.keys)
     return read_csv(spark, folder, COMPLAINT_COUNTS.schema)
 
 
 def complaint_counts_via_jdbc(
-    spark: SparkSession, data_dir: str, run_date: date = LANDED_ON, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: str, run_date: date | None = None, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Table `complaints` after a JDBC load of the landed counts, by default into a trial database."""
-    counts = landed_complaint_counts(read_table(spark, data_dir, "complaint_responses"), run_date)
+    counts = landed_complaint_counts(read_table(spark, data_dir, "complaint_responses"), or_today(run_date))
     return _loaded(counts, COMPLAINT_COUNTS, warehouse)
 
 
 def connector_counts_via_jdbc(
-    spark: SparkSession, data_dir: str, run_date: date = LANDED_ON, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: str, run_date: date | None = None, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Table `alternativeFuel` after a JDBC load of the landed counts, by default into a trial database."""
-    counts = landed_connector_counts(read_table(spark, data_dir, "station_responses"), run_date)
+    counts = landed_connector_counts(read_table(spark, data_dir, "station_responses"), or_today(run_date))
     return _loaded(counts, CONNECTOR_COUNTS, warehouse)

@@ -1,6 +1,7 @@
 """Reading folders of saved JSON bodies and of exported CSV files."""
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -9,7 +10,32 @@ from roadledger.operators.columns import require_columns
 from roadledger.schemas import TEXT, Feed, struct
 from roadledger.sinks.csv import CSV_DIALECT
 
-_NUMBERED_FILE = r"\A(\d{1,18})(?:-(\d{1,18}))?\.json\z"
+_NUMBERED_FILE = r"/(\d{1,18})(?:-(\d{1,18}))?\.json\z"
+
+
+def _folder_value(name: str) -> Column:
+    """The value in the `name=value` folder of a `path`. The path escapes the folder's name, which escapes the value."""
+    value = F.regexp_extract("path", f".*/{name}=([^/]*)/", 1)
+    for _ in range(2):
+        value = F.coalesce(F.try_url_decode(F.replace(value, F.lit("+"), F.lit("%2B"))), value)
+    return F.nullif(value, F.lit("__HIVE_DEFAULT_PARTITION__")).alias(name)
+
+
+def _json_files(spark: SparkSession, folder: str, asked: StructType) -> DataFrame:
+    """The `path`, time, folder values and `body` of each file. Spark lists empty files but gives them no row."""
+    options = {"wholetext": True, "pathGlobFilter": "*.json"}
+    if asked:
+        require_columns(spark.read.text(folder, **options).columns, asked.names)
+    files = spark.read.schema(struct(struct(value=TEXT), asked)).text(folder, **options)
+    # The listing writes `file:///` where a scan writes `file:/`.
+    paths = pa.array([path.replace(":///", ":/", 1) for path in files.inputFiles()], pa.string())
+    with_bytes = spark.read.load(folder, "binaryFile", pathGlobFilter="*.json").select("_metadata.file_path")
+    empty = spark.createDataFrame(pa.table({"path": paths})).subtract(with_bytes)
+    return (
+        files.select("_metadata.file_path", "_metadata.file_modification_time", *asked.names, "value")
+        .union(empty.select("path", F.lit(None), *map(_folder_value, asked.names), F.lit("")))
+        .toDF("path", "fetched_at", *asked.names, "body")
+    )
 
 
 def read_json_responses(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
@@ -18,25 +44,18 @@ def read_json_responses(spark: SparkSession, folder: str, feed: Feed) -> DataFra
     Files named `<request_id>.json` or `<request_id>-<response_id>.json` keep their page order, and a
     later response replaces an earlier one. Any other file is a request of its own, numbered by a hash
     of its path. What a request asked for comes from folder names, as in
-    `req_make=A/req_model=B/req_year=2021/1.json`. Spark skips files of zero bytes.
+    `req_make=A/req_model=B/req_year=2021/1.json`. An empty file is a response with an empty body and no time.
     """
-    asked = feed.request_fields
-    options = {"wholetext": True, "pathGlobFilter": "*.json"}
-    if asked:
-        require_columns(spark.read.text(folder, **options).columns, asked.names)
-    files = spark.read.schema(struct(struct(value=TEXT), asked)).text(folder, **options)
-    request_id, response_id = (
-        F.regexp_extract("_metadata.file_name", _NUMBERED_FILE, group).try_cast("long") for group in (1, 2)
-    )
+    request_id, response_id = (F.regexp_extract("path", _NUMBERED_FILE, group).try_cast("long") for group in (1, 2))
     # Negative, so that it stays apart from the numbers in file names and sorts before them.
-    path_hash = F.xxhash64("_metadata.file_path").bitwiseOR(-(2**63))
-    return files.select(
+    path_hash = F.xxhash64("path").bitwiseOR(-(2**63))
+    return _json_files(spark, folder, feed.request_fields).select(
         F.coalesce(response_id, path_hash).alias("response_id"),
         F.coalesce(request_id, path_hash).alias("request_id"),
-        F.col("_metadata.file_modification_time").alias("fetched_at"),
-        *asked.names,
+        "fetched_at",
+        *feed.request_fields.names,
         F.lit(200).alias("http_status"),
-        F.col("value").alias("body"),
+        "body",
     )
 
 

@@ -9,17 +9,18 @@ feed's record array, if the feed has one. Any other response has a `problem`:
 * `no_records_key`: the object holds no array under the feed's key.
 """
 
+import uuid
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, IntegralType, StructType
+from pyspark.sql.types import ArrayType, DataType, IntegralType, MapType, StructType
 
 from roadledger.functions.names import column, computed_once
 from roadledger.operators.columns import stamp_snapshot
 from roadledger.operators.dedup import last_per_key
-from roadledger.schemas import FLAG, RECORD_NO, TEXT, Feed, struct
+from roadledger.schemas import OTHER_FIELDS, RECORD_NO, TEXT, Feed, struct
 from roadledger.workspace import materialize
 
 _STANDARD_JSON = {
@@ -28,17 +29,19 @@ _STANDARD_JSON = {
     "columnNameOfCorruptRecord": "_error",
 }
 _ANY_OBJECT = struct(_unused=TEXT)
+_BODY_KEY, _END_KEY = uuid.uuid4().hex, uuid.uuid4().hex
 
 
 def _read_document(schema: StructType) -> Column:
     """The body as a value of `schema`, or null unless it is exactly one object that fits it."""
-    # Spark stops reading after the first JSON value. Inside a list, whatever follows is noticed.
-    wrapped = F.concat(F.lit('{"values":['), F.col("body"), F.lit('],"closed":true}'))
-    parsed = F.from_json(wrapped, struct(values=ArrayType(schema), closed=FLAG, _error=TEXT), _STANDARD_JSON)
+    # Spark stops reading after the first JSON value, so the body is wrapped. One that closes the wrapper's list
+    # adds a key or loses one, and it cannot know the random names with which to hide that.
+    wrapped = F.concat(F.lit(f'{{"parts":{{"{_BODY_KEY}":['), F.col("body"), F.lit(f'],"{_END_KEY}":[]}}}}'))
+    parsed = F.from_json(wrapped, struct(parts=MapType(TEXT, ArrayType(schema)), _error=TEXT), _STANDARD_JSON)
 
     def only_value(result: Column) -> Column:
-        whole = result["_error"].isNull() & result["closed"] & (F.size(result["values"]) == 1)
-        return F.when(whole, result["values"][0])
+        values, intact = result["parts"][_BODY_KEY], F.map_keys(result["parts"]) == F.lit([_BODY_KEY, _END_KEY])
+        return F.when(result["_error"].isNull() & intact & (F.size(values) == 1), values[0])
 
     # As the argument of a function, the result is used several times but parsed once.
     return F.transform(F.array(parsed), only_value)[0]
@@ -63,33 +66,55 @@ def _salvage_records(feed: Feed, record: DataType) -> Column:
     return F.when(_read_document(_ANY_OBJECT).isNotNull(), F.array(salvage(F.col("body"))))
 
 
+def _typed_records(feed: Feed, record: DataType) -> Column:
+    return F.coalesce(_read_records(feed, record), _salvage_records(feed, record))
+
+
+def _with_other_fields(feed: Feed, schema: StructType) -> Column:
+    """The body's records, each with a map of the keys that `schema` lacks."""
+    (other,) = OTHER_FIELDS
+
+    def completed(record: Column, text: Column) -> Column:
+        rest = F.map_filter(F.from_json(text, other.dataType), lambda key, _: ~key.isin(schema.names))
+        return record.withField(other.name, rest)
+
+    return F.zip_with(_typed_records(feed, schema), _read_records(feed, TEXT), completed)
+
+
 def _quoted_numbers(feed: Feed, schema: StructType) -> list[str]:
     declared = [schema[name] for name in feed.quoted_numbers if name in schema.names]
     return [field.name for field in declared if isinstance(field.dataType, IntegralType)]
 
 
-def parse_as(responses: DataFrame, feed: Feed, record: DataType) -> DataFrame:
-    """Replace each usable response's body by its `records`, and add each other response's `problem`.
-
-    This works on streams too.
-    """
+def _parse(responses: DataFrame, records: Column) -> DataFrame:
     status = F.col("http_status")
-    records = F.when(status == 200, F.coalesce(_read_records(feed, record), _salvage_records(feed, record)))
     problem = (
         F.when(status.isNull(), "timeout")
         .when(status != 200, "http_error")
         .when(_read_document(_ANY_OBJECT).isNull(), "bad_json")
         .otherwise("no_records_key")
     )
-    parsed = responses.withColumn("records", computed_once(records))
+    parsed = responses.withColumn("records", computed_once(F.when(status == 200, records)))
     unusable = F.col("records").isNull()
     return parsed.withColumns({"problem": F.when(unusable, problem), "body": F.when(unusable, F.col("body"))})
 
 
+def parse_as(responses: DataFrame, feed: Feed, record: DataType) -> DataFrame:
+    """Replace each usable response's body by its `records`, and add each other response's `problem`.
+
+    This works on streams too.
+    """
+    return _parse(responses, _typed_records(feed, record))
+
+
 def parse_responses(responses: DataFrame, feed: Feed, schema: StructType) -> DataFrame:
-    """`parse_as` with a record schema. Keys that it lacks are skipped; absent keys and mistyped values are null."""
-    as_text = _quoted_numbers(feed, schema)
-    return parse_as(responses, feed, struct(**{f.name: TEXT if f.name in as_text else f.dataType for f in schema}))
+    """`parse_as` with a record schema. Absent keys and mistyped values are null.
+
+    Keys that the schema lacks are skipped, unless it has `OTHER_FIELDS`.
+    """
+    as_text, named = _quoted_numbers(feed, schema), [field for field in schema if field not in OTHER_FIELDS]
+    typed = struct(**{field.name: TEXT if field.name in as_text else field.dataType for field in named})
+    return _parse(responses, (_with_other_fields if len(named) < len(schema) else _typed_records)(feed, typed))
 
 
 def response_outcomes(responses: DataFrame, feed: Feed) -> DataFrame:

@@ -4,8 +4,8 @@ import json
 
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from roadledger.sample_pull import LANDED_ON
 from roadledger.schemas import COMPLAINTS, STATION_CORE, STATIONS, Feed
-from roadledger.sources.tables import LANDED_ON
 
 
 def _shape(kind: DataType) -> object:

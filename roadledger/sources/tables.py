@@ -1,14 +1,9 @@
 """The input tables of a data folder. Each is a Parquet file or folder called `<name>.parquet`."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from roadledger.schemas import FEEDS, INPUT_TABLES, Feed
 
-# The run date that ready-made queries give to the landed responses unless their caller names another.
-LANDED_ON = date(2023, 11, 3)
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"

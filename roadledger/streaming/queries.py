@@ -7,9 +7,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadledger.operators.pulls import or_today
 from roadledger.plans.feeds.outcomes import delivery_log
 from roadledger.schemas import FEEDS
-from roadledger.sources.tables import LANDED_ON, stream_table
+from roadledger.sources.tables import stream_table
 from roadledger.streaming.complaints import ComplaintRegister, DefectWindows, RunningComplaintCounts
 from roadledger.streaming.health import FetchHealth
 from roadledger.streaming.stations import ConnectorHistory, LatestStations
@@ -17,9 +18,10 @@ from roadledger.workspace import output_folder
 
 
 def stream_complaints_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = LANDED_ON
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """Keep complaint counts per component current while responses land; retries replace earlier answers."""
+    run_date = or_today(run_date)
     job = RunningComplaintCounts(spark, f"{output_folder(spark, output_dir)}/running_counts/{run_date}", run_date)
     return job.catch_up(stream_table(spark, data_dir, "complaint_responses"))
 

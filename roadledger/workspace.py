@@ -4,7 +4,7 @@ import json
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
@@ -130,6 +130,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def in_steps(items: Sequence, at_most: int) -> list[Sequence]:
+    """Cut a job's items into steps of `at_most` and of no more than half of them, so that a stop never costs all."""
+    size = max(min(at_most, (len(items) + 1) // 2), 1)
+    return [items[start : start + size] for start in range(0, len(items), size)]
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time, so that one fills the cores that another leaves idle.
 

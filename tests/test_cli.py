@@ -26,7 +26,8 @@ def test_a_job_stamps_today_and_loads_the_database_named_in_the_environment(spar
     monkeypatch.setenv("ROADLEDGER_JDBC_URL", url)
     main(["complaints_job", tiny_dir, "--output-dir", str(tmp_path)])
     loaded = JdbcWarehouse(spark, url).read(COMPLAINT_COUNTS).collect()
-    assert len(loaded) == len(csv_rows(tmp_path / "counts.csv")) and started <= loaded[0].dateExtraction <= date.today()
+    assert len(loaded) == len(csv_rows(tmp_path / "complaints" / "counts.csv"))
+    assert started <= loaded[0].dateExtraction <= date.today()
 
 
 def test_a_report_is_saved_where_asked(spark, tiny_dir, tmp_path):

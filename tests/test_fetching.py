@@ -9,13 +9,14 @@ import urllib.response
 from urllib.parse import parse_qs, urlsplit
 
 import pytest
+from pyspark.errors import PythonException
 
 from roadledger.jobs.landing import land_pull
 from roadledger.jobs.queries import live_feed_fetch, requests_to_retry
 from roadledger.schemas import COMPLAINTS, STATIONS, VEHICLES
 from roadledger.sources import http
 from roadledger.sources.responses import feed_records
-from roadledger.sources.tables import read_table
+from roadledger.sources.tables import read_responses, read_table
 from tests.builders import frame
 from tests.compare import assert_same_rows
 
@@ -106,6 +107,28 @@ def test_every_planned_request_is_called(spark, tiny_dir):
     )
 
 
+def test_a_fetch_that_stops_half_way_calls_only_the_rest(spark, tiny_dir, tmp_path):
+    urls = [row.url for row in read_table(spark, tiny_dir, "planned_requests").orderBy("request_id").collect()]
+
+    def answering(url, *_):
+        return 200, '{"fuel_stations": [], "results": []}'
+
+    def failing_at_the_end(url, *_):
+        if url == urls[-1]:
+            raise RuntimeError("power cut")
+        return answering(url)
+
+    def landed():
+        return sum(responses.count() for responses in read_responses(spark, str(tmp_path)).values())
+
+    with pytest.raises(PythonException, match="power cut"):
+        live_feed_fetch(spark, tiny_dir, str(tmp_path), http.Fetcher(transport=failing_at_the_end))
+    assert landed() == len(urls) - len(urls) // 2
+    assert live_feed_fetch(spark, tiny_dir, str(tmp_path), http.Fetcher(transport=answering)).count() == len(urls) // 2
+    assert live_feed_fetch(spark, tiny_dir, str(tmp_path), http.Fetcher(transport=answering)).isEmpty()
+    assert landed() == len(urls)
+
+
 def test_the_default_transport_unzips_bodies_and_returns_error_statuses(monkeypatch):
     def urlopen(request, timeout):
         if request.full_url.endswith("gone"):

@@ -10,7 +10,17 @@ from roadledger.jobs import complaints, landing, queries, stations
 from roadledger.jobs.counts import backfill
 from roadledger.plans.complaints.cleaning import complaint_history
 from roadledger.plans.stations.cleaning import connector_history, landed_connector_counts
-from roadledger.schemas import COMPLAINT_COUNTS, COMPLAINTS, CONNECTOR_COUNTS, STATION, STATION_CORE, STATIONS
+from roadledger.schemas import (
+    COMPLAINT,
+    COMPLAINT_COUNTS,
+    COMPLAINTS,
+    CONNECTOR_COUNTS,
+    STATION,
+    STATION_CORE,
+    STATIONS,
+    TEXT,
+    struct,
+)
 from roadledger.sinks.journal import Journal
 from roadledger.sinks.warehouse import CatalogWarehouse
 from roadledger.sources.tables import read_table
@@ -57,11 +67,24 @@ def test_the_complaint_job_counts_what_its_detail_file_holds(spark, sample_dir,
     counts = queries.complaints_job(spark, sample_dir, str(tmp_path), RUN_DATE, warehouse)
 
     assert_same_rows(warehouse.read(COMPLAINT_COUNTS), counts)
-    keys = [[row[name] for name in COMPLAINT_COUNTS.keys] for row in csv_rows(tmp_path / "counts.csv")]
+    folder = tmp_path / "complaints"
+    keys = [[row[name] for name in COMPLAINT_COUNTS.keys] for row in csv_rows(folder / "counts.csv")]
     assert keys == sorted(keys) and len(keys) == counts.count()
-    assert_same_rows(complaints.recount_exported_detail(spark, str(tmp_path)), counts.where("components != ''"))
-    assert not stored(spark, tmp_path / "quarantine").isEmpty()
-    assert not stored(spark, tmp_path / "malformed_dates").isEmpty()
+    assert_same_rows(complaints.recount_exported_detail(spark, str(folder)), counts.where("components != ''"))
+    assert not stored(spark, folder / "quarantine").isEmpty()
+    assert not stored(spark, folder / "malformed_dates").isEmpty()
+
+
+def test_both_jobs_share_a_folder_and_pass_declared_fields_through(spark, tmp_path):
+    data_dir = land(
+        tmp_path / "data",
+        station_responses=[response(STATIONS, 1, [station(note="roofed"), GIANT])],
+        complaint_responses=[response(COMPLAINTS, 1, [complaint(note="towed")])],
+    )
+    queries.stations_job(spark, data_dir, str(tmp_path), schema=struct(STATION, note=TEXT))
+    queries.complaints_job(spark, data_dir, str(tmp_path), schema=struct(COMPLAINT, note=TEXT))
+    notes = [row["note"] for feed in ("stations", "complaints") for row in csv_rows(tmp_path / feed / "detail.csv")]
+    assert notes == ["roofed", "towed"]
 
 
 def test_the_job_for_one_vehicle_ignores_other_requests(spark, tmp_path):
@@ -76,7 +99,7 @@ def test_the_job_for_one_vehicle_ignores_other_requests(spark, tmp_path):
         spark, data_dir, str(tmp_path), make="ACME", model="ROVER", model_year=2021
     )
     assert_same_rows(counts.select("productYear", "numComplaints"), [("2020", 1)])
-    assert_same_rows(stored(spark, tmp_path / "quarantine").select("response_id"), [(3,)])
+    assert_same_rows(stored(spark, tmp_path / "one_vehicle" / "quarantine").select("response_id"), [(3,)])
 
 
 @pytest.mark.parametrize(
@@ -111,7 +134,7 @@ def test_ingesting_json_files_with_an_inferred_schema_keeps_undocumented_keys(sp
     record = dict.fromkeys(STATION_CORE.names) | {"id": "7", "canopy": True}
     (tmp_path / "saved" / "1.json").write_text(response(STATIONS, 1, [record])["body"])
     queries.stations_ingest(spark, f"{tmp_path}/saved", str(tmp_path), json_files=True, infer_schema=True)
-    assert_same_rows(stored(spark, tmp_path / "raw").select("request_id", "id", "canopy"), [(1, 7, True)])
+    assert_same_rows(stored(spark, tmp_path / "stations" / "raw").select("request_id", "id", "canopy"), [(1, 7, True)])
 
 
 def test_an_archived_pull_gives_the_counts_of_its_job_and_is_archived_once(spark, tmp_path, configure):

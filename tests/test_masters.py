@@ -22,7 +22,7 @@ def test_the_station_master_ignores_the_order_and_repetition_of_merges(spark, aw
     for some in (pulls[-1:], pulls[:3], pulls[2:]):
         master.merge(of_pulls(records, some))
     assert_matches_sql(master.read(), queries_sql.STATION_MASTER, awkward_dir)
-    set_aside = spark.read.parquet(str(tmp_path / "records_without_key"))
+    set_aside = master.records_without_key()
     assert_same_rows(set_aside.select("record_no"), records.where("id IS NULL").select("record_no"))
 
 

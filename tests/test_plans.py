@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from roadledger.jobs.complaints import of_vehicle
+from roadledger.jobs.stations import backfill_connector_counts
 from roadledger.plans.complaints import queries as complaints
 from roadledger.plans.complaints.cleaning import landed_complaint_counts
 from roadledger.plans.complaints.steps import archived_complaint_counts
@@ -52,6 +54,18 @@ def test_deprecated_and_always_sparse_fields_are_never_read(spark, sample_dir, p
     assert "zip" in fields_read(plan) and not {"ng_psi", "intersection_directions"} & fields_read(plan)
 
 
+def test_a_station_backfill_reads_each_record_three_times(spark, sample_dir, tmp_path, without_broadcasts):
+    records, reads = read_table(spark, sample_dir, "station_records"), spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(record_no):
+        reads.add(1)
+        return record_no
+
+    backfill_connector_counts(records.withColumn("record_no", counted("record_no")), str(tmp_path))
+    assert reads.value == 3 * records.count()
+
+
 def test_rankings_are_cut_before_their_shuffle(spark, tiny_dir, plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(stations.top_growing_cities(spark, tiny_dir)))
 

@@ -4,6 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from roadledger import sample_pull
 from roadledger.jobs import queries as jobs
 from roadledger.jobs import queries_sql as jobs_sql
 from roadledger.plans.complaints import cleaning_sql as complaint_cleaning_sql
@@ -19,7 +20,6 @@ from roadledger.plans.stations import steps as station_steps
 from roadledger.plans.stations import steps_sql as station_steps_sql
 from roadledger.plans.vehicles import queries as vehicles
 from roadledger.plans.vehicles import queries_sql as vehicles_sql
-from roadledger.sinks import queries as sinks
 from roadledger.sinks import queries_sql as sinks_sql
 from roadledger.sources import responses_sql
 from roadledger.streaming import queries as streams
@@ -27,24 +27,24 @@ from roadledger.streaming import queries_sql as streams_sql
 from tests.compare import assert_matches_sql
 
 STATED_AS = {
-    jobs.stations_job: station_cleaning_sql.LANDED_CONNECTOR_COUNTS,
-    jobs.complaints_job: complaint_cleaning_sql.LANDED_COMPLAINT_COUNTS,
-    jobs.complaints_one_vehicle_job: complaint_cleaning_sql.ONE_VEHICLE_COUNTS,
-    jobs.vehicle_economy_job: vehicles_sql.VEHICLE_TABLE,
+    sample_pull.stations_job: station_cleaning_sql.LANDED_CONNECTOR_COUNTS,
+    sample_pull.complaints_job: complaint_cleaning_sql.LANDED_COMPLAINT_COUNTS,
+    sample_pull.complaints_one_vehicle_job: complaint_cleaning_sql.ONE_VEHICLE_COUNTS,
+    sample_pull.vehicle_economy_job: vehicles_sql.VEHICLE_TABLE,
     jobs.stations_backfill: station_cleaning_sql.CONNECTOR_HISTORY,
     jobs.complaints_backfill: complaint_cleaning_sql.COMPLAINT_HISTORY,
     jobs.stations_detail_export: jobs_sql.STATION_DETAIL,
     jobs.complaints_detail_export: complaint_cleaning_sql.CLEANED_COMPLAINTS,
-    jobs.stations_ingest: responses_sql.RAW_STATIONS,
-    jobs.complaints_ingest: responses_sql.RAW_COMPLAINTS,
-    jobs.archive_landed_pull: jobs_sql.ARCHIVED_PULL,
-    jobs.connector_counts_db_load: jobs_sql.LOADED_CONNECTOR_COUNTS,
-    jobs.complaint_counts_db_load: jobs_sql.LOADED_COMPLAINT_COUNTS,
-    jobs.scheduled_run_resume: jobs_sql.RUN_SUMMARY,
+    sample_pull.stations_ingest: responses_sql.RAW_STATIONS,
+    sample_pull.complaints_ingest: responses_sql.RAW_COMPLAINTS,
+    sample_pull.archive_landed_pull: jobs_sql.ARCHIVED_PULL,
+    sample_pull.connector_counts_db_load: jobs_sql.LOADED_CONNECTOR_COUNTS,
+    sample_pull.complaint_counts_db_load: jobs_sql.LOADED_COMPLAINT_COUNTS,
+    sample_pull.scheduled_run_resume: jobs_sql.RUN_SUMMARY,
     jobs.complaint_counts_from_csv: jobs_sql.RECOUNTED_COMPLAINTS,
     jobs.requests_to_retry: jobs_sql.UNANSWERED_REQUESTS,
     jobs.station_master_upsert: jobs_sql.STATION_MASTER,
-    jobs.complaint_master_upsert: jobs_sql.COMPLAINT_MASTER,
+    sample_pull.complaint_master_upsert: jobs_sql.COMPLAINT_MASTER,
     jobs.complaint_counts_refresh: jobs_sql.COMPONENT_COUNTS,
     jobs.station_version_history: jobs_sql.STATION_VERSIONS,
     feeds.response_fields: feeds_sql.DELIVERED_FIELDS,
@@ -85,19 +85,19 @@ STATED_AS = {
     complaints.withdrawn_complaints: complaints_sql.WITHDRAWALS,
     vehicles.vehicle_emissions_flatten: vehicles_sql.EMISSION_RATINGS,
     vehicles.fuel_economy_trend: vehicles_sql.ECONOMY_TREND,
-    streams.stream_complaints_job: complaint_cleaning_sql.LANDED_COMPLAINT_COUNTS,
+    sample_pull.stream_complaints_job: complaint_cleaning_sql.LANDED_COMPLAINT_COUNTS,
     streams.stream_connector_history: station_cleaning_sql.CONNECTOR_HISTORY,
     streams.stream_station_latest: streams_sql.LATEST_STATIONS,
     streams.stream_new_complaints: streams_sql.COMPLAINT_REGISTER,
     streams.stream_defect_windows: streams_sql.DEFECT_WINDOWS,
     streams.stream_fetch_health: streams_sql.FETCH_HEALTH,
-    sinks.complaint_counts_via_csv: sinks_sql.EXPORTED_COMPLAINT_COUNTS,
-    sinks.complaint_counts_via_jdbc: complaint_cleaning_sql.LANDED_COMPLAINT_COUNTS,
-    sinks.connector_counts_via_jdbc: station_cleaning_sql.LANDED_CONNECTOR_COUNTS,
+    sample_pull.complaint_counts_via_csv: sinks_sql.EXPORTED_COMPLAINT_COUNTS,
+    sample_pull.complaint_counts_via_jdbc: complaint_cleaning_sql.LANDED_COMPLAINT_COUNTS,
+    sample_pull.connector_counts_via_jdbc: station_cleaning_sql.LANDED_CONNECTOR_COUNTS,
     station_steps.without_deprecated_fields: station_steps_sql.WITHOUT_DEPRECATED_FIELDS,
     station_steps.city_states: station_steps_sql.CITY_STATES,
     station_steps.with_placeholders: station_steps_sql.WITH_PLACEHOLDERS,
-    station_steps.with_run_date: station_steps_sql.WITH_RUN_DATE,
+    sample_pull.with_run_date: station_steps_sql.WITH_RUN_DATE,
     station_steps.with_canada_marked: station_steps_sql.WITH_CANADA_MARKED,
     station_steps.with_state_and_access: station_steps_sql.WITH_STATE_AND_ACCESS,
     station_steps.with_real_city: station_steps_sql.WITH_REAL_CITY,

@@ -8,12 +8,12 @@ from pyspark.errors import PySparkException
 from roadledger.errors import SchemaError
 from roadledger.plans.feeds.fields import delivered_fields, infer_schema
 from roadledger.plans.feeds.queries import delivered_stations
-from roadledger.plans.vehicles.economy import emission_ratings, vehicle_table
+from roadledger.plans.vehicles.economy import emission_ratings, vehicle_documents, vehicle_table
 from roadledger.schemas import COMPLAINTS, STATION, STATIONS, VEHICLES
 from roadledger.sources.files import read_json_responses
 from roadledger.sources.responses import as_pull, feed_records, response_outcomes, unusable_responses
 from roadledger.sources.responses_sql import feed_records_sql
-from tests.builders import RUN_DATE, complaint, response, table
+from tests.builders import RUN_DATE, complaint, land, response, table
 from tests.compare import assert_matches_sql, assert_same_rows
 
 GOOD = '{"results": [{"odiNumber": 1}]}'
@@ -30,6 +30,8 @@ PROBLEMS = {
     '{"Results": []}': "no_records_key",
     "{}": "no_records_key",
     **dict.fromkeys((GOOD + tail for tail in ("x", "}", "]", "]}", ",", ",{}", GOOD, ',"a":1')), "bad_json"),
+    **dict.fromkeys((GOOD + tail for tail in ('],"x":[', '],"body":[', f'],"body":[{GOOD}', "]}}")), "bad_json"),
+    **dict.fromkeys((GOOD + tail for tail in (']},"x":{"y":[', ']},"parts":{"body":[' + GOOD)), "bad_json"),
     **dict.fromkeys((GOOD[:length] for length in range(len(GOOD))), "bad_json"),
     **dict.fromkeys([f"[{GOOD}]", "null", "7", '"text"', "<html/>", None], "bad_json"),
     **dict.fromkeys(["{'results': []}", '{"results": [],}', '{"a": NaN, "results": []}'], "bad_json"),
@@ -106,7 +108,7 @@ def test_record_numbers_follow_request_then_position(spark):
 
 def test_a_bad_vehicle_value_costs_only_itself(spark):
     document = {"make": " Acme", "year": "2020.5", "engine": "electric", "cityMpg": "n/a", "highwayMpg": "31"}
-    vehicles = vehicle_table(responses(spark, VEHICLES, response(VEHICLES, 4, document)))
+    vehicles = vehicle_table(vehicle_documents(responses(spark, VEHICLES, response(VEHICLES, 4, document))))
     assert_same_rows(vehicles, [(4, " Acme", *[None] * 7, 31.0, None)])
 
 
@@ -137,12 +139,24 @@ def test_an_inferred_schema_has_every_key(spark):
     records = [{"city": "A", "id": "1", "volts": 4.5, "City": "B"}, {"roof": True, "a.b": {"c": 1}, "position": 1}]
     landed = responses(spark, STATIONS, response(STATIONS, 1, records))
     schema = infer_schema(landed, STATIONS)
-    assert schema.simpleString() == "struct<id:bigint,city:string,a.b:string,roof:boolean,volts:double>"
+    columns = "id:bigint,city:string,a.b:string,roof:boolean,volts:double,other_fields:map<string,string>"
+    assert schema.simpleString() == f"struct<{columns}>"
     read = feed_records(landed, STATIONS, schema).drop("request_id", "response_id")
-    assert_same_rows(read, [(0, 1, "A", None, None, 4.5), (1, None, None, '{"c":1}', True, None)])
+    expected = [(0, 1, "A", None, None, 4.5, [("City", "B")]), (1, None, None, '{"c":1}', True, None, [("position", "1")])]
+    assert_same_rows(read, expected)
+
+
+def test_a_record_with_thousands_of_stray_keys_is_read_whole(spark, tmp_path):
+    stray = {f"key {number}": str(number) for number in range(2_001)} | {"position": "x", "other_fields": "y"}
+    page = response(STATIONS, 1, [{"city": "A", "City": "B"} | stray, *[{"city": "C"}] * 200])
+    data_dir, landed = land(tmp_path, station_responses=[page]), responses(spark, STATIONS, page)
+    for read in (delivered_stations(spark, data_dir), feed_records(landed, STATIONS, infer_schema(landed, STATIONS))):
+        first, *others = read.orderBy("position").collect()
+        assert (first.city, first.other_fields) == ("A", {"City": "B"} | stray)
+        assert [row.other_fields for row in others] == [{}] * 200
 
 
-def test_inference_adds_undocumented_columns_and_changes_no_others(spark, sample_dir):
+def test_keeping_undocumented_keys_changes_no_documented_column(spark, sample_dir):
     delivered = delivered_stations(spark, sample_dir)
     documented = ["request_id", "position", "response_id", *STATION.names]
     assert set(delivered.columns) > set(documented)
@@ -155,11 +169,15 @@ def test_a_folder_of_json_files_reads_like_a_table(spark, tmp_path):
     for name, number in {"1-1.json": 10, "1-2.json": 11, "2.json": 12, "saved.json": 13, "notes.txt": 14}.items():
         (folder / name).write_text(json.dumps({"results": [{"odiNumber": number}]}, indent=2))
     (folder / "3.json").write_text(GOOD[:-2])
+    lonely = tmp_path / "req_make=H & K" / "req_model=É+%2F1" / "req_year=2021"
+    lonely.mkdir(parents=True)
+    (lonely / "4.json").touch()
 
     landed = read_json_responses(spark, str(tmp_path), COMPLAINTS)
     assert landed.dtypes == table(spark, COMPLAINTS.table, []).dtypes
     records = feed_records(landed, COMPLAINTS).orderBy("request_id").select("odiNumber", "req_model")
     assert list(map(tuple, records.collect())) == [(13, "007"), (11, "007"), (12, "007")]
-    assert_same_rows(unusable_responses(landed, COMPLAINTS).select("request_id", "problem"), [(3, "bad_json")])
+    set_aside = unusable_responses(landed, COMPLAINTS).select("request_id", "req_make", "req_model", "problem")
+    assert_same_rows(set_aside, [(3, "ACME", "007", "bad_json"), (4, "H & K", "É+/1", "bad_json")])
     with pytest.raises(SchemaError, match="req_make"):
         read_json_responses(spark, str(folder), COMPLAINTS)

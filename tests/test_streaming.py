@@ -3,6 +3,7 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from roadledger import sample_pull
 from roadledger.plans.complaints.cleaning_sql import LANDED_COMPLAINT_COUNTS
 from roadledger.plans.stations.cleaning_sql import CONNECTOR_HISTORY
 from roadledger.schemas import COMPLAINTS
@@ -16,7 +17,7 @@ from tests.builders import FEB, JAN, complaint, land, response, station
 from tests.compare import assert_matches_sql, assert_same_rows
 
 STREAMS = {
-    queries.stream_complaints_job: LANDED_COMPLAINT_COUNTS,
+    sample_pull.stream_complaints_job: LANDED_COMPLAINT_COUNTS,
     queries.stream_connector_history: CONNECTOR_HISTORY,
     queries.stream_station_latest: queries_sql.LATEST_STATIONS,
     queries.stream_new_complaints: queries_sql.COMPLAINT_REGISTER,
