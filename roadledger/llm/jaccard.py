@@ -21,9 +21,11 @@ def overlap_bound(size_a: Column, size_b: Column, parities: Iterable[tuple[Colum
 
 
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The `pairs` of nodes (`a`, `b`) whose `sets` (`node`, distinct `elements`) reach the threshold."""
-    joined = pairs
+    """The `pairs` of nodes (`a`, `b`) whose `sets` (`node`, distinct `elements`) reach the threshold.
+
+    The two rows of `sets` are added as `of_a` and `of_b`.
+    """
     for end in "ab":
-        joined = joined.join(sets.select(F.col("node").alias(end), F.col("elements").alias(f"of_{end}")), end)
-    overlap = F.size(F.array_intersect("of_a", "of_b"))
-    return joined.where(reaches(overlap, F.size("of_a"), F.size("of_b"), percent)).select(*pairs.columns)
+        pairs = pairs.join(sets.select(F.col("node").alias(end), F.struct("*").alias(f"of_{end}")), end)
+    overlap = F.size(F.array_intersect("of_a.elements", "of_b.elements"))
+    return pairs.where(reaches(overlap, F.size("of_a.elements"), F.size("of_b.elements"), percent))
