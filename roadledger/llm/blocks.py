@@ -13,20 +13,22 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StructType
 
-from roadledger.llm.batches import BATCH_BYTES, Columns, as_lists, offsets_of, run_starts
+from roadledger.llm.batches import BATCH_BYTES, Columns, offsets_of, run_starts
 from roadledger.llm.documents import unused_name, with_fields
 from roadledger.llm.scratch import releasing_shuffles, scratch_folder, settle
 
 # What a document counts for in a block beside its text, so that empty documents fill blocks too.
 _ROW_BYTES = 64
 _BLOCKS_PER_SHARD = 2
-_REQUESTS = "block long, shard long, keys array<long>, values array<long>"
-_ANSWERS = "block long, shard long, changes array<long>, shard_keys long, shard_sum long"
+_MAX_BUCKETS = "spark.sql.sources.bucketing.maxBuckets"
+_REQUESTS = "block long, shard long, keys binary, values binary"
+_ANSWERS = "block long, shard long, changes binary, shard_keys long, shard_sum long"
 
 
 def array_of(table: pa.Table, name: str) -> pa.Array:
@@ -41,37 +43,49 @@ def _block_numbers(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.array(offsets[:-1] // BATCH_BYTES)
 
 
+def _packed(numbers: np.ndarray, cuts: np.ndarray) -> list[bytes]:
+    """Each part of the numbers, compressed. Bytes of equal rank go together, as the higher ones hardly vary."""
+    compress = zstandard.ZstdCompressor(level=1).compress
+    return [compress(part.view(np.uint8).reshape(-1, 8).T.tobytes()) for part in np.split(numbers, cuts)]
+
+
+def _unpacked(parts: pa.ChunkedArray) -> np.ndarray:
+    decompress = zstandard.ZstdDecompressor().decompress
+    planes = [np.frombuffer(decompress(part), np.uint8).reshape(8, -1) for part in parts.to_pylist()]
+    return np.hstack([np.zeros((8, 0), np.uint8), *planes]).T.ravel().view(np.int64)
+
+
 def _requests(block: int, keys: np.ndarray, values: np.ndarray, shards: int) -> pa.Table:
     shard_of = ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).view(np.int64)
     firsts = np.flatnonzero(run_starts(shard_of))
-    offsets = np.append(firsts, len(keys))
-    lists = {"keys": as_lists(keys.view(np.int64), offsets), "values": as_lists(values, offsets)}
-    return pa.table({"block": np.full(len(firsts), block), "shard": shard_of[firsts], **lists})
+    # The part before the first shard is empty.
+    parts = {"keys": [part.tobytes() for part in np.split(keys, firsts)], "values": _packed(values, firsts)}
+    arrays = {name: pa.array(values[1:], pa.binary()) for name, values in parts.items()}
+    return pa.table({"block": np.full(len(firsts), block), "shard": shard_of[firsts], **arrays})
 
 
 def _answers(requests: pa.Table, combine: np.ufunc) -> pa.Table:
-    lists = array_of(requests, "keys")
-    keys, values = lists.flatten().to_numpy(), array_of(requests, "values").flatten().to_numpy()
+    parts = [np.frombuffer(part, np.uint64) for part in requests["keys"].to_pylist()]
+    keys, values = np.concatenate(parts), _unpacked(requests["values"])
     order = np.argsort(keys)
     firsts = np.flatnonzero(run_starts(keys[order]))
     totals = combine.reduceat(values[order], firsts)
     changes = np.empty_like(values)
     changes[order] = np.repeat(totals, np.diff(firsts, append=len(keys)))
-    changes -= values
     return pa.table(
         {
             "block": requests["block"],
             "shard": requests["shard"],
-            "changes": as_lists(changes, lists.offsets.to_numpy()),
-            "shard_keys": np.full(len(lists), np.count_nonzero(totals)),
-            "shard_sum": np.full(len(lists), totals.sum()),
+            "changes": _packed(changes - values, offsets_of(list(map(len, parts)))[1:-1]),
+            "shard_keys": np.full(len(parts), np.count_nonzero(totals)),
+            "shard_sum": np.full(len(parts), totals.sum()),
         }
     )
 
 
 def changes_of(answers: pa.Table) -> np.ndarray:
     """For each key that a block sent, what to add to the block's own value to get that of the corpus."""
-    return array_of(answers.sort_by("shard"), "changes").flatten().to_numpy()
+    return _unpacked(answers.sort_by("shard")["changes"])
 
 
 @dataclass(frozen=True)
@@ -90,13 +104,16 @@ class Blocks:
         block = F.shiftleft(F.spark_partition_id().cast("long"), 32) + number
         others = F.struct(docs.colRegex("`(?!text$).*`"))
         rows = docs.select(block.alias("block"), "text", tag.alias("tag"), others.alias("others"))
-        writer = rows.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "block")
         with releasing_shuffles(spark):
+            size = docs.agg(F.zeroifnull(F.sum(F.octet_length("text"))) + F.count("*") * _ROW_BYTES).first()[0]
+            # About one block per task keeps tasks even, and little input waits while Python writes its output.
+            count = size // BATCH_BYTES + 1
+            writer = rows.write.bucketBy(min(count, int(spark.conf.get(_MAX_BUCKETS))), "block")
             writer.saveAsTable(name, "parquet", path=scratch_folder(spark), compression="zstd")
         # The DataFrame keeps the files and their bucketing, so the catalog need not.
         table = spark.table(name)
         spark.sql(f"DROP TABLE {name}")
-        return cls(table, table.select("block").distinct().count() // _BLOCKS_PER_SHARD + 1, docs.columns)
+        return cls(table, count // _BLOCKS_PER_SHARD + 1, docs.columns)
 
     def exchange(self, keyed: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]], combine: np.ufunc) -> DataFrame:
         """Combine the values of equal keys over all blocks, and return the answers to the blocks.
@@ -115,10 +132,10 @@ class Blocks:
         requests = self.table.drop("others").groupBy("block").applyInArrow(ask, _REQUESTS)
         return settle(requests.groupBy("shard").applyInArrow(answer, _ANSWERS))
 
-    def summarise(self, answers: DataFrame, rows_of: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+    def summarise(self, answers: DataFrame, rows: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
         """The rows that derive from each block and the answers to it."""
         blocks = self.table.drop("others").groupBy("block")
-        return blocks.cogroup(answers.groupBy("block")).applyInArrow(rows_of, schema)
+        return blocks.cogroup(answers.groupBy("block")).applyInArrow(rows, schema)
 
     def annotate(self, answers: DataFrame, compute: Callable[[pa.Table, pa.Table], Columns], schema: str) -> DataFrame:
         """The documents with the columns of `schema`, which derive from their block and the answers to it."""
