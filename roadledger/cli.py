@@ -72,9 +72,9 @@ def _fetcher(given: Mapping[str, Any]) -> Fetcher:
     return Fetcher({"stations": key} if key else {}, **limits)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, queries: Mapping[str, Callable] | None = None) -> None:
     """Run the named query. Any failure is raised, so the process ends with a non-zero status."""
-    queries = ready_queries()
+    queries = queries or ready_queries()
     given = vars(_parser(queries).parse_args(arguments))
     query, csv_folder, parquet_folder = queries[given.pop("query")], given.pop("csv"), given.pop("parquet")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")

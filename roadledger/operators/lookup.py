@@ -109,4 +109,5 @@ def first_value_lookup(
         lookup = materialize(lookup)
     repaired = F.col("first_value") if overwrite else F.coalesce(column(name), "first_known")
     others = [column(other) for other in rows.columns if other != name]
-    return join_lookup(rows, lookup, keys, order, sized_by=lookup, weight="key_rows").select(*others, repaired.alias(name))
+    joined = join_lookup(rows, lookup, keys, order, sized_by=lookup, weight="key_rows")
+    return joined.select(*others, repaired.alias(name))

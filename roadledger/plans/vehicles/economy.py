@@ -17,7 +17,7 @@ def vehicle_documents(responses: DataFrame, *fields: str) -> DataFrame:
 
 
 def vehicle_table(documents: DataFrame) -> DataFrame:
-    """One typed row for each of the `vehicle_documents`. A value that is no number becomes null and costs nothing else."""
+    """The `vehicle_documents` as typed rows. A value that is no number becomes null and costs nothing else."""
     engine = F.col("engine")
     return documents.select(
         "vehicle_id",

@@ -42,8 +42,9 @@ def naming(copies: int, components: str | None, **fields) -> tuple[int, dict]:
 
 def test_every_product_entry_and_every_record_gets_a_row(report):
     records = [complaint(products=[product(), None, *A_VAN]), complaint(products=[]), complaint(products=None)]
+    entries = report(queries.complaint_products_flatten, records)
     assert_same_rows(
-        report(queries.complaint_products_flatten, records).select("record_no", "position", "productModel", "requested"),
+        entries.select("record_no", "position", "productModel", "requested"),
         [(1, 0, "ROVER", True), (1, 1, None, False), (1, 2, "VAN", False), (2, -1, None, False), (3, -1, None, False)],
     )
 
@@ -88,8 +89,9 @@ def test_trend_tests_count_empty_months_and_correct_for_ties(report):
 
 def test_a_reporting_ratio_is_null_without_other_reports(report):
     vans = [naming(1, "ENGINE", products=A_VAN), naming(7, "SEATS", products=A_VAN)]
+    records = numbered(naming(3, "ENGINE"), naming(1, "HORN"), naming(5, ""), *vans)
     assert_same_rows(
-        report(queries.component_reporting_ratio, numbered(naming(3, "ENGINE"), naming(1, "HORN"), naming(5, ""), *vans)),
+        report(queries.component_reporting_ratio, records),
         [(*ROVER, "ENGINE", 3, 4, 1, 8, 6.0), (*VAN, "SEATS", 7, 8, 0, 4, None)],
     )
 
@@ -128,9 +130,10 @@ def test_model_years_are_compared_at_equal_age(report):
     def incident(copies, model_year, year, **fields):
         return copies, {"dateOfIncident": f"6/1/{year}", "products": [product(productYear=model_year, **fields)]}
 
-    counted = [incident(2, "2020", 2020), incident(1, "2020", 2021), incident(1, "2021", 2020), incident(1, "2021", 2023)]
+    counted = [incident(2, "2020", 2020), incident(1, "2020", 2021)]
+    counted += [incident(1, "2021", 2020), incident(1, "2021", 2023), incident(1, "2023", 2023)]
     left_out = [incident(1, "9999", 2021), incident(1, "2021", 2021, type="Tire")]
-    ages = report(queries.complaints_by_vehicle_age, numbered(*counted, *left_out, incident(1, "2023", 2023)))
+    ages = report(queries.complaints_by_vehicle_age, numbered(*counted, *left_out))
     assert_same_rows(
         ages.drop("productMake", "productModel"),
         [("2020", 0, 2, 2, 0), ("2020", 1, 1, 3, 0), ("2021", 0, 1, 1, 2), ("2021", 2, 1, 2, 3), ("2023", 0, 1, 1, 0)],
@@ -142,9 +145,8 @@ def test_a_complaint_counts_once_for_each_fuel_type_that_it_matches(report):
     vehicles = [response(VEHICLES, number, document) for number, document in enumerate(documents)]
     records = numbered(naming(1, "ENGINE,SEATS"), naming(1, "ENGINE"), naming(1, "HORN", products=A_VAN))
     matched = [(fuel, *rest) for fuel in ("Gas", "Hybrid") for rest in [("ENGINE", 2, 1.0), ("SEATS", 1, 0.5)]]
-    assert_same_rows(
-        report(queries.complaints_by_fuel_type, records, vehicle_responses=vehicles), [*matched, ("N/D", "HORN", 1, 1.0)]
-    )
+    by_fuel = report(queries.complaints_by_fuel_type, records, vehicle_responses=vehicles)
+    assert_same_rows(by_fuel, [*matched, ("N/D", "HORN", 1, 1.0)])
 
 
 def test_frequent_pairs_have_a_five_hundredth_of_their_own_pull(report):

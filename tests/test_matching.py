@@ -122,6 +122,6 @@ def test_thousands_of_spellings_of_one_city_are_paired_in_even_tasks(spark):
     cases = itertools.product(*(letter + letter.upper() for letter in "springfield"))
     cities = [*map("".join, cases), "Springfeld", "Shelbyville"]
     pairs = spelling_variants(table(spark, "station_records", [station(city=city) for city in cities]))
-    per_task = [size for _, size in pairs.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    per_task = [size for _, size in pairs.withColumn("task", F.spark_partition_id()).groupBy("task").count().collect()]
     assert sum(per_task) == 2_048 * 2_047 // 2 + 2_048
     assert len(per_task) == 8 and max(per_task) < 1.3 * min(per_task)

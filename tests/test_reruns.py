@@ -18,7 +18,8 @@ PULLS = (JAN, FEB, MAR, APR)
 def data_dir(tmp_path):
     stations = [station(id=ports, pulled_on=day, ev_level2_evse_num=float(ports)) for day in PULLS for ports in (1, 9)]
     stations += [station(id=5, pulled_on=day) for day in (JAN, MAR, APR)]
-    return land(tmp_path / "data", station_records=stations, complaint_records=[complaint(pulled_on=day) for day in PULLS])
+    complaints = [complaint(pulled_on=day) for day in PULLS]
+    return land(tmp_path / "data", station_records=stations, complaint_records=complaints)
 
 
 @pytest.mark.parametrize(
