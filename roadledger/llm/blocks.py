@@ -140,16 +140,15 @@ class Blocks:
     def annotate(self, answers: DataFrame, compute: Callable[[pa.Table, pa.Table], Columns], schema: str) -> DataFrame:
         """The documents with the columns of `schema`, which derive from their block and the answers to it."""
         added = StructType.fromDDL(schema)
-        fields = to_arrow_schema(added)
+        kept = self.table.select(F.col("others").alias("_others"), F.col("text").alias("_text")).schema
+        extended = StructType(kept.fields + added.fields)
+        layout = to_arrow_schema(extended)
 
         def extend(block, own_answers):
-            result = compute(block, own_answers)
-            new = {field.name: pa.array(result[field.name], field.type) for field in fields}
-            return pa.table({"_others": block["others"], "_text": block["text"], **new})
+            columns = {"_others": block["others"], "_text": block["text"], **compute(block, own_answers)}
+            return pa.table(columns).select(layout.names).cast(layout)
 
-        kept = self.table.select(F.col("others").alias("_others"), F.col("text").alias("_text")).schema
-        pairs = self.table.groupBy("block").cogroup(answers.groupBy("block"))
-        rows = pairs.applyInArrow(extend, StructType(kept.fields + added.fields))
+        rows = self.table.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(extend, extended)
         inputs = [(F.col("_text") if name == "text" else F.col("_others")[name]).alias(name) for name in self.columns]
         new = unused_name(rows.select(*inputs), "_new")
         return with_fields(rows.select(*inputs, F.struct(*added.names).alias(new)), F.col(new)).drop(new)

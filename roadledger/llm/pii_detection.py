@@ -27,12 +27,14 @@ TITLES = "Dr Frau Herr Madame Mlle Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr
 # Access keys that start like this are recognised without any word before them.
 KEY_PREFIX = "AKIA|ASIA|gh[opsu]_|sk_live_|xox[bp]-"
 
+# How the numbers of the large card networks start.
+_CARD_ISSUER = "(?=2[2-7]|3[04-8]|4|5[1-5]|6011|6[245])"
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])"
 # All repeats that can fail are bounded, so the time is linear in the length of a text.
 _FORMATS = {
     "email": r"[\p{L}\p{N}_][\p{L}\p{M}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{M}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
     "ip_address": rf"(?=[0-9])(?<![0-9]\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.[0-9])",
-    "card": r"[2-6][0-9]{3}(?:[0-9]{9,15}|(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{5})",
+    "card": _CARD_ISSUER + r"[0-9]{4}(?:[0-9]{9,15}|(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{5})",
     "social_security": r"[0-9]{3}-[0-9]{2}-[0-9]{4}",
     "phone": (
         r"(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4}|\+[1-9](?:[ .()-]{0,2}[0-9]){7,14}"

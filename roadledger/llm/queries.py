@@ -1,5 +1,6 @@
 """Each operator applied to a whole table of a data folder, reporting one row per document or page."""
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ from roadledger.llm.warc import normalise_archives, read_index, read_records, wr
 from roadledger.llm.warc_pages import page_records, record_pages
 from roadledger.sources.tables import table_path
 
+log = logging.getLogger(__name__)
+
 PIECES_FILE = "byte_bpe_multi_50k.tiktoken"
 TOKENIZER_FILE = "word_bpe_49k.json"
 # This key is public, so it only suits trials on invented data.
@@ -58,9 +61,14 @@ def predicted_languages(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     return identified.select("doc_id", held_out(5).alias("held_out"), "lang_pred", "score")
 
 
-def surrogate_texts(spark: SparkSession, data_dir: str, key: str = TRIAL_KEY) -> DataFrame:
-    """Each document's text with surrogates for its personal data, and the kinds and surrogates used."""
-    replaced = replace_personal_data(_texts(spark, data_dir), key)
+def surrogate_texts(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
+    """Each document's text with surrogates for its personal data, and the kinds and surrogates used.
+
+    The secret is `key`, or else the environment's ROADLEDGER_SURROGATE_KEY.
+    """
+    if not (key := key or os.environ.get("ROADLEDGER_SURROGATE_KEY")):
+        log.warning("ROADLEDGER_SURROGATE_KEY is not set, so surrogates derive from the public trial key")
+    replaced = replace_personal_data(_texts(spark, data_dir), key or TRIAL_KEY)
     n_entities = F.size("entities").cast("long").alias("n_entities")
     return replaced.select("doc_id", F.col("surrogate_text").alias("text"), n_entities, "entities")
 

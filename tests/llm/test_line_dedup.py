@@ -39,7 +39,8 @@ def test_removal_matches_brute_force(spark, without_broadcasts, percent, counter
     documents = [(doc_id, "\n".join(map(" ".join, lines[doc_id::150]))) for doc_id in range(150)]
     documents += odd_documents(1_000)
     docs = with_clashing_columns(frame(spark, documents), "kept_text", "n_lines")
-    assert_same_rows(collected(remove_similar_lines(docs, percent, counters), *COLUMNS), brute_force(documents, percent))
+    result = remove_similar_lines(docs, percent, counters)
+    assert_same_rows(collected(result, *COLUMNS), brute_force(documents, percent))
 
 
 def test_the_threshold_is_inclusive_and_removed_lines_still_count_as_earlier(spark):

@@ -50,7 +50,8 @@ def test_groups_match_brute_force(spark, without_broadcasts, small_batches):
     documents += [(500, "a b c d e f g"), (501, "A b c d e f g h"), (502, "a b c d e f")]
     docs = with_clashing_columns(frame(spark, documents), "kept", "n_shingles", "least")
     found = find_near_duplicates(docs, TensoredMinHash(shingle_words=4))
-    assert_same_rows(collected(found, "doc_id", "text", "n_shingles", "component_id", "kept"), brute_force(documents, 4))
+    rows = collected(found, "doc_id", "text", "n_shingles", "component_id", "kept")
+    assert_same_rows(rows, brute_force(documents, 4))
 
 
 def test_families_and_shared_passages_are_not_expanded_into_pairs(spark, monkeypatch):

@@ -52,6 +52,14 @@ def test_a_corpus_without_any_window_loses_nothing(spark):
     assert_same_rows(result.select("doc_id", "n_removed", "kept_text"), [(1, 0, "a b"), (2, 0, "a b"), (3, 0, "")])
 
 
+def test_columns_of_any_type_pass_through(spark, configure):
+    configure("spark.sql.session.timeZone", "Asia/Kathmandu")
+    values = ["timestamp'2024-05-06 07:08:09'", "map('k', array(1, null))", "named_struct('day', date'2024-05-06')"]
+    values += ["1.50", "x'00ff'", "null"]
+    docs = frame(spark, [(1, "a"), (2, "a")]).selectExpr("*", *(f"{value} AS c{n}" for n, value in enumerate(values)))
+    assert_same_rows(remove_repeated_passages(docs, 1).select(*docs.columns), docs)
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     assert remove_repeated_passages(frame(spark, [])).select(*COLUMNS).collect() == []
 

@@ -12,7 +12,14 @@ from datetime import UTC, datetime
 import pytest
 from pyspark.errors import PythonException
 
-from roadledger.llm.warc import INDEX_SUFFIX, list_archives, normalise_archives, read_index, read_records, write_archives
+from roadledger.llm.warc import (
+    INDEX_SUFFIX,
+    list_archives,
+    normalise_archives,
+    read_index,
+    read_records,
+    write_archives,
+)
 from roadledger.llm.warc_pages import page_records, record_pages
 from tests.compare import assert_same_rows
 from tests.llm.corpus import with_clashing_columns
@@ -98,7 +105,7 @@ def test_foreign_files_keep_their_bytes_and_each_record_can_be_fetched_alone(spa
 def test_damage_is_raised_or_reported(spark, tmp_path):
     # These files are damaged on purpose.
     good = record(b"fine")
-    damaged = [good + record(b"long enough")[:-8], good + b"garbage", good + b"WARC/1.0\r\n\r\n", good + b"WARC/1.0\r\n"]
+    damaged = [good + rest for rest in (record(b"long enough")[:-8], b"garbage", b"WARC/1.0\r\n\r\n", b"WARC/1.0\r\n")]
     (tmp_path / "in").mkdir()
     for number, content in enumerate([*map(gzip.compress, damaged), gzip.compress(good)[:-4]]):
         (tmp_path / "in" / f"{number}.warc.gz").write_bytes(content)
