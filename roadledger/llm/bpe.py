@@ -73,11 +73,13 @@ class MergeTable:
         """Each word with its tokens. Sorted words are their trie in depth-first order, so a path is all it needs."""
         path, walked = [], ""
         for word in sorted(words):
-            stem = word[:-1]
-            while not stem.startswith(walked):
-                walked = walked[:-1]
-            del path[len(walked) :]
-            for symbol in stem[len(walked) :]:
+            stem, shared = word[:-1], 0
+            for own, previous in zip(stem, walked):
+                if own != previous:
+                    break
+                shared += 1
+            del path[shared:]
+            for symbol in stem[shared:]:
                 path.append(self._last_token(path, self._inner[symbol]))
             walked = stem
             tokens, place = [self._last_token(path, self._final[word[-1]])], len(path)

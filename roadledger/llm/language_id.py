@@ -180,10 +180,17 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def fit_piece_model(
-    labelled: DataFrame, pieces: Sequence[bytes], max_texts_per_language: int = 2_000, iterations: int = 4
+    labelled: DataFrame,
+    pieces: Sequence[bytes],
+    max_texts_per_language: int = 2_000,
+    max_word_bytes: int = 4_096,
+    iterations: int = 4,
 ) -> PieceModel:
     """Learn piece probabilities from up to `max_texts_per_language` distinct texts of each `lang`.
 
+    The backward pass holds a word's whole lattice, so this sample leaves out words beyond `max_word_bytes`.
+    Scoring has no such bound.
+
     Rows with a null `lang` or without a letter in their text teach nothing; if all are such, the model has no
     language. Single bytes are added to the vocabulary, so any text can be spelled. The model's size is the
     number of languages times that of pieces, whatever the size of the corpus.
@@ -196,6 +203,7 @@ def fit_piece_model(
         return model
     sample = _sample(labelled, sizes, max_texts_per_language)
     counted = sample.mapInArrow(_count_words, "language int, word string, n long")
+    counted = counted.where(F.octet_length("word") <= max_word_bytes)
     words = settle(counted.groupBy("language", "word").agg(F.sum("n").alias("n")))
     for _ in range(iterations):
         expected = words.mapInArrow(model.expect, "piece long, language long, n double")

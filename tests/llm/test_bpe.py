@@ -19,7 +19,7 @@ TRICKY = [
     "a<|endoftext|>b <|startoftext|><|endoftext|> <|ENDOFTEXT|> <|endoftext|",
     "é ́e ΟΔΟΣ İstanbul ǅ ﬁn 한국어 日本語のテキスト 👩‍👩‍👧 ½ ٣٤ 2024",
     "a\u0085b c d​e\x1cf\x00g﻿",
-    "aaaaaaaaaaaaaaaaaaaaaaa !!!!!!!!!!!!!!!!!!! ........... hahahahahaha " + "ab" * 20_000,
+    "aaaaaaaaaaaaaaaaaaaaaaa !!!!!!!!!!!!!!!!!!! ........... hahahahahaha " + "ab" * 200_000,
 ]
 
 
