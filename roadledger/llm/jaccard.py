@@ -23,7 +23,8 @@ def overlap_bound(size_a: Column, size_b: Column, parities: Iterable[tuple[Colum
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The `pairs` of nodes (`a`, `b`) whose `sets` (`node`, distinct `elements`) reach the threshold.
 
-    The two rows of `sets` are added as `of_a` and `of_b`.
+    The two rows of `sets` are added as `of_a` and `of_b`. A node that is in very many pairs should be their `b`:
+    by then the rows have their full size, so adaptive execution sees that it must split them.
     """
     for end in "ab":
         pairs = pairs.join(sets.select(F.col("node").alias(end), F.struct("*").alias(f"of_{end}")), end)

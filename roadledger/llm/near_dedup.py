@@ -118,9 +118,9 @@ def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
 
 def _leader_groups(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The groups that links between members and their leaders form."""
-    spokes = buckets.where("node != leader").selectExpr("leader AS a", "node AS b", "rank").distinct()
+    spokes = buckets.where("node != leader").selectExpr("node AS a", "leader AS b", "rank").distinct()
     links = settle(verified(spokes, sets, percent).select(*spokes.columns))
-    followed = links.groupBy(F.col("b").alias("node")).agg(F.max_by("a", "rank").alias("leader"))
+    followed = links.groupBy(F.col("a").alias("node")).agg(F.max_by("b", "rank").alias("leader"))
     groups = sets.join(followed, "node", "left").select("node", F.coalesce("leader", "node").alias("group"))
     return _merged(settle(groups), links)
 
