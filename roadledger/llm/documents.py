@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.functions.names import column
-from roadledger.llm.scratch import join_split
+from roadledger.llm.scratch import settle
 
 LAST_ID = 2**63 - 1
+_MAX_SIEVE_WORDS = 1 << 22
 
 
 def document_key() -> Column:
@@ -31,6 +32,11 @@ def valid_text() -> Column:
     return F.make_valid_utf8("text").alias("text")
 
 
+def single_bit(number: Column) -> Column:
+    """The 64-bit word in which only the bit is set that the lowest six bits of an `int` name."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), number)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with the value computed once even if the body uses it for each element of an array."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
@@ -51,21 +57,46 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.withColumns({field: column(name)[field] for field in fields}).drop(name)
 
 
+def _sieve(wanted: DataFrame, key: Column) -> Column:
+    """A test of `key` that every wanted `doc_key` passes and few others do.
+
+    Each task holds its table of 16 bits per key and 32 MB at most. Once that is full, more keys pass.
+    """
+    length = min(wanted.count() // 4 + 1, _MAX_SIEVE_WORDS)
+
+    def word(of: Column) -> Column:
+        return F.pmod(F.shiftright(of, 6), length)
+
+    def bit(of: Column) -> Column:
+        return single_bit(of.bitwiseAND(63).cast("int"))
+
+    blank = wanted.sparkSession.range(length).withColumn("bits", F.lit(0))
+    marks = blank.union(wanted.select(word(F.col("doc_key")), bit(F.col("doc_key"))))
+    words = marks.groupBy("id").agg(F.bit_or("bits").alias("bits"))
+    table = words.agg(F.sort_array(F.collect_list(F.struct("id", "bits")))["bits"].alias("words"))
+    return settle(table).scalar()[word(key)].bitwiseAND(bit(key)) != 0
+
+
 def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The `wanted` rows, which have distinct `doc_key` and `doc_id`, each once and with its document's `text`."""
-    key = ["doc_key", "seniority"]
+    key, wanted = ["doc_key", "seniority"], settle(wanted.withColumn("seniority", seniority()))
     texts = docs.select(document_key().alias("doc_key"), seniority().alias("seniority"), "text")
-    return join_split(texts, wanted.withColumn("seniority", seniority()), key).dropDuplicates(key)
+    return texts.join(wanted, key).dropDuplicates(key)
 
 
-def join_results(docs: DataFrame, results: DataFrame, fields: Callable[[Column], Column]) -> DataFrame:
-    """Add to each document the `fields` that derive from its row of `results`.
+def join_results(
+    docs: DataFrame, results: DataFrame, fields: Callable[[Column], Column], sparse: bool = False
+) -> DataFrame:
+    """Add to each document the `fields` that derive from its row of the stored `results`.
 
     `results` has at most one row per `doc_key` and `doc_id`. `fields` gets that row as a struct, which is
-    null if there is none, and returns a struct of the new columns.
+    null if there is none, and returns a struct of the new columns. If results are `sparse`, the documents
+    are read twice so that most of those without one need not be shuffled.
     """
     key, found = unused_name(docs, "_key"), unused_name(docs, "_found")
-    row = column(found)
+    row, keyed = column(found), docs.withColumn(key, document_key())
     same = (column(key) == row["doc_key"]) & F.col("doc_id").eqNullSafe(row["doc_id"])
-    joined = docs.withColumn(key, document_key()).join(results.select(F.struct("*").alias(found)), same, "left")
+    likely = _sieve(results, column(key)) if sparse else F.lit(True)
+    joined = keyed.where(likely).join(results.select(F.struct("*").alias(found)), same, "left")
+    joined = joined.unionByName(keyed.where(~likely), allowMissingColumns=True)
     return with_fields(joined, fields(row)).drop(key, found)

@@ -206,4 +206,4 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     replaced = replaced.withColumn("surrogate", _spelled_like(kind, mention, F.col("value"), F.col("surrogate")))
     pieces = F.sort_array(F.collect_set(F.struct("place", "kind", "surrogate"))).alias("pieces")
     by_document = replaced.unionByName(others.withColumn("surrogate", mention)).groupBy(*document).agg(pieces)
-    return join_results(docs, settle(by_document), _rewritten)
+    return join_results(docs, settle(by_document), _rewritten, sparse=True)
