@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.llm.batches import Columns, run_starts, run_sums
+from roadledger.llm.batches import Columns, run_sums
 from roadledger.llm.blocks import Blocks, array_of, changes_of
 from roadledger.llm.scratch import releasing_shuffles
 from roadledger.llm.words import scramble, split_words

@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from roadledger.llm.documents import let
-
 # Common given names by script and gender.
 GIVEN_NAMES = {
     ("Latin", "female"): (

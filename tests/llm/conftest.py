@@ -1,3 +1,5 @@
+"""Settings that make small corpora behave like large ones."""
+
 import pytest
 
 from roadledger.llm import batches, blocks
