@@ -142,7 +142,10 @@ def test_an_inferred_schema_has_every_key(spark):
     columns = "id:bigint,city:string,a.b:string,roof:boolean,volts:double,other_fields:map<string,string>"
     assert schema.simpleString() == f"struct<{columns}>"
     read = feed_records(landed, STATIONS, schema).drop("request_id", "response_id")
-    expected = [(0, 1, "A", None, None, 4.5, [("City", "B")]), (1, None, None, '{"c":1}', True, None, [("position", "1")])]
+    expected = [
+        (0, 1, "A", None, None, 4.5, [("City", "B")]),
+        (1, None, None, '{"c":1}', True, None, [("position", "1")]),
+    ]
     assert_same_rows(read, expected)
 
 
