@@ -5,16 +5,18 @@ their first few, have similar lengths, and meet early enough for the rest to mak
 Lin and Yu, "Efficient similarity joins for near duplicate detection", 2008). Pairs that pass these filters
 are verified on their words.
 
-Equal sets enter the join once. One earlier match is enough to remove a line, so the members of a large
+Equal lines enter the join once. One earlier match is enough to remove a line, so the members of a large
 family of similar lines are first tried against a few early ones, and only the unmatched go on searching.
 """
 
 from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.llm.documents import document_key, join_results, let, seniority, texts_of
+from roadledger.llm.documents import document_key, join_results, let, seniority, single_bit, texts_of
 from roadledger.llm.jaccard import overlap_bound, reaches, verified
 from roadledger.llm.scratch import join_split, settle
 
@@ -25,8 +27,19 @@ _FAMILY_KEYS, _FAMILY_SIZE = 3, 8
 _TURNS = 2
 
 
-def _words(text: Column) -> Column:
-    return F.array_remove(F.split(text, r"[ \t-\r]+"), "")
+def _lines(docs: DataFrame) -> DataFrame:
+    exploded = F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line")
+    return docs.select("doc_id", document_key().alias("doc_key"), "text").select("doc_id", "doc_key", exploded)
+
+
+def _pieces(line: Column) -> Column:
+    """The words of a line, and empty strings between adjacent spaces. Most lines can be split without a regex."""
+    has_other_spaces = reduce(or_, map(line.contains, "\t\v\f\r"))
+    return F.when(has_other_spaces, F.split(line, r"[ \t-\r]")).otherwise(F.split(line, " "))
+
+
+def _word_set(line: Column) -> Column:
+    return F.array_remove(F.array_distinct(_pieces(line)), "")
 
 
 def _has_word(line: Column) -> Column:
@@ -35,10 +48,9 @@ def _has_word(line: Column) -> Column:
 
 def _frequency_levels(docs: DataFrame, counters: int) -> Column:
     """An array with the logarithm of each counter's total, where every word of the corpus adds to one counter."""
-    words = docs.select(F.explode(_words(F.col("text"))).alias("word"))
-    hits = words.select(F.pmod(F.xxhash64("word"), counters).alias("id")).union(docs.sparkSession.range(counters))
-    level = F.least(F.floor(3 * F.log2("count")), F.lit(127))
-    numbered = F.sort_array(F.collect_list(F.col("id") * 128 + level))
+    words = _lines(docs).select(F.explode_outer(_pieces(F.col("line"))).alias("word"))
+    hits = words.select(F.hash("word").bitwiseAND(counters - 1).alias("id")).union(docs.sparkSession.range(counters))
+    numbered = F.sort_array(F.collect_list(F.col("id") * 128 + F.floor(2 * F.log2("count"))))
     levels = F.transform(numbered, lambda entry: (entry % 128).cast("byte"))
     return settle(hits.groupBy("id").count().agg(levels.alias("levels"))).scalar()
 
@@ -48,80 +60,85 @@ def _prefix_length(size: Column, numerator: int, denominator: int) -> Column:
     return (size - F.ceil(size.cast("long") * numerator / denominator) + 1).cast("int")
 
 
-def _parity(tokens: Column, word: int) -> Column:
-    def flip(parity: Column, token: Column) -> Column:
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), token.bitwiseAND(63).cast("int"))
-        return F.when(token.bitwiseAND(64) == 64 * word, parity.bitwiseXOR(bit)).otherwise(parity)
-
-    return F.aggregate(tokens, F.lit(0).cast("long"), flip)
+def _parity(hashes: Column) -> Column:
+    return F.aggregate(hashes, F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(single_bit(word)))
 
 
-def _distinct_sets(docs: DataFrame, percent: int, counters: int) -> DataFrame:
-    """A `node` for each distinct set of words: its `size`, parities and `prefix`, and the `place` of its first line."""
-    exploded = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
-    lines = docs.select("doc_id", document_key().alias("doc_key"), "text").select("doc_id", "doc_key", exploded)
-    lines = lines.where(_has_word(F.col("line"))).withColumn("levels", _frequency_levels(docs, counters))
+def _distinct_lines(docs: DataFrame, percent: int, counters: int) -> DataFrame:
+    """A `node` for each distinct line: its set's `size`, parities and `prefix`, and its first `place`.
 
-    def token(word_hash: Column) -> Column:
-        level = F.col("levels")[F.pmod(word_hash, counters)]
-        return F.shiftleft(level.cast("long"), 56).bitwiseOR(F.shiftrightunsigned(word_hash, 8))
-
-    hashes = F.array_distinct(F.transform(_words(F.col("line")), lambda word: F.xxhash64(word)))
-    place = F.struct(seniority().alias("seniority"), "doc_key", "line_no", "doc_id")
-    ordered = lines.select(place.alias("place"), F.sort_array(F.transform(hashes, token)).alias("tokens"))
-
-    tokens, size = F.col("tokens"), F.size("tokens")
-    described = ordered.select(
-        F.xxhash64(tokens).alias("hash"),
+    Different words with one hash stay two tokens, so the filters can only overestimate an overlap.
+    """
+    line, place = F.col("line"), F.struct(seniority().alias("seniority"), "doc_key", "line_no", "doc_id")
+
+    def token(word: Column) -> Column:
+        level = F.col("levels")[word.bitwiseAND(counters - 1)]
+        # Spark sorts an array much faster if it knows that no element is null.
+        return F.coalesce(level * 2**32 + word, F.lit(0))
+
+    def describe(hashes: Column) -> Column:
+        low = _parity(F.filter(hashes, lambda word: word < 0))
+        return F.struct(F.transform(hashes, token).alias("tokens"), _parity(hashes).alias("all"), low.alias("low"))
+
+    lines = _lines(docs).where(_has_word(line)).withColumn("levels", _frequency_levels(docs, counters))
+    description = let(F.transform(_word_set(line), lambda word: F.hash(word)), describe)
+    described = lines.select(place.alias("place"), F.xxhash64(line).alias("line_hash"), description.alias("set"))
+
+    # Outside a lambda, the sort is compiled.
+    size, parities = F.size("set.tokens"), (F.col("set.low"), F.col("set.all").bitwiseXOR(F.col("set.low")))
+    prefix = F.slice(F.sort_array("set.tokens"), 1, _prefix_length(size, percent, 100))
+    signed = described.select(
+        "line_hash",
         size.alias("size"),
-        *(_parity(tokens, word).alias(name) for word, name in enumerate(_PARITIES)),
-        F.struct("place", F.slice(tokens, 1, _prefix_length(size, percent, 100)).alias("prefix")).alias("line"),
+        *(parity.alias(name) for parity, name in zip(parities, _PARITIES)),
+        F.struct("place", prefix.alias("prefix")).alias("line"),
     )
-    firsts = described.groupBy("hash", "size", *_PARITIES).agg(F.min("line").alias("line"))
+    firsts = signed.groupBy("line_hash", "size", *_PARITIES).agg(F.min("line").alias("line"))
     return settle(firsts.select(F.monotonically_increasing_id().alias("node"), "size", *_PARITIES, "line.*"))
 
 
 def _overlap_bound(a: str, b: str) -> Column:
-    parities = [(F.col(f"{a}.{name}"), F.col(f"{b}.{name}")) for name in _PARITIES]
-    return overlap_bound(F.col(f"{a}.size"), F.col(f"{b}.size"), parities)
-
-
-def _family_pairs(sets: DataFrame) -> DataFrame:
-    """For each member of a family, the earlier elder that promises to be most similar."""
-    # Unrelated lines hardly ever have two neighbouring prefix words in common.
-    prefix = F.col("prefix")
-    neighbours = F.zip_with(prefix, F.slice(prefix, 2, F.size(prefix)), lambda word, after: F.xxhash64(word, after))
-    families = F.explode_outer(F.slice(F.sort_array(neighbours), 1, _FAMILY_KEYS))
-    keyed = sets.select(families.alias("family"), F.struct("place", "node", "size", *_PARITIES).alias("member"))
+    """The most words that two lines can share, by their lengths and parities."""
+    sizes = F.col(f"{a}.size"), F.col(f"{b}.size")
+    return F.least(*sizes, overlap_bound(*sizes, [(F.col(f"{a}.{name}"), F.col(f"{b}.{name}")) for name in _PARITIES]))
+
+
+def _family_pairs(sets: DataFrame, percent: int) -> DataFrame:
+    """For each member of a family, the earlier elder that promises to be most similar, if any can be a match."""
+    member = F.struct("place", "node", "size", *_PARITIES).alias("member")
+    # Edits bring rare words, which sort first. Unrelated lines hardly ever agree in two neighbours after them.
+    last = [F.try_element_at("prefix", F.lit(-place)) for place in range(1, _FAMILY_KEYS + 2)]
+    keys = [F.xxhash64(*last[:2]), *(F.when(b.isNotNull(), F.xxhash64(a, b)) for a, b in pairwise(last[1:]))]
+    keyed = sets.select(F.explode(F.array(*keys)).alias("family"), member).where("family IS NOT NULL")
     large = keyed.groupBy("family").count().where(F.col("count") >= _FAMILY_SIZE).select("family")
     members = settle(join_split(keyed, large, "family"))
 
     branches = members.groupBy("family", F.pmod(F.xxhash64("member.place"), _FAMILY_SIZE))
     offers = join_split(members, branches.agg(F.min("member").alias("elder")).select("family", "elder"), "family")
-    promise = _overlap_bound("member", "elder") / (F.col("member.size") + F.col("elder.size"))
-    by_member = offers.where("elder.place < member.place").groupBy(F.col("member.node").alias("a"))
-    return by_member.agg(F.max_by("elder.node", promise).alias("b"))
+    bound, sizes = _overlap_bound("member", "elder"), (F.col("member.size"), F.col("elder.size"))
+    possible = offers.where(reaches(bound, *sizes, percent)).where("elder.place < member.place")
+    return possible.groupBy(F.col("member.node").alias("a")).agg(F.max_by("elder.node", bound / sum(sizes)).alias("b"))
 
 
 def _candidate_pairs(sets: DataFrame, percent: int, turn: int) -> DataFrame:
-    """The pairs with at least one set that is not `matched` yet which pass the filters on this turn's words."""
+    """The pairs that pass the filters on this turn's words, unless their later line is known to be `matched`."""
 
-    def entries(rows: DataFrame, length: Column) -> DataFrame:
-        exploded = F.posexplode(F.slice("prefix", 1, length)).alias("position", "token")
-        rows = rows.select("node", "size", "matched", *_PARITIES, exploded)
-        return rows.where(F.col("token") % _TURNS == turn)
+    def entries(rows: DataFrame, length: Column, age: Column) -> DataFrame:
+        exploded = F.posexplode_outer(F.slice("prefix", 1, length)).alias("position", "token")
+        return rows.select("node", "size", age, *_PARITIES, exploded).where(F.pmod("token", _TURNS) == turn)
 
     # The shorter line of a pair shares more of its words, so it need offer fewer if the longer one searches.
     whole, short = F.size("prefix"), _prefix_length(F.col("size"), 2 * percent, 100 + percent)
-    probes = entries(sets.where(~F.col("matched")), whole).alias("x")
-    index = entries(sets, F.when(F.col("matched"), whole).otherwise(short)).alias("y")
+    matched, age = F.col("matched"), F.col("seniority")
+    probes = entries(sets.where(matched.isNull()), whole, age).alias("x")
+    index = entries(sets, F.when(matched, whole).otherwise(short), F.when(matched, age).alias("matched_at")).alias("y")
 
     x_size, y_size = F.col("x.size"), F.col("y.size")
     remaining = F.least(x_size - F.col("x.position"), y_size - F.col("y.position"))
     return (
         probes.join(index, "token")
         .where(reaches(F.least(x_size, y_size), x_size, y_size, percent))
-        .where("y.matched OR y.size < x.size OR y.size = x.size AND y.node < x.node")
+        .where("coalesce(y.matched_at <= x.seniority, y.size < x.size OR y.size = x.size AND y.node < x.node)")
         .where(reaches(remaining, x_size, y_size, percent))
         .where(reaches(_overlap_bound("x", "y"), x_size, y_size, percent))
         .selectExpr("x.node AS a", "y.node AS b")
@@ -139,10 +156,8 @@ def _later_matches(docs: DataFrame, sets: DataFrame, pairs: DataFrame, percent:
         return F.transform("wanted", lambda line: line.withField("line", lines[line["place"]["line_no"]]))
 
     lines = settle(texts_of(docs, wanted).select(F.inline_outer(let(F.split("text", "\n"), with_words))))
-    matches = verified(pairs, lines.select("node", F.array_distinct(_words(F.col("line"))).alias("elements")), percent)
-    for end in "ab":
-        matches = matches.join(lines.selectExpr(f"node AS {end}", f"place AS place_{end}"), end)
-    return settle(matches.selectExpr("IF(place_a > place_b, a, b) AS node").distinct())
+    matches = verified(pairs, lines.select("node", "place", _word_set(F.col("line")).alias("elements")), percent)
+    return settle(matches.selectExpr("IF(of_a.place > of_b.place, a, b) AS node").distinct())
 
 
 def _rewritten(found: Column) -> Column:
@@ -172,8 +187,8 @@ def remove_similar_lines(docs: DataFrame, percent: int = 80, counters: int = 1 <
     so the earlier line may itself be removed. Words are compared unchanged. Adds `n_lines` (lines with a
     word), `n_removed`, `removed_lines` (numbered from 0) and `kept_text`.
 
-    Rarity comes from counting all words into a table of `counters` bytes, which every task holds. Words that
-    share a counter seem more frequent than they are; that costs time but cannot change the result.
+    Rarity comes from counting all words into a table of `counters` bytes, a power of two, which every task
+    holds. Words that share a counter seem too frequent, which costs time but cannot change the result.
 
     Lines without a word always stay, so empty texts stay empty and null texts null. Rows equal in `doc_id`
     and text are one document and get the same result; other ties are ordered by a hash of the text, and null
@@ -181,10 +196,10 @@ def remove_similar_lines(docs: DataFrame, percent: int = 80, counters: int = 1 <
     """
     if not 0 < percent <= 100:
         raise ValueError("The threshold must lie between 1 and 100 percent")
-    sets = _distinct_sets(docs, percent, counters)
-    matched = _later_matches(docs, sets, settle(_family_pairs(sets)), percent)
+    sets = _distinct_lines(docs, percent, counters)
+    matched = _later_matches(docs, sets, settle(_family_pairs(sets, percent)), percent)
 
-    marked = sets.drop("place").join(matched.withColumn("matched", F.lit(True)), "node", "left").fillna(False)
+    marked = sets.select("*", "place.seniority").join(matched.withColumn("matched", F.lit(True)), "node", "left")
     pairs = reduce(DataFrame.union, (settle(_candidate_pairs(marked, percent, turn)) for turn in range(_TURNS)))
     matched = matched.union(_later_matches(docs, sets, pairs.distinct(), percent))
 

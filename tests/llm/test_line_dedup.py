@@ -28,7 +28,7 @@ def brute_force(documents, percent):
     return [(*document, *results[document]) for document in documents]
 
 
-@pytest.mark.parametrize("percent, counters", [(80, 4_096), (55, 7)])
+@pytest.mark.parametrize("percent, counters", [(80, 4_096), (55, 8)])
 def test_removal_matches_brute_force(spark, without_broadcasts, percent, counters):
     rng = random.Random(percent)
     lines = [prose(rng, length, 400) for length in (1, 2, 4, 5, 6, 9, 10, 15, 20, 40, 90, 250)]
