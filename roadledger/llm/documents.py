@@ -78,10 +78,13 @@ def _sieve(wanted: DataFrame, key: Column) -> Column:
 
 
 def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The `wanted` rows, which have distinct `doc_key` and `doc_id`, each once and with its document's `text`."""
+    """The `wanted` rows, which have distinct `doc_key` and `doc_id`, each once and with its document's `text`.
+
+    Most other texts are sieved out before the join could shuffle them.
+    """
     key, wanted = ["doc_key", "seniority"], settle(wanted.withColumn("seniority", seniority()))
     texts = docs.select(document_key().alias("doc_key"), seniority().alias("seniority"), "text")
-    return texts.join(wanted, key).dropDuplicates(key)
+    return texts.where(_sieve(wanted, F.col("doc_key"))).join(wanted, key).dropDuplicates(key)
 
 
 def join_results(
