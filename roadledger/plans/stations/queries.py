@@ -5,7 +5,7 @@ Reports on the connector counts can take them from the `history_dir` of a backfi
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadledger.plans.stations import changes, places, quality, trends
+from roadledger.plans.stations import causes, changes, places, quality, trends
 from roadledger.plans.stations.history import load_history
 from roadledger.sources.tables import read_table
 
@@ -39,6 +39,11 @@ def station_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.snapshot_changes(_records(spark, data_dir))
 
 
+def connector_change_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each change in a connector type's count, split into stations added, removed, revised or moved by the cleaning."""
+    return causes.change_causes(_records(spark, data_dir))
+
+
 def station_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long stations stay listed, by fuel type and the pull in which they first appeared."""
     return changes.cohort_retention(_records(spark, data_dir))

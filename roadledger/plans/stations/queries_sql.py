@@ -218,3 +218,30 @@ links AS MATERIALIZED (
 )
 SELECT id, min(other) AS site_id, count(*) AS site_size FROM reach GROUP BY id
 """
+
+CHANGE_CAUSES = f"""
+WITH steps AS (
+    SELECT pulled_on, lag(pulled_on) OVER (ORDER BY pulled_on) AS previous_pull
+    FROM (SELECT DISTINCT pulled_on FROM station_records) QUALIFY previous_pull IS NOT NULL
+), counted AS (
+    SELECT pulled_on AS pull, id, ev_connector_types FROM ({screened_records_sql()})
+    WHERE reason IS NULL AND country IS NOT NULL
+), changes AS (
+    SELECT pulled_on, previous_pull, id, kind, sum(CASE WHEN pull = pulled_on THEN 1 ELSE -1 END) AS change
+    FROM (SELECT pull, id, unnest(ev_connector_types) AS kind FROM counted)
+    JOIN steps ON pull IN (pulled_on, previous_pull)
+    WHERE kind IS NOT NULL GROUP BY ALL HAVING change <> 0
+), explained AS (
+    SELECT *,
+        CASE WHEN id IS NULL THEN 'no_id'
+             WHEN NOT EXISTS (FROM station_records r WHERE r.id = c.id AND r.pulled_on = c.previous_pull) THEN 'added'
+             WHEN NOT EXISTS (FROM station_records r WHERE r.id = c.id AND r.pulled_on = c.pulled_on) THEN 'removed'
+             WHEN EXISTS (FROM counted k WHERE k.id = c.id AND k.pull = c.pulled_on)
+                 AND EXISTS (FROM counted k WHERE k.id = c.id AND k.pull = c.previous_pull) THEN 'revised'
+             ELSE 'cleaning' END AS cause
+    FROM changes c
+)
+SELECT pulled_on, kind AS ev_connector_types, cause, previous_pull,
+    sum(greatest(change, 0))::BIGINT AS gained, sum(greatest(-change, 0))::BIGINT AS lost
+FROM explained GROUP BY ALL
+"""
