@@ -11,7 +11,7 @@ import inspect
 import logging
 import os
 from collections.abc import Callable, Mapping, Sequence
-from datetime import date
+from datetime import date, datetime
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -21,7 +21,7 @@ from roadledger.jobs.counts import PULLS_PER_STEP
 from roadledger.session import build_session
 from roadledger.sinks.csv import csv_writer
 from roadledger.sinks.jdbc import JdbcWarehouse
-from roadledger.sources.http import Fetcher
+from roadledger.sources.http import COMPLAINTS_URL, Fetcher
 
 # How a query's parameter is given on the command line, if the query has it.
 _OPTIONS = {
@@ -30,6 +30,9 @@ _OPTIONS = {
     "strict": {"action": "store_true", "help": "abort on bad input instead of setting it aside"},
     "json_files": {"action": "store_true", "help": "the data folder holds one JSON file per response"},
     "infer_schema": {"action": "store_true", "help": "keep every key that occurs, documented or not"},
+    "keep_undocumented": {"action": "store_true", "help": "carry keys that the feed does not document into the detail"},
+    "base_url": {"default": COMPLAINTS_URL, "help": "the address of the complaint feed"},
+    "planned_at": {"type": datetime.fromisoformat, "help": "the time to stamp on the requests (default: now)"},
     "redo": {"type": date.fromisoformat, "nargs": "+", "default": (), "help": "finished pulls to compute again"},
     "pulls_per_step": {"type": int, "default": PULLS_PER_STEP, "help": "the most pulls that a stop may cost"},
     "history_dir": {"help": "read the connector counts from this table of a backfill instead of cleaning again"},

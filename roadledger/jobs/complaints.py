@@ -61,7 +61,7 @@ def export_complaints(
         lambda: export_counts(complaint_counts(detail), COMPLAINT_COUNTS, folder),
         lambda: write_csv(detail, f"{folder}/detail.csv"),
     )
-    return Export(counts, totals, quarantined, malformed).reported_in(folder, run_date)
+    return Export(counts, totals, quarantined, malformed).reported_in(folder, run_date, detail.columns)
 
 
 def run_complaints_job(

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.operators.pulls import Marks, as_notes, changed_pulls, of_pulls, pull_marks
-from roadledger.schemas import CountTable
+from roadledger.schemas import TEXT, CountTable, struct
 from roadledger.sinks.csv import write_csv
 from roadledger.sinks.journal import Journal
 from roadledger.sinks.parquet import read_stored, replace_slices, write_table
+from roadledger.sources.files import read_csv
 from roadledger.workspace import in_steps, scratch_scope
 
 log = logging.getLogger(__name__)
@@ -31,11 +32,11 @@ class Export:
     malformed_dates: DataFrame
     sparse_core_fields: tuple[str, ...] = ()
 
-    def reported_in(self, folder: str, run_date: date) -> Self:
-        """Log the run's figures and note them in the folder's journal."""
+    def reported_in(self, folder: str, run_date: date, detail_columns: list[str]) -> Self:
+        """Log the run's figures, and note them in the folder's journal along with the header of its detail."""
         report = {"run_date": run_date.isoformat(), **self.totals, "sparse_core_fields": self.sparse_core_fields}
         log.info("Exported to %s: %s", folder, report)
-        Journal(self.counts.sparkSession, folder).update(**report)
+        Journal(self.counts.sparkSession, folder).update(**report, detail_columns=detail_columns)
         return self
 
 
@@ -51,6 +52,12 @@ def exported_counts(spark: SparkSession, table: CountTable, folder: str) -> Data
     return spark.read.schema(table.schema).parquet(f"{folder}/counts.parquet")
 
 
+def exported_detail(spark: SparkSession, folder: str) -> DataFrame:
+    """The detail CSV of the last run into `folder`, as text. A header other than the one it wrote is an error."""
+    columns = Journal(spark, folder).read()["detail_columns"]
+    return read_csv(spark, f"{folder}/detail.csv", struct(**dict.fromkeys(columns, TEXT)))
+
+
 def replace_snapshots(counts: DataFrame, table: CountTable, path: str, days: Iterable[date]) -> None:
     """Replace the slices for `days` in a history table.
 
@@ -88,3 +95,8 @@ def backfill(
         finished |= as_notes(marks, pulls)
         journal.update(marks=finished)
     return read_stored(spark, path, table.schema)
+
+
+def backfilled_pulls(spark: SparkSession, path: str) -> list[date]:
+    """The pulls that `backfill` has finished in the table at `path`, even those that gave no rows."""
+    return sorted(map(date.fromisoformat, Journal(spark, path).read().get("marks", {})))

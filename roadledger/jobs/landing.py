@@ -1,7 +1,7 @@
-"""Getting a pull in: fetching it, planning its retries, unpacking it into raw tables and archiving it."""
+"""Getting a pull in: planning and fetching it and its retries, unpacking it into raw tables and archiving it."""
 
 from collections.abc import Callable, Mapping
-from datetime import date
+from datetime import date, datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -12,18 +12,42 @@ from roadledger.jobs.quarantine import quarantine_responses
 from roadledger.operators.columns import require_columns
 from roadledger.operators.counting import renumber
 from roadledger.operators.pulls import of_pulls
+from roadledger.plans.complaints.vehicles import VEHICLE_KEY
 from roadledger.plans.feeds.fields import infer_schema
 from roadledger.plans.feeds.outcomes import unanswered_requests
 from roadledger.plans.vehicles.economy import vehicle_table
 from roadledger.schemas import COMPLAINT, COMPLAINTS, FEEDS, STATION, STATION_CORE, STATIONS, VEHICLES, Feed
 from roadledger.sinks.journal import Journal
 from roadledger.sinks.parquet import read_stored, write_table
-from roadledger.sources.http import Fetcher, as_responses
+from roadledger.sources.http import COMPLAINTS_URL, Fetcher, as_responses, complaint_url
 from roadledger.sources.responses import as_pull, feed_records, stage_pull
 from roadledger.sources.tables import table_path
 from roadledger.workspace import in_steps, materialize, scratch_scope, side_by_side
 
 
+@scratch_scope()
+def plan_complaint_pull(
+    vehicles: DataFrame,
+    earlier_plan: DataFrame,
+    folder: str,
+    base_url: str = COMPLAINTS_URL,
+    planned_at: datetime | None = None,
+) -> DataFrame:
+    """Write a request for each of the distinct `vehicles` as the table `planned_requests` in `folder`.
+
+    Requests are numbered by make, model and model year, after those of the `earlier_plan`, and are planned now
+    unless a time is given. Returns the vehicles with their `request_id` and `url`, stored as `planned_vehicles`.
+    """
+    first_id = (earlier_plan.agg(F.max("request_id")).first()[0] or 0) + 1
+    numbered = renumber(vehicles.withColumn("request_id", F.struct(*VEHICLE_KEY)), "request_id", first_id)
+    addressed = numbered.withColumn("url", complaint_url(*VEHICLE_KEY, base_url))
+    stored = write_table(addressed, table_path(folder, "planned_vehicles"))
+    time = F.lit(planned_at) if planned_at else F.current_timestamp()
+    plan = stored.select("request_id", F.lit(COMPLAINTS.name).alias("feed"), "url", time.alias("planned_at"))
+    write_table(plan, table_path(folder, "planned_requests"))
+    return stored
+
+
 def land_pull(
     planned: DataFrame, data_dir: str, fetcher: Fetcher = Fetcher(), requests_per_step: int = 2_000
 ) -> DataFrame:

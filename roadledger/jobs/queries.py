@@ -5,22 +5,27 @@ their own there, so they can share it. A landed pull is dated `run_date`, or els
 """
 
 from collections.abc import Callable
-from datetime import date
+from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadledger.jobs import complaints, landing, masters, stations
-from roadledger.jobs.counts import PULLS_PER_STEP, backfill
-from roadledger.jobs.scheduled import ScheduledRun, interrupted_date
+from roadledger.jobs.catch_up import catch_up, loaded_snapshots
+from roadledger.jobs.counts import PULLS_PER_STEP, Export, backfill, exported_detail
+from roadledger.jobs.scheduled import Schedule
 from roadledger.operators.pulls import or_today
 from roadledger.plans.complaints.cleaning import complaint_history, landed_complaint_counts
 from roadledger.plans.complaints.quality import record_findings
 from roadledger.plans.complaints.sketches import SUMMARIES, distinct_estimates, pull_summaries
+from roadledger.plans.complaints.vehicles import known_vehicles
 from roadledger.plans.feeds.outcomes import last_attempts
+from roadledger.plans.feeds.undocumented import undocumented_values
 from roadledger.plans.stations.cleaning import connector_history, distinct_records, landed_connector_counts
 from roadledger.plans.stations.quality import field_findings
+from roadledger.plans.vehicles.economy import vehicle_documents, vehicle_table
 from roadledger.schemas import (
     COMPLAINT,
     COMPLAINT_COUNTS,
@@ -31,11 +36,12 @@ from roadledger.schemas import (
     STATION_CURRENT,
     STATIONS,
     Feed,
+    keeping_other_fields,
 )
 from roadledger.sinks.parquet import write_table
 from roadledger.sinks.warehouse import CatalogWarehouse, Warehouse
 from roadledger.sources.files import read_json_responses
-from roadledger.sources.http import Fetcher
+from roadledger.sources.http import COMPLAINTS_URL, Fetcher
 from roadledger.sources.tables import read_responses, read_table, table_path
 from roadledger.workspace import output_folder, side_by_side
 
@@ -51,6 +57,26 @@ def _bring_up_to_date(apply: Callable[[DataFrame], None], applied: list[date], r
     apply(records)
 
 
+def complaint_request_plan(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    base_url: str = COMPLAINTS_URL,
+    planned_at: datetime | None = None,
+) -> DataFrame:
+    """Plan the next complaint pull: a request for each vehicle asked for, complained of or rated for economy.
+
+    Nothing is fetched. The subfolder `next_pull` of the output is a data folder that `live_feed_fetch` can read.
+    """
+    vehicles = known_vehicles(
+        read_table(spark, data_dir, "complaint_records"),
+        read_table(spark, data_dir, "complaint_responses"),
+        vehicle_table(vehicle_documents(read_table(spark, data_dir, "vehicle_responses"))),
+    )
+    earlier_plan, folder = read_table(spark, data_dir, "planned_requests"), output_folder(spark, output_dir)
+    return landing.plan_complaint_pull(vehicles, earlier_plan, f"{folder}/next_pull", base_url, planned_at)
+
+
 def live_feed_fetch(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, fetcher: Fetcher = Fetcher()
 ) -> DataFrame:
@@ -145,10 +171,12 @@ def stations_job(
     warehouse: Warehouse | None = None,
     strict: bool = False,
     schema: StructType = STATION_CURRENT,
+    keep_undocumented: bool = False,
 ) -> DataFrame:
     """Clean the landed stations, export detail and connector counts per city, and load the counts."""
     responses, folder = read_table(spark, data_dir, "station_responses"), output_folder(spark, output_dir)
     target = or_today(run_date), f"{folder}/stations", _warehouse(spark, folder, warehouse)
+    schema = keeping_other_fields(schema) if keep_undocumented else schema
     return stations.run_stations_job(responses, *target, strict, schema=schema).counts
 
 
@@ -160,13 +188,39 @@ def complaints_job(
     warehouse: Warehouse | None = None,
     strict: bool = False,
     schema: StructType = COMPLAINT,
+    keep_undocumented: bool = False,
 ) -> DataFrame:
     """Clean the landed complaints, export detail and counts per component, and load the counts."""
     responses, folder = read_table(spark, data_dir, "complaint_responses"), output_folder(spark, output_dir)
     target = or_today(run_date), f"{folder}/complaints", _warehouse(spark, folder, warehouse)
+    schema = keeping_other_fields(schema) if keep_undocumented else schema
     return complaints.run_complaints_job(responses, *target, strict, schema).counts
 
 
+def undocumented_fields_export(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: date | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Export both feeds' detail with the keys that they do not document, and report what the CSV files hold of them."""
+    folder, run_date = output_folder(spark, output_dir), or_today(run_date)
+
+    def exported(feed: Feed, export: Callable[..., Export], id_column: str) -> DataFrame:
+        responses, target = read_table(spark, data_dir, feed.table), f"{folder}/{feed.name}"
+        export(responses, run_date, target, strict, schema=keeping_other_fields(feed.record))
+        values = undocumented_values(exported_detail(spark, target), id_column)
+        return values.select(F.lit(feed.name).alias("feed"), "*")
+
+    of_stations, of_complaints = side_by_side(
+        spark,
+        lambda: exported(STATIONS, stations.export_stations, "id"),
+        lambda: exported(COMPLAINTS, complaints.export_complaints, "odiNumber"),
+    )
+    return of_stations.union(of_complaints)
+
+
 def complaints_one_vehicle_job(
     spark: SparkSession,
     data_dir: str,
@@ -186,6 +240,19 @@ def complaints_one_vehicle_job(
     return complaints.run_complaints_job(responses, *target, strict).counts
 
 
+def _schedule(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    warehouse: Warehouse | None,
+    strict: bool,
+    clock: Callable[[], date],
+) -> Schedule:
+    folder = output_folder(spark, output_dir)
+    responses = (read_table(spark, data_dir, feed.table) for feed in (STATIONS, COMPLAINTS))
+    return Schedule(*responses, folder, _warehouse(spark, folder, warehouse), strict, clock)
+
+
 def scheduled_run(
     spark: SparkSession,
     data_dir: str,
@@ -194,17 +261,34 @@ def scheduled_run(
     warehouse: Warehouse | None = None,
     strict: bool = False,
     stop_after: str | None = None,
+    clock: Callable[[], date] = date.today,
 ) -> DataFrame:
     """Run or resume both jobs for one date, and report what each table has received.
 
     Without a `run_date`, an interrupted run is finished under its own date, even after midnight.
     """
-    folder = output_folder(spark, output_dir)
-    run_date = or_today(run_date or interrupted_date(spark, folder))
-    responses = (read_table(spark, data_dir, name) for name in ("station_responses", "complaint_responses"))
-    run = ScheduledRun(*responses, run_date, folder, _warehouse(spark, folder, warehouse), strict)
-    run.run(stop_after)
-    return run.summary()
+    return _schedule(spark, data_dir, output_dir, warehouse, strict, clock).advance(run_date, stop_after).summary()
+
+
+def consecutive_scheduled_runs(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: date | None = None,
+    warehouse: Warehouse | None = None,
+    strict: bool = False,
+    stop_after: str | None = None,
+    clock: Callable[[], date] = date.today,
+) -> DataFrame:
+    """Load every archived date that the database lacks, then the landed pull; returns the snapshots that it holds.
+
+    If the landed pull's run was interrupted, it is finished under its own date and no other begins.
+    """
+    schedule = _schedule(spark, data_dir, output_dir, warehouse, strict, clock)
+    archives = [read_table(spark, data_dir, name) for name in ("station_records", "complaint_records")]
+    load_archive = partial(catch_up, *archives, f"{schedule.folder}/archived_runs", schedule.warehouse)
+    schedule.advance(run_date, stop_after, before_new_run=load_archive)
+    return loaded_snapshots(schedule.warehouse)
 
 
 def scheduled_run_resume(

@@ -56,6 +56,27 @@ LOADED_CONNECTOR_COUNTS = f"({CONNECTOR_HISTORY}) UNION ALL ({LANDED_CONNECTOR_C
 
 LOADED_COMPLAINT_COUNTS = f"({COMPLAINT_HISTORY}) UNION ALL ({LANDED_COMPLAINT_COUNTS})"
 
+
+def _loaded_snapshots_sql(table: CountTable, history: str, landed: str) -> str:
+    return f"""
+    SELECT '{table.name}' AS target_table, {table.date_column} AS run_date, count(*) AS rows_loaded,
+        sum({table.count_column})::BIGINT AS count_total
+    FROM (
+        ({history}) UNION ALL
+        SELECT * FROM ({landed}) WHERE {table.date_column} NOT IN (
+            SELECT pulled_on FROM station_records UNION SELECT pulled_on FROM complaint_records
+        )
+    )
+    GROUP BY ALL
+    """
+
+
+LOADED_SNAPSHOTS = f"""
+{_loaded_snapshots_sql(CONNECTOR_COUNTS, CONNECTOR_HISTORY, LANDED_CONNECTOR_COUNTS)}
+UNION ALL
+{_loaded_snapshots_sql(COMPLAINT_COUNTS, COMPLAINT_HISTORY, LANDED_COMPLAINT_COUNTS)}
+"""
+
 STATION_DETAIL = f"SELECT * EXCLUDE ({', '.join(STATION_EXTRA.names)}) FROM ({CLEANED_STATIONS})"
 
 RECOUNTED_COMPLAINTS = f"""

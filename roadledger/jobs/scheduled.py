@@ -19,6 +19,7 @@ from roadledger.sinks.warehouse import Warehouse
 from roadledger.workspace import Folder
 
 _TOTALS = ("requests_used", "responses_quarantined", "records_read")
+_STEPS = ("export_stations", "load_stations", "export_complaints", "load_complaints")
 
 
 @dataclass(frozen=True)
@@ -29,11 +30,21 @@ class _Job:
     table: CountTable
 
 
-def interrupted_date(spark: SparkSession, folder: str) -> date | None:
-    """The latest run date in `folder`, if that run has finished some of its steps but not all."""
+def load_id_of(run_date: date) -> str:
+    """The name of a run date's loads. A table accepts each name once."""
+    return f"run-{run_date}"
+
+
+def unfinished_dates(spark: SparkSession, folder: str) -> list[date]:
+    """The dates of the runs in `folder` that have begun but not finished their last step, ascending."""
     days = [name for name in Folder(spark, folder).names() if re.fullmatch(r"\d{4}-\d\d-\d\d", name)]
-    finished = Journal(spark, f"{folder}/{days[-1]}").read() if days else {}
-    return date.fromisoformat(days[-1]) if finished and f"load_{COMPLAINTS.name}" not in finished else None
+    journals = {date.fromisoformat(day): Journal(spark, f"{folder}/{day}") for day in days}
+    return [day for day, journal in journals.items() if journal.exists() and _STEPS[-1] not in journal.read()]
+
+
+def _check_step(name: str | None) -> None:
+    if name is not None and name not in _STEPS:
+        raise ValueError(f"No step is called {name!r}; the steps are {', '.join(_STEPS)}")
 
 
 class ScheduledRun:
@@ -67,20 +78,19 @@ class ScheduledRun:
         return job.export(job.responses, self._run_date, f"{self._folder}/{job.feed.name}", self._strict).totals
 
     def _load(self, job: _Job) -> dict[str, str]:
-        load_id = f"run-{self._run_date}"
+        load_id = load_id_of(self._run_date)
         counts = exported_counts(self._spark, job.table, f"{self._folder}/{job.feed.name}")
         self._warehouse.append(job.table, counts, load_id)
         return {"load_id": load_id}
 
     def run(self, stop_after: str | None = None) -> None:
         """Carry out the unfinished steps, up to `stop_after` if given. A failure raises a StepError."""
-        steps = {}
-        for job in self._jobs:
-            steps[f"export_{job.feed.name}"] = partial(self._export, job)
-            steps[f"load_{job.feed.name}"] = partial(self._load, job)
-        if stop_after is not None and stop_after not in steps:
-            raise ValueError(f"No step is called {stop_after!r}; the steps are {', '.join(steps)}")
-        for name, step in steps.items():
+        _check_step(stop_after)
+        if not self._journal.exists():
+            # An empty entry fixes the date even if the very first step fails.
+            self._journal.update()
+        actions = (partial(action, job) for job in self._jobs for action in (self._export, self._load))
+        for name, step in zip(_STEPS, actions, strict=True):
             if name not in self._journal.read():
                 try:
                     self._journal.update(**{name: step()})
@@ -103,3 +113,42 @@ class ScheduledRun:
     def summary(self) -> DataFrame:
         """What each job has read, null before its export, and what its table holds for the run date."""
         return reduce(DataFrame.union, map(self._summary_of, self._jobs))
+
+
+@dataclass(frozen=True)
+class Schedule:
+    """The successive runs that share one output folder and one database."""
+
+    station_responses: DataFrame
+    complaint_responses: DataFrame
+    folder: str
+    warehouse: Warehouse
+    strict: bool = False
+    clock: Callable[[], date] = date.today
+
+    def _run_of(self, run_date: date) -> ScheduledRun:
+        responses = self.station_responses, self.complaint_responses
+        return ScheduledRun(*responses, run_date, self.folder, self.warehouse, self.strict)
+
+    def advance(
+        self,
+        run_date: date | None = None,
+        stop_after: str | None = None,
+        before_new_run: Callable[[], None] = lambda: None,
+    ) -> ScheduledRun:
+        """Carry out the run that is due, up to `stop_after`, once all other unfinished runs are finished.
+
+        Without a `run_date`, the latest unfinished run is due, so the landed pull is not loaded again under
+        another date. Only if there is none is the clock read, once.
+        """
+        _check_step(stop_after)
+        unfinished = unfinished_dates(self.station_responses.sparkSession, self.folder)
+        due = run_date or (unfinished[-1] if unfinished else self.clock())
+        for other in unfinished:
+            if other != due:
+                self._run_of(other).run()
+        if due not in unfinished:
+            before_new_run()
+        run = self._run_of(due)
+        run.run(stop_after)
+        return run

@@ -23,6 +23,7 @@ from roadledger.plans.stations.cleaning import (
     extra_fields,
     kept_stations,
     profile_pulls,
+    prune_other_fields,
     screen_records,
     sparse_fields,
     station_detail,
@@ -82,11 +83,12 @@ def export_stations(
     """Clean a landed pull and overwrite `detail.csv` and `counts.csv` in `folder`.
 
     Unusable responses and malformed dates are set aside there too. With `strict`, either ends the run
-    before any CSV is touched. Further fields of `schema` pass through to the detail.
+    before any CSV is touched. Further fields of `schema`, and each key in its `OTHER_FIELDS`, are extra
+    fields: unless they are mostly empty, they tell records apart and pass through to the detail.
     """
     spark = responses.sparkSession
     pull = stage_pull(responses, STATIONS, schema)
-    records = as_pull(pull.records, run_date)
+    records = prune_other_fields(as_pull(pull.records, run_date), rules)
     quarantined, totals, sparse = side_by_side(
         spark,
         lambda: quarantine_responses(pull.unusable, STATIONS, folder, run_date, strict),
@@ -102,7 +104,7 @@ def export_stations(
         lambda: write_csv(detail, f"{folder}/detail.csv"),
     )
     sparse_core = tuple(sorted(mostly_empty & _CORE))
-    return Export(counts, totals, quarantined, malformed, sparse_core).reported_in(folder, run_date)
+    return Export(counts, totals, quarantined, malformed, sparse_core).reported_in(folder, run_date, detail.columns)
 
 
 def run_stations_job(

@@ -69,6 +69,22 @@ def drop_sparse_columns(
     return rows.drop(*(row.field for row in sparse))
 
 
+def drop_sparse_keys(rows: DataFrame, name: str, max_missing: float = MAX_MISSING) -> DataFrame:
+    """Prune a map column as if each key were a column: a key goes if it is null or absent in too many rows.
+
+    Null values go too and keys are sorted, so maps that say the same become equal. This runs an aggregation
+    at once and collects the keys that stay, which are at most those of the widest row / (1 - `max_missing`).
+    """
+    blank = F.create_map().cast(rows.schema[name].dataType)
+    kept = F.map_filter(F.coalesce(column(name), blank), lambda _, value: value.isNotNull())
+    if max_missing < 1:
+        records, filled = rows.count(), rows.select(F.explode_outer(F.map_keys(kept)).alias("key")).dropna()
+        enough = filled.groupBy("key").count().where(records - F.col("count") <= max_missing * records)
+        dense = [row.key for row in enough.collect()]
+        kept = F.map_filter(kept, lambda key, _: key.isin(dense))
+    return rows.withColumn(name, F.map_from_entries(F.sort_array(F.map_entries(kept))))
+
+
 def profile_days(
     rows: DataFrame, names: Sequence[str], day: str, also: Column, max_missing: float = MAX_MISSING
 ) -> tuple[SparseColumns, dict[date, Any]]:

@@ -16,7 +16,7 @@ from roadledger.operators.counting import count_by
 from roadledger.operators.filters import filter_equals, require_not_null
 from roadledger.operators.nested import explode_list, flatten_struct, only_fields
 from roadledger.plans.complaints.current import PRODUCT
-from roadledger.schemas import COMPLAINT_COUNTS, COMPLAINTS
+from roadledger.schemas import COMPLAINT, COMPLAINT_COUNTS, COMPLAINTS, listed_record
 from roadledger.sources.responses import as_pull, feed_records
 
 DATE_FIELDS = ("dateOfIncident", "dateComplaintFiled")
@@ -31,8 +31,16 @@ def is_requested(product: Column) -> Column:
 
 
 def with_product_fields(records: DataFrame) -> DataFrame:
-    """One row per product, with its type, year, make and model beside the complaint's own fields."""
-    return flatten_struct(explode_list(records, "products"), "products", drop=("manufacturer", "size"))
+    """One row per product, with its type, year, make and model beside the complaint's own fields.
+
+    Undocumented fields of a product get the prefix `products.`, which keeps them apart from the complaint's.
+    """
+    entries, documented = explode_list(records, "products"), listed_record(COMPLAINT["products"]).names
+    fields = (
+        F.col("products")[name].alias(name if name in documented else f"products.{name}")
+        for name in entries.schema["products"].dataType.names
+    )
+    return flatten_struct(entries.withColumn("products", F.struct(*fields)), "products", drop=("manufacturer", "size"))
 
 
 def clean_complaints(records: DataFrame) -> DataFrame:

@@ -18,11 +18,25 @@ from roadledger.operators.columns import drop_columns, fill_nulls, require_colum
 from roadledger.operators.counting import count_by
 from roadledger.operators.dedup import dedup_rows
 from roadledger.operators.lookup import first_value_lookup
-from roadledger.operators.missing import MAX_MISSING, SparseColumns, blank_sparse_columns, nan_to_null, profile_days
+from roadledger.operators.missing import (
+    MAX_MISSING,
+    SparseColumns,
+    blank_sparse_columns,
+    drop_sparse_keys,
+    nan_to_null,
+    profile_days,
+)
 from roadledger.operators.nested import explode_list
 from roadledger.operators.pulls import Marks, pull_mark, value_of_pull
 from roadledger.operators.quantiles import exact_quantile
-from roadledger.schemas import CONNECTOR_COUNTS, STATION_CORE, STATION_CURRENT, STATION_DEPRECATED, STATIONS
+from roadledger.schemas import (
+    CONNECTOR_COUNTS,
+    OTHER_FIELDS,
+    STATION_CORE,
+    STATION_CURRENT,
+    STATION_DEPRECATED,
+    STATIONS,
+)
 from roadledger.sources.responses import as_pull, feed_records
 from roadledger.workspace import materialize
 
@@ -66,6 +80,15 @@ def extra_fields(records: DataFrame) -> list[str]:
     return [name for name in records.columns if name not in known]
 
 
+def prune_other_fields(pull: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Treat the keys in one pull's `OTHER_FIELDS`, if it has them, like columns: deprecated and sparse ones go."""
+    (name,) = OTHER_FIELDS.names
+    if name not in pull.columns:
+        return pull
+    current = F.map_filter(name, lambda key, _: ~key.isin(STATION_DEPRECATED.names))
+    return drop_sparse_keys(pull.withColumn(name, current), name, rules.max_missing)
+
+
 def repair_country(records: DataFrame) -> DataFrame:
     return set_where_in(records, "country", "CA", "state", CANADIAN_PROVINCES)
 

@@ -4,15 +4,18 @@ They give the same result on any day, and it is the one that the DuckDB statemen
 """
 
 from collections.abc import Callable
-from datetime import date
-from functools import wraps
+from datetime import date, timedelta
+from functools import partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roadledger.jobs import queries as jobs
+from roadledger.jobs.scheduled import unfinished_dates
 from roadledger.plans.stations import steps
 from roadledger.sinks import queries as sinks
+from roadledger.sinks.warehouse import Warehouse
 from roadledger.streaming import queries as streams
+from roadledger.workspace import output_folder
 
 LANDED_ON = date(2023, 11, 3)
 VEHICLE = {"make": "ZORVANE", "model": "RIDGEMOTH", "model_year": "2021"}
@@ -26,9 +29,20 @@ def _dated(job: Callable[..., DataFrame], **settings: str) -> Callable[..., Data
     return run
 
 
+def consecutive_scheduled_runs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Catch up on the archive, stop the landed pull's run after its first load, and resume it after midnight."""
+    folder = output_folder(spark, output_dir)
+    start = partial(jobs.consecutive_scheduled_runs, spark, data_dir, folder, warehouse=warehouse)
+    loaded = start(clock=lambda: LANDED_ON, stop_after="load_stations")
+    return start(clock=lambda: LANDED_ON + timedelta(days=1)) if unfinished_dates(spark, folder) else loaded
+
+
 stations_job = _dated(jobs.stations_job)
 complaints_job = _dated(jobs.complaints_job)
 complaints_one_vehicle_job = _dated(jobs.complaints_one_vehicle_job, **VEHICLE)
+undocumented_fields_export = _dated(jobs.undocumented_fields_export)
 vehicle_economy_job = _dated(jobs.vehicle_economy_job)
 stations_ingest = _dated(jobs.stations_ingest)
 complaints_ingest = _dated(jobs.complaints_ingest)

@@ -116,6 +116,31 @@ VEHICLE = struct(
 OTHER_FIELDS = struct(other_fields=MapType(TEXT, TEXT))
 
 
+def listed_record(field: StructField) -> StructType | None:
+    """The schema of the field's entries, if it is a list of records."""
+    entry = field.dataType.elementType if isinstance(field.dataType, ArrayType) else None
+    return entry if isinstance(entry, StructType) else None
+
+
+def _ending_in(schema: StructType, ending: StructType) -> StructType:
+    named = {
+        field.name: field.dataType if (entry := listed_record(field)) is None else ArrayType(_ending_in(entry, ending))
+        for field in schema
+        if field not in OTHER_FIELDS
+    }
+    return struct(struct(**named), ending)
+
+
+def keeping_other_fields(schema: StructType) -> StructType:
+    """The schema with `OTHER_FIELDS` in the record itself and in the entries of its lists of records."""
+    return _ending_in(schema, OTHER_FIELDS)
+
+
+def without_other_fields(schema: StructType) -> StructType:
+    """The part of a schema that names keys of the feed."""
+    return _ending_in(schema, struct())
+
+
 @dataclass(frozen=True)
 class Feed:
     """One web feed.

@@ -27,6 +27,10 @@ class Journal:
     def _entry(number: int) -> str:
         return f"{number:010d}.json"
 
+    def exists(self) -> bool:
+        """Whether there has been any update, even one without notes."""
+        return self._folder.exists(self._entry(max(self._last, 1)))
+
     def read(self) -> dict[str, Any]:
         """The current notes; empty before the first update."""
         while self._folder.exists(self._entry(self._last + 1)):

@@ -40,13 +40,12 @@ Transport = Callable[[str, Mapping[str, str], float], tuple[int, str]]
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _query(**parameters: Column) -> Column:
+def _with_query(base_url: str, parameters: Mapping[str, Column]) -> Column:
     pairs = (F.concat(F.lit(f"{name}="), F.url_encode(value.cast("string"))) for name, value in parameters.items())
-    return F.concat(F.lit("?"), F.concat_ws("&", *pairs))
+    return F.concat(F.lit(base_url + ("&" if "?" in base_url else "?")), F.concat_ws("&", *pairs))
 
 
-def _plan(wanted: DataFrame, feed: Feed, base_url: str, suffix: Column) -> DataFrame:
-    url = F.concat(F.lit(base_url), suffix)
+def _plan(wanted: DataFrame, feed: Feed, url: Column) -> DataFrame:
     request_id = F.col("request_id") if "request_id" in wanted.columns else F.shiftrightunsigned(F.xxhash64(url), 1)
     return wanted.select(
         request_id.cast("long").alias("request_id"),
@@ -63,18 +62,22 @@ def plan_station_requests(wanted: DataFrame, base_url: str = STATIONS_URL) -> Da
     """
     defaults = dict.fromkeys(("access", "fuel_type", "state"), F.lit("all"))
     given = {name: wanted[name] for name in wanted.columns if name != "request_id"}
-    return _plan(wanted, STATIONS, base_url, _query(**(defaults | given)))
+    return _plan(wanted, STATIONS, _with_query(base_url, defaults | given))
+
+
+def complaint_url(make: str, model: str, year: str, base_url: str = COMPLAINTS_URL) -> Column:
+    """The address that lists the complaints about the vehicle in the three named columns."""
+    return _with_query(base_url, dict(zip(_COMPLAINT_PARAMETERS, map(F.col, (make, model, year)))))
 
 
 def plan_complaint_requests(vehicles: DataFrame, base_url: str = COMPLAINTS_URL) -> DataFrame:
     """One request per row of `req_make`, `req_model` and `req_year`."""
-    parameters = {parameter: F.col(name) for parameter, name in _COMPLAINT_PARAMETERS.items()}
-    return _plan(vehicles, COMPLAINTS, base_url, _query(**parameters))
+    return _plan(vehicles, COMPLAINTS, complaint_url(*_COMPLAINT_PARAMETERS.values(), base_url))
 
 
 def plan_vehicle_requests(vehicles: DataFrame, base_url: str = VEHICLES_URL) -> DataFrame:
     """One request per `vehicle_id`."""
-    return _plan(vehicles, VEHICLES, base_url, F.format_string("/%d", "vehicle_id"))
+    return _plan(vehicles, VEHICLES, F.format_string("%s/%d", F.lit(base_url), "vehicle_id"))
 
 
 def asked_for(feed: Feed) -> list[Column]:

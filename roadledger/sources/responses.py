@@ -15,12 +15,12 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, IntegralType, MapType, StructType
+from pyspark.sql.types import ArrayType, DataType, IntegralType, MapType, StructField, StructType
 
 from roadledger.functions.names import column, computed_once
 from roadledger.operators.columns import stamp_snapshot
 from roadledger.operators.dedup import last_per_key
-from roadledger.schemas import OTHER_FIELDS, RECORD_NO, TEXT, Feed, struct
+from roadledger.schemas import OTHER_FIELDS, RECORD_NO, TEXT, Feed, listed_record, struct, without_other_fields
 from roadledger.workspace import materialize
 
 _STANDARD_JSON = {
@@ -70,15 +70,36 @@ def _typed_records(feed: Feed, record: DataType) -> Column:
     return F.coalesce(_read_records(feed, record), _salvage_records(feed, record))
 
 
-def _with_other_fields(feed: Feed, schema: StructType) -> Column:
-    """The body's records, each with a map of the keys that `schema` lacks."""
-    (other,) = OTHER_FIELDS
+def _last_values(members: Column) -> Column:
+    """A map that was read from JSON, with only the last value of a repeated key, as when records are read."""
+    entries, keys, size = F.map_entries(members), F.map_keys(members), F.size(members)
+    last = F.filter(entries, lambda entry, n: ~F.array_contains(F.slice(keys, n + 2, size), entry["key"]))
+    return F.when(F.size(F.array_distinct(keys)) == size, members).otherwise(F.map_from_entries(last))
+
+
+def _keeps_other_fields(schema: StructType | None) -> bool:
+    return any(field in OTHER_FIELDS or _keeps_other_fields(listed_record(field)) for field in schema or ())
+
+
+def _with_other_fields(records: Column, texts: Column, schema: StructType) -> Column:
+    """Complete a list of typed records from their JSON `texts`, wherever `schema` has `OTHER_FIELDS`."""
+    named = without_other_fields(schema).names
+
+    def value(field: StructField, record: Column, members: Column) -> Column:
+        if field in OTHER_FIELDS:
+            return _last_values(F.map_filter(members, lambda key, _: ~key.isin(named)))
+        if _keeps_other_fields(entry := listed_record(field)):
+            entries = F.from_json(_last_values(members)[field.name], ArrayType(TEXT))
+            return _with_other_fields(record[field.name], entries, entry)
+        return record[field.name]
 
     def completed(record: Column, text: Column) -> Column:
-        rest = F.map_filter(F.from_json(text, other.dataType), lambda key, _: ~key.isin(schema.names))
-        return record.withField(other.name, rest)
+        def fields(members: Column) -> Column:
+            return F.struct(*(value(field, record, members).alias(field.name) for field in schema))
+
+        return F.when(record.isNotNull(), F.transform(F.array(F.from_json(text, MapType(TEXT, TEXT))), fields)[0])
 
-    return F.zip_with(_typed_records(feed, schema), _read_records(feed, TEXT), completed)
+    return F.zip_with(records, texts, completed)
 
 
 def _quoted_numbers(feed: Feed, schema: StructType) -> list[str]:
@@ -110,11 +131,14 @@ def parse_as(responses: DataFrame, feed: Feed, record: DataType) -> DataFrame:
 def parse_responses(responses: DataFrame, feed: Feed, schema: StructType) -> DataFrame:
     """`parse_as` with a record schema. Absent keys and mistyped values are null.
 
-    Keys that the schema lacks are skipped, unless it has `OTHER_FIELDS`.
+    Keys that the schema lacks are skipped, unless it has `OTHER_FIELDS`; so may the entries of its lists.
     """
-    as_text, named = _quoted_numbers(feed, schema), [field for field in schema if field not in OTHER_FIELDS]
+    as_text, named = _quoted_numbers(feed, schema), without_other_fields(schema)
     typed = struct(**{field.name: TEXT if field.name in as_text else field.dataType for field in named})
-    return _parse(responses, (_with_other_fields if len(named) < len(schema) else _typed_records)(feed, typed))
+    records = _typed_records(feed, typed)
+    if _keeps_other_fields(schema):
+        records = _with_other_fields(records, _read_records(feed, TEXT), schema)
+    return _parse(responses, records)
 
 
 def response_outcomes(responses: DataFrame, feed: Feed) -> DataFrame:

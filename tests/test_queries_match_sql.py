@@ -41,6 +41,7 @@ STATED_AS = {
     sample_pull.connector_counts_db_load: jobs_sql.LOADED_CONNECTOR_COUNTS,
     sample_pull.complaint_counts_db_load: jobs_sql.LOADED_COMPLAINT_COUNTS,
     sample_pull.scheduled_run_resume: jobs_sql.RUN_SUMMARY,
+    sample_pull.consecutive_scheduled_runs: jobs_sql.LOADED_SNAPSHOTS,
     jobs.complaint_counts_from_csv: jobs_sql.RECOUNTED_COMPLAINTS,
     jobs.requests_to_retry: jobs_sql.UNANSWERED_REQUESTS,
     jobs.station_master_upsert: jobs_sql.STATION_MASTER,
@@ -59,6 +60,7 @@ STATED_AS = {
     stations.city_spelling_variants: stations_sql.SPELLING_VARIANTS,
     stations.state_fill_by_location: stations_sql.STATES_FROM_NEIGHBOURS,
     stations.station_snapshot_diff: stations_sql.SNAPSHOT_CHANGES,
+    stations.connector_change_causes: stations_sql.CHANGE_CAUSES,
     stations.connector_trend_by_city: stations_sql.CITY_TREND,
     stations.connector_trend_yearly: stations_sql.YEARLY_CONNECTOR_TREND,
     stations.connector_share_rollup: stations_sql.AREA_ROLLUP,
