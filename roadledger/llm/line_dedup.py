@@ -39,7 +39,7 @@ def _pieces(line: Column) -> Column:
 
 
 def _word_set(line: Column) -> Column:
-    return F.array_remove(F.array_distinct(_pieces(line)), "")
+    return F.array_except(_pieces(line), F.lit([""]))
 
 
 def _has_word(line: Column) -> Column:
@@ -48,7 +48,8 @@ def _has_word(line: Column) -> Column:
 
 def _frequency_levels(docs: DataFrame, counters: int) -> Column:
     """An array with the logarithm of each counter's total, where every word of the corpus adds to one counter."""
-    words = _lines(docs).select(F.explode_outer(_pieces(F.col("line"))).alias("word"))
+    as_one_line = docs.select(F.replace("text", F.lit("\n"), F.lit(" ")).alias("line"))
+    words = as_one_line.select(F.explode_outer(_pieces(F.col("line"))).alias("word"))
     hits = words.select(F.hash("word").bitwiseAND(counters - 1).alias("id")).union(docs.sparkSession.range(counters))
     numbered = F.sort_array(F.collect_list(F.col("id") * 128 + F.floor(2 * F.log2("count"))))
     levels = F.transform(numbered, lambda entry: (entry % 128).cast("byte"))
@@ -72,9 +73,9 @@ def _distinct_lines(docs: DataFrame, percent: int, counters: int) -> DataFrame:
     line, place = F.col("line"), F.struct(seniority().alias("seniority"), "doc_key", "line_no", "doc_id")
 
     def token(word: Column) -> Column:
-        level = F.col("levels")[word.bitwiseAND(counters - 1)]
+        level = F.col("levels")[word.bitwiseAND(counters - 1)].cast("long")
         # Spark sorts an array much faster if it knows that no element is null.
-        return F.coalesce(level * 2**32 + word, F.lit(0))
+        return F.coalesce(F.shiftleft(level, 32).bitwiseXOR(word), F.lit(0))
 
     def describe(hashes: Column) -> Column:
         low = _parity(F.filter(hashes, lambda word: word < 0))
@@ -172,7 +173,7 @@ def _rewritten(found: Column) -> Column:
                 (F.size(kept) + F.size(removed)).cast("long").alias("n_lines"),
                 F.size(removed).cast("long").alias("n_removed"),
                 removed.alias("removed_lines"),
-                F.when(F.col("text").isNotNull(), text).alias("kept_text"),
+                F.when(F.size(removed) > 0, text).otherwise(F.col("text")).alias("kept_text"),
             )
 
         return let(F.array_except(worded, kept), without)
