@@ -75,7 +75,7 @@ def _distinct_lines(docs: DataFrame, percent: int, counters: int) -> DataFrame:
     def token(word: Column) -> Column:
         level = F.col("levels")[word.bitwiseAND(counters - 1)].cast("long")
         # Spark sorts an array much faster if it knows that no element is null.
-        return F.coalesce(F.shiftleft(level, 32).bitwiseXOR(word), F.lit(0))
+        return F.coalesce(F.shiftleft(level, 32) + word, F.lit(0))
 
     def describe(hashes: Column) -> Column:
         low = _parity(F.filter(hashes, lambda word: word < 0))

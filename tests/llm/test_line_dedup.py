@@ -6,7 +6,7 @@ import random
 import pytest
 
 from roadledger.llm import scratch
-from roadledger.llm.line_dedup import remove_similar_lines
+from roadledger.llm.line_dedup import _distinct_lines, remove_similar_lines
 from tests.compare import assert_same_rows
 from tests.llm.corpus import collected, edited, frame, odd_documents, prose, with_clashing_columns, words_of
 
@@ -68,5 +68,12 @@ def test_a_large_family_is_not_expanded_into_pairs_and_no_python_runs(spark, mon
     assert not any(" AS levels#" in plan for plan, _ in steps[1:])
 
 
+def test_prefixes_hold_the_rare_words_of_a_line(spark):
+    common = " ".join(f"t{number}" for number in range(16))
+    docs = frame(spark, [(n, f"{common} a{n} b{n} c{n} d{n} e{n}") for n in range(40)])
+    tokens = [token for line in _distinct_lines(docs, 80, 1 << 16).collect() for token in line.prefix]
+    assert len(tokens) == len(set(tokens)) == 5 * 40
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     assert remove_similar_lines(frame(spark, []), counters=8).select(*COLUMNS).collect() == []
