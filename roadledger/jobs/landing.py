@@ -22,7 +22,11 @@ from roadledger.sinks.parquet import read_stored, write_table
 from roadledger.sources.http import COMPLAINTS_URL, Fetcher, as_responses, complaint_url
 from roadledger.sources.responses import as_pull, feed_records, stage_pull
 from roadledger.sources.tables import table_path
-from roadledger.workspace import in_steps, materialize, scratch_scope, side_by_side
+from roadledger.workspace import in_steps, materialize, paced_steps, scratch_scope, side_by_side
+
+_FIRST_STEP_REQUESTS = 2_000
+# Any step spends a second or two on its Spark jobs and retry pauses, which must stay a small part of it.
+_STEP_S = 30.0
 
 
 @scratch_scope()
@@ -49,22 +53,28 @@ def plan_complaint_pull(
 
 
 def land_pull(
-    planned: DataFrame, data_dir: str, fetcher: Fetcher = Fetcher(), requests_per_step: int = 2_000
+    planned: DataFrame, data_dir: str, fetcher: Fetcher = Fetcher(), requests_per_step: int | None = None
 ) -> DataFrame:
     """Make the planned requests that lack a usable response in `data_dir`, and append every attempt there.
 
-    Requests land in at least two steps of at most `requests_per_step`, so a stop or a lost task repeats only
-    part of one step. Returns this run's attempts, with the `error` of those that got no answer. New responses
-    are numbered after the stored ones.
+    Requests land in at least two steps, so a stop or a lost task repeats only part of one step. Steps start at
+    2,000 requests and grow while they take under half a minute, to a tenth of the pull at most. A given
+    `requests_per_step` is a fixed limit instead. Returns this run's attempts, with the `error` of those that got
+    no answer. New responses are numbered after the stored ones.
     """
     spark = planned.sparkSession
     paths = {feed: table_path(data_dir, feed.table) for feed in FEEDS}
     stored = {feed: read_stored(spark, path, feed.response) for feed, path in paths.items()}
     wanted = unanswered_requests(planned.select("request_id", "feed", "url"), stored)
     pending = materialize(renumber(wanted.withColumn("turn", F.struct("request_id", "feed")), "turn", 0))
+    all_turns = range(max(pending.count(), 1))
+    if requests_per_step is None:
+        turns_by_step = paced_steps(all_turns, _FIRST_STEP_REQUESTS, _STEP_S)
+    else:
+        turns_by_step = in_steps(all_turns, requests_per_step)
 
     newest, steps = reduce(DataFrame.union, (rows.select("response_id") for rows in stored.values())), []
-    for turns in in_steps(range(max(pending.count(), 1)), requests_per_step):
+    for turns in turns_by_step:
         first_id = (newest.agg(F.max("response_id")).first()[0] or 0) + 1
         newest = materialize(fetcher.fetch(pending.where(F.col("turn").between(turns[0], turns[-1])), first_id))
         writers = {path: as_responses(newest, feed).write.mode("append") for feed, path in paths.items()}

@@ -3,6 +3,7 @@
 import json
 import re
 import tempfile
+import time
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -130,12 +131,34 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _step_size(items: Sequence, at_most: int) -> int:
+    return max(min(at_most, (len(items) + 1) // 2), 1)
+
+
 def in_steps(items: Sequence, at_most: int) -> list[Sequence]:
     """Cut a job's items into steps of `at_most` and of no more than half of them, so that a stop never costs all."""
-    size = max(min(at_most, (len(items) + 1) // 2), 1)
+    size = _step_size(items, at_most)
     return [items[start : start + size] for start in range(0, len(items), size)]
 
 
+def paced_steps(
+    items: Sequence, at_first: int, step_s: float, clock: Callable[[], float] = time.monotonic
+) -> Iterator[Sequence]:
+    """Hand out a job's items in steps that take the caller about `step_s` seconds, going by the step before.
+
+    The first step is that of `in_steps(items, at_first)`, and only the last can be smaller. The pace may drop at
+    any time, so steps at most double, and do not grow beyond a tenth of the items.
+    """
+    size = least = _step_size(items, at_first)
+    start = 0
+    while start < len(items):
+        began = clock()
+        yield items[start : start + size]
+        start += size
+        growth = step_s / max(clock() - began, step_s / 2)
+        size = max(min(int(size * growth), len(items) // 10), least)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time, so that one fills the cores that another leaves idle.
 

@@ -17,6 +17,7 @@ from roadledger.schemas import COMPLAINTS, STATIONS, VEHICLES
 from roadledger.sources import http
 from roadledger.sources.responses import feed_records
 from roadledger.sources.tables import read_responses, read_table
+from roadledger.workspace import paced_steps
 from tests.builders import frame
 from tests.compare import assert_same_rows
 
@@ -129,6 +130,44 @@ def test_a_fetch_that_stops_half_way_calls_only_the_rest(spark, tiny_dir, tmp_pa
     assert landed() == len(urls)
 
 
+def test_a_large_pull_with_quick_answers_lands_whole_in_few_steps(spark, tmp_path):
+    plan = http.plan_vehicle_requests(spark.range(40_000).toDF("vehicle_id"))
+    attempts = land_pull(plan, str(tmp_path), http.Fetcher(transport=lambda *_: (200, "{}"), tasks=1))
+    landed = read_table(spark, str(tmp_path), VEHICLES.table)
+    assert sorted(row.vehicle_id for row in landed.select("vehicle_id").collect()) == list(range(40_000))
+    assert attempts.count() == landed.select("response_id").distinct().count() == 40_000
+    # One task writes one file per step.
+    assert 10 <= len(landed.inputFiles()) <= 12
+
+
+def test_a_given_step_size_does_not_grow(spark, tmp_path):
+    plan = http.plan_vehicle_requests(spark.range(120).toDF("vehicle_id"))
+    land_pull(plan, str(tmp_path), http.Fetcher(transport=lambda *_: (200, "{}"), tasks=1), requests_per_step=10)
+    landed = read_table(spark, str(tmp_path), VEHICLES.table)
+    assert_same_rows(landed.groupBy("_metadata.file_name").count().select("count"), [(10,)] * 12)
+
+
+@pytest.mark.parametrize(
+    ("items", "seconds_for", "sizes"),
+    [
+        (1_000, lambda item: 0, [10, 20, 40, 80] + [100] * 8 + [50]),
+        (1_000, lambda item: 1, [10, 20] + [30] * 32 + [10]),
+        (1_000, lambda item: 60, [10] * 100),
+        (1_000, lambda item: 0 if item < 150 else 60, [10, 20, 40, 80, 100] + [10] * 75),
+        (7, lambda item: 0, [4, 3]),
+        (0, lambda item: 0, []),
+    ],
+    ids=["quick", "steady", "slow", "slowing", "few", "none"],
+)
+def test_steps_follow_the_pace_of_the_work(items, seconds_for, sizes):
+    done, steps = [], []
+    for step in paced_steps(range(items), 10, 30, clock=lambda: sum(map(seconds_for, done))):
+        done += step
+        steps.append(len(step))
+    assert done == list(range(items))
+    assert steps == sizes
+
+
 def test_the_default_transport_unzips_bodies_and_returns_error_statuses(monkeypatch):
     def urlopen(request, timeout):
         if request.full_url.endswith("gone"):
