@@ -7,6 +7,7 @@ each from those on the path above it, once for all words that share the prefix.
 
 import json
 import re
+import sys
 from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -24,8 +25,12 @@ from roadledger.llm.batches import Columns, as_lists, batch_function, offsets_of
 from roadledger.llm.documents import valid_text, with_fields
 from roadledger.llm.words import split_words
 
-# A task forgets the encodings that it remembers once they are this many.
-_MAX_REMEMBERED = 400_000
+# A task forgets the encodings that it remembers once they take this much memory.
+_MAX_REMEMBERED_BYTES = 32 << 20
+# Longer runs, such as sentences in scripts without spaces, seldom recur and would crowd out the words that do.
+_MAX_REMEMBERED_LENGTH = 32
+# A text's words, ids and token names take about twice the memory that other work on it does.
+_BATCH_WEIGHT = 2
 
 # Byte-level vocabularies write these bytes as their own code point, and the others as U+0100 onwards.
 _PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
@@ -88,6 +93,21 @@ class MergeTable:
             yield word, tokens[::-1]
 
 
+class _Remembered(dict[str, bytes]):
+    """The ids of short runs that a task has already encoded."""
+
+    _bytes = 0
+
+    def add(self, run: str, ids: bytes) -> None:
+        if len(run) > _MAX_REMEMBERED_LENGTH:
+            return
+        if self._bytes > _MAX_REMEMBERED_BYTES:
+            self.clear()
+            self._bytes = 0
+        self[run] = ids
+        self._bytes += sys.getsizeof(run) + sys.getsizeof(ids)
+
+
 @dataclass(frozen=True)
 class WordBpe:
     """A tokenizer, defined in the JSON format of `tokenizers`, that drops white space and marks word ends.
@@ -115,8 +135,8 @@ class WordBpe:
         return cutter, merges, special, pa.array([names.get(number) for number in range(max(names) + 1)])
 
     @cached_property
-    def _remembered(self) -> dict[str, bytes]:
-        return {}
+    def _remembered(self) -> _Remembered:
+        return _Remembered()
 
     def _encode_runs(self, runs: list[str]) -> list[bytes]:
         """The ids of each run of non-space characters, as machine integers."""
@@ -129,14 +149,15 @@ class WordBpe:
                 yield from [special[part]] if part in special else (word for word, _ in cut(normalise(part)))
 
         known = self._remembered
-        if len(known) > _MAX_REMEMBERED:
-            known.clear()
         new = {run: tuple(words_of(run)) for run in runs if run not in known}
         packed = {number: array("i", [number]).tobytes() for number in special.values()}
         words = {word for parts in new.values() for word in parts} - packed.keys()
         packed.update((word, array("i", tokens).tobytes()) for word, tokens in merges.encode(words))
-        known.update((run, b"".join([packed[word] for word in parts])) for run, parts in new.items())
-        return [known[run] for run in runs]
+        fresh = {run: b"".join([packed[word] for word in parts]) for run, parts in new.items()}
+        encoded = [fresh[run] if run in fresh else known[run] for run in runs]
+        for run, ids in fresh.items():
+            known.add(run, ids)
+        return encoded
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         runs = split_words(texts)
@@ -166,13 +187,13 @@ def encode(docs: DataFrame, tokenizer: WordBpe) -> DataFrame:
     A null or empty text has no tokens, and a special token's name in a text is that token. Only the text is
     read, so repeated rows get equal results and other columns pass through. An empty table gives an empty result.
     """
-    to_ids = batch_function(lambda texts: {"token_ids": tokenizer.encode(texts)}, "token_ids array<int>")
+    to_ids = batch_function(lambda texts: {"token_ids": tokenizer.encode(texts)}, "token_ids array<int>", _BATCH_WEIGHT)
     return with_fields(docs, to_ids(valid_text()))
 
 
 def decode(rows: DataFrame, tokenizer: WordBpe) -> DataFrame:
     """Add the `decoded` form of `token_ids`: their names, joined by spaces. Null and unknown ids are left out."""
-    to_text = batch_function(lambda ids: {"decoded": tokenizer.decode(ids)}, "decoded string")
+    to_text = batch_function(lambda ids: {"decoded": tokenizer.decode(ids)}, "decoded string", _BATCH_WEIGHT)
     return with_fields(rows, to_text("token_ids"))
 
 
@@ -181,5 +202,5 @@ def encode_and_decode(docs: DataFrame, tokenizer: WordBpe) -> DataFrame:
 
     The ids are packed as training shards hold them, as little-endian unsigned 32-bit integers.
     """
-    both = batch_function(tokenizer.round_trip, "n_tokens long, packed_ids binary, decoded string")
+    both = batch_function(tokenizer.round_trip, "n_tokens long, packed_ids binary, decoded string", _BATCH_WEIGHT)
     return with_fields(docs, both(valid_text()))

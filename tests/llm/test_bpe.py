@@ -2,6 +2,7 @@
 
 import random
 import struct
+import sys
 
 import pyarrow as pa
 import pytest
@@ -10,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from roadledger.llm import bpe
 from roadledger.llm.bpe import MergeTable, WordBpe, decode, encode, encode_and_decode
 from tests.compare import assert_same_rows
 from tests.llm.corpus import collected, frame, odd_documents, vocabulary_file, with_clashing_columns
@@ -57,6 +59,28 @@ def test_a_shared_prefix_is_traversed_once(tokenizer, monkeypatch):
     assert len(visits) == len("inter" "na" "va") + 3
 
 
+def remembered_bytes(tokenizer):
+    return sum(sys.getsizeof(run) + sys.getsizeof(ids) for run, ids in tokenizer._remembered.items())
+
+
+def test_texts_without_spaces_do_not_pile_up_in_memory(tokenizer, library):
+    # The texts are random ideographs, made up for the test.
+    rng, own = random.Random(5), WordBpe(tokenizer.definition)
+    for _ in range(20):
+        text = "again " + "".join(map(chr, rng.choices(range(0x4E00, 0x9FA5), k=1_000)))
+        assert own.encode(pa.array([text])).to_pylist() == [ids_of(library, text)]
+    assert list(own._remembered) == ["again"]
+
+
+def test_remembered_words_stay_within_their_bytes_and_forgetting_changes_no_id(tokenizer, library, monkeypatch):
+    monkeypatch.setattr(bpe, "_MAX_REMEMBERED_BYTES", 10_000)
+    own = WordBpe(tokenizer.definition)
+    for first in range(0, 2_000, 200):
+        text = " ".join(f"word{number}" for number in range(first, first + 400))
+        assert own.encode(pa.array([text])).to_pylist() == [ids_of(library, text)]
+        assert 0 < remembered_bytes(own) < 10_200
+
+
 def test_the_jobs_match_the_library(spark, tokenizer, library, small_batches):
     documents = [*enumerate(TRICKY), *odd_documents(100)]
     docs = with_clashing_columns(frame(spark, documents), "token_ids", "decoded")
