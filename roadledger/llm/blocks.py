@@ -35,6 +35,18 @@ def array_of(table: pa.Table, name: str) -> pa.Array:
     return table[name].combine_chunks()
 
 
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """A stable `np.argsort` of some unsigned keys, in about linear time if they are spread evenly, as hashes are.
+
+    NumPy sorts 16-bit numbers by radix. The first two such digits in which the keys differ put nearly all of
+    them in place, which leaves little to do for the merge sort that follows.
+    """
+    leading = keys - keys.min()
+    leading = (leading >> max(int(leading.max()).bit_length() - 32, 0)).astype(np.uint32)
+    nearly = np.lexsort([leading.astype(np.uint16), (leading >> 16).astype(np.uint16)])
+    return nearly[np.argsort(keys[nearly], kind="stable")]
+
+
 def _block_numbers(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     filled = 0
     for sizes in batches:
@@ -67,7 +79,7 @@ def _requests(block: int, keys: np.ndarray, values: np.ndarray, shards: int) ->
 def _answers(requests: pa.Table, combine: np.ufunc) -> pa.Table:
     parts = [np.frombuffer(part, np.uint64) for part in requests["keys"].to_pylist()]
     keys, values = np.concatenate(parts), _unpacked(requests["values"])
-    order = np.argsort(keys)
+    order = stable_order(keys)
     firsts = np.flatnonzero(run_starts(keys[order]))
     totals = combine.reduceat(values[order], firsts)
     changes = np.empty_like(values)

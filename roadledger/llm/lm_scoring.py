@@ -19,8 +19,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.llm.batches import Columns, run_sums
-from roadledger.llm.blocks import Blocks, array_of, changes_of
+from roadledger.llm.batches import Columns, run_starts, run_sums
+from roadledger.llm.blocks import Blocks, array_of, changes_of, stable_order
 from roadledger.llm.scratch import releasing_shuffles
 from roadledger.llm.words import scramble, split_words
 
@@ -32,6 +32,28 @@ _MAX_ITERATIONS, _TOLERANCE = 500, 1e-7
 _RESULT = "n_tokens long, n_known long, train_tokens long, base_score double, score double, perplexity double"
 
 
+@dataclass(frozen=True)
+class _Ngrams:
+    """A block's `distinct` n-gram hashes, ascending, and their training `counts` in it.
+
+    `places` lists the tokens by the n-gram that ends at them, ties in text order, and `numbers` says which that is.
+    """
+
+    distinct: np.ndarray
+    counts: np.ndarray
+    places: np.ndarray
+    numbers: np.ndarray
+
+    @classmethod
+    def of(cls, keys: np.ndarray, training: np.ndarray) -> "_Ngrams":
+        places = stable_order(keys)
+        keys = keys[places]
+        starts = run_starts(keys)
+        numbers = np.cumsum(starts) - 1
+        counts = np.bincount(numbers[training[places]], minlength=numbers[-1] + 1)
+        return cls(keys[starts], counts, places, numbers)
+
+
 @dataclass(frozen=True)
 class _Tokens:
     """The token hashes of a block, where each document's tokens start, and which tokens are training data."""
@@ -47,26 +69,34 @@ class _Tokens:
         offsets = words.offsets + np.arange(len(words.offsets))
         return cls(hashes, offsets, np.repeat(block["tag"].to_numpy(), np.diff(offsets)))
 
-    def ngrams(self, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The distinct n-gram hashes, their training counts in the block, and which one ends at each token."""
+    def keys(self, order: int) -> np.ndarray:
+        """The hash of the n-gram that ends at each token."""
         keys = self.hashes
         for _ in range(order - 1):
             contexts = np.roll(keys, 1)
             contexts[self.offsets[:-1]] = _START
             keys = scramble(contexts) + self.hashes
-        distinct, numbers = np.unique(keys, return_inverse=True)
-        return distinct, np.bincount(numbers[self.training], minlength=len(distinct)), numbers
+        return keys
+
+    def ngrams(self, order: int) -> _Ngrams:
+        return _Ngrams.of(self.keys(order), self.training)
 
     def counts(self, order: int, answers: pa.Table, deleted: bool) -> np.ndarray:
         """The corpus count of the n-gram that ends at each token; if `deleted`, without its own document."""
-        distinct, counts, numbers = self.ngrams(order)
-        counts = (counts + changes_of(answers.filter(answers["order"].to_numpy() == order)))[numbers]
+        ngrams = self.ngrams(order)
+        found = (ngrams.counts + changes_of(answers.filter(answers["order"].to_numpy() == order)))[ngrams.numbers]
         if deleted:
-            owners = np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.offsets))
-            _, places, own = np.unique(owners * len(distinct) + numbers, return_inverse=True, return_counts=True)
-            counts -= own[places] * self.training
+            found -= self._own_counts(ngrams)
+        counts = np.empty_like(found)
+        counts[ngrams.places] = found
         return counts
 
+    def _own_counts(self, ngrams: _Ngrams) -> np.ndarray:
+        """What its own document adds to the count at each of the `places`, where a document's repeats are adjacent."""
+        owners = np.repeat(np.arange(len(self.offsets) - 1, dtype=np.int32), np.diff(self.offsets))
+        runs = np.cumsum(run_starts(ngrams.numbers, owners[ngrams.places]))
+        return np.bincount(runs)[runs] * self.training[ngrams.places]
+
     def estimates(self, counts: Sequence[np.ndarray], total: np.ndarray | int) -> tuple[np.ndarray, list[np.ndarray]]:
         """The bucket of each token, and its maximum-likelihood estimates from order 1 upwards."""
         buckets, estimates = np.zeros(len(self.hashes), np.int64), []
@@ -143,8 +173,11 @@ class _Mixture:
 
 
 def _count_ngrams(blocks: Blocks, order: int) -> DataFrame:
-    answers = blocks.exchange(lambda block: _Tokens.of(block).ngrams(order)[:2], np.add)
-    return answers.withColumn("order", F.lit(order))
+    def counted(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        ngrams = _Tokens.of(block).ngrams(order)
+        return ngrams.distinct, ngrams.counts
+
+    return blocks.exchange(counted, np.add).withColumn("order", F.lit(order))
 
 
 def _fit_mixture(blocks: Blocks, answers: DataFrame, order: int) -> _Mixture:

@@ -3,11 +3,14 @@
 import math
 import random
 from collections import Counter, defaultdict
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from roadledger.llm import blocks, lm_scoring
 from roadledger.llm.lm_scoring import score_documents
 from tests.compare import assert_same_rows
 from tests.llm.corpus import collected, frame, lower_ascii, odd_documents, with_clashing_columns, words_of
@@ -83,6 +86,24 @@ def test_scores_match_brute_force(spark, small_batches, order):
     assert {row[:2]: row[-1] for row in found} == pytest.approx({row[:2]: row[-1] for row in expected}, rel=0.03)
 
 
+@pytest.mark.parametrize("order", [1, 2, 3])
+def test_counts_without_the_own_document_are_exact_and_take_one_sort(monkeypatch, order):
+    texts = [text for _, text in odd_documents(1, long_words=300)]
+    training = [number % 4 != 3 for number in range(len(texts))]
+    counts, _ = tally([text for text, trains in zip(texts, training) if trains], order)
+    expected = []
+    for text, trains in zip(texts, training):
+        own, _ = tally([text] * trains, order)
+        expected += [counts[event[-1]] - own[event[-1]] for event in events(text, order)]
+
+    tokens = lm_scoring._Tokens.of(pa.table({"text": texts, "tag": training}))
+    ngrams = tokens.ngrams(order)
+    answers = blocks._answers(blocks._requests(0, ngrams.distinct, ngrams.counts, shards=1), np.add)
+    monkeypatch.setattr(lm_scoring, "stable_order", sort := Mock(wraps=blocks.stable_order))
+    assert list(tokens.counts(order, answers.append_column("order", [[order]]), deleted=True)) == expected
+    assert sort.call_count == 1
+
+
 def test_held_out_text_beats_its_shuffled_words_and_the_unigram_base(spark):
     rng = random.Random(5)
     texts = [chain_text(rng, 100) for _ in range(200)]
