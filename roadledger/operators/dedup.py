Shuffle a digest to find repeats in station_rejects

Symptom: station_rejects wrote and read 557 MB of shuffle for 45 MB of station records.
Evidence: Whole records were shuffled twice: 228 MB to find repeats and 272 MB to give the rejects their raw fields. After the first of these, the rules read only six fields.
Fix: dedup_rows can be told which columns are only compared, and sends those as one SHA-256 digest. The station screening names the fields that neither its rules nor its caller read. Copies are still combined before the shuffle, and nothing more is broadcast.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 603 -> 632 s, shuffle 5.67 -> 4.24 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 1.36 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 537 -> 268 MB; at 6 GB of input CPU 2656 -> 2186 s, shuffle 34.17 -> 25.67 GB, spill 13.36 -> 0.00 GB, read 8.20 -> 8.20 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 919 -> 537 MB; with hot keys, at 1 GB of input CPU 669 -> 611 s, shuffle 5.71 -> 4.26 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 1.36 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 570 -> 268 MB.

@@ -4,14 +4,28 @@ These are aggregations rather than windows. Each task reduces its own rows befor
 key that holds most of a table sends one row per task.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DoubleType,
+    LongType,
+    MapType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
 
 from roadledger.functions.names import ColumnOrName, column
 
+# Types in which different values never give the same text.
+_EXACT_AS_TEXT = (StringType(), LongType(), DoubleType(), BooleanType())
+
 
 def _can_group(kind: DataType) -> bool:
     if isinstance(kind, ArrayType):
@@ -21,24 +35,40 @@ def _can_group(kind: DataType) -> bool:
     return not isinstance(kind, (MapType, VariantType))
 
 
-def dedup_rows(rows: DataFrame, order: str) -> DataFrame:
+def _digest(fields: Sequence[StructField]) -> Column:
+    """The SHA-256 of the fields as text. Their lengths go in too, so nulls and field boundaries count."""
+    # Adding zero turns -0.0 into 0.0, which it equals.
+    values = [column(field.name) + 0.0 if field.dataType == DoubleType() else column(field.name) for field in fields]
+    texts = [value.cast("string") for value in values]
+    lengths = [F.coalesce(F.octet_length(text), F.lit(-1)) for text in texts]
+    return F.unhex(F.sha2(F.concat_ws(",", *lengths, *texts), 256))
+
+
+def dedup_rows(rows: DataFrame, order: str, compare_only: Collection[str] = ()) -> DataFrame:
     """Keep the first of the rows that are equal in all columns but `order`, and add their `copies`.
 
     Null equals null, and list order matters. Maps and variants are compared as JSON text.
+
+    Columns in `compare_only` tell rows apart like the others, but are left out of the result. Their texts,
+    numbers and flags are therefore shuffled as a single SHA-256 digest.
     """
     compared = [field for field in rows.schema if field.name != order]
     as_json = [field.name for field in compared if not _can_group(field.dataType)]
+    digested = [field for field in compared if field.name in compare_only and field.dataType in _EXACT_AS_TEXT]
+    whole = [column(field.name) for field in compared if field.name not in as_json and field not in digested]
     # Grouping by one struct is faster than grouping by many columns.
-    plain = F.struct(*(column(field.name) for field in compared if field.name not in as_json)).alias("_plain")
+    keys = [F.struct(*whole).alias("_plain"), *(F.to_json(column(name)) for name in as_json)]
+    if digested:
+        keys.append(_digest(digested).alias("_digest"))
     return (
-        rows.groupBy(plain, *(F.to_json(column(name)) for name in as_json))
+        rows.groupBy(*keys)
         .agg(
             F.min(column(order)).alias(order),
             F.count("*").alias("copies"),
             *(F.min_by(column(name), column(order)).alias(name) for name in as_json),
         )
         .select("*", "_plain.*")
-        .select(*map(column, rows.columns), "copies")
+        .select(*(column(name) for name in rows.columns if name not in compare_only), "copies")
     )
 
 

@@ -4,6 +4,7 @@ Input records have `pulled_on`, an orderable `record_no` and at least the core s
 other column counts as an extra field. Each pull is cleaned on its own, but all pulls share one plan.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
@@ -50,6 +51,9 @@ DATE_PARSERS = {
     "updated_at": parse_wall_clock,
 }
 
+# The fields that the repairs and the rules for dropping a record read.
+_SCREENED_FIELDS = ("country", "state", "city", "access_code", "ev_level2_evse_num", "fuel_type_code")
+
 
 @dataclass(frozen=True)
 class CleaningRules:
@@ -106,9 +110,12 @@ def sparse_fields(records: DataFrame, fields: list[str], rules: CleaningRules =
 
 
 def distinct_records(
-    records: DataFrame, rules: CleaningRules = DEFAULT_RULES, sparse: SparseColumns | None = None
+    records: DataFrame,
+    rules: CleaningRules = DEFAULT_RULES,
+    sparse: SparseColumns | None = None,
+    compare_only: Collection[str] = (),
 ) -> DataFrame:
-    """The first of each pull's equal records, with its `copies`.
+    """The first of each pull's equal records, with its `copies` and without the fields in `compare_only`.
 
     Deprecated fields are dropped and the pull's sparse extra fields blanked before comparing. A caller
     that already knows the `sparse_fields` can pass them in, here and below, to save a pass.
@@ -118,7 +125,7 @@ def distinct_records(
     sparse = sparse_fields(records, extras, rules) if sparse is None else sparse
     sparse_extras = {pull: fields.intersection(extras) for pull, fields in sparse.items()}
     current = nan_to_null(drop_columns(records, STATION_DEPRECATED.names, strict=False))
-    return dedup_rows(blank_sparse_columns(current, sparse_extras, "pulled_on"), "record_no")
+    return dedup_rows(blank_sparse_columns(current, sparse_extras, "pulled_on"), "record_no", compare_only)
 
 
 def screen_records(
@@ -130,7 +137,8 @@ def screen_records(
     pass the rules before it. The cut and the result both read those, so they are computed at once and
     stored, narrowed to `fields`.
     """
-    distinct = repair_country(distinct_records(records, rules, sparse))
+    compare_only = set(records.columns) - {"record_no", "pulled_on", *_SCREENED_FIELDS, *fields}
+    distinct = repair_country(distinct_records(records, rules, sparse, compare_only))
     # A city's first record is never a repeat, so the raw table gives the same states with less work.
     city = ["pulled_on", "city"]
     placed = first_value_lookup(distinct, city, "state", "record_no", rules.overwrite_state, source=records)

@@ -192,6 +192,26 @@ def test_rejects_and_kept_records_add_up_to_the_input(spark, awkward_dir, tmp_pa
     assert rejects.drop("reason").exceptAll(records).isEmpty()
 
 
+def test_rejects_keep_their_raw_fields_with_null_and_repeated_ids(spark, tmp_path):
+    given = [
+        (station(zip="1", latitude=0.0), None),
+        (station(zip="1", latitude=-0.0, ng_psi="3600", ev_pricing="free"), "duplicate"),
+        (station(zip="", latitude=0.0), None),
+        (station(latitude=0.0), None),
+        (station(id=None, zip="1", latitude=float("nan")), None),
+        (station(id=None, zip="1"), "duplicate"),
+        (station(city=None, zip="1", latitude=1.0), "bad_city"),
+        (station(city=None, zip="1", latitude=1.0), "duplicate"),
+        ({}, "no_access"),
+        (GIANT, "outlier"),
+        (GIANT | {"id": 98}, "outlier"),
+    ]
+    records = table(spark, "station_records", [record for record, _ in given])
+    raw = records.orderBy("record_no").collect()
+    expected = [(*row, reason) for row, (_, reason) in zip(raw, given) if reason]
+    assert_same_rows(stations.account_for_rejects(records, str(tmp_path)), expected)
+
+
 def test_findings_are_stored_with_the_offending_value(spark, tmp_path):
     data_dir = land(
         tmp_path / "data",

@@ -1,15 +1,17 @@
 """Properties of the physical plans on which the running time at scale depends."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from roadledger.jobs.complaints import of_vehicle
-from roadledger.jobs.stations import backfill_connector_counts
+from roadledger.jobs.stations import account_for_rejects, backfill_connector_counts
 from roadledger.plans.complaints import queries as complaints
 from roadledger.plans.complaints.cleaning import landed_complaint_counts
 from roadledger.plans.complaints.steps import archived_complaint_counts
+from roadledger.plans.stations import cleaning
 from roadledger.plans.stations import queries as stations
 from roadledger.plans.stations.cleaning import distinct_records
 from roadledger.sources.tables import read_table
@@ -54,6 +56,17 @@ def test_deprecated_and_always_sparse_fields_are_never_read(spark, sample_dir, p
     assert "zip" in fields_read(plan) and not {"ng_psi", "intersection_directions"} & fields_read(plan)
 
 
+def test_rejects_are_found_without_shuffling_the_fields_that_no_rule_reads(spark, tiny_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(cleaning, "repair_country", repair := Mock(wraps=cleaning.repair_country))
+    account_for_rejects(read_table(spark, tiny_dir, "station_records"), str(tmp_path))
+    (distinct,) = repair.call_args.args
+    node = distinct._jdf.queryExecution().executedPlan().initialPlan()
+    while node.nodeName() != "Exchange":
+        node = node.children().head()
+    shuffled = set(re.findall(r"(\w+):", node.schema().catalogString()))
+    assert "city" in shuffled and not {"id", "street_address", "station_phone", "latitude"} & shuffled
+
+
 def test_a_station_backfill_reads_each_record_three_times(spark, sample_dir, tmp_path, without_broadcasts):
     records, reads = read_table(spark, sample_dir, "station_records"), spark.sparkContext.accumulator(0)
 
