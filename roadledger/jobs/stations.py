@@ -4,7 +4,8 @@ import logging
 from collections import defaultdict
 from collections.abc import Iterable
 from datetime import date
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,11 +17,13 @@ from roadledger.operators.missing import SparseColumns
 from roadledger.operators.pulls import of_pulls
 from roadledger.operators.rules import findings
 from roadledger.plans.stations.cleaning import (
+    DATE_PARSERS,
     DEFAULT_RULES,
     CleaningRules,
     connector_counts,
     connector_history,
     extra_fields,
+    format_stations,
     kept_stations,
     profile_pulls,
     prune_other_fields,
@@ -30,11 +33,11 @@ from roadledger.plans.stations.cleaning import (
 )
 from roadledger.plans.stations.quality import date_rules, field_profile
 from roadledger.schemas import CONNECTOR_COUNTS, STATION_CORE, STATION_CURRENT, STATION_DEPRECATED, STATIONS
-from roadledger.sinks.csv import csv_writer, write_csv
+from roadledger.sinks.csv import csv_writer, one_open_file_per_slice, write_csv
 from roadledger.sinks.parquet import Writer, parquet_writer, replace_slices, write_table
 from roadledger.sinks.warehouse import Warehouse
 from roadledger.sources.responses import as_pull, stage_pull
-from roadledger.workspace import scratch_scope, side_by_side
+from roadledger.workspace import materialize, scratch_scope, side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -135,6 +138,20 @@ def backfill_connector_counts(
     return backfill(records, count, CONNECTOR_COUNTS, path, redo, pulls_per_step, marks)
 
 
+def _store_formatted(kept: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Format the kept stations once. Returns them as stored, and the raw dates of those with a malformed one.
+
+    A file has its rows in the order of the pulls and those with a malformed date last, so that readers of
+    either skip the Parquet pages of the rest.
+    """
+    malformed = reduce(or_, (rule.broken for rule in date_rules()))
+    raw_dates = F.when(F.col("_malformed"), F.struct(*DATE_PARSERS))
+    noted = kept.withColumn("_malformed", malformed).withColumn("_raw_dates", raw_dates)
+    stored = materialize(format_stations(noted).sortWithinPartitions("_malformed", "monthYearHistory"))
+    misdated = stored.where("_malformed").select("record_no", "monthYearHistory", "id", "_raw_dates.*")
+    return stored.drop("_malformed", "_raw_dates"), misdated
+
+
 def export_archived_detail(
     records: DataFrame, folder: str, strict: bool = False, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:
@@ -143,11 +160,12 @@ def export_archived_detail(
     Each pull's files have the extra fields that this pull keeps.
     """
     sparse = _profile_fields(records, rules)
-    kept = kept_stations(records, rules, sparse)
-    _report_malformed_dates(kept, folder, strict)
-    detail = station_detail(kept)
+    kept, misdated = _store_formatted(kept_stations(records, rules, sparse))
+    _report_malformed_dates(misdated, folder, strict)
+    detail = station_detail(kept, formatted=True)
     by_pull = detail.withColumn("pulled_on", F.col("monthYearHistory"))
-    _write_pruned_pulls(by_pull, sparse, f"{folder}/detail.csv", csv_writer)
+    with one_open_file_per_slice(records.sparkSession):
+        _write_pruned_pulls(by_pull, sparse, f"{folder}/detail.csv", csv_writer)
     return detail
 
 

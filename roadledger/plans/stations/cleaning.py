@@ -168,12 +168,8 @@ def kept_stations(
     return _kept(screen_records(records, ["record_no", *STATION_CORE.names, *extra_fields(records)], rules, sparse))
 
 
-def station_detail(kept: DataFrame) -> DataFrame:
-    """Format `kept_stations` and give each connector entry its own row.
-
-    Missing values get placeholders, and malformed dates become null. A station without connectors keeps
-    one row.
-    """
+def format_stations(kept: DataFrame) -> DataFrame:
+    """Format `kept_stations`. Missing values get placeholders, and malformed dates become null."""
     filled = fill_nulls(kept, {"access_days_time": NO_TEXT, "ev_network": NO_TEXT})
     formatted = filled.withColumns(
         {
@@ -186,7 +182,15 @@ def station_detail(kept: DataFrame) -> DataFrame:
     )
     leading = ["record_no", "monthYearHistory", *STATION_CORE.names]
     extras = [column(name) for name in formatted.columns if name not in leading]
-    return explode_list(formatted.select(*leading, *extras), "ev_connector_types")
+    return formatted.select(*leading, *extras)
+
+
+def station_detail(kept: DataFrame, formatted: bool = False) -> DataFrame:
+    """Format `kept_stations`, unless they are already `formatted`, and give each connector entry its own row.
+
+    A station without connectors keeps one row.
+    """
+    return explode_list(kept if formatted else format_stations(kept), "ev_connector_types")
 
 
 def clean_stations(records: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:

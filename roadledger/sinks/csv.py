@@ -1,8 +1,9 @@
 """CSV exports that spreadsheets and other readers open without loss."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
@@ -24,6 +25,9 @@ CSV_DIALECT = {
 # A file with line breaks inside its fields cannot be split for reading, so no file may grow large.
 ROWS_PER_FILE = 500_000
 
+# A task that meets more slices than this sorts the rest of its rows.
+_OPEN_FILES_SETTING, _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", 100
+
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer in the export dialect. Lists and records become JSON text."""
@@ -33,6 +37,17 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
     return flat.write.format("csv").options(maxRecordsPerFile=ROWS_PER_FILE, **CSV_DIALECT)
 
 
+@contextmanager
+def one_open_file_per_slice(spark: SparkSession) -> Iterator[None]:
+    """Spare the writes in the block from sorting their rows by slice. An open CSV file needs only a small buffer."""
+    before = spark.conf.get(_OPEN_FILES_SETTING)
+    spark.conf.set(_OPEN_FILES_SETTING, int(before) or _OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_FILES_SETTING, before)
+
+
 def sort_by_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sort ascending, text by code point. Written out, the order runs through the files by name."""
     return rows.orderBy(*map(column, keys))

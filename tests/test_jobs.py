@@ -9,7 +9,7 @@ from roadledger.errors import BadInputError, LoadError, SchemaError, StepError
 from roadledger.jobs import complaints, landing, queries, stations
 from roadledger.jobs.counts import backfill
 from roadledger.plans.complaints.cleaning import complaint_history
-from roadledger.plans.stations.cleaning import connector_history, landed_connector_counts
+from roadledger.plans.stations.cleaning import clean_stations, connector_history, landed_connector_counts
 from roadledger.schemas import (
     COMPLAINT,
     COMPLAINT_COUNTS,
@@ -183,6 +183,25 @@ def test_each_pull_is_written_with_the_extra_fields_that_it_keeps(spark, tmp_pat
     assert pruned.columns == ["record_no", *STATION_CORE.names, "facility_type"] and pruned.count() == 2
 
 
+def test_the_archived_detail_reports_each_malformed_date_of_a_kept_record_once(spark, tmp_path):
+    # The broken dates are made up for the test.
+    misdated = station(open_date="soon", updated_at="", ev_connector_types=["AC", "DC"])
+    kept = [misdated, station(id=None, date_last_confirmed="2023-02-30", ev_connector_types=None), station()]
+    dropped = [misdated, station(city=None, open_date="never"), {}, GIANT | {"open_date": "later"}]
+    records = table(spark, "station_records", [*kept, *dropped])
+    with pytest.raises(BadInputError, match="3 malformed"):
+        stations.export_archived_detail(records, str(tmp_path), strict=True)
+    assert not (tmp_path / "detail.csv").exists()
+
+    detail, cleaned = stations.export_archived_detail(records, str(tmp_path)), clean_stations(records)
+    assert detail.dtypes == cleaned.dtypes
+    assert_same_rows(detail, cleaned)
+    assert len(csv_rows(tmp_path / "detail.csv" / f"pulled_on={JAN}")) == 4
+    reported = [(1, 1, "open_date", "soon"), (1, 1, "updated_at", ""), (2, None, "date_last_confirmed", "2023-02-30")]
+    assert_same_rows(stored(spark, tmp_path / "malformed_dates").drop("monthYearHistory"), reported)
+    assert stations.export_archived_detail(records.limit(0), str(tmp_path / "empty"), strict=True).isEmpty()
+
+
 def test_rejects_and_kept_records_add_up_to_the_input(spark, awkward_dir, tmp_path):
     records = read_table(spark, awkward_dir, "station_records")
     rejects = stations.account_for_rejects(records, str(tmp_path))

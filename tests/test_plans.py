@@ -3,11 +3,12 @@
 import re
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from roadledger.jobs.complaints import of_vehicle
-from roadledger.jobs.stations import account_for_rejects, backfill_connector_counts
+from roadledger.jobs.stations import account_for_rejects, backfill_connector_counts, export_archived_detail
 from roadledger.plans.complaints import queries as complaints
 from roadledger.plans.complaints.cleaning import landed_complaint_counts
 from roadledger.plans.complaints.steps import archived_complaint_counts
@@ -67,6 +68,17 @@ def test_rejects_are_found_without_shuffling_the_fields_that_no_rule_reads(spark
     assert "city" in shuffled and not {"id", "street_address", "station_phone", "latitude"} & shuffled
 
 
+def test_the_archived_detail_comes_from_kept_stations_that_are_formatted_once(spark, tiny_dir, tmp_path, plan_of):
+    detail = export_archived_detail(read_table(spark, tiny_dir, "station_records"), str(tmp_path))
+    assert not re.search("RLIKE|regexp|Filter ", plan_of(detail))
+    files = [pq.read_table(file) for file in detail.inputFiles()]
+    assert sum(map(len, files)) == detail.select("record_no").distinct().count()
+    for rows in files:
+        places = list(zip(rows["_malformed"].to_pylist(), rows["monthYearHistory"].to_pylist()))
+        assert places == sorted(places)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 def test_a_station_backfill_reads_each_record_three_times(spark, sample_dir, tmp_path, without_broadcasts):
     records, reads = read_table(spark, sample_dir, "station_records"), spark.sparkContext.accumulator(0)
 
