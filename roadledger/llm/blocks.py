@@ -36,14 +36,17 @@ def array_of(table: pa.Table, name: str) -> pa.Array:
 
 
 def stable_order(keys: np.ndarray) -> np.ndarray:
-    """A stable `np.argsort` of some unsigned keys, in about linear time if they are spread evenly, as hashes are.
+    """A stable `np.argsort` of some unsigned keys, and a much faster one if they lie far apart, as hashes do.
 
-    NumPy sorts 16-bit numbers by radix. The first two such digits in which the keys differ put nearly all of
-    them in place, which leaves little to do for the merge sort that follows.
+    NumPy sorts values several times faster than it sorts their places. So each key is rounded down and its place
+    added. Sorting these sums puts nearly all keys in order, which leaves little to do for the merge sort that follows.
     """
-    leading = keys - keys.min()
-    leading = (leading >> max(int(leading.max()).bit_length() - 32, 0)).astype(np.uint32)
-    nearly = np.lexsort([leading.astype(np.uint16), (leading >> 16).astype(np.uint16)])
+    unit = 2 ** len(keys).bit_length()
+    sums = keys // unit * unit
+    sums += np.arange(len(keys), dtype=np.uint64)
+    sums.sort()
+    sums &= unit - 1
+    nearly = sums.view(np.int64)
     return nearly[np.argsort(keys[nearly], kind="stable")]
 
 

@@ -1,5 +1,7 @@
 """Ordering and exchanging the keys of blocks."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 
@@ -15,9 +17,18 @@ KEYS = {
     "one shard of many": (HASHES >> 20) + np.uint64(2**63 - 2**40),
     "small numbers": HASHES % 100,
     "equal leading digits": np.append(HASHES % 1_000, np.uint64(2**64 - 1)),
+    "the greatest keys": ~(HASHES % 50_000),
+    "a power of two of close keys": HASHES[0] + HASHES[:1_024] % 5_000,
 }
 
 
 @pytest.mark.parametrize("case", KEYS)
 def test_keys_are_ordered_as_by_a_stable_sort(case):
     assert np.array_equal(stable_order(KEYS[case]), np.argsort(KEYS[case], kind="stable"))
+
+
+def test_a_block_of_hashes_is_in_order_before_the_merge_sort(monkeypatch):
+    keys = np.random.default_rng(2).integers(0, 2**64, 600_000, np.uint64)
+    monkeypatch.setattr(np, "argsort", merge_sort := Mock(wraps=np.argsort))
+    stable_order(keys)
+    assert np.array_equal(merge_sort.call_args.args[0], np.sort(keys))
